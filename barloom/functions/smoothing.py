@@ -76,16 +76,18 @@ def trendline(prices: np.ndarray) -> np.ndarray:
     """Ehlers' instantaneous trendline: the mean price over the dominant cycle, lightly smoothed."""
     if len(prices) <= _FIRST_CYCLE_BAR:
         return prices[:0]
-    lengths = np.floor(_dominant_cycle(_four_bar_average(prices).tolist()) + 0.5)
+    smooth = np.append(np.zeros(_FIRST_CYCLE_BAR), _four_bar_average(prices[_FIRST_CYCLE_BAR - 3 :]))
+    lengths = np.floor(_dominant_cycle(smooth.tolist()) + 0.5)
     padded = np.append(np.zeros(_LONGEST_CYCLE - 1), prices)
     distances = sliding_window_view(padded, _LONGEST_CYCLE)[:, ::-1] - prices[:, None]
     summed = (distances * (np.arange(_LONGEST_CYCLE) < lengths[:, None])).sum(axis=1)
-    return _four_bar_average(np.where(lengths > 0, prices + summed / np.maximum(lengths, 1), 0.0))
+    means = np.where(lengths > 0, prices + summed / np.maximum(lengths, 1), 0.0)
+    return means[3:] + _four_bar_average(means, origin=means[3:])
 
 
-def _four_bar_average(values: np.ndarray) -> np.ndarray:
-    padded = np.append(np.zeros(3), values)
-    return (4 * padded[3:] + 3 * padded[2:-1] + 2 * padded[1:-2] + padded[:-3]) / 10
+def _four_bar_average(values: np.ndarray, origin: float | np.ndarray = 0.0) -> np.ndarray:
+    newest, newer, older, oldest = (values[3 - age : len(values) - age] - origin for age in range(4))
+    return (4 * newest + 3 * newer + 2 * older + oldest) / 10
 
 
 def _dominant_cycle(smooth: list[float]) -> np.ndarray:
