@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from barloom.session import task_count
@@ -54,3 +54,16 @@ def with_each(
     if size > max_shared_bytes:
         return salted_join(rows, choices.hint("merge"), [], spread_by, salts=task_count(rows.sparkSession))
     return rows.select("*", F.inline(choices.selectExpr("collect_list(struct(*))").scalar()))
+
+
+def in_tasks(rows: DataFrame, keys: Sequence[str], per_core: int = 1) -> GroupedData:
+    """Group for work in Python, in a fixed number of tasks.
+
+    Adaptive execution would size the tasks by their bytes, which says little about the cost of a model fit.
+    """
+    return rows.repartition(task_count(rows.sparkSession, per_core), *keys).groupBy(*keys)
+
+
+def paired_in_tasks(rows: DataFrame, others: DataFrame, keys: Sequence[str], per_core: int = 1) -> PandasCogroupedOps:
+    """Like :func:`in_tasks`, for two sides. Renaming tells their columns apart if they share a source."""
+    return in_tasks(rows, keys, per_core).cogroup(in_tasks(others.toDF(*others.columns), keys, per_core))
