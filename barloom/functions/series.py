@@ -30,6 +30,10 @@ def row_no(keys: Sequence[str] = SYMBOL) -> str:
     return f"(row_number() {in_order(keys)} - 1)"
 
 
+def is_newest(keys: Sequence[str] = SYMBOL) -> str:
+    return f"(lead(trade_date) {in_order(keys)} IS NULL)"
+
+
 def day(value: date | str) -> str:
     """A date literal, from a date or its ISO text."""
     return f"DATE'{date.fromisoformat(str(value))}'"

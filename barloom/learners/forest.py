@@ -1,4 +1,4 @@
-"""Breiman's random forest. All trees grow together, one level at a time."""
+"""Breiman's random forest. Several trees grow together, one level at a time."""
 
 import math
 from collections.abc import Sequence
@@ -7,14 +7,17 @@ from typing import ClassVar
 
 import numpy as np
 
-from barloom.learners.base import Problem, State, gini
+from barloom.learners.base import Problem, State
+
+# Trees grow in groups of about this many sampled rows, which keeps the work in the processor's cache.
+_ROWS_AT_ONCE = 16_000
 
 
 @dataclass(frozen=True)
 class RandomForest:
     """Gini trees on bootstrap samples, each node choosing among the square root of the features.
 
-    Nodes are numbered level by level, so the first ``trees`` are the roots and siblings are neighbours.
+    A node's right child follows its ``left`` one. A leaf is its own left child, so rows stay once there.
     """
 
     name: ClassVar[str] = "RandomForest"
@@ -27,70 +30,89 @@ class RandomForest:
         return [self._grow(*problem) for problem in problems]
 
     def probabilities(self, state: State, x: np.ndarray) -> np.ndarray:
-        feature, left = state["feature"].astype(int), state["left"].astype(int)
-        row_start = x.shape[1] * np.arange(len(x))
-        node = np.arange(self.trees)[:, None].repeat(len(x), axis=1)
-        for _ in range(int(state["depth"])):
-            node = left[node] + (x.take(row_start + feature[node]) > state["threshold"][node])
-        return state["shares"][node].mean(axis=0)
+        feature, left, roots = (state[name].astype(int) for name in ("feature", "left", "roots"))
+        values, row_start, total = x.ravel(), x.shape[1] * np.arange(len(x)), 0.0
+        for group in np.array_split(roots, _n_groups(self.trees, len(x))):
+            node = group[:, None].repeat(len(x), axis=1)
+            for _ in range(int(state["depth"])):
+                node = left.take(node) + (values.take(row_start + feature.take(node)) > state["threshold"].take(node))
+            total += state["shares"].take(node, axis=0).sum(axis=0)
+        return total / self.trees
 
     def _grow(self, x: np.ndarray, y: np.ndarray) -> State:
-        random, n_classes = np.random.default_rng(self.seed), y.max() + 1
-        ranks = np.array([np.unique(column, return_inverse=True)[1] for column in x.T])
-        draws = random.multinomial(len(y), np.full(len(y), 1 / len(y)), self.trees)
-        node, row = np.nonzero(draws)
-        copies = draws[node, row] * (y[row] == np.arange(n_classes)[:, None]).astype(float)
-        levels, first_node, n_nodes = [], 0, self.trees
-        while n_nodes:
-            counts = np.array([np.bincount(node, weights, n_nodes) for weights in copies])
-            feature, threshold = np.zeros(n_nodes, dtype=int), np.full(n_nodes, np.inf)
-            impure = (gini(counts) > 0) & (len(levels) != self.max_depth)
-            if impure.any():
-                rows = impure[node]
-                feature[impure], threshold[impure] = self._best_splits(
-                    x, ranks, (impure.cumsum() - 1)[node[rows]], row[rows], copies.compress(rows, axis=1), random
-                )
-            splits = np.isfinite(threshold)
-            left = 2 * (splits.cumsum() - 1)
-            # A leaf points at itself, so a row that reaches it stays there.
-            pointer = first_node + np.where(splits, n_nodes + left, np.arange(n_nodes))
-            levels.append((feature, threshold, pointer, (counts / counts.sum(axis=0)).T))
-            rows = splits[node]
-            node, row, copies = node[rows], row[rows], copies.compress(rows, axis=1)
-            node = left[node] + (x[row, feature[node]] > threshold[node])
-            first_node, n_nodes = first_node + n_nodes, 2 * splits.sum()
-        columns = map(np.concatenate, zip(*levels))
-        return dict(zip(("feature", "threshold", "left", "shares"), columns), depth=np.array(len(levels) - 1))
-
-    def _best_splits(
-        self,
-        x: np.ndarray,
-        ranks: np.ndarray,
-        node: np.ndarray,
-        row: np.ndarray,
-        copies: np.ndarray,
-        random: np.random.Generator,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best feature and threshold; the threshold is infinite if no split is allowed."""
-        sizes = np.bincount(node)
-        starts, sorted_node = sizes.cumsum() - sizes, np.arange(len(sizes)).repeat(sizes)
-        counts = np.array([np.bincount(node, weights) for weights in copies])
-        before, totals = (counts.cumsum(axis=1) - counts).repeat(sizes, axis=1), counts.repeat(sizes, axis=1)
-        offered = random.random((len(sizes), x.shape[1])).argsort(axis=1)[:, : math.isqrt(x.shape[1])]
-        feature, (threshold, least) = np.zeros(len(sizes), dtype=int), np.full((2, len(sizes)), np.inf)
-        for candidate in offered.T:
-            keys = node * len(x) + ranks.take(candidate[node] * len(x) + row)
-            order = keys.argsort()
-            left = copies.take(order, axis=1).cumsum(axis=1) - before
-            right = totals - left
-            big_enough = np.minimum(left.sum(axis=0), right.sum(axis=0)) >= self.min_leaf
-            allowed = big_enough & (np.diff(keys[order], append=-1) != 0)
-            impurity = np.where(allowed, gini(left) + gini(right), np.inf)
-            lowest = np.minimum.reduceat(impurity, starts)
-            ties = np.flatnonzero(impurity == lowest[sorted_node])
-            better = lowest < least
-            cut = ties[np.searchsorted(ties, starts[better])]
-            low, high = (x[row[order[place]], candidate[better]] for place in (cut, cut + 1))
-            threshold[better] = np.minimum((low + high) / 2, np.nextafter(high, low))
-            feature[better], least[better] = candidate[better], lowest[better]
-        return feature, threshold
+        random, n_classes, ordered = np.random.default_rng(self.seed), y.max() + 1, np.sort(x.T, axis=1)
+        ranks = np.array([np.searchsorted(values, column) for values, column in zip(ordered, x.T)], dtype=np.uint32)
+        levels, roots, first_node, deepest = [], [], 0, 0
+        for group in np.array_split(range(self.trees), _n_groups(self.trees, len(y))):
+            n_nodes, depth = len(group), 0
+            roots += range(first_node, first_node + n_nodes)
+            node, row = np.arange(n_nodes).repeat(len(y)), random.integers(len(y), size=n_nodes * len(y))
+            while n_nodes:
+                counts = np.bincount(node * n_classes + y[row], minlength=n_nodes * n_classes).reshape(n_nodes, -1)
+                feature, threshold = np.zeros(n_nodes, dtype=int), np.full(n_nodes, np.inf)
+                impure = (np.count_nonzero(counts, axis=1) > 1) & (depth != self.max_depth)
+                if impure.any():
+                    offered = random.random((impure.sum(), x.shape[1])).argsort()[:, : math.isqrt(x.shape[1])].T
+                    inside = impure[node]
+                    samples = (impure.cumsum() - 1)[node[inside]], row[inside]
+                    splits = _best_splits(ordered, ranks, y, samples, counts[impure], offered, self.min_leaf)
+                    feature[impure], threshold[impure] = splits
+                divides = np.isfinite(threshold)
+                child = 2 * (divides.cumsum() - 1)
+                left = first_node + np.where(divides, n_nodes + child, np.arange(n_nodes))
+                levels.append((feature, threshold, left, counts / counts.sum(axis=1, keepdims=True)))
+                node, row = node[divides[node]], row[divides[node]]
+                node = child[node] + (x[row, feature[node]] > threshold[node])
+                first_node, n_nodes = first_node + n_nodes, 2 * divides.sum()
+                deepest, depth = max(deepest, depth), depth + 1
+        nodes = dict(zip(("feature", "threshold", "left", "shares"), map(np.concatenate, zip(*levels))))
+        return nodes | {"roots": np.array(roots), "depth": np.array(deepest)}
+
+
+def _n_groups(n_trees: int, n_rows: int) -> int:
+    return min(n_trees, 1 + n_trees * n_rows // _ROWS_AT_ONCE)
+
+
+def _best_splits(
+    ordered: np.ndarray,
+    ranks: np.ndarray,
+    y: np.ndarray,
+    samples: tuple[np.ndarray, np.ndarray],
+    counts: np.ndarray,
+    offered: np.ndarray,
+    min_leaf: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's best offered feature and threshold; the threshold is infinite if no split is allowed.
+
+    Node, rank and class are packed into one integer, so a plain sort lines up the samples of all nodes.
+    A cut's gain in Gini purity is the squared surplus of each class on its left, over the sides' sizes.
+    """
+    (node, row), sizes, (n_nodes, n_classes) = samples, counts.sum(axis=1), counts.shape
+    class_bits = (n_classes - 1).bit_length()
+    packing = np.promote_types(np.uint32, np.min_scalar_type(n_nodes * len(y) << class_bits))
+    keys = ranks.take((offered * len(y)).take(node, axis=1) + row).astype(packing, copy=False) << class_bits
+    keys += ((node * len(y) << class_bits) + y[row]).astype(packing)
+    keys.sort(axis=1)
+    classes, keys = keys & (2**class_bits - 1), keys >> class_bits
+
+    starts = sizes.cumsum() - sizes
+    n_left = np.arange(1, len(node) + 1) - starts.repeat(sizes)
+    n_right = sizes.repeat(sizes) - n_left
+    surplus = [
+        (classes == k).cumsum(axis=1, dtype=np.int32).astype(np.float32)
+        - (counts[:, k] / sizes).repeat(sizes).cumsum().astype(np.float32)
+        for k in range(1, n_classes)
+    ]
+    scale = (np.minimum(n_left, n_right) >= min_leaf) / np.maximum(n_left * n_right, 1)
+    # The small addend tells an allowed cut without gain from one that is not allowed.
+    gain = (sum(part * part for part in (*surplus, sum(surplus))) + 1e-6) * scale.astype(np.float32)
+    gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
+
+    by_cut = gain.max(axis=0)
+    best = np.maximum.reduceat(by_cut, starts)
+    ties = np.flatnonzero(by_cut == best.repeat(sizes))
+    cut = ties[np.searchsorted(ties, starts)]
+    choice = gain[:, cut].argmax(axis=0)
+    feature = offered[choice, np.arange(n_nodes)]
+    low, high = (ordered[feature, keys[choice, place] % len(y)] for place in (cut, cut + 1))
+    return feature, np.where(best > 0, np.minimum((low + high) / 2, np.nextafter(high, low)), np.inf)

@@ -30,7 +30,7 @@ class Scale:
 
     name: ClassVar[str] = "scale"
 
-    def fit(self, x: np.ndarray, y: np.ndarray) -> State:
+    def fit(self, x: np.ndarray, y: np.ndarray | None = None) -> State:
         deviation = x.std(axis=0)
         return {"mean": x.mean(axis=0), "deviation": np.where(deviation < TOLERANCE, 1.0, deviation)}
 

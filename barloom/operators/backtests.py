@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.numbers import array, double, is_finite
+from barloom.functions.numbers import double, is_finite
 from barloom.functions.series import years_before
 from barloom.operators.bars import coverage
-from barloom.operators.features import is_complete, with_features
-from barloom.operators.labels import exits, forward_returns, label
+from barloom.operators.features import can_be_judged, returns_for, with_packed_features
+from barloom.operators.labels import exits, label
 from barloom.operators.relational import aggregate, salted_join
 from barloom.operators.stumps import ballots, model_verdicts, tally
 from barloom.operators.trades import TradingRules
@@ -114,16 +114,12 @@ def request_signals(
     """
     target, tasks = rules.target, task_count(periods.sparkSession)
     series = request_bars(periods, bars, warmup_years).repartition(tasks, *REQUEST)
-    ahead = series.selectExpr(
-        "*", *forward_returns([target.horizon], spec.price, REQUEST), *exits(target.horizon, spec.price, REQUEST)
-    )
-    ready = f"{is_complete(spec.warmup, [target])} AND trade_date >= start_date"
-    rows = with_features(ahead, spec, REQUEST).where(ready)
-    packed = rows.selectExpr(
-        *("request_id", "trade_date", "capital", "exit_date", "exit_price"),
+    ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
+    rows = with_packed_features(series, spec, REQUEST, ahead)
+    packed = rows.where(f"{can_be_judged([target])} AND trade_date >= start_date").selectExpr(
+        *("request_id", "trade_date", "capital", "exit_date", "exit_price", "features"),
         f"{spec.price} AS price",
         f"{label(target)} AS true_class",
-        f"{array(spec.names)} AS features",
     )
     asked = periods.where(_IS_VALID).select("request_id", "model_id")
     voters = salted_join(asked, ballots(judged, ["model_id"], [target]), ["model_id"], REQUEST)

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barloom.functions.numbers import array
-from barloom.functions.series import SYMBOL, day, in_order, row_no, years_before
+from barloom.functions.series import SYMBOL, day, row_no, years_before
 from barloom.operators.labels import forward_returns, label, return_column
 from barloom.operators.recursive import RECURSIVE_KINDS, recursive_values
 from barloom.operators.relational import aggregate
 from barloom.operators.rolling import rolling_value, with_recent_bars
 from barloom.session import keep_wide_stages_compiled
-from barloom.spec import BAR_KEY, MODEL_FEATURES, MODEL_TIMELINE, TARGETS, FeatureSpec, Target, Timeline
+from barloom.spec import BAR_KEY, MODEL_FEATURES, MODEL_TIMELINE, TARGETS, Feature, FeatureSpec, Target, Timeline
 
 SPLITS = ("train", "validation")
 IS_TRAIN = "split_name = 'train'"
@@ -20,37 +20,56 @@ IS_VALIDATION = "split_name = 'validation'"
 
 
 def with_features(
-    bars: DataFrame, spec: FeatureSpec = MODEL_FEATURES, keys: Sequence[str] = SYMBOL
+    bars: DataFrame, spec: FeatureSpec = MODEL_FEATURES, keys: Sequence[str] = SYMBOL, alongside: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``row_no`` and the spec's lags and indicators, each null during its warm-up.
 
-    ``bars`` must hold one usable bar per series and day. All features share one shuffle and one sort.
-    Windows over the same series, such as forward returns, belong before this call, where they are free.
+    ``bars`` must hold one usable bar per series and day. All features share one shuffle and one sort, as
+    do the SQL windows in ``alongside``, such as forward returns.
     """
-    keep_wide_stages_compiled(bars.sparkSession)
-    bars = bars.drop("row_no")
+    rows, kept = _with_helpers(bars, spec, keys, alongside)
     derived = [feature for feature in spec.features if feature.kind != "raw"]
-    rows = with_recent_bars(bars, spec, keys)
-    if recursive := [feature for feature in derived if feature.kind in RECURSIVE_KINDS]:
+    return rows.selectExpr(*kept, *(f"if(row_no >= {f.lookback}, {_value(f, spec)}, NULL) AS {f.name}" for f in derived))
+
+
+def with_packed_features(
+    bars: DataFrame, spec: FeatureSpec = MODEL_FEATURES, keys: Sequence[str] = SYMBOL, alongside: Sequence[str] = ()
+) -> DataFrame:
+    """Like :func:`with_features`, for models: only the warmed-up rows, with one array of all ``features``."""
+    rows, kept = _with_helpers(bars, spec, keys, alongside)
+    packed = array(_value(feature, spec) for feature in spec.features)
+    return rows.where(f"row_no >= {spec.warmup}").selectExpr(*kept, f"{packed} AS features")
+
+
+def _with_helpers(
+    bars: DataFrame, spec: FeatureSpec, keys: Sequence[str], alongside: Sequence[str]
+) -> tuple[DataFrame, list[str]]:
+    """The bars with everything that :func:`_value` reads, and the names of the columns that are no helpers."""
+    keep_wide_stages_compiled(bars.sparkSession)
+    rows = with_recent_bars(bars.drop("row_no"), spec, keys, alongside)
+    kept = [f"`{name}`" for name in rows.columns if name in bars.columns or not name.startswith("_")]
+    if recursive := [feature for feature in spec.features if feature.kind in RECURSIVE_KINDS]:
         rows = rows.select("*", recursive_values(recursive, spec).alias("_recursive"))
-    values = [f"_recursive.{f.name}" if f in recursive else rolling_value(f, spec) for f in derived]
-    masked = [f"if(row_no >= {f.lookback}, {value}, NULL) AS {f.name}" for f, value in zip(derived, values)]
-    return rows.selectExpr(*(f"`{name}`" for name in bars.columns), "row_no", *masked)
+    return rows, kept
 
 
-def newest_features(bars: DataFrame, spec: FeatureSpec = MODEL_FEATURES) -> DataFrame:
-    """Each symbol's last bar, with its features."""
-    marked = bars.selectExpr("*", f"lead(trade_date) {in_order()} IS NULL AS _is_newest")
-    return with_features(marked, spec).where("_is_newest").drop("_is_newest")
+def _value(feature: Feature, spec: FeatureSpec) -> str:
+    return f"_recursive.{feature.name}" if feature.kind in RECURSIVE_KINDS else rolling_value(feature, spec)
 
 
-def with_returns_in_range(
-    bars: DataFrame, timeline: Timeline, price: str, targets: Sequence[Target]
-) -> DataFrame:
-    """Cut the bars to the timeline and its warm-up years, and only then look ahead for the returns."""
+def within(bars: DataFrame, timeline: Timeline) -> DataFrame:
+    """The bars of a timeline and its warm-up years. Cutting first keeps labels from looking past its end."""
     first = years_before(day(timeline.start), timeline.warmup_years)
-    in_range = bars.where(f"trade_date BETWEEN {first} AND {day(timeline.end)}")
-    return in_range.selectExpr("*", *forward_returns((target.horizon for target in targets), price))
+    return bars.where(f"trade_date BETWEEN {first} AND {day(timeline.end)}")
+
+
+def returns_for(targets: Sequence[Target], spec: FeatureSpec, keys: Sequence[str] = SYMBOL) -> list[str]:
+    return forward_returns((target.horizon for target in targets), spec.price, keys)
+
+
+def can_be_judged(targets: Sequence[Target]) -> str:
+    """SQL that is true as long as the longest horizon still lies within the series."""
+    return f"{return_column(max(target.horizon for target in targets))} IS NOT NULL"
 
 
 def feature_table(
@@ -60,8 +79,8 @@ def feature_table(
     targets: Sequence[Target] = TARGETS,
 ) -> DataFrame:
     """One row per complete bar and split that it lies in, with the features and one column per target."""
-    rows = with_features(with_returns_in_range(bars, timeline, spec.price, targets), spec)
-    return _complete_rows(rows, timeline, spec.warmup, targets, spec.names)
+    rows = with_features(within(bars, timeline), spec, alongside=returns_for(targets, spec))
+    return _labelled(rows.where(f"row_no >= {spec.warmup}"), timeline, targets, spec.names)
 
 
 def model_rows(
@@ -71,8 +90,8 @@ def model_rows(
     targets: Sequence[Target] = TARGETS,
 ) -> DataFrame:
     """:func:`feature_table` with the features packed into one array, as the modelling operators take it."""
-    rows = with_features(with_returns_in_range(bars, timeline, spec.price, targets), spec)
-    return _complete_rows(rows, timeline, spec.warmup, targets, [f"{array(spec.names)} AS features"])
+    rows = with_packed_features(within(bars, timeline), spec, alongside=returns_for(targets, spec))
+    return _labelled(rows, timeline, targets, ["features"])
 
 
 def label_table(
@@ -82,19 +101,12 @@ def label_table(
     targets: Sequence[Target] = TARGETS,
 ) -> DataFrame:
     """The rows and labels of :func:`feature_table`, without the cost of its features."""
-    returns = with_returns_in_range(bars.drop("row_no"), timeline, spec.price, targets)
-    return _complete_rows(returns.selectExpr("*", f"{row_no()} AS row_no"), timeline, spec.warmup, targets, [])
+    rows = within(bars, timeline).selectExpr(*BAR_KEY, f"{row_no()} AS row_no", *returns_for(targets, spec))
+    return _labelled(rows.where(f"row_no >= {spec.warmup}"), timeline, targets, [])
 
 
-def is_complete(warmup: int, targets: Sequence[Target]) -> str:
-    """SQL that is true once every feature has warmed up, and as long as every target can be judged."""
-    return f"row_no >= {warmup} AND {return_column(max(t.horizon for t in targets))} IS NOT NULL"
-
-
-def _complete_rows(
-    rows: DataFrame, timeline: Timeline, warmup: int, targets: Sequence[Target], features: Sequence[str]
-) -> DataFrame:
-    complete = rows.where(f"{is_complete(warmup, targets)} AND trade_date >= {day(timeline.start)}")
+def _labelled(rows: DataFrame, timeline: Timeline, targets: Sequence[Target], features: Sequence[str]) -> DataFrame:
+    complete = rows.where(f"{can_be_judged(targets)} AND trade_date >= {day(timeline.start)}")
     labels = [f"{label(target)} AS {target.name}" for target in targets]
     return time_split(complete, timeline).selectExpr(*BAR_KEY, "split_name", *features, *labels)
 

@@ -1,9 +1,9 @@
 """Lags and the indicators over a fixed number of recent bars, as window functions and arithmetic.
 
 Spark re-aggregates a sliding frame for every row, which is slow for 21 averages of up to 50 bars, while
-``lag`` costs the same at any distance. So each bar is summarised with the four before it by their mean
-and their tilt, and a long average adds up a few lagged summaries. Everything is expressed as a distance
-from the current price: nothing cancels, and equal prices give exactly that price.
+``lag`` costs the same at any distance. So each bar forms a block with the four before it, summarised by
+their mean and their tilt, and a long average adds up a few lagged blocks. Everything is expressed as a
+distance from the current price: nothing cancels, and equal prices give exactly that price.
 """
 
 from collections.abc import Sequence
@@ -25,43 +25,41 @@ _WEIGHTS = {
 _BANDS = ("bb_upper", "bb_middle", "bb_lower")
 
 
-def with_recent_bars(bars: DataFrame, spec: FeatureSpec, keys: Sequence[str]) -> DataFrame:
-    """Add ``row_no`` and the helper columns that :func:`rolling_value` reads. Spark prunes unused ones."""
+def with_recent_bars(bars: DataFrame, spec: FeatureSpec, keys: Sequence[str], alongside: Sequence[str]) -> DataFrame:
+    """Add ``row_no``, the ``alongside`` windows, and the helpers, named ``_...``, for :func:`rolling_value`."""
     on_price = [feature for feature in spec.features if feature.kind in ("lag", *_BANDS, *_WEIGHTS)]
-    depth = max((feature.period for feature in on_price), default=0)
-    band_periods = sorted({feature.period for feature in on_price if feature.kind in _BANDS})
+    near = [f"lag({spec.price}, {age}) {in_order(keys)}" if age else spec.price for age in range(_BLOCK)]
+    # Zeros in place of nulls keep the generated code free of null checks; warm-up rows are dealt with later.
+    prices = [f"coalesce({price}, 0D) AS _price_{age}" for age, price in enumerate(near) if on_price]
+    rows = bars.selectExpr("*", *alongside, f"{row_no(keys)} AS row_no", *prices, *_recent_extremes(spec, keys))
+    if not on_price:
+        return rows
 
-    def lagged(name: str, ages: range) -> list[str]:
-        return [f"lag(_{name}_0, {age}, 0D) {in_order(keys)} AS _{name}_{age}" for age in ages]
-
-    # Zeros in place of nulls keep the generated code free of null checks; warm-up rows are masked later.
-    near = bars.selectExpr("*", f"coalesce({spec.price}, 0D) AS _price_0").selectExpr(
-        "*", f"{row_no(keys)} AS row_no", *lagged("price", range(1, _BLOCK))
-    )
     distances = {age: f"(_price_{age} - _price_0)" for age in range(1, _BLOCK)}
-    tilt = " + ".join(f"{double(age - (_BLOCK - 1) / 2)} * {distance}" for age, distance in distances.items())
-    blocks = near.selectExpr(
-        "*", f"_price_0 + ({' + '.join(distances.values())}) / {_BLOCK} AS _mean_0", f"{tilt} AS _tilt_0"
-    )
-    far = blocks.selectExpr(
-        "*",
-        *lagged("price", range(_BLOCK, depth + 1)),
-        *lagged("mean", range(_BLOCK, depth, _BLOCK)),
-        *lagged("tilt", range(_BLOCK, depth, _BLOCK)),
-        *_recent_extremes(spec, keys),
+    fields = {f"price_{age}": f"_price_{age}" for age in range(_BLOCK)} | {
+        "mean": f"_price_0 + ({' + '.join(distances.values())}) * {double(1 / _BLOCK)}",
+        "tilt": " + ".join(f"{double(age - (_BLOCK - 1) / 2)} * {gap}" for age, gap in distances.items()),
+    }
+    block = f"struct({', '.join(f'{value} AS {name}' for name, value in fields.items())})"
+    no_block = f"struct({', '.join(f'0D AS {name}' for name in fields)})"
+    starts = range(_BLOCK, max(feature.period for feature in on_price) + 1, _BLOCK)
+    rows = rows.selectExpr("*", f"{block} AS _block_0").selectExpr(
+        "*", *(f"lag(_block_0, {start}, {no_block}) {in_order(keys)} AS _block_{start}" for start in starts)
     )
-    if not band_periods:
-        return far
-    centres = far.selectExpr("*", *(f"{_average('sma', n)} AS _centre_{n}" for n in band_periods))
-    return centres.selectExpr("*", *(f"{_deviation(n)} AS _deviation_{n}" for n in band_periods))
+    if "bb" not in spec.indicators:
+        return rows
+    centres = rows.selectExpr("*", *(f"{_average('sma', n)} AS _centre_{n}" for n in spec.band_periods))
+    return centres.selectExpr("*", *(f"{_deviation(n)} AS _deviation_{n}" for n in spec.band_periods))
 
 
 def rolling_value(feature: Feature, spec: FeatureSpec) -> str:
     """SQL for a feature on the rows of :func:`with_recent_bars`, valid from the end of its warm-up."""
     n = feature.period
     match feature.kind:
+        case "raw":
+            return feature.name
         case "lag":
-            return f"_price_{n}"
+            return _price(n)
         case "bb_upper":
             return f"_centre_{n} + {double(spec.deviations_up)} * _deviation_{n}"
         case "bb_middle":
@@ -71,10 +69,7 @@ def rolling_value(feature: Feature, spec: FeatureSpec) -> str:
         case "bop":
             return balance_of_power(spec.price)
         case "aroon":
-            highs, lows = (f"slice({recent}, 1, {n + 1})" for recent in ("_highs", "_lows"))
-            high_age = f"array_position({highs}, array_max({highs}))"
-            low_age = f"array_position({lows}, array_min({lows}))"
-            return f"100D * ({low_age} - {high_age}) / {n}"
+            return f"100D * (array_position(_lows, _lowest_{n}) - array_position(_highs, _highest_{n})) / {n}"
         case _:
             return _average(feature.kind, n)
 
@@ -85,11 +80,19 @@ def balance_of_power(close: str) -> str:
 
 
 def _recent_extremes(spec: FeatureSpec, keys: Sequence[str]) -> list[str]:
-    """Recent highs and lows, newest first, so that the latest of equal extremes is found first."""
-    if "aroon" not in spec.indicators:
+    """Each period's extremes, and the recent highs and lows, newest first so that the latest wins a tie."""
+    if "aroon" not in spec.indicators or not spec.trend_periods:
         return []
-    frame = last_rows(max(spec.trend_periods, default=0) + 1, keys)
-    return [f"reverse(collect_list({side}_price) {frame}) AS _{side}s" for side in ("high", "low")]
+    frames = {n: last_rows(n + 1, keys) for n in spec.trend_periods}
+    return [
+        *(f"reverse(collect_list({side}_price) {frames[max(frames)]}) AS _{side}s" for side in ("high", "low")),
+        *(f"max(high_price) {frame} AS _highest_{n}" for n, frame in frames.items()),
+        *(f"min(low_price) {frame} AS _lowest_{n}" for n, frame in frames.items()),
+    ]
+
+
+def _price(age: int) -> str:
+    return f"_block_{age - age % _BLOCK}.price_{age % _BLOCK}"
 
 
 def _average(kind: str, n: int) -> str:
@@ -100,13 +103,13 @@ def _average(kind: str, n: int) -> str:
         block = weights[start : start + _BLOCK]
         slopes = {after - before for before, after in zip(block, block[1:])}
         if len(block) == _BLOCK and len(slopes) == 1:
-            terms += [(sum(block), f"(_mean_{start} - _price_0)"), (slopes.pop(), f"_tilt_{start}")]
+            terms += [(sum(block), f"(_block_{start}.mean - _price_0)"), (slopes.pop(), f"_block_{start}.tilt")]
         else:
-            terms += [(weight, f"(_price_{age} - _price_0)") for age, weight in enumerate(block, start) if age]
+            terms += [(weight, f"({_price(age)} - _price_0)") for age, weight in enumerate(block, start) if age]
     weighted = " + ".join(f"{double(weight / sum(weights))} * {term}" for weight, term in terms if weight)
     return f"_price_0 + ({weighted})"
 
 
 def _deviation(n: int) -> str:
-    squares = " + ".join(f"pow(_price_{age} - _centre_{n}, 2)" for age in range(n))
-    return f"sqrt(({squares}) / {n})"
+    squares = " + ".join(f"({_price(age)} - _centre_{n}) * ({_price(age)} - _centre_{n})" for age in range(n))
+    return f"sqrt(({squares}) * {double(1 / n)})"

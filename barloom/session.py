@@ -17,6 +17,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A feature job generates more classes than the default cache holds, and would recompile them.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
     }
     builder = SparkSession.builder.appName("barloom").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.series import SYMBOL
+from barloom.functions.series import SYMBOL, is_newest
 from barloom.operators.bars import NUMBERS_WITHOUT_NAN, USABLE, latest_versions
-from barloom.operators.features import newest_features
+from barloom.operators.features import with_features
 from barloom.session import cached, output_folder
 from barloom.sources.inputs import SCHEMAS
 from barloom.sources.tables import KeyedTable, Table
@@ -62,7 +62,8 @@ def stream_latest_indicators(
         bars.upsert(latest_versions(batch if stored is None else batch.unionByName(stored)), name)
         touched = bars.read_batches([bars.find(name)]).select("symbol").distinct()
         histories = bars.read().where(USABLE).join(touched, "symbol", "semi")
-        newest = newest_features(histories, _WATCHED).selectExpr(
+        rows = with_features(histories, _WATCHED, alongside=[f"{is_newest()} AS is_newest"])
+        newest = rows.where("is_newest").selectExpr(
             "symbol", "row_no + 1L AS n_bars", "trade_date", "adj_close", *_WATCHED_NAMES
         )
         # A symbol that has lost its last usable bar is published with nulls, which withdraws its values.

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from barloom.operators import features as feature_operators
+from barloom.operators.components import project
 from barloom.plans import features, labels
 from barloom.sources.inputs import read_bars
 from barloom.sources.tables import Table
@@ -110,8 +111,11 @@ def test_fold_statistics_come_from_fit_rows_only(spark, odd_tables):
 
 
 def test_components_are_eigenvectors_and_scores_their_projections(spark, odd_tables, tmp_path):
-    scores = features.principal_component_scores(spark, odd_tables, output=tmp_path).orderBy("trade_date").collect()
-    components = Table(spark, tmp_path / "components").read().orderBy("component_no").collect()
+    in_one_pass = features.principal_component_scores(spark, odd_tables).toArrow().sort_by("trade_date")
+    components = features.principal_components(spark, odd_tables, output=tmp_path).orderBy("component_no").collect()
+    unscaled = feature_operators.model_rows(read_bars(spark, odd_tables))
+    assert_same_rows(project(unscaled, Table(spark, tmp_path / "bases").read()), in_one_pass)
+    scores = list(in_one_pass.to_pandas().itertuples())
     eligible = {symbol: rows for symbol, rows in trained_symbols().items() if len(train_of(rows)) >= 20}
     assert {row.symbol for row in components} == {row.symbol for row in scores} == set(eligible)
     for symbol, rows in eligible.items():

@@ -118,7 +118,7 @@ def test_boosting_stops_after_a_perfect_stump_while_its_batch_goes_on():
 def test_a_tree_takes_the_best_split_of_its_bootstrap_sample():
     x, y = planted(60, 3)
     [state] = RandomForest(1, max_depth=1, seed=5).fit([Problem(x[:, 2:3], y)])
-    drawn = np.arange(60).repeat(np.random.default_rng(5).multinomial(60, np.full(60, 1 / 60)))
+    drawn = np.random.default_rng(5).integers(60, size=60)
     x, y, weights = x[drawn, 2:3], y[drawn], np.ones(60)
     goes_left = x[:, 0] <= state["threshold"][0]
     assert impurity(y, weights, goes_left) == pytest.approx(least_impurity(x, y, weights))
