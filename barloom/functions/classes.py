@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 
 from barloom.functions.numbers import array, double, doubles
+from barloom.functions.text import lookup
 from barloom.spec import Target
 
 
@@ -34,8 +35,7 @@ def one_hot(class_no: str, n_classes: int) -> str:
 
 def by_target(targets: Sequence[Target], value: Callable[[Target], str | int]) -> str:
     """``value`` of the target that the row's ``target_name`` names; null for any other name."""
-    branches = " ".join(f"WHEN '{target.name}' THEN {value(target)}" for target in targets)
-    return f"CASE target_name {branches} END"
+    return lookup("target_name", {target.name: value(target) for target in targets})
 
 
 def n_classes_of(targets: Sequence[Target]) -> str:

@@ -16,8 +16,10 @@ _OUTER_TAP, _INNER_TAP = 0.0962, 0.5769
 _SHORTEST_CYCLE, _LONGEST_CYCLE = 6, 50
 _FIRST_CYCLE_BAR = 37
 
+Values = float | np.ndarray
 
-def decayed_sum(keep: float | np.ndarray, terms: np.ndarray) -> np.ndarray:
+
+def decayed_sum(keep: Values, terms: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = keep[t] * y[t - 1] + terms[t]`` in log2(n) vector steps by doubling the reach."""
     sums, reach = terms.copy(), 1
     varies = np.ndim(keep) > 0
@@ -77,7 +79,7 @@ def trendline(prices: np.ndarray) -> np.ndarray:
     if len(prices) <= _FIRST_CYCLE_BAR:
         return prices[:0]
     smooth = np.append(np.zeros(_FIRST_CYCLE_BAR), _four_bar_average(prices[_FIRST_CYCLE_BAR - 3 :]))
-    lengths = np.floor(_dominant_cycle(smooth.tolist()) + 0.5)
+    lengths = np.floor(_dominant_cycle(smooth) + 0.5)
     padded = np.append(np.zeros(_LONGEST_CYCLE - 1), prices)
     distances = sliding_window_view(padded, _LONGEST_CYCLE)[:, ::-1] - prices[:, None]
     summed = (distances * (np.arange(_LONGEST_CYCLE) < lengths[:, None])).sum(axis=1)
@@ -85,31 +87,38 @@ def trendline(prices: np.ndarray) -> np.ndarray:
     return means[3:] + _four_bar_average(means, origin=means[3:])
 
 
-def _four_bar_average(values: np.ndarray, origin: float | np.ndarray = 0.0) -> np.ndarray:
+def _four_bar_average(values: np.ndarray, origin: Values = 0.0) -> np.ndarray:
     newest, newer, older, oldest = (values[3 - age : len(values) - age] - origin for age in range(4))
     return (4 * newest + 3 * newer + 2 * older + oldest) / 10
 
 
-def _dominant_cycle(smooth: list[float]) -> np.ndarray:
-    """The homodyne discriminator. Each bar's filter gain depends on the last period, hence the loop."""
-    detrended, in_phase, quadrature, cycle = ([0.0] * len(smooth) for _ in range(4))
-    period = real = imaginary = last_i = last_q = 0.0
+def _hilbert(now: Values, two_back: Values, four_back: Values, six_back: Values) -> Values:
+    return _OUTER_TAP * now + _INNER_TAP * two_back - _INNER_TAP * four_back - _OUTER_TAP * six_back
 
-    def hilbert(z: list[float], t: int) -> float:
-        return _OUTER_TAP * z[t] + _INNER_TAP * z[t - 2] - _INNER_TAP * z[t - 4] - _OUTER_TAP * z[t - 6]
 
+def _dominant_cycle(smooth: np.ndarray) -> np.ndarray:
+    """The homodyne discriminator. Each bar's filter gain depends on the last period, hence the loop."""
+    filtered_prices = _hilbert(*(np.roll(smooth, age) for age in (0, 2, 4, 6))).tolist()
+    detrended, filtered, quadrature, cycle = ([0.0] * len(smooth) for _ in range(4))
+    period = real = imaginary = last_i = last_q = 0.0
     for t in range(_FIRST_CYCLE_BAR, len(smooth)):
         gain = 0.075 * period + 0.54
-        detrended[t] = hilbert(smooth, t) * gain
-        quadrature[t] = hilbert(detrended, t) * gain
-        in_phase[t] = detrended[t - 3]
-        i = 0.2 * (in_phase[t] - hilbert(quadrature, t) * gain) + 0.8 * last_i
-        q = 0.2 * (quadrature[t] + hilbert(in_phase, t) * gain) + 0.8 * last_q
+        detrended[t] = filtered_prices[t] * gain
+        filtered[t] = _hilbert(detrended[t], detrended[t - 2], detrended[t - 4], detrended[t - 6])
+        quadrature[t] = filtered[t] * gain
+        advanced = _hilbert(quadrature[t], quadrature[t - 2], quadrature[t - 4], quadrature[t - 6])
+        # The in-phase component is the detrended price three bars back, so it has been filtered already.
+        i = 0.2 * (detrended[t - 3] - advanced * gain) + 0.8 * last_i
+        q = 0.2 * (quadrature[t] + filtered[t - 3] * gain) + 0.8 * last_q
         real = 0.2 * (i * last_i + q * last_q) + 0.8 * real
         imaginary = 0.2 * (i * last_q - q * last_i) + 0.8 * imaginary
         last_i, last_q = i, q
         turn = math.atan(imaginary / real) if real else 0.0
-        measured = min(max(math.tau / turn if turn else period, 0.67 * period), 1.5 * period)
-        period = 0.2 * min(max(measured, _SHORTEST_CYCLE), _LONGEST_CYCLE) + 0.8 * period
+        measured = _clamp(math.tau / turn if turn else period, 0.67 * period, 1.5 * period)
+        period = 0.2 * _clamp(measured, _SHORTEST_CYCLE, _LONGEST_CYCLE) + 0.8 * period
         cycle[t] = 0.33 * period + 0.67 * cycle[t - 1]
     return np.array(cycle)
+
+
+def _clamp(value: float, low: float, high: float) -> float:
+    return low if value < low else high if value > high else value

@@ -10,6 +10,11 @@ def quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def lookup(text: str, values: Mapping[str, str | int]) -> str:
+    """The SQL value that ``values`` holds for the text; null for any other text."""
+    return f"CASE {text} {' '.join(f'WHEN {quoted(key)} THEN {value}' for key, value in values.items())} END"
+
+
 def matches(text: str, pattern: str) -> str:
     """True if the whole text matches. ``$`` would let a trailing line break through."""
     anchored = rf"\A(?:{pattern})\z"

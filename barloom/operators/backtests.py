@@ -10,7 +10,7 @@ from barloom.functions.series import years_before
 from barloom.operators.bars import coverage
 from barloom.operators.features import can_be_judged, returns_for, with_packed_features
 from barloom.operators.labels import exits, label
-from barloom.operators.relational import aggregate, salted_join
+from barloom.operators.relational import aggregate, salted_join, shuffled
 from barloom.operators.stumps import ballots, model_verdicts, tally
 from barloom.operators.trades import TradingRules
 from barloom.session import task_count
@@ -63,7 +63,7 @@ def request_bars(periods: DataFrame, bars: DataFrame, warmup_years: int, how: st
     wanted = valid.selectExpr("*", f"explode(sequence({bucket('first_date')}, {bucket('end_date')})) AS _bucket")
     offered = bars.selectExpr("symbol AS _symbol", f"{bucket('trade_date')} AS _offered", "trade_date", *BAR_NUMBERS)
     inside = "symbol = _symbol AND _bucket = _offered AND trade_date BETWEEN first_date AND end_date"
-    return wanted.join(offered, F.expr(inside), how).drop("_symbol", "_bucket", "_offered", "first_date")
+    return wanted.join(shuffled(offered), F.expr(inside), how).drop("_symbol", "_bucket", "_offered", "first_date")
 
 
 def request_series(periods: DataFrame, bars: DataFrame, columns: Sequence[str], warmup_years: int) -> DataFrame:
@@ -122,8 +122,8 @@ def request_signals(
         f"{label(target)} AS true_class",
     )
     asked = periods.where(_IS_VALID).select("request_id", "model_id")
-    voters = salted_join(asked, ballots(judged, ["model_id"], [target]), ["model_id"], REQUEST)
-    pairs = packed.join(voters.hint("merge"), "request_id")
+    voters = salted_join(asked, shuffled(ballots(judged, "model_id", targets=[target])), ["model_id"], REQUEST)
+    pairs = packed.join(shuffled(voters), "request_id")
     carried = ["capital", "price", "exit_date", "exit_price", "true_class"]
     signals = tally(pairs, [*REQUEST, "trade_date"], carried, [target])
     return signals.selectExpr("* EXCEPT (scores)", "predicted = true_class AS hit")

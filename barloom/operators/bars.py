@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import is_finite, nan_to_null
 from barloom.functions.series import day, in_order, row_no
-from barloom.operators.relational import aggregate
+from barloom.operators.relational import aggregate, shuffled
 from barloom.spec import BAR_KEY, BAR_NUMBERS
 
 COMPLETE = " AND ".join(is_finite(number) for number in BAR_NUMBERS)
@@ -67,7 +67,7 @@ def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     ``outcome`` is ``inserted`` or ``replaced``. Of the store, only keys and times are read.
     """
-    compared = incoming.join(stored.selectExpr(*BAR_KEY, "fetched_at AS stored_at"), list(BAR_KEY), "left")
+    compared = incoming.join(shuffled(stored.selectExpr(*BAR_KEY, "fetched_at AS stored_at")), list(BAR_KEY), "left")
     return compared.where("stored_at IS NULL OR fetched_at >= stored_at").selectExpr(
         *BAR_KEY, *BAR_NUMBERS, "fetched_at", "if(stored_at IS NULL, 'inserted', 'replaced') AS outcome"
     )

@@ -8,7 +8,7 @@ from barloom.functions.classes import by_target, n_classes_of
 from barloom.functions.numbers import all_finite, argmax
 from barloom.functions.text import quoted
 from barloom.operators.labels import forward_returns, label
-from barloom.operators.relational import first_per_key
+from barloom.operators.relational import first_per_key, shuffled
 from barloom.spec import BAR_KEY, TARGETS, Target
 
 RUN_KEY = ("model_id", "symbol", "target_name")
@@ -39,7 +39,7 @@ def with_outcomes(
 
     The join key includes the day, so a symbol with many models is spread over its whole calendar.
     """
-    joined = predicted.join(truth, list(BAR_KEY), how).selectExpr(
+    joined = predicted.join(shuffled(truth), list(BAR_KEY), how).selectExpr(
         f"* EXCEPT ({', '.join(target.name for target in targets)})",
         f"{by_target(targets, lambda target: target.name)} AS true_class",
     )

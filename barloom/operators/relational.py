@@ -24,6 +24,11 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
     return rows.selectExpr("*", f"{place} AS _place").where("_place = 1").drop("_place")
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the data, so that a small compressed file never gets it broadcast."""
+    return rows.hint("merge")
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -52,7 +57,7 @@ def with_each(
     """
     size = choices.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size > max_shared_bytes:
-        return salted_join(rows, choices.hint("merge"), [], spread_by, salts=task_count(rows.sparkSession))
+        return salted_join(rows, shuffled(choices), [], spread_by, salts=task_count(rows.sparkSession))
     return rows.select("*", F.inline(choices.selectExpr("collect_list(struct(*))").scalar()))
 
 

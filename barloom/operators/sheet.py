@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 
 from barloom.functions.confusion import PRECISIONS
-from barloom.functions.numbers import array, from_decimal_comma
+from barloom.functions.numbers import array, doubles, from_decimal_comma
 from barloom.functions.series import whole
-from barloom.functions.text import matches, quoted, without_csv_ending
+from barloom.functions.text import lookup, matches, quoted, without_csv_ending
 from barloom.operators.baselines import BASELINE_METRICS
 from barloom.operators.relational import aggregate
-from barloom.spec import TARGETS, Target
+from barloom.spec import BIN_SETS, HORIZONS, TARGETS
 
 # A heading reads like `Accuracy_5Days_[-inf, 0, inf]`. `Preicision` and `Marco` are misspellings in use.
-_METRIC = "Accuracy|(?:Recall|Precision|Preicision|F1)(?:Micro|Macro|Marco|Weighted)"
+_MEASURES = {"Recall": "recall", "Precision": "precision", "Preicision": "precision", "F1": "f1"}
+_MEANS = {"Micro": "micro", "Macro": "macro", "Marco": "macro", "Weighted": "weighted"}
+_METRICS = {"Accuracy": "accuracy"} | {a + b: f"{_MEASURES[a]}_{_MEANS[b]}" for a in _MEASURES for b in _MEANS}
 _EDGE = r"-?(?:inf|[0-9]+(?:\.[0-9]+)?)"
-_HEADING = rf"(?:{_METRIC})_[0-9]{{1,4}}Days_\[{_EDGE}(?:, {_EDGE})*+\]"
+_HEADING = rf"(?:{'|'.join(_METRICS)})_[0-9]{{1,4}}Days_\[{_EDGE}(?:, {_EDGE})*+\]"
 _CELL = "[0-9]+(?:,[0-9]+)?"
 _ROUND = "[0-9]{1,9}(?:,0)?"
 _DURATION = r"[0-9]+ days [0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
@@ -44,27 +46,25 @@ def _cells(entries: DataFrame) -> DataFrame:
     return placed.selectExpr("* EXCEPT (place, entry)", "place + 1 AS cell_no", "entry.heading", "entry.cell")
 
 
-def _edges_text(target: Target) -> str:
-    return f"[{', '.join(f'{edge:g}' for edge in target.edges)}]"
-
-
 def tidy(entries: DataFrame) -> DataFrame:
     """One typed row per readable cell of a record, with the metric and the target that its heading names."""
-    spelt = "replace(replace(substring_index(heading, '_', 1), 'Preicision', 'Precision'), 'Marco', 'Macro')"
     readable = _cells(entries).where(_IS_READABLE)
     parts = readable.selectExpr(
-        *("entry_id", "cell_no", "symbol", "model_name", "exp_round"),
-        f"lower(replace(replace({spelt}, 'M', '_M'), 'W', '_W')) AS metric",
+        *("entry_id", "cell_no", "symbol", "model_name", "exp_round", "cell"),
+        "substring_index(heading, '_', 1) AS spelling",
         "try_cast(substring_index(substring_index(heading, 'Days_', 1), '_', -1) AS int) AS horizon",
         "substring_index(heading, '_', -1) AS edges",
-        f"{from_decimal_comma('cell')} AS metric_value",
-    )
-    numbers = "cast(regexp_extract_all(edges, '-?[0-9.]+', 0) AS array<double>)"
-    named = " ".join(
-        f"WHEN horizon = {t.horizon} AND edges = {quoted(_edges_text(t))} THEN '{t.name}'" for t in TARGETS
     )
+    texts = {name: f"[{', '.join(f'{edge:g}' for edge in edges)}]" for name, edges in BIN_SETS.items()}
+    bin_set = lookup("edges", {text: quoted(name) for name, text in texts.items()})
+    usual_edges = lookup("edges", {text: doubles(BIN_SETS[name][1:-1]) for name, text in texts.items()})
     return parts.selectExpr(
-        "* EXCEPT (edges, metric_value)", f"{numbers} AS inner_edges", f"CASE {named} END AS target_name", "metric_value"
+        *("entry_id", "cell_no", "symbol", "model_name", "exp_round"),
+        f"{lookup('spelling', {spelling: quoted(name) for spelling, name in _METRICS.items()})} AS metric",
+        "horizon",
+        f"coalesce({usual_edges}, cast(regexp_extract_all(edges, '-?[0-9.]+', 0) AS array<double>)) AS inner_edges",
+        f"if(horizon IN {HORIZONS}, concat('y_', horizon, 'd_', {bin_set}), NULL) AS target_name",
+        f"{from_decimal_comma('cell')} AS metric_value",
     )
 
 

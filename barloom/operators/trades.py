@@ -14,7 +14,7 @@ from barloom.functions.numbers import TOLERANCE, array, double, draw
 from barloom.functions.series import in_order, row_no
 from barloom.operators.labels import exits
 from barloom.operators.predictions import judged_predictions
-from barloom.operators.relational import aggregate, first_per_key
+from barloom.operators.relational import aggregate, first_per_key, shuffled
 from barloom.spec import Target, direction_target
 
 STRATEGY = ("model_id", "symbol")
@@ -189,8 +189,9 @@ def price_paths(trades: DataFrame, bars: DataFrame, keys: Sequence[str], horizon
     steps = trades.selectExpr(*keys, "row_no", f"explode(sequence(0, {horizon})) AS step_no")
     wanted = steps.selectExpr(*keys, "step_no", "row_no + step_no AS row_no")
     prices = bars.selectExpr("symbol", f"{row_no()} AS row_no", "trade_date", "adj_close AS price")
+    paths = wanted.join(shuffled(prices), ["symbol", "row_no"])
     mark = f"CASE step_no WHEN 0 THEN 'buy' WHEN {horizon} THEN 'sell' END AS mark"
-    return wanted.join(prices, ["symbol", "row_no"]).selectExpr(*keys, "step_no", "trade_date", "price", mark)
+    return paths.selectExpr(*keys, "step_no", "trade_date", "price", mark)
 
 
 def monthly_results(traded: DataFrame, bars: DataFrame, keys: Sequence[str], goal: float) -> DataFrame:
@@ -208,7 +209,7 @@ def monthly_results(traded: DataFrame, bars: DataFrame, keys: Sequence[str], goa
     )
     before = "lag(close) OVER (PARTITION BY symbol ORDER BY month_start)"
     market = closes.selectExpr("symbol", "month_start", f"close / {before} - 1 AS market_return")
-    results = opened.join(market, ["symbol", "month_start"], "left").selectExpr(
+    results = opened.join(shuffled(market), ["symbol", "month_start"], "left").selectExpr(
         *keys,
         *("month_start", "n_trades", "profit", "opening_capital"),
         "try_divide(profit, opening_capital) AS month_return",

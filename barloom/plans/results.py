@@ -8,7 +8,7 @@ from barloom.operators.baselines import baseline_scores
 from barloom.operators.features import IS_VALIDATION, label_table
 from barloom.operators.relational import salted_join
 from barloom.plans import evaluation
-from barloom.session import cached, output_folder, spread
+from barloom.session import output_folder, spread
 from barloom.sources.inputs import read_bars, read_table
 from barloom.sources.ledger import Ledger
 from barloom.sources.reports import read_report, write_report
@@ -86,19 +86,18 @@ def model_family_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def cv_summary(spark: SparkSession, data_dir: str, *, n_folds: int = 5, output: str | None = None) -> DataFrame:
     """Summarise stored grid searches: each candidate's fold scores, mean, spread, rank and times.
 
-    Writes the same, with each candidate's params, as the CSV ``report``.
+    Writes the unranked table ``candidates``, and the summary with each candidate's params as the CSV ``report``.
     """
-    folder = f"{output_folder(spark, output, 'cv_summary')}/report"
-    scores = read_table(spark, data_dir, "fold_scores").selectExpr("* EXCEPT (params)", "to_json(params) AS params")
-    with cached(searches.candidate_summary(scores, ["search_id"], n_folds, ["params"])) as candidates:
-        summary = searches.with_score_rank(candidates, ["search_id"]).select(
-            *("search_id", "candidate_no", *(f"score_{fold}" for fold in range(n_folds))),
-            *("mean_score", "score_deviation", "score_rank"),
-            *("mean_fit_seconds", "fit_seconds_deviation", "mean_score_seconds", "score_seconds_deviation"),
-            "params",
-        )
-        write_report(summary, folder)
-    return read_report(spark, folder, summary.schema).drop("params")
+    output, scores = output_folder(spark, output, "cv_summary"), read_table(spark, data_dir, "fold_scores")
+    candidates = publish(searches.candidate_summary(scores, ["search_id"], n_folds, ["params"]), f"{output}/candidates")
+    summary = searches.with_score_rank(candidates, ["search_id"]).select(
+        *("search_id", "candidate_no", *(f"score_{fold}" for fold in range(n_folds))),
+        *("mean_score", "score_deviation", "score_rank"),
+        *("mean_fit_seconds", "fit_seconds_deviation", "mean_score_seconds", "score_seconds_deviation"),
+        "params",
+    )
+    write_report(summary, f"{output}/report")
+    return read_report(spark, f"{output}/report", summary.schema).drop("params")
 
 
 def parameter_effects(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:

@@ -11,14 +11,14 @@ from barloom.operators.predictions import PREDICTION_KEY, RUN_KEY
 from barloom.operators.relational import aggregate, salted_join
 from barloom.session import output_folder
 from barloom.sources.inputs import read_bars, read_table
-from barloom.sources.models import ModelStore, read_catalogue
+from barloom.sources.models import ModelStore, read_catalogue, read_deployed
 from barloom.sources.tables import Table, publish
 from barloom.spec import SCORING_HISTORY_START, TARGETS, TEST_START
 
 
 def _bars_with_models(spark: SparkSession, data_dir: str, judged: DataFrame) -> DataFrame:
-    """Only symbols with a usable model need features."""
-    wanted = judged.where("reason IS NULL").select("symbol").distinct()
+    """Only symbols with a boosted model need features."""
+    wanted = judged.where("stump_no IS NOT NULL").select("symbol").distinct()
     return read_bars(spark, data_dir).join(wanted, "symbol", "semi")
 
 
@@ -80,7 +80,8 @@ def evaluate_deployed_model(
 
     Without ``model_ids``, the deployed models are tested.
     """
-    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, deployed_only=model_ids is None))
+    models = read_deployed(spark, data_dir) if model_ids is None else read_catalogue(spark, data_dir, model_ids)
+    judged = stumps.judged_stumps(models)
     rows = stumps.scoring_rows(read_bars(spark, data_dir, symbols), SCORING_HISTORY_START, start, end, TARGETS)
     matrices = metrics.matrices(stumps.with_true_class(stumps.predict_every_symbol(rows, judged)), RUN_KEY)
     return metrics.class_rows(matrices).select(

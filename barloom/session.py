@@ -17,6 +17,9 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Broadcast by measured size only; the size of a compressed file says little about its rows.
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
         # A feature job generates more classes than the default cache holds, and would recompile them.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.codegen.useIdInClassName": "false",

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.operators.relational import shuffled
 from barloom.sources.inputs import read_table
 from barloom.sources.tables import KeyedTable
 
@@ -25,13 +26,16 @@ def only_models(models: DataFrame, key: str, ids: Sequence[int | str] | None) ->
     return chosen
 
 
-def read_catalogue(
-    spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None, deployed_only: bool = False
-) -> DataFrame:
+def read_catalogue(spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None) -> DataFrame:
     """Saved models as one row per stump. A model without stumps has one row, with null stump columns."""
     models = only_models(read_table(spark, data_dir, "saved_models"), "model_id", model_ids)
-    chosen = models.where("deployed") if deployed_only else models
-    return chosen.join(read_table(spark, data_dir, "model_stumps"), "model_id", "left")
+    return models.join(shuffled(read_table(spark, data_dir, "model_stumps")), "model_id", "left")
+
+
+def read_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The models that are also used on other symbols than their own, as one row per stump."""
+    models = read_table(spark, data_dir, "saved_models").where("deployed")
+    return models.join(read_table(spark, data_dir, "model_stumps"), "model_id")
 
 
 class ModelStore:
