@@ -6,6 +6,9 @@ import numpy as np
 
 State = dict[str, np.ndarray]
 
+# Keeps an empty node from dividing by zero, in single precision too.
+_NEXT_TO_NOTHING = 1e-37
+
 
 class Problem(NamedTuple):
     """Features by row, and each row's class. There are at least two classes, and none is skipped."""
@@ -20,8 +23,8 @@ def gini(class_weights: np.ndarray) -> np.ndarray:
     for weights in class_weights[2:]:
         pairs += seen * weights
         seen += weights
-    seen += np.finfo(seen.dtype).tiny
-    return pairs / seen
+    seen += _NEXT_TO_NOTHING
+    return np.divide(pairs, seen, out=pairs)
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:

@@ -1,30 +1,30 @@
-"""Boosted decision stumps: SAMME.R (Zhu, Zou, Rosset and Hastie, 2009) on the Gini criterion."""
+"""Boosted decision stumps: SAMME.R (Zhu, Zou, Rosset and Hastie) on the Gini criterion."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from typing import ClassVar
 
 import numpy as np
 
 from barloom.learners.base import Problem, State, gini, softmax
+from barloom.learners.cuts import EveryCut, QuantileCuts
 
 # The floor under a class share before its logarithm is taken.
 SMALLEST_SHARE = 2.0**-52
 
-# Values this close, relative to their size, differ by rounding only and are never split apart.
-_ROUNDING = 1e-11
-
 
 def impurity_after(left: np.ndarray, total: np.ndarray) -> np.ndarray:
     """The impurity that each cut leaves, given the class weights (first axis) to its left and in all."""
     right = total - left
-    return gini(left) + gini(np.abs(right, out=right))
+    impurity = gini(np.abs(right, out=right))
+    return np.add(impurity, gini(left), out=impurity)
 
 
-def side_shares(side_weights: np.ndarray) -> np.ndarray:
+def side_shares(sides: np.ndarray) -> np.ndarray:
     """Class shares from class weights along the last axis, made to add up to exactly 1."""
-    shares = side_weights / side_weights.sum(axis=-1, keepdims=True)
-    shares[..., 0] = np.maximum(1 - shares[..., 1:].sum(axis=-1), 0)
+    shares = sides / np.maximum(sides.sum(axis=-1, keepdims=True), 1e-300)
+    shares[..., 0] = np.abs(1 - shares[..., 1:].sum(axis=-1))
     return shares
 
 
@@ -33,63 +33,12 @@ def log_shares(shares: np.ndarray) -> np.ndarray:
     return np.log(np.maximum(shares, SMALLEST_SHARE))
 
 
-def _cut_points(ordered: np.ndarray) -> np.ndarray:
-    """The midpoints between sorted neighbours along the last axis; NaN between equal values."""
-    low, high = ordered[..., :-1], ordered[..., 1:]
-    return np.where(high - low > _ROUNDING * np.maximum(np.abs(high), 1), (low + high) / 2, np.nan)
-
-
-class _EveryCut:
-    """All cuts of one problem. Running sums in each feature's order give the weight left of them."""
-
-    precision = np.float64
-
-    def __init__(self, x: np.ndarray) -> None:
-        self._x, self._order = x, np.argsort(x.T, axis=1)[:, :-1].copy()
-        self.threshold = _cut_points(np.sort(x.T, axis=1)).reshape(1, -1)
-        self.feature = np.arange(x.shape[1]).repeat(len(x) - 1)[None]
-
-    def left_weights(self, lanes: np.ndarray) -> np.ndarray:
-        ordered = lanes.take(self._order, axis=1, mode="clip")
-        return ordered.cumsum(axis=2, out=ordered).reshape(len(lanes), -1)
-
-    def goes_right(self, cuts: np.ndarray) -> np.ndarray:
-        return self._x.T[self.feature[0, cuts]] > self.threshold[0, cuts, None]
-
-
-class _QuantileCuts:
-    """Equal-frequency cuts of problems on the same rows, weighed for all of them by one matrix product.
-
-    A cut that sends the same rows left is held once, whichever features and problems offer it.
-    """
-
-    precision = np.float32
-    _TILE = 16
-
-    def __init__(self, xs: Sequence[np.ndarray], max_bins: int) -> None:
-        n_rows, known, offers = len(xs[0]), {}, []
-        for columns in (np.ascontiguousarray(x.T) for x in xs):
-            points = _cut_points(np.sort(columns, axis=1))
-            usable = ~np.isnan(points)
-            quantile = np.maximum.accumulate(usable * (np.arange(1, n_rows) * max_bins // n_rows), axis=1)
-            usable &= (np.diff(quantile, prepend=0) > 0) | (usable.sum(axis=1, keepdims=True) < max_bins)
-            features, thresholds = np.nonzero(usable)[0], points[usable]
-            patterns = columns[features] > thresholds[:, None]
-            cuts = [known.setdefault(pattern.tobytes(), len(known)) for pattern in patterns]
-            offers.append((cuts, features, thresholds))
-        n_cuts = (len(known) // self._TILE + 1) * self._TILE
-        self.feature = np.zeros((len(xs), n_cuts), dtype=int)
-        self.threshold = np.full((len(xs), n_cuts), np.nan)
-        for problem, (cuts, features, thresholds) in enumerate(offers):
-            self.feature[problem, cuts], self.threshold[problem, cuts] = features, thresholds
-        self._right = np.frombuffer(b"".join(known).ljust(n_cuts * n_rows, b"\0"), bool).reshape(n_cuts, -1)
-        self._left_tiles = (~self._right).astype(self.precision).reshape(-1, self._TILE, n_rows)
-
-    def left_weights(self, lanes: np.ndarray) -> np.ndarray:
-        return (self._left_tiles @ lanes.T).reshape(-1, len(lanes)).T.copy()
-
-    def goes_right(self, cuts: np.ndarray) -> np.ndarray:
-        return self._right[cuts]
+def weight_factors(sides: np.ndarray, shares: np.ndarray, present: np.ndarray, rate: float) -> np.ndarray:
+    """By side and class, the factor on a row's weight after a stump. The total weight stays the same."""
+    logs = log_shares(shares) * present
+    factors = np.exp(rate * (logs.sum(axis=-1, keepdims=True) / present.sum(axis=-1, keepdims=True) - logs))
+    both = {"axis": (-2, -1), "keepdims": True}
+    return factors * (sides.sum(**both) / (factors * sides).sum(**both))
 
 
 @dataclass(frozen=True)
@@ -104,8 +53,8 @@ class BoostedStumps:
     def fit(self, problems: Sequence[Problem]) -> list[State]:
         """A model stops early only if no split exists, or once a stump alone classes every row correctly."""
         if self.max_bins is None:
-            return [self._boost([problem], _EveryCut(problem.x))[0] for problem in problems]
-        return self._boost(problems, _QuantileCuts([problem.x for problem in problems], self.max_bins))
+            return [self._fit_together([problem], EveryCut(problem.x))[0] for problem in problems]
+        return self._fit_together(problems, QuantileCuts([problem.x for problem in problems], self.max_bins))
 
     def staged_scores(self, state: State, x: np.ndarray) -> np.ndarray:
         """Class scores by number of stumps used, row and class."""
@@ -114,6 +63,7 @@ class BoostedStumps:
         return np.where(goes_right[:, :, None], right[:, None], left[:, None]).cumsum(axis=0)
 
     def probabilities(self, state: State, x: np.ndarray) -> np.ndarray:
+        """Only the first ``rounds`` stumps vote, so the state may come from a longer fit."""
         if not len(state["feature"]):
             return np.tile(state["prior"], (len(x), 1))
         used = slice(self.rounds)
@@ -121,44 +71,42 @@ class BoostedStumps:
         left, right = np.moveaxis(log_shares(state["shares"][used]), 1, 0)
         return softmax(self.rate * (left.sum(axis=0) + goes_right @ (right - left)))
 
-    def _boost(self, problems: Sequence[Problem], cuts: _EveryCut | _QuantileCuts) -> list[State]:
-        """Advance all problems round by round. A lane holds the row weights of one class of one problem."""
-        y = np.array([problem.y for problem in problems])
-        n_classes = y.max(axis=1) + 1
-        width = n_classes.max()
-        exists = np.arange(width) < n_classes[:, None]
-        lane = np.where(exists, exists.cumsum().reshape(exists.shape) - 1, exists.sum())
-        lanes = np.zeros((lane.max() + 1, y.shape[1]), cuts.precision)
-        slots = np.take_along_axis(lane, y, axis=1) * y.shape[1] + np.arange(y.shape[1])
-        left_group = y + 2 * width * np.arange(len(problems))[:, None]
-        barrier = np.where(np.isnan(cuts.threshold), np.inf, 0).astype(cuts.precision)
-        lightest = np.sqrt(np.finfo(cuts.precision).tiny)
-
-        weights = np.full(y.shape, 1 / y.shape[1])
-        chosen = np.zeros((self.rounds, len(problems)), dtype=int)
-        shares = np.zeros((self.rounds, len(problems), 2, width))
-        lengths, active = np.zeros(len(problems), dtype=int), (barrier == 0).any(axis=1)
-        for stump in range(self.rounds):
-            if not active.any():
-                break
-            lanes.ravel()[slots] = weights
-            impurity = impurity_after(cuts.left_weights(lanes)[lane.T], lanes.sum(axis=1)[lane.T, None])
-            chosen[stump] = (impurity + barrier).argmin(axis=1)
-            group = left_group + width * cuts.goes_right(chosen[stump])
-            sides = np.bincount(group.ravel(), weights.ravel(), shares[0].size).reshape(shares[0].shape)
-            shares[stump, active] = side_shares(sides[active])
-            logs = log_shares(shares[stump]) * exists[:, None]
-            factors = np.exp(self.rate * (logs.sum(axis=2, keepdims=True) / n_classes[:, None, None] - logs))
-            factors /= (factors * sides).sum(axis=(1, 2), keepdims=True)
-            weights = np.maximum(weights * factors.take(group), lightest)
-            lengths += active
-            active &= (sides > 0).sum(axis=(1, 2)) > 2
-        return [
-            {
-                "feature": cuts.feature[p, chosen[:length, p]],
-                "threshold": cuts.threshold[p, chosen[:length, p]],
-                "shares": shares[:length, p, :, : n_classes[p]],
-                "prior": np.bincount(y[p]) / y.shape[1],
-            }
-            for p, length in enumerate(lengths)
-        ]
+    def _fit_together(self, problems: Sequence[Problem], cuts: EveryCut | QuantileCuts) -> list[State]:
+        labels = np.array([problem.y for problem in problems])
+        rounds = list(islice(_boost(labels, cuts, self.rate), self.rounds))
+        states = []
+        for no, y in enumerate(labels):
+            chosen = [best[no] for active, best, _ in rounds if active[no]]
+            shares = np.reshape([both[no] for active, _, both in rounds if active[no]], (-1, 2, labels.max() + 1))
+            state = {"feature": cuts.feature[no, chosen], "threshold": cuts.threshold[no, chosen]}
+            states.append(state | {"shares": shares[:, :, : y.max() + 1], "prior": np.bincount(y) / len(y)})
+        return states
+
+
+def _boost(y: np.ndarray, cuts: EveryCut | QuantileCuts, rate: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Advance all problems at once. Each round gives, by problem: is it still active, its cut, its shares."""
+    n_problems, n_rows = y.shape
+    n_classes = y.max() + 1
+    present = np.arange(n_classes) <= y.max(axis=1, keepdims=True)
+    # Each class of each problem has a lane of row weights; the classes that a problem lacks share an empty one.
+    lane = np.where(present, present.cumsum().reshape(present.shape) - 1, present.sum())
+    lanes = np.zeros((lane.max() + 1, n_rows), cuts.precision)
+    slots = np.take_along_axis(lane, y, axis=1) * n_rows + np.arange(n_rows)
+    left_group = y + 2 * n_classes * np.arange(n_problems)[:, None]
+    barrier = np.where(np.isnan(cuts.threshold), np.inf, 0).astype(cuts.precision)
+    # Products of weights stay clear of the subnormal numbers, which are slow.
+    lightest = float(np.sqrt(np.finfo(cuts.precision).tiny))
+
+    weights = np.full(y.shape, 1 / n_rows)
+    active = (barrier == 0).any(axis=1)
+    while active.any():
+        lanes.ravel()[slots] = weights
+        impurity = impurity_after(cuts.left_weights(lanes)[lane.T], lanes.sum(axis=1)[lane.T, None])
+        best = np.add(impurity, barrier, out=impurity).argmin(axis=1)
+        group = left_group + n_classes * cuts.goes_right(best)
+        sides = np.bincount(group.ravel(), weights.ravel(), 2 * present.size).reshape(n_problems, 2, n_classes)
+        shares = side_shares(sides)
+        yield active, best, shares
+        weights *= weight_factors(sides, shares, present[:, None], rate).take(group)
+        np.maximum(weights, lightest, out=weights)
+        active = active & ((sides > 0).sum(axis=(1, 2)) > 2)

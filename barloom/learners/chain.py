@@ -112,6 +112,9 @@ def searches_over(
     return searches
 
 
+Task = tuple[Chain, str]
+
+
 class Fit(NamedTuple):
     """A fitted chain, or ``None`` for an impossible one, and its share of the time spent."""
 
@@ -119,28 +122,28 @@ class Fit(NamedTuple):
     seconds: float
 
 
-def fit_chains(x: np.ndarray, labels: Mapping[str, np.ndarray], wanted: Sequence[tuple[Chain, str]]) -> list[Fit]:
+def fit_chains(x: np.ndarray, labels: Mapping[str, np.ndarray], wanted: Sequence[Task]) -> list[Fit]:
     """Fit each wanted pair of chain and target name on the same rows.
 
     Pairs with the same classifier are handed to it together, and boosted chains that differ only in
     their rounds share the longest fit, of which each later uses its own first stumps.
     """
-    needed = [(_longest_alike(chain, wanted, target), target) for chain, target in wanted]
-    fits: dict[tuple[Chain, str], Fit] = {}
-    problems: dict[Classifier, dict[tuple[Chain, str], Problem]] = defaultdict(dict)
+    needed = [_longest_alike(task, wanted) for task in wanted]
+    fits: dict[Task, Fit] = {}
+    batches: dict[Classifier, dict[Task, Problem]] = defaultdict(dict)
     for chain, target in dict.fromkeys(needed):
         started = time.perf_counter()
         state, problem = _fit_stages(chain, x, labels[target])
         fits[chain, target] = Fit(state, time.perf_counter() - started)
         if problem is not None:
-            problems[chain.classifier][chain, target] = problem
-    for classifier, batch in problems.items():
+            batches[chain.classifier][chain, target] = problem
+    for classifier, batch in batches.items():
         started = time.perf_counter()
         states = classifier.fit(list(batch.values()))
         seconds = (time.perf_counter() - started) / len(batch)
-        for key, state in zip(batch, states):
-            fits[key] = Fit(fits[key].state | _prefixed(state, _MODEL), fits[key].seconds + seconds)
-    return [Fit(fits[key].state, fits[key].seconds / needed.count(key)) for key in needed]
+        for task, state in zip(batch, states):
+            fits[task] = Fit(fits[task].state | _prefixed(state, _MODEL), fits[task].seconds + seconds)
+    return [Fit(fits[task].state, fits[task].seconds / needed.count(task)) for task in needed]
 
 
 def _fit_stages(chain: Chain, x: np.ndarray, labels: np.ndarray) -> tuple[State | None, Problem | None]:
@@ -157,9 +160,11 @@ def _fit_stages(chain: Chain, x: np.ndarray, labels: np.ndarray) -> tuple[State
     return state, Problem(x, y) if len(classes) > 1 else None
 
 
-def _longest_alike(chain: Chain, wanted: Sequence[tuple[Chain, str]], target: str) -> Chain:
+def _longest_alike(task: Task, wanted: Sequence[Task]) -> Task:
+    """Of the wanted tasks that equal this one but for their boosting rounds, the one with the most."""
+    chain, target = task
     if not isinstance(chain.classifier, BoostedStumps):
-        return chain
+        return task
     lengths = {other.classifier.rounds for other, _ in wanted if isinstance(other.classifier, BoostedStumps)}
-    alike = (replace(chain, classifier=replace(chain.classifier, rounds=n)) for n in sorted(lengths, reverse=True))
-    return next(other for other in alike if (other, target) in wanted)
+    boosters = (replace(chain.classifier, rounds=rounds) for rounds in sorted(lengths, reverse=True))
+    return next(other for booster in boosters if (other := (Chain(chain.stages, booster), target)) in wanted)

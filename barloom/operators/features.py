@@ -29,7 +29,8 @@ def with_features(
     """
     rows, kept = _with_helpers(bars, spec, keys, alongside)
     derived = [feature for feature in spec.features if feature.kind != "raw"]
-    return rows.selectExpr(*kept, *(f"if(row_no >= {f.lookback}, {_value(f, spec)}, NULL) AS {f.name}" for f in derived))
+    masked = [f"if(row_no >= {f.lookback}, {_value(f, spec)}, NULL) AS {f.name}" for f in derived]
+    return rows.selectExpr(*kept, *masked)
 
 
 def with_packed_features(

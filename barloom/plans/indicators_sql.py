@@ -36,7 +36,8 @@ def _by_period(long_rows: str, name: str, value: str, periods: tuple[int, ...])
 
 
 _SERIES = "PARTITION BY symbol, n ORDER BY row_no"
-_PRICES = f"SELECT symbol, trade_date, row_no, adj_close AS e0, unnest({list(_AVERAGE_PERIODS)}) AS n FROM ({CLEAN_BARS})"
+_PRICES = f"""
+SELECT symbol, trade_date, row_no, adj_close AS e0, unnest({list(_AVERAGE_PERIODS)}) AS n FROM ({CLEAN_BARS})"""
 
 
 def _smoothed(times: int) -> str:
@@ -45,7 +46,8 @@ def _smoothed(times: int) -> str:
         return _PRICES
     source = f"SELECT *, avg(e{times - 1}) OVER ({_SERIES}) AS seed FROM ({_smoothed(times - 1)})"
     step = f"last.state + (e{times - 1} - last.state) * 2 / (source.n + 1)"
-    return f"SELECT * EXCLUDE (seed, state), state AS e{times} FROM ({_recursion(source, f'{times} * (n - 1)', 'seed', step)})"
+    walked = _recursion(source, f"{times} * (n - 1)", "seed", step)
+    return f"SELECT * EXCLUDE (seed, state), state AS e{times} FROM ({walked})"
 
 
 LAG_FEATURES = _per_bar(f"lag(adj_close, {{n}}) OVER ({BY_DATE}) AS lag_{{n}}", (*range(1, 11), 20, 50))

@@ -40,7 +40,8 @@ CUSTOM_BIN_LABELS = f"""
 WITH valid AS (
     SELECT list({{'bin_set': bin_set, 'edges': edges}}) AS sets FROM bin_sets
     WHERE len(edges) > 1
-      AND len([c FOR c IN range(1, len(edges)) IF edges[c] < edges[c + 1] AND NOT isnan(edges[c + 1])]) = len(edges) - 1)
+      AND len(edges) - 1 = len([c FOR c IN range(1, len(edges)) IF edges[c] < edges[c + 1]])
+      AND NOT isnan(edges[-1]))
 SELECT symbol, trade_date, bin_set, {_BINNED}
 FROM (SELECT *, unnest((FROM valid), max_depth := 2) FROM ({FORWARD_RETURNS}))"""
 

@@ -17,11 +17,12 @@ _HEADING = (
 TIDY_RESULTS = rf"""
 SELECT entry_id, cell_no::INT AS cell_no, symbol, model_name, exp_round,
        if(part.measure = '', 'accuracy',
-          lower(replace(part.measure, 'Preicision', 'Precision') || '_' || replace(part.mean, 'Marco', 'Macro'))) AS metric,
+          lower(replace(replace(part.measure || '_' || part.mean, 'Preici', 'Preci'), 'Marco', 'Macro'))) AS metric,
        part.days::INT AS horizon,
        [edge::DOUBLE FOR edge IN string_split(part.edges, ', ') IF NOT ends_with(edge, 'inf')] AS inner_edges,
        'y_' || if(horizon IN (1, 5, 10), horizon, NULL) || 'd_'
-            || CASE part.edges WHEN '-inf, 0, inf' THEN 'dir' WHEN '-inf, -1.5, 1.5, inf' THEN 'move' END AS target_name,
+            || CASE part.edges WHEN '-inf, 0, inf' THEN 'dir' WHEN '-inf, -1.5, 1.5, inf' THEN 'move' END
+            AS target_name,
        replace(entry.cell, ',', '.')::DOUBLE AS metric_value
 FROM (SELECT *, regexp_extract(entry.heading, '{_HEADING}', ['measure', 'mean', 'days', 'edges']) AS part
       FROM (SELECT *, unnest(metric_cells) AS entry, generate_subscripts(metric_cells, 1) AS cell_no FROM ({_RECORDS})))
@@ -39,9 +40,10 @@ _FIGURES = ", ".join(
         ("accuracy", "dir"),
     )
 )
+_DURATION = r"^(\d+) days (\d\d):(\d\d):(\d\d(\.\d+)?)$"
 _SECONDS = ", ".join(
     " + ".join(
-        rf"try_cast(regexp_extract({name}_time, '^(\d+) days (\d\d):(\d\d):(\d\d(\.\d+)?)$', {group}) AS DOUBLE) * {unit}"
+        f"try_cast(regexp_extract({name}_time, '{_DURATION}', {group}) AS DOUBLE) * {unit}"
         for group, unit in enumerate((86400, 3600, 60, 1), 1)
     )
     + f" AS {name}_seconds"
@@ -87,7 +89,8 @@ FROM (SELECT model_name, target_name, count(*) AS n_entries, max(metric_value) A
       FROM ({_ACCURACIES}) GROUP BY model_name, target_name, symbol)
 GROUP BY model_name, target_name"""
 
-_FINITE = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in ("score", "fit_seconds", "score_seconds"))
+_MEASURES = ("score", "fit_seconds", "score_seconds")
+_FINITE = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in _MEASURES)
 
 CV_SUMMARY = f"""
 WITH candidates AS (
@@ -101,7 +104,8 @@ WITH candidates AS (
     GROUP BY search_id, candidate_no)
 SELECT * REPLACE (
     (SELECT 1 + count(*) FROM candidates rival
-     WHERE rival.search_id = own.search_id AND rival.mean_score - coalesce(own.mean_score, '-inf') > 1e-9)::INT AS score_rank)
+     WHERE rival.search_id = own.search_id AND rival.mean_score - coalesce(own.mean_score, '-inf') > 1e-9
+    )::INT AS score_rank)
 FROM candidates own"""
 
 PARAMETER_EFFECTS = f"""

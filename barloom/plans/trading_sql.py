@@ -67,7 +67,8 @@ market AS (
     SELECT symbol, month_start, close / lag(close) OVER (PARTITION BY symbol ORDER BY month_start) - 1 AS market_return
     FROM (SELECT symbol, date_trunc('month', trade_date)::DATE AS month_start, arg_max(adj_close, trade_date) AS close
           FROM ({CLEAN_BARS}) GROUP BY ALL))
-SELECT months.*, 10000 + sum(profit) OVER (PARTITION BY model_id, symbol ORDER BY month_start) - profit AS opening_capital,
+SELECT months.*,
+       10000 + sum(profit) OVER (PARTITION BY model_id, symbol ORDER BY month_start) - profit AS opening_capital,
        profit / opening_capital AS month_return, market_return,
        coalesce(month_return >= 0.02 - 1e-9 AND month_return > market_return + 1e-9, false) AS met_goal
 FROM months LEFT JOIN market USING (symbol, month_start)"""

@@ -130,14 +130,14 @@ def _bar_files() -> list[tuple]:
     texts = [
         ("QUARTER.B.csv", 5, [HEADER, line("2021-12-21"), "", line("2021-12-21", "9"), *bad, line("2021-12-20", "")]),
         ("QUARTER.B.csv", 5, [HEADER + "\r", line("2021-12-20", "-3") + "\r", "\r", line("2021-12-10") + "\r"]),
-        ("QUARTER.B.csv", 0, ["﻿" + HEADER, line("2021-12-21", "7"), line("2021-12-09", "007,50"), ""]),
+        ("QUARTER.B.csv", 0, ["\ufeff" + HEADER, line("2021-12-21", "7"), line("2021-12-09", "007,50"), ""]),
         ("SPARSE.csv", -900, [HEADER, *(line(str(day)) for day in weekdays("2021-09-01", 9))]),
         ("N304.csv", 30, [HEADER, *(line(str(day), "0") for day in weekdays("2012-01-02", 10))]),
-        ("NEW.csv", 30, [HEADER, *(line(str(d), f"20,{i * i % 97}") for i, d in enumerate(weekdays("2020-09-01", 300)))]),
+        ("NEW.csv", 30, [HEADER, *(line(str(day), f"20,{day.day**2 % 97}") for day in weekdays("2020-09-01", 300))]),
         (f"{AWKWARD}.csv", 0.6, [HEADER, line("2021-12-22")]),
         ("x.csv.csv", 1, [HEADER, "2020-02-29;;;;;;;;"]),
         ("ONLY.csv", 1, [HEADER]),
-        ("TWICE.csv", 1, ["﻿﻿" + HEADER, line("2021-12-01")]),
+        ("TWICE.csv", 1, ["\ufeff\ufeff" + HEADER, line("2021-12-01")]),
         ("LATE.csv", 1, ["", HEADER, line("2021-12-01")]),
         ("LONG.csv", 100, [HEADER + ";", line("2021-12-01")]),
         ("EMPTY.csv", 100, [""]),
@@ -196,7 +196,8 @@ def _predictions() -> list[tuple]:
     runs += [(-77, symbol, "y_10d_dir") for symbol in ("QUARTER.B", "FLAT", "YOUNG", "UNLISTED", "SPARSE")]
     for run in [*runs, (12, "QUARTER.B", "y_15d_dir"), (12, "QUARTER.B", "Y_1D_DIR")]:
         for day in dice.sample(weekdays("2019-10-01", 580), 200):
-            rows += [(*run, _split_of(day), day, dice.choice([1, 2, 2, 1, 2, 3, None, 0]), FETCHED)] * dice.randint(1, 2)
+            predicted = dice.choice([1, 2, 2, 1, 2, 3, None, 0])
+            rows += [(*run, _split_of(day), day, predicted, FETCHED)] * dice.randint(1, 2)
             if dice.random() < 0.1:
                 rows.append((*run, "Validation", day, dice.choice([1, 2, None]), later(dice.choice([-1, 1]))))
     for no, predicted in ((20, 1), (21, 1), (22, 2)):
@@ -241,7 +242,8 @@ def _results_ledger() -> list[tuple]:
     stray = [None, "Notes", "accuracy_1Days_[0]", "Accuracy_12345Days_[0]", "Accuracy_1Days_[0,1]"]
     stray += ["Accuracy_1Days_[]", "Accuracy_1Days_[-inf, 0, inf]\n", "AccuracyMicro_1Days_[0]", "F1_1Days_[0]"]
     values = ["0,5", "0,75", "1", "0,512396694"] * 3 + [None, "", "0.5", "-0,5", " 0,5", "0,5\n", "#DIV/0!"]
-    times = ["0 days 00:01:07.250000", "12 days 23:59:59", "1 day 00:00:00", "0 days 0:00:01", "0 days 00:00:01\n", None]
+    times = ["0 days 00:01:07.250000", "12 days 23:59:59", None]
+    times += ["1 day 00:00:00", "0 days 0:00:01", "0 days 00:00:01\n"]
     notes = [None, "", "a;b", 'say "x"', "two\nlines", "crlf\r\nand\rcr", " padded ", "back\\slash\\", "#1"]
     stocks = ["SPARSE.csv", "QUARTER.B.csv", f"{AWKWARD}.csv"] * 3 + [".csv", "SPARSE.CSV", "a note", None]
 

@@ -84,10 +84,11 @@ def test_coin_flips_are_fair_repeatable_and_traded_by_the_same_rules(spark, odd_
     expected = []
     for key in (key for key in chance if key[1] != "SPARSE"):
         earned, held, drawn = own[key]["strategy_return"], market[key]["market_return"], chance[key].random_return
+        keeps_up = earned >= held - 1e-9
         expected.append(
             dict(zip(trades.STRATEGY, key))
             | {"strategy_return": earned, "market_return": held, "random_return": drawn}
-            | {"beats_market": earned >= held - 1e-9, "success": earned >= held - 1e-9 and earned > max(drawn, 0) + 1e-9}
+            | {"beats_market": keeps_up, "success": keeps_up and earned > max(drawn, 0) + 1e-9}
         )
     assert_same_rows(trading.compare_returns(spark, reordered_tables), expected)
 
@@ -101,7 +102,8 @@ def test_random_predictions_are_uniform_over_the_train_classes_and_repeatable(sp
         drawn[frozenset(seen[row.symbol, row.target_name])][row.predicted] += 1
     for classes, counts in drawn.items():
         assert set(counts) == classes
-        assert all(abs(n / counts.total() - 1 / len(classes)) < 1.5 / math.sqrt(counts.total()) for n in counts.values())
+        shares = [count / counts.total() for count in counts.values()]
+        assert shares == pytest.approx([1 / len(classes)] * len(classes), abs=1.5 / math.sqrt(counts.total()))
     expected = [
         {"symbol": symbol, "trade_date": row["trade_date"], "target_name": target}
         | {"true_class": row[target], "n_classes": len(classes)}
@@ -110,7 +112,8 @@ def test_random_predictions_are_uniform_over_the_train_classes_and_repeatable(sp
         if row["split_name"] == "validation"
     ]
     assert_same_rows(result.drop("predicted"), expected)
-    assert_same_rows(result.where("symbol != 'SPARSE'"), evaluation.random_baseline_predictions(spark, reordered_tables))
+    again = evaluation.random_baseline_predictions(spark, reordered_tables)
+    assert_same_rows(result.where("symbol != 'SPARSE'"), again)
 
 
 def test_both_baselines_are_scored_and_added_to_the_report(spark, odd_tables, tmp_path):

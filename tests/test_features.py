@@ -150,7 +150,8 @@ def test_cut_points_split_the_scaled_train_rows_evenly(spark, odd_tables):
 
 
 def test_return_quantiles_are_returns_of_the_right_rank(spark, medium_tables):
-    returns = labels.forward_returns(spark, medium_tables).selectExpr("*", "year(trade_date) AS year").toArrow().to_pandas()
+    dated = labels.forward_returns(spark, medium_tables).selectExpr("*", "year(trade_date) AS year")
+    returns = dated.toArrow().to_pandas()
     estimates = labels.approx_return_quantiles(spark, medium_tables).collect()
     assert len(estimates) == 3 * returns.year.nunique() * 9
     for row in estimates:

@@ -187,7 +187,8 @@ def test_network_gradients_match_finite_differences(network):
 def test_networks_recall_an_earlier_bar_and_stop_early_on_noise(network):
     random, network = np.random.default_rng(0), replace(network, batch_size=64, epochs=30)
     x, weights = random.normal(size=(2000, 3)).astype(np.float32), np.array([0.5, 0.5])
-    y, fit, holdout, unseen = (np.roll(x[:, 1], 3) > 0).astype(int), range(8, 1400), range(1400, 1600), range(1600, 2000)
+    y = (np.roll(x[:, 1], 3) > 0).astype(int)
+    fit, holdout, unseen = range(8, 1400), range(1400, 1600), range(1600, 2000)
     state, _ = network.fit(x, y, weights, 8, fit, holdout)
     assert (network.probabilities(state, x, 8, unseen).argmax(axis=1) == y[unseen]).mean() > 0.9
 

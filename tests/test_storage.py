@@ -66,7 +66,7 @@ def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_pa
     # Made-up downloads, partly corrupted on purpose.
     texts = {
         "old/A B.C.csv": f"{HEADER}\n2021-12-02;1;1;1;1;1;1;0;1\n2021-12-01;2;2;2;2;2,5;2;0;1\n",
-        "new/A B.C.csv": f"﻿{HEADER}\r\n2021-12-02;3;3;3;3;;3;0;1\r\n2021-02-30;1;1;1;1;1;1;0;1\r\ncut\r\n",
+        "new/A B.C.csv": f"\ufeff{HEADER}\r\n2021-12-02;3;3;3;3;;3;0;1\r\n2021-02-30;1;1;1;1;1;1;0;1\r\ncut\r\n",
         "new/D.csv": '{"Note": "try again later"}',
         "new/E.txt": HEADER,
     }
@@ -79,7 +79,8 @@ def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_pa
         loaded = bars.load_bar_files(spark, tmp_path, folder=tmp_path / "in", output=tmp_path / "out")
         found = sorted((row.symbol, row.trade_date.day, row.open_price, row.adj_close) for row in loaded.collect())
         assert found == [("A B.C", 1, 2.0, 2.5), ("A B.C", 2, 3.0, None)]
-        assert sorted(Table(spark, tmp_path / "out/quarantine").read().select("file_name", "line_no", "reason").collect()) == [
+        quarantine = Table(spark, tmp_path / "out/quarantine").read()
+        assert sorted(quarantine.select("file_name", "line_no", "reason").collect()) == [
             ("A B.C.csv", 3, "bad_date"),
             ("A B.C.csv", 4, "wrong_field_count"),
             ("D.csv", 1, "bad_header"),
@@ -156,7 +157,8 @@ def test_matrix_files_are_captioned_and_the_same_on_a_rerun(spark, odd_tables, t
 def test_bin_sets_are_listed_with_captions_or_a_reason(spark, odd_tables, tmp_path):
     labels.custom_bin_labels(spark, odd_tables, output=tmp_path)
     listing = Table(spark, tmp_path / "bin_sets").read().orderBy("class_no").collect()
-    assert [row[1:5] for row in listing if row.bin_set == "calm"] == [(1, -2, 0, "[-2%, 0%]"), (2, 0, 0.75, "[0%, 0.75%]")]
+    calm = [row[1:5] for row in listing if row.bin_set == "calm"]
+    assert calm == [(1, -2, 0, "[-2%, 0%]"), (2, 0, 0.75, "[0%, 0.75%]")]
     assert {row.bin_set: row.reason for row in listing if row.reason} == {
         "unset": "too_few_edges",
         "lone": "too_few_edges",
@@ -183,7 +185,8 @@ def test_the_ledger_appends_by_name_whole_or_not_at_all_and_once(spark, tmp_path
 def test_the_model_store_replaces_whole_models_and_hides_half_written_ones(spark, odd_tables, tmp_path):
     catalogue = read_catalogue(spark, odd_tables)
     ModelStore(spark, tmp_path / "models", "model_id").save(catalogue)
-    store, shorter = ModelStore(spark, tmp_path / "models", "model_id"), catalogue.where("model_id = 0 AND stump_no < 3")
+    store = ModelStore(spark, tmp_path / "models", "model_id")
+    shorter = catalogue.where("model_id = 0 AND stump_no < 3")
     with stop_at_write("models"):
         store.save(shorter)
     assert_same_rows(store.load(), catalogue, tolerance=0)
