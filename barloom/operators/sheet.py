@@ -120,6 +120,17 @@ def baseline_lines(baseline_scores: DataFrame) -> DataFrame:
     return aggregate(both, ["symbol", "model_name"], *figures).selectExpr("*", "0 AS exp_round")
 
 
+def ledger_report(ledger: DataFrame) -> DataFrame:
+    """The long ledger in the wide shape of :func:`report`: one row per entry, saved model or trained run."""
+    run = ["origin", "entry_id", "model_id", "run_key", "symbol", "model_name", "exp_round"]
+    figures = [
+        f"max(metric_value) FILTER (WHERE metric = '{metric}' AND target_name = '{name}') AS {metric}_{name}"
+        for metric, name in _REPORTED
+    ]
+    times = ["max(fit_seconds) AS training_seconds", "max(predict_seconds) AS prediction_seconds"]
+    return aggregate(ledger, run, *figures, *times)
+
+
 def _accuracies(entries: DataFrame) -> DataFrame:
     """Each record's accuracy per target; the first cell counts if there are several."""
     return aggregate(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.confusion import METRICS
 from barloom.operators import searches, sheet
 from barloom.operators.baselines import baseline_scores
 from barloom.operators.features import IS_VALIDATION, label_table
@@ -66,13 +65,26 @@ def append_ledger_results(
     ledger.append(stored.selectExpr("'stored' AS origin", "* EXCEPT (cell_no, horizon, inner_edges)"), "sheet")
     validated = evaluation.classification_metrics(spark, data_dir).where(IS_VALIDATION)
     models = read_table(spark, data_dir, "saved_models").select("model_id", "model_name", "exp_round")
-    ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"), METRICS, f"new-{batch}")
+    ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"), f"new-{batch}")
     return ledger.read().select(
         *("origin", "entry_id", "model_id", "symbol", "model_name", "exp_round"),
         *("target_name", "metric", "metric_value"),
     )
 
 
+def ledger_report(
+    spark: SparkSession, data_dir: str, *, ledger: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Pivot a ledger into the analyst's wide report, one row per run. Of repeated figures, the highest shows.
+
+    ``ledger`` is the folder of any job's ledger. Without one, :func:`append_ledger_results` builds it first.
+    """
+    if ledger is None:
+        output = output_folder(spark, output, "ledger_report")
+        append_ledger_results(spark, data_dir, output=output)
+    return sheet.ledger_report(Ledger(spark, ledger or f"{output}/ledger").read())
+
+
 def best_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the best recorded accuracy beside the majority baseline for every symbol and target."""
     return sheet.best_vs_baseline(_entries(spark, data_dir))

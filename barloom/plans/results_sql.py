@@ -28,18 +28,23 @@ FROM (SELECT *, regexp_extract(entry.heading, '{_HEADING}', ['measure', 'mean',
       FROM (SELECT *, unnest(metric_cells) AS entry, generate_subscripts(metric_cells, 1) AS cell_no FROM ({_RECORDS})))
 WHERE part.days != '' AND regexp_full_match(entry.cell, '\d+(,\d+)?')"""
 
-_FIGURES = ", ".join(
-    f"arg_min(metric_value, cell_no) FILTER (metric = '{metric}' AND target_name = 'y_{horizon}d_{bins}')"
-    f" AS {metric}_y_{horizon}d_{bins}"
-    for horizon in (1, 5, 10)
-    for metric, bins in (
-        ("accuracy", "move"),
-        ("precision_micro", "move"),
-        ("precision_macro", "move"),
-        ("precision_weighted", "move"),
-        ("accuracy", "dir"),
+_REPORTED = [
+    ("accuracy", "move"),
+    ("precision_micro", "move"),
+    ("precision_macro", "move"),
+    ("precision_weighted", "move"),
+    ("accuracy", "dir"),
+]
+
+
+def _figures(choice: str) -> str:
+    return ", ".join(
+        f"{choice} FILTER (metric = '{metric}' AND target_name = 'y_{h}d_{bins}') AS {metric}_y_{h}d_{bins}"
+        for h in (1, 5, 10)
+        for metric, bins in _REPORTED
     )
-)
+
+
 _DURATION = r"^(\d+) days (\d\d):(\d\d):(\d\d(\.\d+)?)$"
 _SECONDS = ", ".join(
     " + ".join(
@@ -53,7 +58,9 @@ _SECONDS = ", ".join(
 CLEAN_RESULTS_REPORT = f"""
 SELECT entry_id, symbol, model_name, preprocessing, cross_validation, param_grid, figures.* EXCLUDE (entry_id),
        {_SECONDS}, exp_round
-FROM ({_RECORDS}) LEFT JOIN (SELECT entry_id, {_FIGURES} FROM ({TIDY_RESULTS}) GROUP BY ALL) figures USING (entry_id)"""
+FROM ({_RECORDS})
+LEFT JOIN (SELECT entry_id, {_figures("arg_min(metric_value, cell_no)")} FROM ({TIDY_RESULTS}) GROUP BY ALL) figures
+USING (entry_id)"""
 
 APPEND_LEDGER_RESULTS = f"""
 SELECT 'stored' AS origin, entry_id, NULL::BIGINT AS model_id, symbol, model_name, exp_round, target_name, metric,
@@ -65,6 +72,11 @@ FROM (FROM ({CLASSIFICATION_METRICS}) UNPIVOT (metric_value FOR metric IN ({", "
 LEFT JOIN (SELECT model_id, model_name, exp_round FROM saved_models) USING (model_id)
 WHERE split_name = 'validation'"""
 
+LEDGER_REPORT = f"""
+SELECT origin, entry_id, model_id, NULL::VARCHAR AS run_key, symbol, model_name, exp_round,
+       {_figures("max(metric_value)")}, NULL::DOUBLE AS training_seconds, NULL::DOUBLE AS prediction_seconds
+FROM ({APPEND_LEDGER_RESULTS}) GROUP BY origin, entry_id, model_id, symbol, model_name, exp_round"""
+
 _ACCURACIES = f"""
 FROM ({TIDY_RESULTS}) WHERE metric = 'accuracy' AND target_name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY entry_id, target_name ORDER BY cell_no) = 1"""

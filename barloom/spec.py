@@ -175,7 +175,7 @@ MODEL_FEATURES = FeatureSpec()
 
 @dataclass(frozen=True)
 class Timeline:
-    """The dates of a modelling table, all inclusive.
+    """The dates of a modelling table, all inclusive, given as dates or as ISO text.
 
     The two splits may overlap or leave a gap. Recursive indicators are seeded ``warmup_years`` before
     ``start``, so moving either changes their values.
@@ -187,6 +187,10 @@ class Timeline:
     end: date = date(2020, 12, 31)
     warmup_years: int = 2
 
+    def __post_init__(self) -> None:
+        for name in ("start", "train_end", "validation_start", "end"):
+            object.__setattr__(self, name, date.fromisoformat(str(getattr(self, name))))
+
 
 MODEL_TIMELINE = Timeline()
 

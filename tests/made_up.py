@@ -105,7 +105,7 @@ def _daily_bars() -> list[tuple]:
     rows += walk("RISER", weekdays("2018-08-01", 420), drift=0.025)
     rows += walk("SEVEN", weekdays("2018-11-06", 330)) + walk("YOUNG", weekdays("2019-06-03", 450))
     rows += walk("N304", weekdays("2012-01-02", 304)) + walk("N305", weekdays("2012-01-02", 305))
-    for symbol in ("quarter.b", "QUARTER.B ", "É", "É", "", "007", "__HIVE_DEFAULT_PARTITION__"):
+    for symbol in ("quarter.b", "QUARTER.B ", "E\u0301", "\u00c9", "", "007", "__HIVE_DEFAULT_PARTITION__"):
         rows += walk(symbol, weekdays("2021-11-01", 12))
     rows += [("BROKEN", date(2021, 1, 4), *[None] * 8, FETCHED)]
     rows += [("EXTREME", date(2021, 1, 4), 1e-7, 1.5e21, -2.5e-300, 0.1 + 0.2, 5e-324, 1e7, -0.0, 1e300, FETCHED)]

@@ -126,7 +126,7 @@ def test_components_are_eigenvectors_and_scores_their_projections(spark, odd_tab
         np.testing.assert_allclose(loadings @ covariance, variances[:, None] * loadings, atol=1e-8)
         np.testing.assert_allclose(loadings @ loadings.T, np.eye(20), atol=1e-9)
         assert (loadings.max(axis=1) >= -loadings.min(axis=1)).all()
-        shares = [None] * 20 if symbol == "FLAT" else pytest.approx(variances / covariance.trace())
+        shares = [None] * 20 if covariance.trace() < 1e-18 else pytest.approx(variances / covariance.trace())
         assert [row.variance_share for row in own] == shares
 
         projected = by_hand.scaled(rows, train_of(rows)) @ loadings.T * (variances > 0)
