@@ -9,6 +9,9 @@ State = dict[str, np.ndarray]
 # Keeps an empty node from dividing by zero, in single precision too.
 _NEXT_TO_NOTHING = 1e-37
 
+# The floor under Adam's squared gradients, which it divides by.
+_LEAST_SQUARE = 1e-16
+
 
 class Problem(NamedTuple):
     """Features by row, and each row's class. There are at least two classes, and none is skipped."""
@@ -27,9 +30,9 @@ def gini(class_weights: np.ndarray) -> np.ndarray:
     return np.divide(pairs, seen, out=pairs)
 
 
-def softmax(scores: np.ndarray) -> np.ndarray:
-    odds = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return odds / odds.sum(axis=-1, keepdims=True)
+def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
+    odds = np.exp(scores - scores.max(axis=axis, keepdims=True))
+    return odds / odds.sum(axis=axis, keepdims=True)
 
 
 def glorot(random: np.random.Generator, *shape: int) -> np.ndarray:
@@ -51,5 +54,5 @@ class Adam:
         for name, gradient in gradients.items():
             mean, square = self._moments[name]
             mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            self._weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
+            square += 0.001 * (gradient * gradient + _LEAST_SQUARE - square)
+            self._weights[name] -= rate * mean / np.sqrt(square)

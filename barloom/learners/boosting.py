@@ -8,7 +8,7 @@ from typing import ClassVar
 import numpy as np
 
 from barloom.learners.base import Problem, State, gini, softmax
-from barloom.learners.cuts import EveryCut, QuantileCuts
+from barloom.learners.cuts import ExactCuts, QuantileCuts
 
 # The floor under a class share before its logarithm is taken.
 SMALLEST_SHARE = 2.0**-52
@@ -53,7 +53,7 @@ class BoostedStumps:
     def fit(self, problems: Sequence[Problem]) -> list[State]:
         """A model stops early only if no split exists, or once a stump alone classes every row correctly."""
         if self.max_bins is None:
-            return [self._fit_together([problem], EveryCut(problem.x))[0] for problem in problems]
+            return [self._fit_together([problem], ExactCuts(*problem))[0] for problem in problems]
         return self._fit_together(problems, QuantileCuts([problem.x for problem in problems], self.max_bins))
 
     def staged_scores(self, state: State, x: np.ndarray) -> np.ndarray:
@@ -71,7 +71,7 @@ class BoostedStumps:
         left, right = np.moveaxis(log_shares(state["shares"][used]), 1, 0)
         return softmax(self.rate * (left.sum(axis=0) + goes_right @ (right - left)))
 
-    def _fit_together(self, problems: Sequence[Problem], cuts: EveryCut | QuantileCuts) -> list[State]:
+    def _fit_together(self, problems: Sequence[Problem], cuts: ExactCuts | QuantileCuts) -> list[State]:
         labels = np.array([problem.y for problem in problems])
         rounds = list(islice(_boost(labels, cuts, self.rate), self.rounds))
         states = []
@@ -83,7 +83,7 @@ class BoostedStumps:
         return states
 
 
-def _boost(y: np.ndarray, cuts: EveryCut | QuantileCuts, rate: float) -> Iterator[tuple[np.ndarray, ...]]:
+def _boost(y: np.ndarray, cuts: ExactCuts | QuantileCuts, rate: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Advance all problems at once. Each round gives, by problem: is it still active, its cut, its shares."""
     n_problems, n_rows = y.shape
     n_classes = y.max() + 1

@@ -27,20 +27,27 @@ def _quantile_points(columns: np.ndarray, max_bins: int) -> tuple[np.ndarray, np
     return np.nonzero(chosen)[0], points[chosen]
 
 
-class EveryCut:
-    """All cuts of one problem. Running sums in each feature's order give the weight left of them."""
+class ExactCuts:
+    """Every cut of one problem that can be the best. Running sums in each feature's order weigh them.
+
+    Whatever the weights, the best cut never lies inside a run of one class (Fayyad and Irani).
+    """
 
     precision = np.float64
 
-    def __init__(self, x: np.ndarray) -> None:
+    def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
         self._x = x
-        self._order = np.argsort(x.T, axis=1)[:, :-1].copy()
-        self.threshold = _cut_points(np.sort(x.T, axis=1)).reshape(1, -1)
-        self.feature = np.arange(x.shape[1]).repeat(len(x) - 1)[None]
+        self._order = np.argsort(x.T, axis=1)
+        points = _cut_points(np.take_along_axis(x.T, self._order, axis=1))
+        tied = np.pad(np.isnan(points), ((0, 0), (1, 1)))
+        ends_a_run = (np.diff(y[self._order]) != 0) | tied[:, :-2] | tied[:, 2:]
+        feature, place = np.nonzero(ends_a_run & ~np.isnan(points))
+        self._last_left = feature * len(x) + place
+        self.feature, self.threshold = feature[None], points[None, feature, place]
 
     def left_weights(self, lanes: np.ndarray) -> np.ndarray:
         ordered = lanes.take(self._order, axis=1, mode="clip")
-        return ordered.cumsum(axis=2, out=ordered).reshape(len(lanes), -1)
+        return ordered.cumsum(axis=2, out=ordered).reshape(len(lanes), -1).take(self._last_left, axis=1, mode="clip")
 
     def goes_right(self, cuts: np.ndarray) -> np.ndarray:
         return self._x.T[self.feature[0, cuts]] > self.threshold[0, cuts, None]

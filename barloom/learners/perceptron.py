@@ -1,5 +1,6 @@
 """A network with one hidden layer and a softmax output, trained with Adam on the cross-entropy."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -40,40 +41,47 @@ class Perceptron:
         return [self._train(problem.x.astype(np.float32), problem.y) for problem in problems]
 
     def probabilities(self, state: State, x: np.ndarray) -> np.ndarray:
-        return self._forward(state, x)[1]
+        return self._forward(state, x)[1].T
 
     def _forward(self, state: State, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = _ACTIVATIONS[self.activation][0](x @ state["hidden"] + state["hidden_bias"])
-        return hidden, softmax(hidden @ state["output"] + state["output_bias"])
+        """The hidden activations and the class probabilities, each with one column per row of ``x``."""
+        activate, _ = _ACTIVATIONS[self.activation]
+        hidden = activate(state["hidden"] @ x.T + state["hidden_bias"])
+        return hidden, softmax(state["output"] @ hidden + state["output_bias"], axis=0)
+
+    def _gradients(self, state: State, x: np.ndarray, truth: np.ndarray) -> tuple[State, float]:
+        """The gradients of a batch's mean penalised loss, and its summed cross-entropy."""
+        _, slope = _ACTIVATIONS[self.activation]
+        hidden, chances = self._forward(state, x)
+        error, decay = (chances - truth) / len(x), self.penalty / len(x)
+        hidden_error = (state["output"].T @ error) * slope(hidden)
+        gradients = {
+            "hidden": hidden_error @ x + decay * state["hidden"],
+            "hidden_bias": hidden_error.sum(axis=1, keepdims=True),
+            "output": error @ hidden.T + decay * state["output"],
+            "output_bias": error.sum(axis=1, keepdims=True),
+        }
+        return gradients, -np.vdot(truth, np.log(chances + 1e-12))
 
     def _train(self, x: np.ndarray, y: np.ndarray) -> State:
-        random, slope = np.random.default_rng(self.seed), _ACTIVATIONS[self.activation][1]
-        truth = np.eye(y.max() + 1, dtype=np.float32)[y]
+        random, n_classes = np.random.default_rng(self.seed), y.max() + 1
+        one_hot = np.eye(n_classes, dtype=np.float32)
         state = {
-            "hidden": glorot(random, x.shape[1], self.hidden),
-            "hidden_bias": np.zeros(self.hidden, np.float32),
-            "output": glorot(random, self.hidden, truth.shape[1]),
-            "output_bias": np.zeros(truth.shape[1], np.float32),
+            "hidden": glorot(random, self.hidden, x.shape[1]),
+            "hidden_bias": np.zeros((self.hidden, 1), np.float32),
+            "output": glorot(random, n_classes, self.hidden),
+            "output_bias": np.zeros((n_classes, 1), np.float32),
         }
-        optimiser, least_loss, stale = Adam(state, self.rate), np.inf, 0
+        optimiser = Adam(state, self.rate)
+        least_loss, stale_passes = np.inf, 0
         for _ in range(self.passes):
             loss = 0.0
-            for batch in np.array_split(random.permutation(len(y)), -(-len(y) // self.batch_size)):
-                inputs, wanted = x[batch], truth[batch]
-                hidden, predicted = self._forward(state, inputs)
-                loss -= np.vdot(wanted, np.log(predicted + 1e-12)) / len(y)
-                error, decay = (predicted - wanted) / len(batch), self.penalty / len(batch)
-                hidden_error = (error @ state["output"].T) * slope(hidden)
-                optimiser.step(
-                    {
-                        "hidden": inputs.T @ hidden_error + decay * state["hidden"],
-                        "hidden_bias": hidden_error.sum(axis=0),
-                        "output": hidden.T @ error + decay * state["output"],
-                        "output_bias": error.sum(axis=0),
-                    }
-                )
-            stale = 0 if loss < least_loss - _LEAST_GAIN else stale + 1
+            for batch in np.array_split(random.permutation(len(y)), math.ceil(len(y) / self.batch_size)):
+                gradients, batch_loss = self._gradients(state, x[batch], one_hot.take(y[batch], axis=1))
+                optimiser.step(gradients)
+                loss += batch_loss / len(y)
+            stale_passes = 0 if loss < least_loss - _LEAST_GAIN else stale_passes + 1
             least_loss = min(least_loss, loss)
-            if stale >= _PATIENCE:
+            if stale_passes >= _PATIENCE:
                 break
         return state

@@ -169,13 +169,13 @@ def test_network_gradients_match_finite_differences(network):
     batch, length = range(6, 29, 3), 5
     trained, _ = network.fit(x.astype(np.float32), y, class_weights, length, range(5, 25), range(25, 30))
     state = {name: value.astype(float) for name, value in trained.items()}
-    truth, row_weights = np.eye(3)[y[batch]], class_weights[y[batch], None]
+    weighted_truth = np.diag(class_weights)[y[batch]]
 
     def loss(name: str, change: np.ndarray) -> float:
         chances = network.probabilities(state | {name: state[name] + change}, x, length, batch)
-        return -(row_weights * truth * np.log(chances)).sum() / len(batch)
+        return -(weighted_truth * np.log(chances)).sum() / len(batch)
 
-    gradients = network.gradients(state, x, length, batch, truth, row_weights, np.ones(network.units))
+    gradients = network.gradients(state, x, length, batch, weighted_truth, np.ones(network.units))
     assert set(gradients) == set(state)
     for name, gradient in gradients.items():
         steps = 1e-6 * np.eye(gradient.size).reshape(-1, *gradient.shape)
