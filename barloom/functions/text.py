@@ -1,6 +1,6 @@
 """SQL for text: literals, whole-value patterns, names that are safe in paths, and keys of model runs."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from barloom.functions.numbers import array
 
@@ -44,6 +44,18 @@ def param_list(params: Mapping[str, str]) -> str:
     return array(f"struct({quoted(n)} AS param_name, {quoted(v)} AS setting)" for n, v in params.items())
 
 
+def model_columns(
+    model_name: str, stages: Sequence[str], params: Mapping[str, str], fold_scheme: str | None = None
+) -> list[str]:
+    """The columns that, along with its symbol and target, make up a model's configuration."""
+    return [
+        f"{quoted(model_name)} AS model_name",
+        f"cast({array(map(quoted, stages))} AS array<string>) AS stages",
+        f"{param_list(params)} AS params",
+        f"string({'NULL' if fold_scheme is None else quoted(fold_scheme)}) AS fold_scheme",
+    ]
+
+
 def run_key(*more: str) -> str:
     """64 hex digits that identify a row's configuration, along with any ``more`` columns.
 
@@ -52,7 +64,7 @@ def run_key(*more: str) -> str:
     """
     params = "sort_array(array_distinct(transform(params, param -> to_json(param))))"
     fields = [
-        *("symbol", "target_name", "model_name", "fold_scheme"),
+        "symbol", "target_name", "model_name", "fold_scheme",
         "coalesce(stages, array()) AS stages",
         f"coalesce({params}, array()) AS params",
         *more,

@@ -39,12 +39,12 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the rows of a hot key are dealt over ``salts`` tasks by ``spread_by``.
 
-    ``lookup`` is copied once per salt. Nothing is forced to broadcast: Spark does so if the copies are
-    small, and otherwise splits any partition that is still oversized.
+    ``lookup`` is copied once per salt and never broadcast. Adaptive execution splits any partition that is
+    still oversized.
     """
     salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return salted.join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
 
 
 def with_each(
@@ -57,7 +57,7 @@ def with_each(
     """
     size = choices.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size > max_shared_bytes:
-        return salted_join(rows, shuffled(choices), [], spread_by, salts=task_count(rows.sparkSession))
+        return salted_join(rows, choices, [], spread_by, salts=task_count(rows.sparkSession))
     return rows.select("*", F.inline(choices.selectExpr("collect_list(struct(*))").scalar()))
 
 

@@ -19,8 +19,8 @@ from barloom.spec import Target, direction_target
 
 STRATEGY = ("model_id", "symbol")
 TRADE_VALUES = (
-    *("trade_date", "exit_date", "entry_price", "exit_price"),
-    *("invested", "quantity", "proceeds", "profit", "trade_return"),
+    "trade_date", "exit_date", "entry_price", "exit_price",
+    "invested", "quantity", "proceeds", "profit", "trade_return",
 )
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
@@ -211,7 +211,7 @@ def monthly_results(traded: DataFrame, bars: DataFrame, keys: Sequence[str], goa
     market = closes.selectExpr("symbol", "month_start", f"close / {before} - 1 AS market_return")
     results = opened.join(shuffled(market), ["symbol", "month_start"], "left").selectExpr(
         *keys,
-        *("month_start", "n_trades", "profit", "opening_capital"),
+        "month_start", "n_trades", "profit", "opening_capital",
         "try_divide(profit, opening_capital) AS month_return",
         "market_return",
     )

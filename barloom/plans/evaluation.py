@@ -16,7 +16,7 @@ _RUN_AND_SPLIT = (*RUN_KEY, "split_name")
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every symbol and target: how accurate is always predicting the commonest training class?"""
     return baselines.baseline_scores(label_table(read_bars(spark, data_dir))).selectExpr(
-        *("symbol", "target_name", "n_train", "n_validation", "majority_class"),
+        "symbol", "target_name", "n_train", "n_validation", "majority_class",
         *(f"dummy_{metric} AS {metric}" for metric in ("accuracy", "precision_macro", "precision_weighted")),
     )
 

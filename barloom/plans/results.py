@@ -67,8 +67,8 @@ def append_ledger_results(
     models = read_table(spark, data_dir, "saved_models").select("model_id", "model_name", "exp_round")
     ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"), f"new-{batch}")
     return ledger.read().select(
-        *("origin", "entry_id", "model_id", "symbol", "model_name", "exp_round"),
-        *("target_name", "metric", "metric_value"),
+        "origin", "entry_id", "model_id", "symbol", "model_name", "exp_round",
+        "target_name", "metric", "metric_value",
     )
 
 
@@ -103,9 +103,9 @@ def cv_summary(spark: SparkSession, data_dir: str, *, n_folds: int = 5, output:
     output, scores = output_folder(spark, output, "cv_summary"), read_table(spark, data_dir, "fold_scores")
     candidates = publish(searches.candidate_summary(scores, ["search_id"], n_folds, ["params"]), f"{output}/candidates")
     summary = searches.with_score_rank(candidates, ["search_id"]).select(
-        *("search_id", "candidate_no", *(f"score_{fold}" for fold in range(n_folds))),
-        *("mean_score", "score_deviation", "score_rank"),
-        *("mean_fit_seconds", "fit_seconds_deviation", "mean_score_seconds", "score_seconds_deviation"),
+        "search_id", "candidate_no", *(f"score_{fold}" for fold in range(n_folds)),
+        "mean_score", "score_deviation", "score_rank",
+        "mean_fit_seconds", "fit_seconds_deviation", "mean_score_seconds", "score_seconds_deviation",
         "params",
     )
     write_report(summary, f"{output}/report")

@@ -85,8 +85,8 @@ def evaluate_deployed_model(
     rows = stumps.scoring_rows(read_bars(spark, data_dir, symbols), SCORING_HISTORY_START, start, end, TARGETS)
     matrices = metrics.matrices(stumps.with_true_class(stumps.predict_every_symbol(rows, judged)), RUN_KEY)
     return metrics.class_rows(matrices).select(
-        *("model_id", "symbol", "class_no", "n_true", "n_predicted", "n_hits"),
-        *("class_precision", "class_recall", "accuracy"),
+        "model_id", "symbol", "class_no", "n_true", "n_predicted", "n_hits",
+        "class_precision", "class_recall", "accuracy",
     )
 
 

@@ -69,19 +69,33 @@ class BatchFolder:
 
 
 class Table(BatchFolder):
-    """A Parquet table. With a ``schema``, it reads as empty until something is written."""
+    """A Parquet table. With a ``schema``, it reads as empty until something is written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
+    Once it consists of more than ``max_batches`` batches it is written out in full, which keeps reads cheap.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str | None = None, max_batches: int | None = None
+    ) -> None:
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType.fromDDL(schema) if schema else None
+        self.max_batches = max_batches
 
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows. A batch that has been completed under this ``name`` is not added again."""
-        if name is None or self.find(name) is None:
-            self._write(rows, name, full=False)
+        if name is not None and self.find(name) is not None:
+            return
+        earlier = self.current()
+        self.schema = self.schema or (self.read_batches(earlier[:1]).schema if earlier else rows.schema)
+        if odd_ones := sorted(set(rows.columns) ^ set(self.schema.names)):
+            raise ValueError(f"the rows and the table {self.path} differ in the columns {', '.join(odd_ones)}")
+        self.commit(rows.write.format("parquet"), name)
+        if self.max_batches is not None and len(earlier) >= self.max_batches:
+            self.replace(self.read())
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, None, full=True)
+        self.commit(rows.write.format("parquet"), full=True)
+        self.schema = rows.schema
 
     def read(self) -> DataFrame:
         return self.read_batches(self.current())
@@ -94,34 +108,22 @@ class Table(BatchFolder):
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _write(self, rows: DataFrame, name: str | None, full: bool) -> None:
-        self.commit(rows.write.format("parquet"), name, full)
-        self.schema = self.schema or rows.schema
-
 
 class KeyedTable(Table):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    An upsert writes the changed keys only, and reading lays the changes over the unshuffled base. After
-    ``max_changes`` upserts the table is written out in full again, which keeps reads cheap.
+    An upsert writes the changed keys only, and reading lays the changes over the base.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        keys: Sequence[str],
-        schema: StructType | str | None = None,
-        max_changes: int = 16,
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, max_batches: int = 16
     ) -> None:
-        super().__init__(spark, path, schema)
-        self.keys, self.max_changes = list(keys), max_changes
+        super().__init__(spark, path, schema, max_batches)
+        self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or replace keys. A batch that has been completed under this ``name`` changes nothing."""
         self.append(rows, name)
-        if len(self.current()) > self.max_changes:
-            self.replace(self.read())
 
     def read(self) -> DataFrame:
         batches = self.current()

@@ -12,6 +12,7 @@ from barloom.spec import BAR_KEY, BAR_NUMBERS, FeatureSpec
 from barloom.streaming.runner import process_stream, stored_matches
 
 _VERSION_KEY = [*BAR_KEY, "fetched_at"]
+_VERSIONS = "symbol string, trade_date date, fetched_at timestamp"
 
 _WATCHED = FeatureSpec.only(
     "sma", "bb", "ema", "tema", "kama", "dx", average_periods=(50,), band_periods=(10,), trend_periods=(14,)
@@ -26,7 +27,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, *, output: str | None
     """
     output = output_folder(spark, output, "stream_bar_upserts")
     bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, f"{SCHEMAS['daily_bars']}, n_versions bigint")
-    versions = Table(spark, f"{output}/versions", "symbol string, trade_date date, fetched_at timestamp")
+    versions = Table(spark, f"{output}/versions", _VERSIONS, max_batches=64)
 
     def upsert(batch: DataFrame, name: str) -> None:
         distinct = batch.selectExpr(*_VERSION_KEY, *NUMBERS_WITHOUT_NAN).dropDuplicates(_VERSION_KEY)

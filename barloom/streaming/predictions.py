@@ -32,9 +32,12 @@ def stream_prediction_accuracy(
         logged = of_targets(batch, TARGETS)
         truth = outcomes(bars.join(logged.select("symbol").distinct(), "symbol", "semi"))
         judged = with_outcomes(latest_predictions(logged), truth, how="left").select(*verdicts.schema.names)
-        replaced = stored_matches(verdicts, logged, PREDICTION_KEY)
-        with cached(judged if replaced is None else latest_predictions(judged.unionByName(replaced))) as in_force:
-            changes = _signed(in_force, +1) if replaced is None else _signed(in_force, +1).union(_signed(replaced, -1))
+        earlier = stored_matches(verdicts, logged, PREDICTION_KEY)
+        in_force = judged if earlier is None else latest_predictions(judged.unionByName(earlier))
+        with cached(in_force):
+            changes = _signed(in_force, +1)
+            if earlier is not None:
+                changes = changes.union(_signed(earlier, -1))
             # Figures go first: they need the verdicts as they were before this batch.
             figures.upsert(_updated(figures, changes), name)
             verdicts.upsert(in_force, name)

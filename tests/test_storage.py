@@ -48,7 +48,7 @@ def test_default_outputs_are_new_folders_under_the_checkpoint_folder(spark):
 
 
 def test_upserts_replace_keys_ignore_replays_and_survive_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, tmp_path / "table", ["id"], "id bigint, version int", max_changes=3), {}
+    table, expected = KeyedTable(spark, tmp_path / "table", ["id"], "id bigint, version int", max_batches=3), {}
     assert table.read().count() == 0
     for version, (low, high) in enumerate([(0, 6), (2, 4), (3, 8), (0, 1), (5, 9)]):
         rows = spark.range(low, high).selectExpr("id", f"{version} AS version")
@@ -60,6 +60,8 @@ def test_upserts_replace_keys_ignore_replays_and_survive_compaction(spark, tmp_p
         expected |= dict.fromkeys(range(low, high), version)
     assert sorted(table.read().collect()) == sorted(expected.items())
     assert [batch.full for batch in table.current()] == [True, False]
+    with pytest.raises(ValueError, match="differ in the columns version"):
+        KeyedTable(spark, tmp_path / "table", ["id"]).upsert(spark.range(1))
 
 
 def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_path):
