@@ -13,7 +13,6 @@ from barloom.operators.labels import exits, label
 from barloom.operators.relational import aggregate, salted_join, shuffled
 from barloom.operators.stumps import ballots, model_verdicts, tally
 from barloom.operators.trades import TradingRules
-from barloom.session import task_count
 from barloom.spec import BAR_NUMBERS, MODEL_FEATURES, FeatureSpec
 
 REQUEST = ("request_id",)
@@ -112,8 +111,8 @@ def request_signals(
     A request is a series of its own, since its start decides where the indicators are seeded. From there
     on everything is partitioned by request, so neither a popular symbol nor a popular model is a hot key.
     """
-    target, tasks = rules.target, task_count(periods.sparkSession)
-    series = request_bars(periods, bars, warmup_years).repartition(tasks, *REQUEST)
+    target = rules.target
+    series = request_bars(periods, bars, warmup_years)
     ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
     rows = with_packed_features(series, spec, REQUEST, ahead)
     packed = rows.where(f"{can_be_judged([target])} AND trade_date >= start_date").selectExpr(

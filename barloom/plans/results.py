@@ -1,4 +1,7 @@
-"""Jobs that keep and summarise the record of experiments: the results sheet, the ledger and past searches."""
+"""Jobs that keep and summarise the record of experiments: the results sheet, the ledger and past searches.
+
+The sheet is the table ``results_ledger``, or the CSV file given as ``csv``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,33 +17,38 @@ from barloom.sources.reports import read_report, write_report
 from barloom.sources.tables import Table, publish
 
 
-def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "results_ledger"), "entry_id")
+def _entries(spark: SparkSession, data_dir: str, csv: str | None) -> DataFrame:
+    entries = read_table(spark, data_dir, "results_ledger") if csv is None else read_results_sheet(spark, csv)
+    return spread(entries, "entry_id")
 
 
-def tidy_results(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def tidy_results(spark: SparkSession, data_dir: str, *, csv: str | None = None, output: str | None = None) -> DataFrame:
     """Turn the wide, hand-edited sheet into one typed row per metric.
 
     Writes the table ``set_aside``: the lines that are no records and the cells that cannot be read.
     """
-    entries = _entries(spark, data_dir)
+    entries = _entries(spark, data_dir, csv)
     Table(spark, f"{output_folder(spark, output, 'tidy_results')}/set_aside").replace(sheet.set_aside(entries))
     return sheet.tidy(entries)
 
 
-def clean_results_report(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def clean_results_report(
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, output: str | None = None
+) -> DataFrame:
     """Cut the sheet down to the analyst's report: descriptors, accuracies, precisions, times and round.
 
     Writes the CSV ``report``, and the lines that are no records to the table ``set_aside``.
     """
-    output, entries = output_folder(spark, output, "clean_results_report"), _entries(spark, data_dir)
+    output, entries = output_folder(spark, output, "clean_results_report"), _entries(spark, data_dir, csv)
     Table(spark, f"{output}/set_aside").replace(sheet.non_records(entries))
     report = publish(sheet.report(entries), f"{output}/records")
     write_report(report, f"{output}/report")
     return report
 
 
-def baseline_report(spark: SparkSession, data_dir: str, *, seed: int = 7, output: str | None = None) -> DataFrame:
+def baseline_report(
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, seed: int = 7, output: str | None = None
+) -> DataFrame:
     """Score the majority and the random baseline for every symbol and target.
 
     Writes the CSV ``report``: the cleaned sheet, with a new ``Dummy`` and ``Random`` line per symbol.
@@ -48,20 +56,20 @@ def baseline_report(spark: SparkSession, data_dir: str, *, seed: int = 7, output
     output = output_folder(spark, output, "baseline_report")
     scored = baseline_scores(label_table(read_bars(spark, data_dir)), seed=seed)
     scores = publish(scored.drop("n_train", "majority_class"), f"{output}/scores")
-    cleaned = sheet.report(_entries(spark, data_dir))
+    cleaned = sheet.report(_entries(spark, data_dir, csv))
     write_report(cleaned.unionByName(sheet.baseline_lines(scores), allowMissingColumns=True), f"{output}/report")
     return scores
 
 
 def append_ledger_results(
-    spark: SparkSession, data_dir: str, *, batch: str = "scored", output: str | None = None
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, batch: str = "scored", output: str | None = None
 ) -> DataFrame:
     """Keep the ``ledger``: take over the sheet's entries, then append the metrics of newly scored models.
 
     The sheet is taken over once, and new metrics are appended once per ``batch`` name, so a restart is safe.
     """
     ledger = Ledger(spark, f"{output_folder(spark, output, 'append_ledger_results')}/ledger")
-    stored = sheet.tidy(_entries(spark, data_dir)).where("target_name IS NOT NULL")
+    stored = sheet.tidy(_entries(spark, data_dir, csv)).where("target_name IS NOT NULL")
     ledger.append(stored.selectExpr("'stored' AS origin", "* EXCEPT (cell_no, horizon, inner_edges)"), "sheet")
     validated = evaluation.classification_metrics(spark, data_dir).where(IS_VALIDATION)
     models = read_table(spark, data_dir, "saved_models").select("model_id", "model_name", "exp_round")
@@ -85,14 +93,14 @@ def ledger_report(
     return sheet.ledger_report(Ledger(spark, ledger or f"{output}/ledger").read())
 
 
-def best_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_vs_baseline(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:
     """Show the best recorded accuracy beside the majority baseline for every symbol and target."""
-    return sheet.best_vs_baseline(_entries(spark, data_dir))
+    return sheet.best_vs_baseline(_entries(spark, data_dir, csv))
 
 
-def model_family_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_family_leaderboard(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:
     """Compare model families across all symbols: do sequence networks beat the classics and the baselines?"""
-    return sheet.family_leaderboard(_entries(spark, data_dir))
+    return sheet.family_leaderboard(_entries(spark, data_dir, csv))
 
 
 def cv_summary(spark: SparkSession, data_dir: str, *, n_folds: int = 5, output: str | None = None) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from barloom.operators.bars import of_symbols, usable_bars
-from barloom.spec import BAR_NUMBERS
+from barloom.operators.bars import USABLE, of_symbols, usable_bars
+from barloom.sources.tables import KeyedTable
+from barloom.spec import BAR_KEY, BAR_NUMBERS
 
 BAR_COLUMNS = "symbol string, trade_date date, " + ", ".join(f"{number} double" for number in BAR_NUMBERS)
 PARAMS_TYPE = "array<struct<param_name: string, setting: string>>"
@@ -57,7 +58,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
-    """The usable bars of all symbols, or of the given ones."""
+    """The usable bars of all symbols, or of the given ones.
+
+    They come from the table ``bars`` if a job has written one into the data folder, which saves reducing
+    the raw feed again, and otherwise from ``daily_bars``.
+    """
+    prepared = KeyedTable(spark, f"{data_dir}/bars", BAR_KEY, BAR_COLUMNS)
+    if prepared.current():
+        return of_symbols(prepared.read(), symbols).where(USABLE)
     return usable_bars(of_symbols(read_table(spark, data_dir, "daily_bars"), symbols))
 
 

@@ -90,6 +90,11 @@ def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_pa
         ]
 
 
+def test_later_jobs_start_from_the_bars_that_an_earlier_one_wrote(spark, odd_tables, tmp_path):
+    bars.clean_bars(spark, odd_tables, output=tmp_path)
+    assert_same_rows(bars.series_coverage(spark, tmp_path), run_sql(bars_sql.SERIES_COVERAGE, odd_tables))
+
+
 def test_a_stopped_refresh_loses_nothing_and_a_restart_completes_it(spark, odd_tables, tmp_path):
     no_files = made_up.write_tables(tmp_path / "in", daily_bars=made_up.TABLES["daily_bars"])
     stored = bars.refresh_bar_store(spark, no_files, output=tmp_path)
@@ -131,6 +136,20 @@ def test_the_results_report_survives_reading_back(spark, odd_tables, tmp_path):
     assert report.count() + Table(spark, tmp_path / "set_aside").read().count() == len(made_up.TABLES["results_ledger"])
 
 
+def test_a_sheet_can_come_as_a_csv_file(spark, tmp_path):
+    lines = [
+        "Stock;Model;Preprocessing;CrossValidation;Parameters;Accuracy_5Days_[-inf, -1.5, 1.5, inf];"
+        "training_time;prediction_time;round",
+        'A.csv;MLP;"scale;select";;{};0,625;0 days 00:01:07.25;;3',
+        "a note;;;;;;;;",
+        "A.csv;Dummy;;;;0,5;;;0,0",
+    ]
+    (tmp_path / "sheet.csv").write_bytes("\r\n".join(lines).encode())
+    report = results.clean_results_report(spark, tmp_path, csv=tmp_path / "sheet.csv").orderBy("entry_id")
+    shown = report.select("model_name", "preprocessing", "accuracy_y_5d_move", "training_seconds", "exp_round")
+    assert shown.collect() == [("MLP", "scale;select", 0.625, 67.25, 3), ("Dummy", None, 0.5, None, 0)]
+
+
 def test_every_filled_cell_is_either_read_or_set_aside(spark, odd_tables, tmp_path):
     read = results.tidy_results(spark, odd_tables, output=tmp_path).select("entry_id", "cell_no")
     set_aside = Table(spark, tmp_path / "set_aside").read().select("entry_id", "cell_no")
