@@ -13,7 +13,7 @@ from barloom.plans import evaluation
 from barloom.session import output_folder, spread
 from barloom.sources.inputs import read_bars, read_table
 from barloom.sources.ledger import Ledger
-from barloom.sources.reports import read_report, write_report
+from barloom.sources.reports import read_report, read_results_sheet, write_report
 from barloom.sources.tables import Table, publish
 
 
