@@ -6,7 +6,6 @@ Each takes one series, oldest bar first, and returns its values from the end of
 import math
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
 # Kaufman's smoothing constants for a perfect trend and for pure noise.
 _KAMA_FAST, _KAMA_SLOW = 2 / 3, 2 / 31
@@ -80,10 +79,10 @@ def trendline(prices: np.ndarray) -> np.ndarray:
         return prices[:0]
     smooth = np.append(np.zeros(_FIRST_CYCLE_BAR), _four_bar_average(prices[_FIRST_CYCLE_BAR - 3 :]))
     lengths = np.floor(_dominant_cycle(smooth) + 0.5)
-    padded = np.append(np.zeros(_LONGEST_CYCLE - 1), prices)
-    distances = sliding_window_view(padded, _LONGEST_CYCLE)[:, ::-1] - prices[:, None]
-    summed = (distances * (np.arange(_LONGEST_CYCLE) < lengths[:, None])).sum(axis=1)
-    means = np.where(lengths > 0, prices + summed / np.maximum(lengths, 1), 0.0)
+    distances = np.zeros(len(prices))
+    for age in range(1, int(lengths.max())):
+        distances[age:] += (prices[:-age] - prices[age:]) * (lengths[age:] > age)
+    means = np.where(lengths > 0, prices + distances / np.maximum(lengths, 1), 0.0)
     return means[3:] + _four_bar_average(means, origin=means[3:])
 
 

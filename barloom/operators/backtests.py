@@ -10,7 +10,7 @@ from barloom.functions.series import years_before
 from barloom.operators.bars import coverage
 from barloom.operators.features import can_be_judged, returns_for, with_packed_features
 from barloom.operators.labels import exits, label
-from barloom.operators.relational import aggregate, salted_join, shuffled
+from barloom.operators.relational import aggregate, fan_out_join, salted_join, shuffled
 from barloom.operators.stumps import ballots, model_verdicts, tally
 from barloom.operators.trades import TradingRules
 from barloom.spec import BAR_NUMBERS, MODEL_FEATURES, FeatureSpec
@@ -121,7 +121,7 @@ def request_signals(
         f"{label(target)} AS true_class",
     )
     asked = periods.where(_IS_VALID).select("request_id", "model_id")
-    voters = salted_join(asked, ballots(judged, "model_id", targets=[target]), ["model_id"], REQUEST)
+    voters = fan_out_join(asked, ballots(judged, "model_id", targets=[target]), ["model_id"], REQUEST)
     pairs = packed.join(shuffled(voters), "request_id")
     carried = ["capital", "price", "exit_date", "exit_price", "true_class"]
     signals = tally(pairs, [*REQUEST, "trade_date"], carried, [target])

@@ -42,9 +42,23 @@ def salted_join(
     ``lookup`` is copied once per salt and never broadcast. Adaptive execution splits any partition that is
     still oversized.
     """
-    salted = rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _salt")
-    return salted.join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
+    return _salted(rows, spread_by, salts).join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """An inner join in which each row has many ``details``, so that a hot key's weight shows only in the output.
+
+    Adaptive execution cannot see that skew, so there is a salt for every task, and a key's details are
+    copied only to the salts that its rows have. ``rows`` are read twice and should be cheap.
+    """
+    salted = _salted(rows, spread_by, task_count(rows.sparkSession, per_core=4))
+    copies = salted.select(*keys, "_salt").distinct().join(shuffled(details), list(keys))
+    return salted.join(shuffled(copies), [*keys, "_salt"]).drop("_salt")
+
+
+def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
+    return rows.selectExpr("*", f"pmod(hash({', '.join(spread_by)}), {salts}) AS _salt")
 
 
 def with_each(

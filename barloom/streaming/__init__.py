@@ -2,5 +2,6 @@
 
 No row is ever too late here, so there is no watermark, and state lives in tables rather than in the state
 store. Every write is named after its micro-batch, which makes a replayed batch a no-op. Run a job again
-with the same ``output`` and it resumes where it stopped.
+with the same ``output`` and it resumes where it stopped. All jobs take the trigger options
+``files_per_batch`` and ``interval`` of :func:`barloom.streaming.runner.process_stream`.
 """

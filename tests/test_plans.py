@@ -1,11 +1,15 @@
 """The shape of the physical plans, the joins that keep them balanced, and the command line."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 
 from barloom import cli
-from barloom.operators.relational import SALTS, salted_join, with_each
+from barloom.operators.backtests import price_summary
+from barloom.operators.relational import fan_out_join, salted_join, with_each
 from barloom.plans import backtests, evaluation, features, indicators, labels, scoring, trading, training
+from barloom.sources.inputs import read_bars
 from barloom.sources.tables import Table
 from tests.compare import assert_same_rows
 
@@ -54,16 +58,51 @@ def test_dates_and_symbols_are_filtered_in_the_scan(spark, small_tables, capsys)
 )
 def test_no_cross_join_single_task_or_row_by_row_python(spark, small_tables, plan_of, job):
     plan = plan_of(job(spark, small_tables))
-    main_plan = "\n".join(line for line in plan.splitlines() if ":  " not in line or "Subquery" not in plan)
-    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "SinglePartition"):
-        assert operator not in main_plan
+    for operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert operator not in plan
+    assert plan.count("SinglePartition") == plan.count("+- Subquery"), "only measured choices may meet in one task"
+
+
+@pytest.fixture
+def set_conf(spark):
+    """Change settings for one test."""
+    earlier = {}
+
+    def change(name: str, value: str) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
 
 
-def test_a_salted_join_spreads_a_hot_key_and_keeps_every_row(spark):
+@pytest.mark.parametrize("join", [salted_join, fan_out_join])
+def test_joins_spread_a_hot_key_and_keep_every_row(spark, set_conf, join):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "32")
     rows = spark.range(600).selectExpr("id", "if(id < 500, 0, nullif(id % 5, 4)) AS key")
-    lookup = spark.range(3).selectExpr("id AS key", "id * 10 AS value")
-    assert_same_rows(salted_join(rows, lookup, ["key"], ["id"], "left"), rows.join(lookup, "key", "left"))
-    assert rows.where("key = 0").selectExpr(f"pmod(hash(id), {SALTS})").distinct().count() == SALTS
+    lookup = spark.range(6).selectExpr("id % 3 AS key", "id * 10 AS value")
+    joined = join(rows, lookup, ["key"], ["id"])
+    assert_same_rows(joined, rows.join(lookup, "key"))
+    per_task = Counter(joined.selectExpr("spark_partition_id()").collect())
+    assert max(per_task.values()) < per_task.total() / 4
+
+
+def test_a_symbol_with_most_of_the_requests_is_split_further_at_run_time(spark, odd_tables, set_conf, plan_of):
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    set_conf("spark.sql.shuffle.partitions", "16")
+    same_request = spark.range(0, 5000, 1, 8).selectExpr(
+        "id AS request_id",
+        "'FLAT' AS symbol",
+        "DATE'2020-09-01' AS start_date",
+        "DATE'2020-09-02' AS end_date",
+        "'ok' AS status",
+    )
+    summary = price_summary(same_request, read_bars(spark, odd_tables))
+    assert {row.n_bars for row in summary.collect()} == {2}
+    assert "skew=true" in plan_of(summary)
 
 
 def test_choices_too_large_to_share_are_joined_instead(spark, plan_of):
