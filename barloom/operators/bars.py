@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from barloom.functions.numbers import is_finite, nan_to_null
 from barloom.functions.series import day, in_order, row_no
-from barloom.operators.relational import aggregate, shuffled
+from barloom.operators.relational import aggregate, filter_by_keys, shuffled
 from barloom.spec import BAR_KEY, BAR_NUMBERS
 
 COMPLETE = " AND ".join(is_finite(number) for number in BAR_NUMBERS)
@@ -65,9 +65,11 @@ def between(rows: DataFrame, start: date | str | None, end: date | str | None) -
 def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming bars that are new or at least as fresh as the stored ones, both being one per day.
 
-    ``outcome`` is ``inserted`` or ``replaced``. Of the store, only keys and times are read.
+    ``outcome`` is ``inserted`` or ``replaced``. Of the store, only keys and times are read. ``incoming`` is
+    read more than once and should be cached.
     """
-    compared = incoming.join(shuffled(stored.selectExpr(*BAR_KEY, "fetched_at AS stored_at")), list(BAR_KEY), "left")
+    times = stored.selectExpr(*BAR_KEY, "fetched_at AS stored_at")
+    compared = incoming.join(shuffled(filter_by_keys(times, incoming.select(*BAR_KEY))), list(BAR_KEY), "left")
     return compared.where("stored_at IS NULL OR fetched_at >= stored_at").selectExpr(
         *BAR_KEY, *BAR_NUMBERS, "fetched_at", "if(stored_at IS NULL, 'inserted', 'replaced') AS outcome"
     )

@@ -29,6 +29,15 @@ def shuffled(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str = "semi", max_broadcast: int = 500_000) -> DataFrame:
+    """The rows that have (``semi``) or lack (``anti``) one of the keys, for a small change to a large table.
+
+    The keys are counted first. Up to ``max_broadcast`` are broadcast, which spares the table a shuffle.
+    """
+    side = F.broadcast(keys) if keys.count() <= max_broadcast else shuffled(keys)
+    return rows.join(side, keys.columns, how).select(*rows.columns)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -49,7 +49,8 @@ def refresh_bar_store(
         store.replace(stored.selectExpr(*BAR_KEY, *bars.NUMBERS_WITHOUT_NAN, *history))
     refresh_id = uuid.uuid4().hex
     incoming = downloads.winning_lines(downloads.good_lines(_download_lines(spark, data_dir, folder)))
-    store.upsert(bars.changes(store.read(), incoming).selectExpr("*", f"'{refresh_id}' AS refresh_id"))
+    with cached(incoming):
+        store.upsert(bars.changes(store.read(), incoming).selectExpr("*", f"'{refresh_id}' AS refresh_id"))
     outcome = f"if(refresh_id = '{refresh_id}', outcome, 'kept') AS outcome"
     return store.read().selectExpr(*BAR_KEY, *BAR_NUMBERS, outcome)
 

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from barloom.operators.relational import filter_by_keys
+
 _NAME = "[A-Za-z0-9_.-]+"
 _FOLDER = re.compile(rf"([0-9]+)-(full|more)-({_NAME})")
 
@@ -132,7 +134,7 @@ class KeyedTable(Table):
             return base
         numbered = (self.read_batches([batch]).selectExpr("*", f"{batch.number} AS _batch") for batch in batches[1:])
         changes = reduce(DataFrame.unionByName, numbered)
-        untouched = base.join(changes.select(*self.keys), self.keys, "anti").select(*base.columns)
+        untouched = filter_by_keys(base, changes.select(*self.keys), "anti")
         if len(batches) > 2:
             age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
             changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")

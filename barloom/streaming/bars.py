@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.series import SYMBOL, is_newest
 from barloom.operators.bars import NUMBERS_WITHOUT_NAN, USABLE, latest_versions
 from barloom.operators.features import with_features
+from barloom.operators.relational import filter_by_keys
 from barloom.session import cached, output_folder
 from barloom.sources.inputs import SCHEMAS
 from barloom.sources.tables import KeyedTable, Table
 from barloom.spec import BAR_KEY, BAR_NUMBERS, FeatureSpec
-from barloom.streaming.runner import process_stream, stored_matches
+from barloom.streaming.runner import process_stream, stored_matches, symbols_written
 
 _VERSION_KEY = [*BAR_KEY, "fetched_at"]
 _VERSIONS = "symbol string, trade_date date, fetched_at timestamp"
@@ -61,8 +62,8 @@ def stream_latest_indicators(
     def publish(batch: DataFrame, name: str) -> None:
         stored = stored_matches(bars, batch, BAR_KEY)
         bars.upsert(latest_versions(batch if stored is None else batch.unionByName(stored)), name)
-        touched = bars.read_batches([bars.find(name)]).select("symbol").distinct()
-        histories = bars.read().where(USABLE).join(touched, "symbol", "semi")
+        touched = symbols_written(bars, name)
+        histories = filter_by_keys(bars.read().where(USABLE), touched)
         rows = with_features(histories, _WATCHED, alongside=[f"{is_newest()} AS is_newest"])
         newest = rows.where("is_newest").selectExpr(
             "symbol", "row_no + 1L AS n_bars", "trade_date", "adj_close", *_WATCHED_NAMES

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.predictions import PREDICTION_KEY, latest_predictions, of_targets, outcomes, with_outcomes
-from barloom.operators.relational import aggregate
+from barloom.operators.relational import aggregate, filter_by_keys
 from barloom.session import cached, output_folder
 from barloom.sources.inputs import read_bars
 from barloom.sources.tables import KeyedTable, Table
@@ -30,7 +30,7 @@ def stream_prediction_accuracy(
 
     def count(batch: DataFrame, name: str) -> None:
         logged = of_targets(batch, TARGETS)
-        truth = outcomes(bars.join(logged.select("symbol").distinct(), "symbol", "semi"))
+        truth = outcomes(filter_by_keys(bars, logged.select("symbol").distinct()))
         judged = with_outcomes(latest_predictions(logged), truth, how="left").select(*verdicts.schema.names)
         earlier = stored_matches(verdicts, logged, PREDICTION_KEY)
         in_force = judged if earlier is None else latest_predictions(judged.unionByName(earlier))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from barloom import cli
 from barloom.operators.backtests import price_summary
-from barloom.operators.relational import fan_out_join, salted_join, with_each
+from barloom.operators.relational import fan_out_join, filter_by_keys, salted_join, with_each
 from barloom.plans import backtests, evaluation, features, indicators, labels, scoring, trading, training
 from barloom.sources.inputs import read_bars
 from barloom.sources.tables import Table
@@ -105,6 +105,14 @@ def test_a_symbol_with_most_of_the_requests_is_split_further_at_run_time(spark,
     assert "skew=true" in plan_of(summary)
 
 
+@pytest.mark.parametrize(("how", "kept"), [("semi", range(3)), ("anti", range(3, 9))])
+def test_keys_are_broadcast_only_if_they_are_few(spark, plan_of, how, kept):
+    for most, strategy in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        result = filter_by_keys(spark.range(9), spark.range(3), how, max_broadcast=most)
+        assert strategy in plan_of(result)
+        assert_same_rows(result, [{"id": row} for row in kept])
+
+
 def test_choices_too_large_to_share_are_joined_instead(spark, plan_of):
     rows, choices = spark.range(50), spark.range(3).selectExpr("string(id) AS choice")
     shared, shuffled = with_each(rows, choices, ["id"]), with_each(rows, choices, ["id"], max_shared_bytes=10)
