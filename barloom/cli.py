@@ -69,9 +69,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one job, and show or write its result."""
     parser = _parser()
     given = parser.parse_args(arguments)
-    job, options = JOBS[given.job], dict(given.set)
+    job = JOBS[given.job]
+    options = dict(given.set)
     signature = inspect.signature(job)
     if "output" in signature.parameters:
         options["output"] = given.output

@@ -14,6 +14,7 @@ WEIGHTS_TYPE = "array<struct<name: string, shape: array<int>, numbers: array<dou
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
+    """The Arrow schema that Spark expects from a task for the given columns."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -24,11 +25,13 @@ def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def from_matrix(matrix: np.ndarray) -> pa.ListArray:
+    """A matrix as a column with one list per row."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, np.asarray(matrix, dtype=float).ravel())
 
 
 def to_weights(state: State) -> list[dict[str, Any]]:
+    """A fitted state as a value of ``WEIGHTS_TYPE``."""
     return [
         {"name": name, "shape": list(value.shape), "numbers": value.astype(float).ravel()}
         for name, value in state.items()
@@ -36,6 +39,7 @@ def to_weights(state: State) -> list[dict[str, Any]]:
 
 
 def from_weights(weights: pa.ListScalar) -> State:
+    """The reverse of :func:`to_weights`; all arrays come back as doubles."""
     return {
         entry["name"].as_py(): entry["numbers"].values.to_numpy().reshape(entry["shape"].as_py())
         for entry in weights

@@ -30,6 +30,7 @@ def _edge_text(edge: str) -> str:
 
 
 def one_hot(class_no: str, n_classes: int) -> str:
+    """An array of zeros with a 1 at the class's position."""
     return array(f"int({class_no} = {no})" for no in range(1, n_classes + 1))
 
 
@@ -39,10 +40,12 @@ def by_target(targets: Sequence[Target], value: Callable[[Target], str | int]) -
 
 
 def n_classes_of(targets: Sequence[Target]) -> str:
+    """The number of classes of the row's ``target_name``."""
     return by_target(targets, lambda target: target.n_classes)
 
 
 def edges_of(targets: Sequence[Target]) -> str:
+    """The class edges of the row's ``target_name``."""
     return by_target(targets, lambda target: doubles(target.edges))
 
 

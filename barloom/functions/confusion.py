@@ -31,6 +31,7 @@ def matrix_of_lists(true_classes: str, predicted: str, n_classes: str | int) ->
 
 
 def n_rows(matrix: str) -> str:
+    """The number of rows counted in a matrix."""
     return total(f"flatten({matrix})", "0L")
 
 

@@ -16,10 +16,12 @@ def double(value: float) -> str:
 
 
 def doubles(values: Iterable[float]) -> str:
+    """An array literal of doubles."""
     return array(double(value) for value in values)
 
 
 def array(items: Iterable[str]) -> str:
+    """An array of the given SQL expressions."""
     return f"array({', '.join(items)})"
 
 
@@ -34,6 +36,7 @@ def all_finite(values: str, length: str | int) -> str:
 
 
 def nan_to_null(value: str) -> str:
+    """Null in place of NaN, which Spark would otherwise sort above every number."""
     return f"nanvl({value}, NULL)"
 
 
@@ -53,6 +56,7 @@ def argmax(values: str) -> str:
 
 
 def from_decimal_comma(text: str) -> str:
+    """Text with a decimal comma as a double; null if it is no number."""
     return f"try_cast(replace({text}, ',', '.') AS double)"
 
 

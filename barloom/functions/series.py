@@ -31,6 +31,7 @@ def row_no(keys: Sequence[str] = SYMBOL) -> str:
 
 
 def is_newest(keys: Sequence[str] = SYMBOL) -> str:
+    """True on the last row of each series."""
     return f"(lead(trade_date) {in_order(keys)} IS NULL)"
 
 

@@ -20,7 +20,8 @@ Values = float | np.ndarray
 
 def decayed_sum(keep: Values, terms: np.ndarray) -> np.ndarray:
     """Solve ``y[t] = keep[t] * y[t - 1] + terms[t]`` in log2(n) vector steps by doubling the reach."""
-    sums, reach = terms.copy(), 1
+    sums = terms.copy()
+    reach = 1
     varies = np.ndim(keep) > 0
     carried = keep[1:] if varies else keep
     while reach < len(sums):

@@ -36,6 +36,7 @@ def to_path_name(text: str) -> str:
 
 
 def from_path_name(name: str) -> str:
+    """The reverse of :func:`to_path_name`."""
     return f"if({name} = '~', '', try_url_decode(replace({name}, '~', '%')))"
 
 

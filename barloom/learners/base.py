@@ -31,6 +31,7 @@ def gini(class_weights: np.ndarray) -> np.ndarray:
 
 
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
+    """Probabilities from scores, without overflow."""
     odds = np.exp(scores - scores.max(axis=axis, keepdims=True))
     return odds / odds.sum(axis=axis, keepdims=True)
 

@@ -78,7 +78,8 @@ class Chain:
         """Probabilities of all the target's classes; those not seen in training get 0."""
         for stage in self.stages:
             x = stage.apply(_part(state, stage.name), x)
-        seen, chances = state["classes"].astype(int), np.zeros((len(x), n_classes))
+        seen = state["classes"].astype(int)
+        chances = np.zeros((len(x), n_classes))
         chances[:, seen] = self.classifier.probabilities(_part(state, _MODEL), x) if len(seen) > 1 else 1.0
         return chances
 

@@ -20,7 +20,8 @@ def _cut_points(ordered: np.ndarray) -> np.ndarray:
 
 def _quantile_points(columns: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
     """Features and thresholds: the first cut past each quantile, or all cuts of a feature that has few."""
-    points, n_rows = _cut_points(np.sort(columns, axis=1)), columns.shape[1]
+    points = _cut_points(np.sort(columns, axis=1))
+    n_rows = columns.shape[1]
     exists = ~np.isnan(points)
     quantile = np.maximum.accumulate(exists * (np.arange(1, n_rows, dtype=np.int32) * max_bins // n_rows), axis=1)
     chosen = exists & ((np.diff(quantile, prepend=0) > 0) | (exists.sum(axis=1, keepdims=True) < max_bins))

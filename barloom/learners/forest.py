@@ -1,7 +1,8 @@
 """Breiman's random forest. Several trees grow together, one level at a time."""
 
+import itertools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -26,93 +27,122 @@ class RandomForest:
     min_leaf: int = 1
     seed: int = 7
 
+    def __post_init__(self) -> None:
+        if self.trees < 1 or self.min_leaf < 1:
+            raise ValueError(f"a forest needs a tree, and a leaf needs a row, got {self}")
+
     def fit(self, problems: Sequence[Problem]) -> list[State]:
-        return [self._grow(*problem) for problem in problems]
+        return [self._grow(problem) for problem in problems]
 
     def probabilities(self, state: State, x: np.ndarray) -> np.ndarray:
         feature, left, roots = (state[name].astype(int) for name in ("feature", "left", "roots"))
-        values, row_start, total = x.ravel(), x.shape[1] * np.arange(len(x)), 0.0
+        row_start = x.shape[1] * np.arange(len(x))
+        total = 0.0
         for group in np.array_split(roots, _n_groups(self.trees, len(x))):
             node = group[:, None].repeat(len(x), axis=1)
             for _ in range(int(state["depth"])):
-                node = left.take(node) + (values.take(row_start + feature.take(node)) > state["threshold"].take(node))
+                goes_right = x.take(row_start + feature.take(node)) > state["threshold"].take(node)
+                node = left.take(node) + goes_right
             total += state["shares"].take(node, axis=0).sum(axis=0)
         return total / self.trees
 
-    def _grow(self, x: np.ndarray, y: np.ndarray) -> State:
-        random, n_classes, ordered = np.random.default_rng(self.seed), y.max() + 1, np.sort(x.T, axis=1)
-        ranks = np.array([np.searchsorted(values, column) for values, column in zip(ordered, x.T)], dtype=np.uint32)
-        levels, roots, first_node, deepest = [], [], 0, 0
-        for group in np.array_split(range(self.trees), _n_groups(self.trees, len(y))):
-            n_nodes, depth = len(group), 0
-            roots += range(first_node, first_node + n_nodes)
-            node, row = np.arange(n_nodes).repeat(len(y)), random.integers(len(y), size=n_nodes * len(y))
-            while n_nodes:
-                counts = np.bincount(node * n_classes + y[row], minlength=n_nodes * n_classes).reshape(n_nodes, -1)
-                feature, threshold = np.zeros(n_nodes, dtype=int), np.full(n_nodes, np.inf)
-                impure = (np.count_nonzero(counts, axis=1) > 1) & (depth != self.max_depth)
-                if impure.any():
-                    offered = random.random((impure.sum(), x.shape[1])).argsort()[:, : math.isqrt(x.shape[1])].T
-                    inside = impure[node]
-                    samples = (impure.cumsum() - 1)[node[inside]], row[inside]
-                    splits = _best_splits(ordered, ranks, y, samples, counts[impure], offered, self.min_leaf)
-                    feature[impure], threshold[impure] = splits
-                divides = np.isfinite(threshold)
-                child = 2 * (divides.cumsum() - 1)
-                left = first_node + np.where(divides, n_nodes + child, np.arange(n_nodes))
-                levels.append((feature, threshold, left, counts / counts.sum(axis=1, keepdims=True)))
-                node, row = node[divides[node]], row[divides[node]]
-                node = child[node] + (x[row, feature[node]] > threshold[node])
-                first_node, n_nodes = first_node + n_nodes, 2 * divides.sum()
-                deepest, depth = max(deepest, depth), depth + 1
-        nodes = dict(zip(("feature", "threshold", "left", "shares"), map(np.concatenate, zip(*levels))))
+    def _grow(self, problem: Problem) -> State:
+        random = np.random.default_rng(self.seed)
+        splitter = _Splitter(problem, self.min_leaf, random)
+        levels, roots = [], []
+        n_nodes = deepest = 0
+        for group in np.array_split(range(self.trees), _n_groups(self.trees, len(problem.y))):
+            roots += range(n_nodes, n_nodes + len(group))
+            bootstrap = random.integers(len(problem.y), size=(len(group), len(problem.y)))
+            for depth, level in enumerate(self._levels(problem, bootstrap, splitter)):
+                levels.append(level | {"left": n_nodes + level["left"]})
+                n_nodes += len(level["left"])
+                deepest = max(deepest, depth)
+        nodes = {name: np.concatenate([level[name] for level in levels]) for name in levels[0]}
         return nodes | {"roots": np.array(roots), "depth": np.array(deepest)}
 
+    def _levels(self, problem: Problem, bootstrap: np.ndarray, splitter: "_Splitter") -> Iterator[State]:
+        """The nodes of a group of trees, level by level, with ``left`` counted from the level's first node."""
+        x, y = problem
+        n_classes = y.max() + 1
+        n_nodes = len(bootstrap)
+        # Every drawn sample is a row of the problem that sits in a node of the current level.
+        row = bootstrap.ravel()
+        node = np.arange(n_nodes).repeat(len(y))
+        for depth in itertools.count():
+            counts = np.bincount(node * n_classes + y[row], minlength=n_nodes * n_classes).reshape(n_nodes, -1)
+            feature = np.zeros(n_nodes, dtype=int)
+            threshold = np.full(n_nodes, np.inf)
+            impure = (np.count_nonzero(counts, axis=1) > 1) & (depth != self.max_depth)
+            if impure.any():
+                inside = impure[node]
+                renumbered = (impure.cumsum() - 1)[node[inside]]
+                feature[impure], threshold[impure] = splitter.best(renumbered, row[inside], counts[impure])
+            divides = np.isfinite(threshold)
+            child = 2 * (divides.cumsum() - 1)
+            yield {
+                "feature": feature,
+                "threshold": threshold,
+                "left": np.where(divides, n_nodes + child, np.arange(n_nodes)),
+                "shares": counts / counts.sum(axis=1, keepdims=True),
+            }
+            if not (n_nodes := 2 * divides.sum()):
+                return
+            moves_on = divides[node]
+            node, row = node[moves_on], row[moves_on]
+            node = child[node] + (x[row, feature[node]] > threshold[node])
+
 
 def _n_groups(n_trees: int, n_rows: int) -> int:
     return min(n_trees, 1 + n_trees * n_rows // _ROWS_AT_ONCE)
 
 
-def _best_splits(
-    ordered: np.ndarray,
-    ranks: np.ndarray,
-    y: np.ndarray,
-    samples: tuple[np.ndarray, np.ndarray],
-    counts: np.ndarray,
-    offered: np.ndarray,
-    min_leaf: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's best offered feature and threshold; the threshold is infinite if no split is allowed.
+class _Splitter:
+    """Finds the best splits of many nodes at once.
 
-    Node, rank and class are packed into one integer, so a plain sort lines up the samples of all nodes.
-    A cut's gain in Gini purity is the squared surplus of each class on its left, over the sides' sizes.
+    A sample's node, rank and class are packed into one integer, so a plain sort lines up all nodes.
     """
-    (node, row), sizes, (n_nodes, n_classes) = samples, counts.sum(axis=1), counts.shape
-    class_bits = (n_classes - 1).bit_length()
-    packing = np.promote_types(np.uint32, np.min_scalar_type(n_nodes * len(y) << class_bits))
-    keys = ranks.take((offered * len(y)).take(node, axis=1) + row).astype(packing, copy=False) << class_bits
-    keys += ((node * len(y) << class_bits) + y[row]).astype(packing)
-    keys.sort(axis=1)
-    classes, keys = keys & (2**class_bits - 1), keys >> class_bits
-
-    starts = sizes.cumsum() - sizes
-    n_left = np.arange(1, len(node) + 1) - starts.repeat(sizes)
-    n_right = sizes.repeat(sizes) - n_left
-    surplus = [
-        (classes == k).cumsum(axis=1, dtype=np.int32).astype(np.float32)
-        - (counts[:, k] / sizes).repeat(sizes).cumsum().astype(np.float32)
-        for k in range(1, n_classes)
-    ]
-    scale = (np.minimum(n_left, n_right) >= min_leaf) / np.maximum(n_left * n_right, 1)
-    # The small addend tells an allowed cut without gain from one that is not allowed.
-    gain = (sum(part * part for part in (*surplus, sum(surplus))) + 1e-6) * scale.astype(np.float32)
-    gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
-
-    by_cut = gain.max(axis=0)
-    best = np.maximum.reduceat(by_cut, starts)
-    ties = np.flatnonzero(by_cut == best.repeat(sizes))
-    cut = ties[np.searchsorted(ties, starts)]
-    choice = gain[:, cut].argmax(axis=0)
-    feature = offered[choice, np.arange(n_nodes)]
-    low, high = (ordered[feature, keys[choice, place] % len(y)] for place in (cut, cut + 1))
-    return feature, np.where(best > 0, np.minimum((low + high) / 2, np.nextafter(high, low)), np.inf)
+
+    def __init__(self, problem: Problem, min_leaf: int, random: np.random.Generator) -> None:
+        self._y, self._min_leaf, self._random = problem.y, min_leaf, random
+        self._ordered = np.sort(problem.x.T, axis=1)
+        self._ranks = np.array(list(map(np.searchsorted, self._ordered, problem.x.T)), dtype=np.uint32)
+
+    def best(self, node: np.ndarray, row: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's best feature among a random few, and its threshold: infinite if no split is allowed."""
+        n_features, n_rows = self._ranks.shape
+        n_nodes, n_classes = counts.shape
+        offered = self._random.random((n_nodes, n_features)).argsort()[:, : math.isqrt(n_features)].T
+        class_bits = (n_classes - 1).bit_length()
+        packing = np.promote_types(np.uint32, np.min_scalar_type(n_nodes * n_rows << class_bits))
+        keys = self._ranks.take((offered * n_rows).take(node, axis=1) + row).astype(packing, copy=False) << class_bits
+        keys += ((node * n_rows << class_bits) + self._y[row]).astype(packing)
+        keys.sort(axis=1)
+        gain = self._gains(keys & (2**class_bits - 1), counts)
+        keys >>= class_bits
+        gain[:, :-1] *= keys[:, 1:] != keys[:, :-1]
+
+        sizes = counts.sum(axis=1)
+        starts = sizes.cumsum() - sizes
+        by_cut = gain.max(axis=0)
+        best = np.maximum.reduceat(by_cut, starts)
+        ties = np.flatnonzero(by_cut == best.repeat(sizes))
+        cut = ties[np.searchsorted(ties, starts)]
+        choice = gain[:, cut].argmax(axis=0)
+        feature = offered[choice, np.arange(n_nodes)]
+        low, high = (self._ordered[feature, keys[choice, place] % n_rows] for place in (cut, cut + 1))
+        return feature, np.where(best > 0, np.minimum((low + high) / 2, np.nextafter(high, low)), np.inf)
+
+    def _gains(self, classes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The gain in Gini purity of a cut after each sample: its left's squared class surplus, over the sizes."""
+        sizes = counts.sum(axis=1)
+        n_right = sizes.cumsum().repeat(sizes) - np.arange(1, classes.shape[1] + 1)
+        n_left = sizes.repeat(sizes) - n_right
+        surplus = [
+            (classes == k).cumsum(axis=1, dtype=np.int32).astype(np.float32)
+            - (counts[:, k] / sizes).repeat(sizes).cumsum().astype(np.float32)
+            for k in range(1, counts.shape[1])
+        ]
+        scale = (np.minimum(n_left, n_right) >= self._min_leaf) / np.maximum(n_left * n_right, 1)
+        # The small addend tells an allowed cut without gain from one that is not allowed.
+        return (sum(part * part for part in (*surplus, sum(surplus))) + 1e-6) * scale.astype(np.float32)

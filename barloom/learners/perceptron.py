@@ -53,7 +53,8 @@ class Perceptron:
         """The gradients of a batch's mean penalised loss, and its summed cross-entropy."""
         _, slope = _ACTIVATIONS[self.activation]
         hidden, chances = self._forward(state, x)
-        error, decay = (chances - truth) / len(x), self.penalty / len(x)
+        error = (chances - truth) / len(x)
+        decay = self.penalty / len(x)
         hidden_error = (state["output"].T @ error) * slope(hidden)
         gradients = {
             "hidden": hidden_error @ x + decay * state["hidden"],
@@ -64,7 +65,8 @@ class Perceptron:
         return gradients, -np.vdot(truth, np.log(chances + 1e-12))
 
     def _train(self, x: np.ndarray, y: np.ndarray) -> State:
-        random, n_classes = np.random.default_rng(self.seed), y.max() + 1
+        random = np.random.default_rng(self.seed)
+        n_classes = y.max() + 1
         one_hot = np.eye(n_classes, dtype=np.float32)
         state = {
             "hidden": glorot(random, self.hidden, x.shape[1]),

@@ -67,7 +67,8 @@ class SelectBest:
             raise ImpossibleFit(f"cannot keep {self.k} of {x.shape[1]} columns")
         sizes = np.bincount(y)
         means = np.array([x[y == label].mean(axis=0) for label in range(len(sizes))])
-        within, between = ((x - means[y]) ** 2).sum(axis=0), sizes @ (means - x.mean(axis=0)) ** 2
+        within = ((x - means[y]) ** 2).sum(axis=0)
+        between = sizes @ (means - x.mean(axis=0)) ** 2
         defined = (within >= TOLERANCE**2 * len(y)) & (len(sizes) > 1)
         scores = np.divide(between, within, out=np.full(x.shape[1], -1.0), where=defined)
         order = np.argsort(-scores)

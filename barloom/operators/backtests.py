@@ -42,7 +42,12 @@ def evaluation_periods(requests: DataFrame, bars: DataFrame) -> DataFrame:
                       WHEN NOT ({is_finite("capital")} AND capital > 0) THEN 'bad_capital'
                       ELSE 'ok' END"""
     return filled.selectExpr("*", f"{status} AS status").selectExpr(
-        "request_id", "model_id", "symbol", "start_date", "period_days", "capital",
+        "request_id",
+        "model_id",
+        "symbol",
+        "start_date",
+        "period_days",
+        "capital",
         f"if({_IS_VALID}, date_add(start_date, period_days + {_EXIT_DAYS}), NULL) AS end_date",
         "status",
     )
@@ -116,7 +121,12 @@ def request_signals(
     ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
     rows = with_packed_features(series, spec, REQUEST, ahead)
     packed = rows.where(f"{can_be_judged([target])} AND trade_date >= start_date").selectExpr(
-        "request_id", "trade_date", "capital", "exit_date", "exit_price", "features",
+        "request_id",
+        "trade_date",
+        "capital",
+        "exit_date",
+        "exit_price",
+        "features",
         f"{spec.price} AS price",
         f"{label(target)} AS true_class",
     )

@@ -65,6 +65,7 @@ def within(bars: DataFrame, timeline: Timeline) -> DataFrame:
 
 
 def returns_for(targets: Sequence[Target], spec: FeatureSpec, keys: Sequence[str] = SYMBOL) -> list[str]:
+    """SQL for the forward returns from which the targets are classed."""
     return forward_returns((target.horizon for target in targets), spec.price, keys)
 
 

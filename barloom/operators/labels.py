@@ -12,6 +12,7 @@ from barloom.spec import BAR_KEY, HORIZONS, TARGETS, Target
 
 
 def return_column(horizon: int) -> str:
+    """The name of the column that holds the return over a horizon."""
     return f"return_{horizon}d"
 
 

@@ -99,6 +99,5 @@ def select_then_test(rows: DataFrame, models: DataFrame) -> DataFrame:
         f"min_by({run}, struct(-validation_accuracy, model_id)) AS winner",
     ).select("symbol", "target_name", "n_models", "winner.*")
     return salted_join(winners, models.select("model_id", "model_name"), ["model_id"], ["symbol"], "left").select(
-        "symbol", "target_name", "n_models", "model_id", "model_name",
-        "validation_accuracy", "n_test", "test_accuracy",
+        "symbol", "target_name", "n_models", "model_id", "model_name", "validation_accuracy", "n_test", "test_accuracy"
     )

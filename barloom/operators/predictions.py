@@ -16,6 +16,7 @@ PREDICTION_KEY = (*RUN_KEY, "trade_date")
 
 
 def of_targets(rows: DataFrame, targets: Sequence[Target]) -> DataFrame:
+    """The rows whose ``target_name`` is one of the targets."""
     return rows.where(f"target_name IN ({', '.join(quoted(target.name) for target in targets)})")
 
 

@@ -50,7 +50,12 @@ def tidy(entries: DataFrame) -> DataFrame:
     """One typed row per readable cell of a record, with the metric and the target that its heading names."""
     readable = _cells(entries).where(_IS_READABLE)
     parts = readable.selectExpr(
-        "entry_id", "cell_no", "symbol", "model_name", "exp_round", "cell",
+        "entry_id",
+        "cell_no",
+        "symbol",
+        "model_name",
+        "exp_round",
+        "cell",
         "substring_index(heading, '_', 1) AS spelling",
         "try_cast(substring_index(substring_index(heading, 'Days_', 1), '_', -1) AS int) AS horizon",
         "substring_index(heading, '_', -1) AS edges",
@@ -59,7 +64,11 @@ def tidy(entries: DataFrame) -> DataFrame:
     bin_set = lookup("edges", {text: quoted(name) for name, text in texts.items()})
     usual_edges = lookup("edges", {text: doubles(BIN_SETS[name][1:-1]) for name, text in texts.items()})
     return parts.selectExpr(
-        "entry_id", "cell_no", "symbol", "model_name", "exp_round",
+        "entry_id",
+        "cell_no",
+        "symbol",
+        "model_name",
+        "exp_round",
         f"{lookup('spelling', {spelling: quoted(name) for spelling, name in _METRICS.items()})} AS metric",
         "horizon",
         f"coalesce({usual_edges}, cast(regexp_extract_all(edges, '-?[0-9.]+', 0) AS array<double>)) AS inner_edges",
@@ -151,7 +160,11 @@ def best_vs_baseline(entries: DataFrame) -> DataFrame:
         "max_by(accuracy, if(model_name = 'Dummy', entry_id, NULL)) AS dummy_accuracy",
     )
     return groups.where("n_entries > 0").selectExpr(
-        "symbol", "target_name", "n_entries", "best.entry_id", "best.model_name",
+        "symbol",
+        "target_name",
+        "n_entries",
+        "best.entry_id",
+        "best.model_name",
         "best.accuracy AS best_accuracy",
         "dummy_accuracy",
         "best.accuracy > dummy_accuracy AS beats_dummy",

@@ -88,6 +88,7 @@ def with_rival_trades(signals: DataFrame, keys: Sequence[str], rules: TradingRul
 
 
 def trade_log(traded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Just the trades among the signals of :func:`with_trades`."""
     return traded.where("lane IS NOT NULL").select(*keys, "trade_no", "lane", *TRADE_VALUES)
 
 
@@ -97,6 +98,7 @@ def gain(profit: str = "profit") -> str:
 
 
 def return_on_capital(profit: str = "profit") -> str:
+    """SQL for a strategy's total profit as a share of its starting capital."""
     return f"{gain(profit)} / first(capital)"
 
 
@@ -211,7 +213,10 @@ def monthly_results(traded: DataFrame, bars: DataFrame, keys: Sequence[str], goa
     market = closes.selectExpr("symbol", "month_start", f"close / {before} - 1 AS market_return")
     results = opened.join(shuffled(market), ["symbol", "month_start"], "left").selectExpr(
         *keys,
-        "month_start", "n_trades", "profit", "opening_capital",
+        "month_start",
+        "n_trades",
+        "profit",
+        "opening_capital",
         "try_divide(profit, opening_capital) AS month_return",
         "market_return",
     )

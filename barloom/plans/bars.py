@@ -22,7 +22,7 @@ def _download_lines(spark: SparkSession, data_dir: str, folder: str | None) -> D
 def load_bar_files(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load downloaded CSV files into a typed table with one bar per symbol and day.
+    """Parse the downloads into bars, keeping the freshest line for each symbol and day.
 
     The files come from ``folder``, or else from the ``bar_files`` table. Writes the tables ``bars`` and
     ``quarantine``, the latter with every rejected file and bad line and the reason.
@@ -37,7 +37,7 @@ def load_bar_files(
 def refresh_bar_store(
     spark: SparkSession, data_dir: str, *, folder: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Merge new downloads into the stored bars: add new days, replace restated ones, ignore stale files.
+    """Bring the bar store up to date with the downloads; a file older than a stored bar leaves it alone.
 
     The table ``bars`` is filled from ``daily_bars`` on first use. A refresh writes only the changed days,
     as one atomic batch, and ``outcome`` says what this refresh did to each bar.
@@ -56,7 +56,7 @@ def refresh_bar_store(
 
 
 def clean_bars(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Turn the raw feed into numbered price series with one usable bar per symbol and day.
+    """Reduce the feed to the numbered series of usable bars on which all analysis rests.
 
     Writes the tables ``bars`` and ``quarantine``, the latter with each dropped bar and the reason.
     """
@@ -69,7 +69,7 @@ def clean_bars(spark: SparkSession, data_dir: str, *, output: str | None = None)
 def export_bar_files(
     spark: SparkSession, data_dir: str, *, symbols: Sequence[str] | None = None, output: str | None = None
 ) -> DataFrame:
-    """Write each symbol's history as a file in the download dialect, and return the bars read back.
+    """Hand the clean bars to tools that expect download files, and return what those files hold.
 
     The files lie under ``files``. A rerun replaces them all at once.
     """
@@ -80,15 +80,22 @@ def export_bar_files(
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the raw feed per symbol: repeats, restatements, missing values, bad prices and gaps."""
+    """Account for every raw row of each symbol, to spot a feed that is going wrong.
+
+    Rows are repeats, superseded versions, days with a missing number or a bad price, or clean. Of the clean
+    days, inverted ranges and the longest gap are reported too.
+    """
     return bars.quality_report(read_table(spark, data_dir, "daily_bars"))
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the symbols, their date spans and the start dates that leave room for warm-up and a trade."""
+    """Tell users which symbols they can backtest, and between which start dates.
+
+    A start needs 732 days of history before it for the indicators, and 20 after it for a trade.
+    """
     return bars.coverage(read_bars(spark, data_dir))
 
 
 def series_head(spark: SparkSession, data_dir: str, *, n_bars: int = 10) -> DataFrame:
-    """Show the oldest bars of every symbol, to inspect a load."""
+    """Return each symbol's first few clean bars, as a quick look at what was loaded."""
     return bars.oldest(read_bars(spark, data_dir), n_bars)

@@ -14,21 +14,28 @@ _RUN_AND_SPLIT = (*RUN_KEY, "split_name")
 
 
 def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every symbol and target: how accurate is always predicting the commonest training class?"""
+    """Set the bar for all models: the validation scores of always guessing the commonest train class."""
     return baselines.baseline_scores(label_table(read_bars(spark, data_dir))).selectExpr(
-        "symbol", "target_name", "n_train", "n_validation", "majority_class",
+        "symbol",
+        "target_name",
+        "n_train",
+        "n_validation",
+        "majority_class",
         *(f"dummy_{metric} AS {metric}" for metric in ("accuracy", "precision_macro", "precision_weighted")),
     )
 
 
 def random_baseline_predictions(spark: SparkSession, data_dir: str, *, seed: int = 7) -> DataFrame:
-    """Draw a repeatable chance prediction for every validation row, as the floor any model must beat."""
+    """Guess each validation row at random among the classes seen in training, the same way on every run."""
     drawn = baselines.baseline_predictions(label_table(read_bars(spark, data_dir)), seed=seed)
     return drawn.selectExpr(*BAR_KEY, "target_name", "true_class", "n_classes", "random_class AS predicted")
 
 
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put price, true class, prediction and a hit flag on one row for every prediction that can be judged."""
+    """Set each prediction in force against what the price then did.
+
+    Predictions without a usable bar, without an outcome yet, or with an impossible class are left out.
+    """
     judged = judged_predictions(read_table(spark, data_dir, "predictions"), read_bars(spark, data_dir))
     return judged.select(*PREDICTION_KEY, "split_name", "price", "true_class", "predicted", "hit")
 
@@ -38,18 +45,18 @@ def _matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every model, symbol and split with accuracy and nine averages of recall, precision and F1."""
+    """Rate each run and split by accuracy, and by micro, macro and weighted recall, precision and F1."""
     return metrics.with_metrics(_matrices(spark, data_dir)).drop("matrix")
 
 
 def per_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report precision, recall and F1 for each class, to see whether predicted rises can be trusted."""
+    """Break each run's scores down by class, since a buyer cares most about the precision of rises."""
     classes = metrics.class_rows(_matrices(spark, data_dir)).where("n_true + n_predicted > 0")
     return classes.selectExpr("* EXCEPT (n_rows, accuracy)", "n_predicted / n_rows AS predicted_share")
 
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the full confusion matrix, as counts and as row shares, for every model, symbol and split."""
+    """Show which classes each run mistakes for which, with every cell's count and share of its row."""
     return metrics.matrix_cells(_matrices(spark, data_dir), _RUN_AND_SPLIT)
 
 
@@ -67,7 +74,7 @@ def _gated_runs(spark: SparkSession, data_dir: str, margin: float, cap: float) -
 def baseline_gate(
     spark: SparkSession, data_dir: str, *, margin: float = GATE_MARGIN, cap: float = GATE_CAP
 ) -> DataFrame:
-    """Decide which models are worth keeping: those ``margin`` above the majority baseline, or at ``cap``."""
+    """Pass the runs whose validation accuracy is ``margin`` above the majority baseline, or reaches ``cap``."""
     return _gated_runs(spark, data_dir, margin, cap).drop("matrix")
 
 
@@ -79,7 +86,7 @@ def export_gated_reports(
     cap: float = GATE_CAP,
     output: str | None = None,
 ) -> DataFrame:
-    """Write a captioned confusion matrix file for every run that passes the gate, and for no other.
+    """Give analysts one confusion matrix file for each run that passes the gate.
 
     The files lie under ``matrices``, in a folder per symbol. Returns their cells as read back.
     """
@@ -89,6 +96,6 @@ def export_gated_reports(
 
 
 def select_then_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick each symbol's best model per target on validation data, then report its held-out test accuracy."""
+    """Choose a winner per symbol and target by validation accuracy alone, and reveal its test accuracy."""
     models = read_table(spark, data_dir, "saved_models")
     return metrics.select_then_test(attach_predictions(spark, data_dir), models)

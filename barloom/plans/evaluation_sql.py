@@ -40,6 +40,7 @@ def _metrics(judged: str) -> str:
 
 
 def accuracy_log(judged: str) -> str:
+    """Train and validation scores per run, from a query of judged predictions."""
     train, validation = "FILTER (split_name = 'train')", "FILTER (split_name = 'validation')"
     return f"""
     SELECT {RUN}, coalesce(max(n_rows) {train}, 0) AS n_train, coalesce(max(n_rows) {validation}, 0) AS n_validation,

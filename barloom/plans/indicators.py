@@ -17,7 +17,7 @@ def _indicators(spark: SparkSession, data_dir: str, *indicators: str, **settings
 
 
 def lag_features(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Put earlier adjusted closes beside every bar as predictors."""
+    """Give each bar the prices of 1 to 10, 20 and 50 bars earlier, for models without a memory."""
     return _indicators(spark, data_dir, **{"lags": MODEL_FEATURES.lags, **settings})
 
 
@@ -27,67 +27,67 @@ def moving_averages(spark: SparkSession, data_dir: str, *, kind: str = "sma", **
 
 
 def simple_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute the plain means of the most recent prices."""
+    """Smooth the price with the plain mean of its last few bars."""
     return _indicators(spark, data_dir, "sma", **settings)
 
 
 def weighted_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute linearly weighted moving averages, the newest price heaviest."""
+    """Smooth the price with weights that fall in a straight line from the newest bar."""
     return _indicators(spark, data_dir, "wma", **settings)
 
 
 def triangular_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute triangular moving averages, the middle prices heaviest."""
+    """Smooth the price with weights that peak in the middle of the period."""
     return _indicators(spark, data_dir, "trima", **settings)
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute volatility bands two population deviations around the moving average."""
+    """Frame the price by its moving mean and two population deviations either side, to show volatility."""
     return _indicators(spark, data_dir, "bb", **settings)
 
 
 def exponential_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute exponential moving averages, each seeded with the mean of its first period."""
+    """Smooth the price with fading weights, starting from the mean of the first period."""
     return _indicators(spark, data_dir, "ema", **settings)
 
 
 def double_exponential_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute double exponential moving averages, which lag less than plain ones."""
+    """Correct the exponential average by its own average, which takes out much of its delay."""
     return _indicators(spark, data_dir, "dema", **settings)
 
 
 def triple_exponential_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute triple exponential moving averages, which lag least."""
+    """Correct the exponential average twice over, so that it follows turns almost at once."""
     return _indicators(spark, data_dir, "tema", **settings)
 
 
 def t3_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute Tillson's T3 averages, by default with volume factor 0."""
+    """Smooth the price heavily with Tillson's T3; at volume factor 0, that is three exponential passes."""
     return _indicators(spark, data_dir, "t3", **settings)
 
 
 def adaptive_moving_averages(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute Kaufman's adaptive averages, which follow trends quickly and ignore noise."""
+    """Smooth the price with Kaufman's average, which speeds up in a trend and slows down in noise."""
     return _indicators(spark, data_dir, "kama", **settings)
 
 
 def hilbert_trendline(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Compute the instantaneous trendline, which averages the price over its measured dominant cycle."""
+    """Take the cycle out of the price by averaging over its length, as measured by Ehlers' method."""
     return _indicators(spark, data_dir, "ht_trendline", **settings)
 
 
 def aroon_oscillator(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Measure whether the recent high or the recent low is fresher, from -100 to 100."""
+    """Score from -100 to 100 how much more recently the period's high was set than its low."""
     return _indicators(spark, data_dir, "aroon", **settings)
 
 
 def directional_index(spark: SparkSession, data_dir: str, **settings) -> DataFrame:
-    """Measure trend strength, from 0 to 100, with Wilder's directional movement index."""
+    """Score from 0 to 100 how one-sided recent moves have been, by Wilder's DX."""
     return _indicators(spark, data_dir, "dx", **settings)
 
 
 def balance_of_power(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure each day's buying pressure relative to its trading range.
+    """Express the day's move from open to close as a share of its range, to show who had the upper hand.
 
     ``bop`` is the model feature, which sets the adjusted close against raw prices and so may leave
     [-1, 1]. ``bop_raw`` uses the close as traded.

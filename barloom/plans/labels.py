@@ -13,12 +13,12 @@ from barloom.spec import BAR_KEY, HORIZONS, MODEL_TIMELINE, TARGETS, FoldScheme,
 
 
 def forward_returns(spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS) -> DataFrame:
-    """Compute every bar's percent return over the next 1, 5 and 10 bars."""
+    """Look ahead from every bar to the percent change after each horizon, the quantity to be predicted."""
     return read_bars(spark, data_dir).selectExpr(*BAR_KEY, "adj_close", *labels.forward_returns(horizons))
 
 
 def exit_prices(spark: SparkSession, data_dir: str, *, horizon: int = 10) -> DataFrame:
-    """Find the day and price at which a position opened on each bar would be sold."""
+    """Pair every bar with the bar ``horizon`` places later, where a purchase would be closed."""
     positions = read_bars(spark, data_dir).selectExpr(*BAR_KEY, "adj_close AS entry_price", *labels.exits(horizon))
     return positions.selectExpr("*", "datediff(exit_date, trade_date) AS holding_days")
 
@@ -30,7 +30,7 @@ def direction_labels(
     timeline: Timeline = MODEL_TIMELINE,
     targets: Sequence[Target | str] = TARGETS,
 ) -> DataFrame:
-    """Label every modelling row with its classes and its chronological split."""
+    """Give the rows of the modelling table with just their split and classes, which needs no features."""
     return label_table(read_bars(spark, data_dir), timeline, targets=as_targets(targets))
 
 
@@ -42,7 +42,7 @@ def long_direction_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def custom_bin_labels(
     spark: SparkSession, data_dir: str, *, horizons: Sequence[int] = HORIZONS, output: str | None = None
 ) -> DataFrame:
-    """Label returns under the user's own class edges, to try other prediction targets.
+    """Class the forward returns by each of the user's ``bin_sets``, to explore alternative targets.
 
     Writes the table ``bin_sets``: each class with its edges and caption, and each invalid set with a reason.
     """
@@ -54,24 +54,24 @@ def custom_bin_labels(
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show class imbalance: the count and share of every class per symbol, split and target."""
+    """Count the classes in each split, so that an accuracy can be read against their imbalance."""
     return labels.class_distribution(direction_labels(spark, data_dir), ["symbol", "split_name"])
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the classes seen in training, with the weights that offset their imbalance."""
+    """Weigh each class that occurs in training by one minus its share, and mark the commonest."""
     return labels.class_weights(direction_labels(spark, data_dir).where(IS_TRAIN))
 
 
 def expanding_folds(spark: SparkSession, data_dir: str, *, n_folds: int = 5, gap: int = 0) -> DataFrame:
-    """Plan time-ordered cross-validation folds per symbol, each fitted only on its past."""
+    """Lay out each symbol's cross-validation: the sizes and dates of every fold's fit and test rows."""
     return folds.expanding_folds(direction_labels(spark, data_dir).where(IS_TRAIN), FoldScheme(n_folds, gap))
 
 
 def purged_fold_rows(
     spark: SparkSession, data_dir: str, *, n_folds: int = 5, gap: int = 10, target: str = "y_10d_dir"
 ) -> DataFrame:
-    """Assign rows to time-ordered folds with a gap, so that no fitted label looks into a test period."""
+    """List the rows of every fold, leaving out those whose labels would reach into its test block."""
     rows = folds.fold_rows(direction_labels(spark, data_dir).where(IS_TRAIN), FoldScheme(n_folds, gap))
     return rows.select("symbol", "fold_no", "trade_date", "fold_role", target)
 
@@ -79,5 +79,5 @@ def purged_fold_rows(
 def approx_return_quantiles(
     spark: SparkSession, data_dir: str, *, percents: Sequence[int] = (1, 5, 25, 33, 50, 67, 75, 95, 99)
 ) -> DataFrame:
-    """Estimate the spread of forward returns across all symbols, year by year, to choose class edges."""
+    """Sketch yearly percentiles of all symbols' returns, as a guide to where class edges should lie."""
     return quantiles.return_quantiles(forward_returns(spark, data_dir), HORIZONS, percents)

@@ -23,7 +23,7 @@ def _entries(spark: SparkSession, data_dir: str, csv: str | None) -> DataFrame:
 
 
 def tidy_results(spark: SparkSession, data_dir: str, *, csv: str | None = None, output: str | None = None) -> DataFrame:
-    """Turn the wide, hand-edited sheet into one typed row per metric.
+    """Make the sheet queryable: one row per readable cell, with the metric and target that its heading names.
 
     Writes the table ``set_aside``: the lines that are no records and the cells that cannot be read.
     """
@@ -35,11 +35,12 @@ def tidy_results(spark: SparkSession, data_dir: str, *, csv: str | None = None,
 def clean_results_report(
     spark: SparkSession, data_dir: str, *, csv: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Cut the sheet down to the analyst's report: descriptors, accuracies, precisions, times and round.
+    """Condense the sheet to the figures that analysts compare, one typed line per record.
 
     Writes the CSV ``report``, and the lines that are no records to the table ``set_aside``.
     """
-    output, entries = output_folder(spark, output, "clean_results_report"), _entries(spark, data_dir, csv)
+    output = output_folder(spark, output, "clean_results_report")
+    entries = _entries(spark, data_dir, csv)
     Table(spark, f"{output}/set_aside").replace(sheet.non_records(entries))
     report = publish(sheet.report(entries), f"{output}/records")
     write_report(report, f"{output}/report")
@@ -49,7 +50,7 @@ def clean_results_report(
 def baseline_report(
     spark: SparkSession, data_dir: str, *, csv: str | None = None, seed: int = 7, output: str | None = None
 ) -> DataFrame:
-    """Score the majority and the random baseline for every symbol and target.
+    """Work out both baselines afresh, so that the results report shows what there is to beat.
 
     Writes the CSV ``report``: the cleaned sheet, with a new ``Dummy`` and ``Random`` line per symbol.
     """
@@ -64,7 +65,7 @@ def baseline_report(
 def append_ledger_results(
     spark: SparkSession, data_dir: str, *, csv: str | None = None, batch: str = "scored", output: str | None = None
 ) -> DataFrame:
-    """Keep the ``ledger``: take over the sheet's entries, then append the metrics of newly scored models.
+    """Grow the ``ledger`` by the sheet's figures and by the validation metrics of the logged predictions.
 
     The sheet is taken over once, and new metrics are appended once per ``batch`` name, so a restart is safe.
     """
@@ -75,8 +76,7 @@ def append_ledger_results(
     models = read_table(spark, data_dir, "saved_models").select("model_id", "model_name", "exp_round")
     ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"), f"new-{batch}")
     return ledger.read().select(
-        "origin", "entry_id", "model_id", "symbol", "model_name", "exp_round",
-        "target_name", "metric", "metric_value",
+        "origin", "entry_id", "model_id", "symbol", "model_name", "exp_round", "target_name", "metric", "metric_value"
     )
 
 
@@ -94,26 +94,34 @@ def ledger_report(
 
 
 def best_vs_baseline(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:
-    """Show the best recorded accuracy beside the majority baseline for every symbol and target."""
+    """Tell, per symbol and target, whether the sheet's best model ever beat its latest majority baseline."""
     return sheet.best_vs_baseline(_entries(spark, data_dir, csv))
 
 
 def model_family_leaderboard(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:
-    """Compare model families across all symbols: do sequence networks beat the classics and the baselines?"""
+    """Rank the kinds of model in the sheet by their mean best accuracy and the symbols that they win."""
     return sheet.family_leaderboard(_entries(spark, data_dir, csv))
 
 
 def cv_summary(spark: SparkSession, data_dir: str, *, n_folds: int = 5, output: str | None = None) -> DataFrame:
-    """Summarise stored grid searches: each candidate's fold scores, mean, spread, rank and times.
+    """Condense the logged fold scores to one ranked line per candidate of each search.
 
     Writes the unranked table ``candidates``, and the summary with each candidate's params as the CSV ``report``.
     """
-    output, scores = output_folder(spark, output, "cv_summary"), read_table(spark, data_dir, "fold_scores")
+    output = output_folder(spark, output, "cv_summary")
+    scores = read_table(spark, data_dir, "fold_scores")
     candidates = publish(searches.candidate_summary(scores, ["search_id"], n_folds, ["params"]), f"{output}/candidates")
     summary = searches.with_score_rank(candidates, ["search_id"]).select(
-        "search_id", "candidate_no", *(f"score_{fold}" for fold in range(n_folds)),
-        "mean_score", "score_deviation", "score_rank",
-        "mean_fit_seconds", "fit_seconds_deviation", "mean_score_seconds", "score_seconds_deviation",
+        "search_id",
+        "candidate_no",
+        *(f"score_{fold}" for fold in range(n_folds)),
+        "mean_score",
+        "score_deviation",
+        "score_rank",
+        "mean_fit_seconds",
+        "fit_seconds_deviation",
+        "mean_score_seconds",
+        "score_seconds_deviation",
         "params",
     )
     write_report(summary, f"{output}/report")
@@ -121,5 +129,5 @@ def cv_summary(spark: SparkSession, data_dir: str, *, n_folds: int = 5, output:
 
 
 def parameter_effects(spark: SparkSession, data_dir: str, *, n_folds: int = 5) -> DataFrame:
-    """Compare parameter settings across all stored searches, to choose the next grid."""
+    """See how each setting has fared over all logged searches, as a guide for the next grid."""
     return searches.parameter_effects(read_table(spark, data_dir, "fold_scores"), n_folds)

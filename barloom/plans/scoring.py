@@ -31,7 +31,7 @@ def batch_predict(
     end: date | str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Score a later period with every saved boosted model, including the newest days without a label.
+    """Let every saved boosted model predict its own symbol from ``start`` on, up to the very last bar.
 
     Writes the table ``problems``, which lists the ignored stumps and the unusable models.
     """
@@ -51,7 +51,7 @@ def evaluate_saved_models(
     end: date | str = date(2021, 12, 14),
     output: str | None = None,
 ) -> DataFrame:
-    """The final out-of-sample test: score every saved boosted model on its own symbol's held-out year.
+    """Measure the saved boosted models on the year that neither training nor selection has seen.
 
     Writes the tables ``scores`` and ``unscored``, the latter with each left-out model and the reason.
     """
@@ -76,7 +76,7 @@ def evaluate_deployed_model(
     start: date | str = TEST_START,
     end: date | str = date(2021, 12, 15),
 ) -> DataFrame:
-    """Test, class by class, how a model trained on one symbol carries over to every symbol.
+    """Check whether a model is any good on symbols other than its own, by precision and recall per class.
 
     Without ``model_ids``, the deployed models are tested.
     """
@@ -85,13 +85,20 @@ def evaluate_deployed_model(
     rows = stumps.scoring_rows(read_bars(spark, data_dir, symbols), SCORING_HISTORY_START, start, end, TARGETS)
     matrices = metrics.matrices(stumps.with_true_class(stumps.predict_every_symbol(rows, judged)), RUN_KEY)
     return metrics.class_rows(matrices).select(
-        "model_id", "symbol", "class_no", "n_true", "n_predicted", "n_hits",
-        "class_precision", "class_recall", "accuracy",
+        "model_id",
+        "symbol",
+        "class_no",
+        "n_true",
+        "n_predicted",
+        "n_hits",
+        "class_precision",
+        "class_recall",
+        "accuracy",
     )
 
 
 def model_store_reload(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Save the catalogue's models in the store ``models``, and return them as reloaded from there."""
+    """Copy the catalogue into the store ``models``, and return what loading from there gives."""
     store = ModelStore(spark, f"{output_folder(spark, output, 'model_store_reload')}/models", "model_id")
     store.save(read_catalogue(spark, data_dir))
     return store.load().select(
@@ -100,7 +107,7 @@ def model_store_reload(spark: SparkSession, data_dir: str, *, output: str | None
 
 
 def run_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key every saved model by its whole configuration, so that reruns are recognised."""
+    """Fingerprint each saved model's configuration, and tell how often and when last it was run."""
     keyed = read_table(spark, data_dir, "saved_models").selectExpr("model_id", "saved_at", f"{run_key()} AS run_key")
     latest = "max_by(model_id, struct(saved_at, model_id)) AS latest_model_id"
     configurations = aggregate(keyed, ["run_key"], "count(*) AS n_runs", latest)

@@ -16,7 +16,8 @@ class _Strategies:
     """The logged signals of all strategies under one set of rules."""
 
     def __init__(self, spark: SparkSession, data_dir: str, capital: float = DEFAULT_CAPITAL, **rules) -> None:
-        self.rules, self.bars = TradingRules(**rules), read_bars(spark, data_dir)
+        self.rules = TradingRules(**rules)
+        self.bars = read_bars(spark, data_dir)
         log = read_table(spark, data_dir, "predictions")
         self.signals = trades.logged_signals(log, self.bars, self.rules, capital)
 
@@ -26,53 +27,53 @@ class _Strategies:
 
 
 def trade_log(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Turn buy signals into trades on rotating, reinvesting lanes of capital."""
+    """List the trades that each strategy's buy signals lead to, with stake, proceeds and profit."""
     return trades.trade_log(_Strategies(spark, data_dir, **options).traded, STRATEGY)
 
 
 def strategy_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Work out what each strategy's capital has become after all its trades."""
+    """Add up each strategy's trades to its lane balances, final capital and return."""
     strategies = _Strategies(spark, data_dir, **options)
     return trades.strategy_returns(strategies.traded, STRATEGY, strategies.rules)
 
 
 def buy_and_hold_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Compute the market benchmark: buy on a strategy's first signal day and hold until its last."""
+    """Give what simply holding the stock over each strategy's signal days would have returned."""
     return trades.buy_and_hold(_Strategies(spark, data_dir, **options).signals, STRATEGY)
 
 
 def random_strategy_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Compute the chance benchmark: trade the same days on coin flips."""
+    """Give what each strategy would have returned had a coin decided on which of its days to buy."""
     strategies = _Strategies(spark, data_dir, **options)
     return trades.random_returns(strategies.signals, STRATEGY, strategies.rules)
 
 
 def compare_returns(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Judge every strategy against holding the stock and against chance."""
+    """Call a strategy a success if it gains, keeps up with the stock and does better than the coin."""
     strategies = _Strategies(spark, data_dir, **options)
     compared = trades.compare(trades.with_rival_trades(strategies.signals, STRATEGY, strategies.rules), STRATEGY)
     return compared.select(*STRATEGY, "strategy_return", "market_return", "random_return", "beats_market", "success")
 
 
 def win_loss_stats(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Summarise each strategy's winning and losing trades."""
+    """Split each strategy's trades into gains and the rest, with the count, profit and returns of both."""
     return trades.win_loss_stats(_Strategies(spark, data_dir, **options).traded, STRATEGY)
 
 
 def extreme_trades(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """Find each strategy's best and worst trade."""
+    """Pick out the largest gain and the largest loss of each strategy, where it has them."""
     extremes = trades.extreme_trades(_Strategies(spark, data_dir, **options).traded, STRATEGY)
     return extremes.select(*STRATEGY, "side", "trade_no", *trades.TRADE_VALUES)
 
 
 def trade_price_paths(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """List the daily prices from purchase to sale of each best and worst trade."""
+    """Follow the price bar by bar through each extreme trade, as the data for a chart."""
     strategies = _Strategies(spark, data_dir, **options)
     extremes = trades.extreme_trades(strategies.traded, STRATEGY)
     return trades.price_paths(extremes, strategies.bars, [*STRATEGY, "side"], strategies.rules.horizon)
 
 
 def monthly_return_goal(spark: SparkSession, data_dir: str, *, goal: float = 0.02, **options) -> DataFrame:
-    """Track each strategy month by month against the goal of gaining 2% and beating the market."""
+    """Book profits by month of sale, and mark the months that reach ``goal`` and outdo the stock."""
     strategies = _Strategies(spark, data_dir, **options)
     return trades.monthly_results(strategies.traded, strategies.bars, STRATEGY, goal)

@@ -54,6 +54,7 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table, checked against its schema."""
     return conform(spark.read.parquet(f"{data_dir}/{name}.parquet"), name)
 
 

@@ -45,7 +45,8 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "run_key") -> None:
-        self._key, self._table = key, KeyedTable(spark, path, [key])
+        self._key = key
+        self._table = KeyedTable(spark, path, [key])
 
     def save(self, models: DataFrame, batch: str | None = None) -> None:
         """Save all these models or, if stopped, none. Saving a model again replaces all its rows."""

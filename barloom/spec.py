@@ -67,6 +67,7 @@ def as_target(target: Target | str) -> Target:
 
 
 def as_targets(targets: Iterable[Target | str]) -> tuple[Target, ...]:
+    """Like :func:`as_target`, for several."""
     return tuple(as_target(target) for target in targets)
 
 

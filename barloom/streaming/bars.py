@@ -22,7 +22,7 @@ _WATCHED_NAMES = [feature.name for feature in _WATCHED.features if feature.kind
 
 
 def stream_bar_upserts(spark: SparkSession, data_dir: str, *, output: str | None = None, **trigger) -> DataFrame:
-    """Keep the table ``bars`` current from a feed with repeated, restated and late bars.
+    """Fold the feed into the table ``bars``, so that each day shows its latest version whatever the order.
 
     The table ``versions`` remembers which versions have been counted, so repeats change nothing.
     """
@@ -49,7 +49,7 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, *, output: str | None
 def stream_latest_indicators(
     spark: SparkSession, data_dir: str, *, output: str | None = None, **trigger
 ) -> DataFrame:
-    """Keep every symbol's newest indicator values up to date in the table ``latest``.
+    """Publish the indicators of each symbol's last bar in the table ``latest``, for a live view.
 
     A late or restated bar changes every recursive value after it, so the table ``bars`` keeps the
     histories, and each batch recomputes just the symbols that it touched.

@@ -18,7 +18,7 @@ _FIGURES = "model_id bigint, target_name string, month_start date, n_rows bigint
 def stream_prediction_accuracy(
     spark: SparkSession, data_dir: str, *, output: str | None = None, **trigger
 ) -> DataFrame:
-    """Monitor every model's accuracy by month as its predictions are logged.
+    """Keep a running monthly hit rate for each model and target, to notice a model going stale.
 
     The table ``verdicts`` holds whether each prediction in force was a hit. A batch takes the verdicts
     that it replaces out of the table ``figures`` and puts its own in, so months are never recounted.

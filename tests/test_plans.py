@@ -11,6 +11,7 @@ from barloom.operators.relational import fan_out_join, filter_by_keys, salted_jo
 from barloom.plans import backtests, evaluation, features, indicators, labels, scoring, trading, training
 from barloom.sources.inputs import read_bars
 from barloom.sources.tables import Table
+from tests import made_up
 from tests.compare import assert_same_rows
 
 
@@ -121,6 +122,23 @@ def test_choices_too_large_to_share_are_joined_instead(spark, plan_of):
         assert_same_rows(result, [{"id": row, "choice": str(choice)} for row in range(50) for choice in range(3)])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "export_bar_files",
+        "export_gated_reports",
+        "approx_feature_cut_points",
+        "pooled_classifier",
+        "grid_search",
+        "cv_summary",
+        "run_backtest_requests",
+        "stream_daily_signals",
+    ],
+)
+def test_jobs_that_read_back_their_own_output_cope_with_empty_tables(spark, tmp_path, name):
+    assert cli.JOBS[name](spark, made_up.write_tables(tmp_path)).collect() == []
+
+
 def test_the_command_line_runs_a_job_with_options(spark, odd_tables, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "get_session", lambda: spark)
     options = ["--set", "kind=wma", "--set", "average_periods=[4]"]
