@@ -64,6 +64,14 @@ def test_trendline_matches_the_definition(spark, odd_tables):
     assert_same_rows(indicators.hilbert_trendline(spark, odd_tables), expected)
 
 
+def test_a_series_that_outgrows_the_window_buffer_is_computed_whole(spark, tmp_path):
+    rows = made_up.walk("LONG", made_up.weekdays("1999-11-01", 4400), price=400)
+    result = with_features(read_bars(spark, made_up.write_tables(tmp_path, daily_bars=rows))).where("row_no >= 294")
+    columns = ["trade_date", *by_hand.FEATURES]
+    expected = [by_hand.pick(row, *columns) for row in by_hand.warmed_up(by_hand.series(rows)["LONG"])]
+    assert_same_rows(result.select(*columns), expected)
+
+
 def test_other_periods_kinds_and_prices(spark, odd_tables):
     periods, v = (2, 4, 7, 12, 23), 0.7
     spec = FeatureSpec.only(
