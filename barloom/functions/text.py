@@ -65,7 +65,10 @@ def run_key(*more: str) -> str:
     """
     params = "sort_array(array_distinct(transform(params, param -> to_json(param))))"
     fields = [
-        "symbol", "target_name", "model_name", "fold_scheme",
+        "symbol",
+        "target_name",
+        "model_name",
+        "fold_scheme",
         "coalesce(stages, array()) AS stages",
         f"coalesce({params}, array()) AS params",
         *more,

@@ -19,8 +19,15 @@ from barloom.spec import Target, direction_target
 
 STRATEGY = ("model_id", "symbol")
 TRADE_VALUES = (
-    "trade_date", "exit_date", "entry_price", "exit_price",
-    "invested", "quantity", "proceeds", "profit", "trade_return",
+    "trade_date",
+    "exit_date",
+    "entry_price",
+    "exit_price",
+    "invested",
+    "quantity",
+    "proceeds",
+    "profit",
+    "trade_return",
 )
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
