@@ -55,15 +55,24 @@ def salted_join(
     return _salted(rows, spread_by, salts).join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
 
 
-def fan_out_join(rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """An inner join in which each row has many ``details``, so that a hot key's weight shows only in the output.
+def fan_out_join(
+    rows: DataFrame, details: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that stays balanced even if a hot key's weight shows only in the output.
 
     Adaptive execution cannot see that skew, so there is a salt for every task, and a key's details are
     copied only to the salts that its rows have. ``rows`` are read twice and should be cheap.
     """
     salted = _salted(rows, spread_by, task_count(rows.sparkSession, per_core=4))
     copies = salted.select(*keys, "_salt").distinct().join(shuffled(details), list(keys))
-    return salted.join(shuffled(copies), [*keys, "_salt"]).drop("_salt")
+    return shuffled(salted).join(shuffled(copies), [*keys, "_salt"], how).drop("_salt")
+
+
+def with_aggregates(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], *aggregates: str) -> DataFrame:
+    """Every row with aggregates of its key, as a window would add them, but without a key meeting in one task."""
+    salted = _salted(rows, spread_by, task_count(rows.sparkSession, per_core=4))
+    totals = aggregate(salted, keys, *aggregates, "collect_set(_salt) AS _salt").withColumn("_salt", F.explode("_salt"))
+    return salted.join(shuffled(totals), [*keys, "_salt"]).drop("_salt")
 
 
 def _salted(rows: DataFrame, spread_by: Sequence[str], salts: int) -> DataFrame:
