@@ -51,6 +51,12 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorting is several times faster here than ``np.unique``'s hash table."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
 def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among sorted ``keys``, or -1."""
     if not len(keys):
