@@ -4,14 +4,17 @@ Each job is a function of a session and a data folder and returns one row per do
 exclude their end, and digests are SHA-256 in lower-case hex.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe, kneser_ney, neighbour_voting, quality_rules, secret_scan
+from barloom.llm import bpe, kneser_ney, neighbour_voting, pii, quality_rules, secret_scan, toxicity
 from barloom.llm.corpus import columns_of, read_documents
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.jaccard_join import JaccardJoin
 from barloom.llm.labelled import held_out
+from barloom.llm.pii_candidates import STRICT_KINDS
 from barloom.llm.shingles import Similarity
 
 
@@ -23,7 +26,8 @@ def jaccard_components(spark: SparkSession, data_dir: str, words: int = 3, perce
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``spans``, with counts and a digest of those that the three base rules find."""
     found = secret_scan.find_secrets(read_documents(spark, data_dir))
-    return _span_report(found, F.col("secrets"), [rule.kind for rule in secret_scan.BASE_RULES])
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return _span_report(found, F.col("secrets"), F.filter("secrets", lambda span: span["kind"].isin(kinds)), kinds)
 
 
 def token_report(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -37,6 +41,13 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer: str | None = Non
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity by its worst window, with the labels of a quarter of the ids held out."""
+    docs = read_documents(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return _predictions(toxicity.score_toxicity(docs, model), threshold)
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's row of the rule ledger, whether it fails the base policy, and whether the standard keeps it."""
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -50,6 +61,12 @@ def rule_ablations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.ablations(quality_rules.rule_ledger(read_documents(spark, data_dir)))
 
 
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data as ``spans``, with counts and a digest of those in a standard format."""
+    found = pii.find_personal_data(read_documents(spark, data_dir), pii.fit_span_model())
+    return _span_report(found, F.col("spans"), F.filter("spans", lambda span: span["strict"]), STRICT_KINDS)
+
+
 def contamination_report(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """How many words of each document lie in a window of ``benchmark``, and a digest of the items concerned."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
@@ -95,13 +112,12 @@ def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out(4).alias("held_out"), "score", predicted, *scored.columns[2:])
 
 
-def _span_report(found: DataFrame, spans: Column, base_kinds: list[str], base: Column | None = None) -> DataFrame:
-    def of_kinds(some: Column, *kinds: str) -> Column:
-        return F.filter(some, lambda span: span["kind"].isin(*kinds))
+def _span_report(found: DataFrame, spans: Column, base: Column, kinds: Sequence[str]) -> DataFrame:
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(some: Column) -> Column:
         return F.array_join(F.transform(some, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
-    base = of_kinds(spans, *base_kinds) if base is None else base
-    counts = [F.size(of_kinds(base, kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds]
-    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans"))
+    digest = F.sha2(listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, kinds), digest, listed(spans).alias("spans"))
