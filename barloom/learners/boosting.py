@@ -8,11 +8,14 @@ from typing import ClassVar
 import numpy as np
 
 from barloom.learners.base import Problem, State, gini, softmax
-from barloom.learners.cuts import ExactCuts, QuantileCuts
+from barloom.learners.cuts import ExactCuts
 
 # The floor under a class share before its logarithm is taken.
 SMALLEST_SHARE = 2.0**-52
 
+# Products of weights stay clear of the subnormal numbers, which are slow.
+_LIGHTEST = 1e-150
+
 
 def impurity_after(left: np.ndarray, total: np.ndarray) -> np.ndarray:
     """The impurity that each cut leaves, given the class weights (first axis) to its left and in all."""
@@ -43,18 +46,15 @@ def weight_factors(sides: np.ndarray, shares: np.ndarray, present: np.ndarray, r
 
 @dataclass(frozen=True)
 class BoostedStumps:
-    """``rounds`` stumps at learning rate ``rate``, split exactly or among ``max_bins`` quantile bins."""
+    """``rounds`` stumps at learning rate ``rate``, each with the best of all possible splits."""
 
     name: ClassVar[str] = "AdaBoost"
     rounds: int = 50
     rate: float = 1.0
-    max_bins: int | None = None
 
     def fit(self, problems: Sequence[Problem]) -> list[State]:
         """A model stops early only if no split exists, or once a stump alone classes every row correctly."""
-        if self.max_bins is None:
-            return [self._fit_together([problem], ExactCuts(*problem))[0] for problem in problems]
-        return self._fit_together(problems, QuantileCuts([problem.x for problem in problems], self.max_bins))
+        return [self._fit_one(*problem) for problem in problems]
 
     def staged_scores(self, state: State, x: np.ndarray) -> np.ndarray:
         """Class scores by number of stumps used, row and class."""
@@ -71,42 +71,29 @@ class BoostedStumps:
         left, right = np.moveaxis(log_shares(state["shares"][used]), 1, 0)
         return softmax(self.rate * (left.sum(axis=0) + goes_right @ (right - left)))
 
-    def _fit_together(self, problems: Sequence[Problem], cuts: ExactCuts | QuantileCuts) -> list[State]:
-        labels = np.array([problem.y for problem in problems])
-        rounds = list(islice(_boost(labels, cuts, self.rate), self.rounds))
-        states = []
-        for no, y in enumerate(labels):
-            chosen = [best[no] for active, best, _ in rounds if active[no]]
-            shares = np.reshape([both[no] for active, _, both in rounds if active[no]], (-1, 2, labels.max() + 1))
-            state = {"feature": cuts.feature[no, chosen], "threshold": cuts.threshold[no, chosen]}
-            states.append(state | {"shares": shares[:, :, : y.max() + 1], "prior": np.bincount(y) / len(y)})
-        return states
-
-
-def _boost(y: np.ndarray, cuts: ExactCuts | QuantileCuts, rate: float) -> Iterator[tuple[np.ndarray, ...]]:
-    """Advance all problems at once. Each round gives, by problem: is it still active, its cut, its shares."""
-    n_problems, n_rows = y.shape
+    def _fit_one(self, x: np.ndarray, y: np.ndarray) -> State:
+        cuts = ExactCuts(x, y)
+        rounds = list(islice(_boost(y, cuts, self.rate), self.rounds))
+        chosen = [cut for cut, _ in rounds]
+        return {
+            "feature": cuts.feature[chosen],
+            "threshold": cuts.threshold[chosen],
+            "shares": np.reshape([shares for _, shares in rounds], (-1, 2, y.max() + 1)),
+            "prior": np.bincount(y) / len(y),
+        }
+
+
+def _boost(y: np.ndarray, cuts: ExactCuts, rate: float) -> Iterator[tuple[int, np.ndarray]]:
+    """Each round's cut, and the class shares on its two sides."""
     n_classes = y.max() + 1
-    present = np.arange(n_classes) <= y.max(axis=1, keepdims=True)
-    # Each class of each problem has a lane of row weights; the classes that a problem lacks share an empty one.
-    lane = np.where(present, present.cumsum().reshape(present.shape) - 1, present.sum())
-    lanes = np.zeros((lane.max() + 1, n_rows), cuts.precision)
-    slots = np.take_along_axis(lane, y, axis=1) * n_rows + np.arange(n_rows)
-    left_group = y + 2 * n_classes * np.arange(n_problems)[:, None]
-    barrier = np.where(np.isnan(cuts.threshold), np.inf, 0).astype(cuts.precision)
-    # Products of weights stay clear of the subnormal numbers, which are slow.
-    lightest = float(np.sqrt(np.finfo(cuts.precision).tiny))
-
-    weights = np.full(y.shape, 1 / n_rows)
-    active = (barrier == 0).any(axis=1)
-    while active.any():
-        lanes.ravel()[slots] = weights
-        impurity = impurity_after(cuts.left_weights(lanes)[lane.T], lanes.sum(axis=1)[lane.T, None])
-        best = np.add(impurity, barrier, out=impurity).argmin(axis=1)
-        group = left_group + n_classes * cuts.goes_right(best)
-        sides = np.bincount(group.ravel(), weights.ravel(), 2 * present.size).reshape(n_problems, 2, n_classes)
+    weights = np.full(len(y), 1 / len(y))
+    while len(cuts.feature):
+        best = cuts.best(weights)
+        group = y + n_classes * cuts.goes_right(best)
+        sides = np.bincount(group, weights, 2 * n_classes).reshape(2, n_classes)
         shares = side_shares(sides)
-        yield active, best, shares
-        weights *= weight_factors(sides, shares, present[:, None], rate).take(group)
-        np.maximum(weights, lightest, out=weights)
-        active = active & ((sides > 0).sum(axis=(1, 2)) > 2)
+        yield best, shares
+        if np.count_nonzero(sides) <= 2:
+            return
+        weights *= weight_factors(sides, shares, np.ones(n_classes), rate).take(group)
+        np.maximum(weights / weights.sum(), _LIGHTEST, out=weights)

@@ -74,6 +74,11 @@ class Chain:
         *stages, classifier = (replace(step, **_part(settings, name)) for name, step in self._steps.items())
         return Chain(tuple(stages), classifier)
 
+    def within(self, width: int) -> "Chain":
+        """The chain for ``width`` features: a stage that asks for more columns than that takes all that it gets."""
+        sizes = {name: json.loads(self.params.get(name, "null")) for name in ("pca__components", "select__k")}
+        return self.with_settings({name: None for name, size in sizes.items() if (size or 0) > width})
+
     def probabilities(self, state: State, x: np.ndarray, n_classes: int) -> np.ndarray:
         """Probabilities of all the target's classes; those not seen in training get 0."""
         for stage in self.stages:
@@ -98,6 +103,13 @@ class Search:
         combinations = itertools.product(*self.grid.values())
         return [self.chain.with_settings(dict(zip(self.grid, values))) for values in combinations]
 
+    def within(self, width: int) -> "Search":
+        """The search for ``width`` features. If every candidate asks for more, the sizes are no longer searched."""
+        if any(chain.within(width) == chain for chain in self.candidates):
+            return self
+        grid = {name: values for name, values in self.grid.items() if name.startswith(_MODEL)}
+        return Search(self.candidates[0].within(width), grid, self.folds)
+
 
 def searches_over(
     fold_schemes: Iterable[FoldScheme],

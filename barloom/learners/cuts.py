@@ -1,89 +1,59 @@
-"""The splits that a stump may choose from, and the weight that lies to the left of each.
-
-Both kinds offer ``feature`` and ``threshold`` by problem and cut, with a NaN threshold where a problem
-does not have that cut. Weights come as lanes: one row of row weights per class of a problem.
-"""
-
-from collections.abc import Sequence
+"""The splits that a stump may choose from, and the exact search for the best of them."""
 
 import numpy as np
 
 # Values this close, relative to their size, differ by rounding only and are never split apart.
 _ROUNDING = 1e-11
 
-
-def _cut_points(ordered: np.ndarray) -> np.ndarray:
-    """The midpoints between sorted neighbours along the last axis; NaN between equal values."""
-    low, high = ordered[..., :-1], ordered[..., 1:]
-    return np.where(high - low > _ROUNDING * np.maximum(np.abs(high), 1), (low + high) / 2, np.nan)
-
-
-def _quantile_points(columns: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and thresholds: the first cut past each quantile, or all cuts of a feature that has few."""
-    points = _cut_points(np.sort(columns, axis=1))
-    n_rows = columns.shape[1]
-    exists = ~np.isnan(points)
-    quantile = np.maximum.accumulate(exists * (np.arange(1, n_rows, dtype=np.int32) * max_bins // n_rows), axis=1)
-    chosen = exists & ((np.diff(quantile, prepend=0) > 0) | (exists.sum(axis=1, keepdims=True) < max_bins))
-    return np.nonzero(chosen)[0], points[chosen]
+# Keeps a side whose weight is lost in rounding from dividing by zero.
+_LEAST_SPREAD = 1e-15
 
 
 class ExactCuts:
-    """Every cut of one problem that can be the best. Running sums in each feature's order weigh them.
+    """Every cut that can be the best, by ``feature`` and ``threshold``. Running sums in feature order weigh them.
 
-    Whatever the weights, the best cut never lies inside a run of one class (Fayyad and Irani).
+    Whatever the weights, the best cut never lies inside a run of one class (Fayyad and Irani). A feature that
+    ranks the rows like an earlier one offers nothing new and is left out.
     """
 
-    precision = np.float64
-
     def __init__(self, x: np.ndarray, y: np.ndarray) -> None:
-        self._x = x
-        self._order = np.argsort(x.T, axis=1)
-        points = _cut_points(np.take_along_axis(x.T, self._order, axis=1))
-        tied = np.pad(np.isnan(points), ((0, 0), (1, 1)))
+        self._columns, self._y = np.ascontiguousarray(x.T), y
+        order = np.argsort(self._columns, axis=1, kind="stable")
+        ordered = np.take_along_axis(self._columns, order, axis=1)
+        low, high = ordered[:, :-1], ordered[:, 1:]
+        apart = high - low > _ROUNDING * np.maximum(np.abs(high), 1)
+        rankings = {order[no].tobytes() + apart[no].tobytes(): no for no in np.flatnonzero(apart.any(axis=1))[::-1]}
+        features = np.array(sorted(rankings.values()), int)
+        self._order, tied = order[features], np.pad(~apart[features], ((0, 0), (1, 1)))
         ends_a_run = (np.diff(y[self._order]) != 0) | tied[:, :-2] | tied[:, 2:]
-        feature, place = np.nonzero(ends_a_run & ~np.isnan(points))
-        self._last_left = feature * len(x) + place
-        self.feature, self.threshold = feature[None], points[None, feature, place]
-
-    def left_weights(self, lanes: np.ndarray) -> np.ndarray:
-        ordered = lanes.take(self._order, axis=1, mode="clip")
-        return ordered.cumsum(axis=2, out=ordered).reshape(len(lanes), -1).take(self._last_left, axis=1, mode="clip")
-
-    def goes_right(self, cuts: np.ndarray) -> np.ndarray:
-        return self._x.T[self.feature[0, cuts]] > self.threshold[0, cuts, None]
-
-
-class QuantileCuts:
-    """Equal-frequency cuts of problems on the same rows, weighed for all of them by one matrix product.
-
-    A cut that sends the same rows left is held once, whichever features and problems offer it.
-    """
-
-    precision = np.float32
-
-    # BLAS multiplies this few rows at a time without copying them first.
-    _TILE = 16
-
-    def __init__(self, xs: Sequence[np.ndarray], max_bins: int) -> None:
-        n_rows = len(xs[0])
-        known: dict[bytes, int] = {}
-        offers = []
-        for columns in (np.ascontiguousarray(x.T) for x in xs):
-            features, thresholds = _quantile_points(columns, max_bins)
-            patterns = columns[features] > thresholds[:, None]
-            cuts = [known.setdefault(pattern.tobytes(), len(known)) for pattern in patterns]
-            offers.append((cuts, features, thresholds))
-        n_cuts = (len(known) // self._TILE + 1) * self._TILE
-        self.feature = np.zeros((len(xs), n_cuts), dtype=int)
-        self.threshold = np.full((len(xs), n_cuts), np.nan)
-        for problem, (cuts, features, thresholds) in enumerate(offers):
-            self.feature[problem, cuts], self.threshold[problem, cuts] = features, thresholds
-        self._right = np.frombuffer(b"".join(known).ljust(n_cuts * n_rows, b"\0"), bool).reshape(n_cuts, -1)
-        self._left_tiles = (~self._right).astype(self.precision).reshape(-1, self._TILE, n_rows)
-
-    def left_weights(self, lanes: np.ndarray) -> np.ndarray:
-        return (self._left_tiles @ lanes.T).reshape(-1, len(lanes)).T.copy()
-
-    def goes_right(self, cuts: np.ndarray) -> np.ndarray:
-        return self._right[cuts]
+        ranking, place = np.nonzero(ends_a_run & apart[features])
+        self._last_left = ranking * len(x) + place
+        self.feature = features[ranking]
+        self.threshold = (low[self.feature, place] + high[self.feature, place]) / 2
+        self._running = np.empty(self._order.shape, complex)
+        self._left = np.empty((y.max() // 2 + 1, len(place)), complex)
+        self._work = np.empty((3, len(place)))
+
+    def best(self, weights: np.ndarray) -> int:
+        """The cut that lowers the Gini impurity most, for weights that add up to 1.
+
+        The fall is the sum over classes of the squared surplus of the class on the left, over the product of the
+        sides' weights. The surpluses add up to 0, so that of the first class need not be summed.
+        """
+        shares = np.bincount(self._y, weights)
+        lanes = [weights, *(weights * ((self._y == no) - shares[no]) for no in range(1, len(shares))), 0]
+        for left, real, imaginary in zip(self._left, lanes[0::2], lanes[1::2]):
+            # As complex numbers, two running sums cost little more than one.
+            (real + 1j * imaginary).take(self._order, out=self._running, mode="clip")
+            self._running.cumsum(axis=1, out=self._running).take(self._last_left, out=left, mode="clip")
+        weight, *surpluses = [part for left in self._left for part in (left.real, left.imag)][: len(shares)]
+        fall, spread, summed = self._work
+        np.multiply(surpluses[0], surpluses[0], out=fall)
+        for no, surplus in enumerate(surpluses[1:]):
+            np.add(summed if no else surpluses[0], surplus, out=summed)
+            fall += np.multiply(summed, surplus, out=spread)
+        np.multiply(np.subtract(1, weight, out=spread), weight, out=spread)
+        return int(np.divide(fall, np.maximum(spread, _LEAST_SPREAD, out=spread), out=fall).argmax())
+
+    def goes_right(self, cut: int) -> np.ndarray:
+        return self._columns[self.feature[cut]] > self.threshold[cut]

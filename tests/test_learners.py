@@ -17,7 +17,7 @@ from tests import by_hand
 
 CLASSIFIERS = [
     BoostedStumps(30),
-    BoostedStumps(30, rate=0.5, max_bins=8),
+    BoostedStumps(30, rate=0.5),
     RandomForest(20),
     RandomForest(20, max_depth=None, min_leaf=5),
     *(Perceptron(20, activation, rate=0.01) for activation in ("relu", "tanh", "logistic")),
@@ -65,8 +65,6 @@ def test_a_planted_signal_is_learnt_and_noise_is_not(classifier, n_classes):
 def test_three_class_boosting_predicts_what_a_plain_loop_predicts(booster):
     """SAMME.R all but ignores a side that lacks a class, so its accuracy here is no yardstick; its steps are."""
     (x, y), unseen = planted(500, 3), planted(2000, 3, 1).x
-    if booster.max_bins:
-        x = (2 * x).round().clip(-3, 3) / 2
     cuts = [(f, (a + b) / 2) for f, values in enumerate(map(np.unique, x.T)) for a, b in zip(values, values[1:])]
     weights, scores, coding = np.ones(len(y)), 0, np.where(np.eye(3)[y], 1, -0.5)
     for _ in range(booster.rounds):
@@ -108,11 +106,11 @@ def test_every_stump_is_the_best_split_under_the_published_weight_update(n_class
 def test_boosting_stops_after_a_perfect_stump_while_its_batch_goes_on():
     x, y = planted(200, 3)
     problems = [Problem(x, (x[:, 1] > 0).astype(int)), Problem(x[:, 2:], y)]
-    together, alone = BoostedStumps(4, max_bins=1000).fit(problems), BoostedStumps(4).fit(problems)
+    together, alone = BoostedStumps(4).fit(problems), [BoostedStumps(4).fit([problem])[0] for problem in problems]
     assert [len(state["feature"]) for state in together] == [1, 4]
-    for binned, exact in zip(together, alone):
-        for name in exact:
-            np.testing.assert_allclose(binned[name], exact[name], atol=1e-9)
+    for batched, single in zip(together, alone):
+        for name in single:
+            np.testing.assert_allclose(batched[name], single[name], atol=1e-9)
 
 
 def test_a_tree_takes_the_best_split_of_its_bootstrap_sample():
