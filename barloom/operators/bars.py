@@ -62,6 +62,11 @@ def between(rows: DataFrame, start: date | str | None, end: date | str | None) -
     return rows.where(" AND ".join(bounds)) if bounds else rows
 
 
+def of_same_days(rows: DataFrame, batch: DataFrame) -> DataFrame:
+    """The rows within the date range of a batch. The range is pushed into the scan, which skips older row groups."""
+    return between(rows, *batch.selectExpr("min(trade_date)", "max(trade_date)").first())
+
+
 def changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """The incoming bars that are new or at least as fresh as the stored ones, both being one per day.
 

@@ -39,18 +39,20 @@ def refresh_bar_store(
 ) -> DataFrame:
     """Bring the bar store up to date with the downloads; a file older than a stored bar leaves it alone.
 
-    The table ``bars`` is filled from ``daily_bars`` on first use. A refresh writes only the changed days,
-    as one atomic batch, and ``outcome`` says what this refresh did to each bar.
+    The table ``bars`` is filled from ``daily_bars`` on first use. A refresh reads only the buckets of the incoming
+    symbols and writes only the changed days, as one atomic batch. ``outcome`` says what this refresh did to each bar.
     """
-    store = KeyedTable(spark, f"{output_folder(spark, output, 'refresh_bar_store')}/bars", BAR_KEY)
-    if not store.current():
+    output = output_folder(spark, output, "refresh_bar_store")
+    store = KeyedTable(spark, f"{output}/bars", BAR_KEY, bucket_by="symbol")
+    if store.is_new():
         stored = bars.latest_versions(read_table(spark, data_dir, "daily_bars"))
         history = ["fetched_at", "'kept' AS outcome", "string(NULL) AS refresh_id"]
         store.replace(stored.selectExpr(*BAR_KEY, *bars.NUMBERS_WITHOUT_NAN, *history))
     refresh_id = uuid.uuid4().hex
     incoming = downloads.winning_lines(downloads.good_lines(_download_lines(spark, data_dir, folder)))
     with cached(incoming):
-        store.upsert(bars.changes(store.read(), incoming).selectExpr("*", f"'{refresh_id}' AS refresh_id"))
+        changes = bars.changes(bars.of_same_days(store.read(near=incoming), incoming), incoming)
+        store.upsert(changes.selectExpr("*", f"'{refresh_id}' AS refresh_id"))
     outcome = f"if(refresh_id = '{refresh_id}', outcome, 'kept') AS outcome"
     return store.read().selectExpr(*BAR_KEY, *BAR_NUMBERS, outcome)
 
@@ -71,11 +73,12 @@ def export_bar_files(
 ) -> DataFrame:
     """Hand the clean bars to tools that expect download files, and return what those files hold.
 
-    The files lie under ``files``. A rerun replaces them all at once.
+    The files lie under ``files``. A rerun replaces the files of its own symbols and keeps the others.
     """
     output = output_folder(spark, output, "export_bar_files")
     folder = downloads.write_bar_files(read_bars(spark, data_dir, symbols), f"{output}/files")
-    lines = downloads.parse_downloads(downloads.read_download_folder(spark, folder), downloads.FILE_STEM)
+    files = downloads.as_downloads(downloads.read_text_files(spark, folder))
+    lines = downloads.parse_downloads(files, downloads.FILE_STEM)
     return downloads.good_lines(lines).select(*BAR_KEY, "line_no", *BAR_NUMBERS)
 
 

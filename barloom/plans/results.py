@@ -63,18 +63,18 @@ def baseline_report(
 
 
 def append_ledger_results(
-    spark: SparkSession, data_dir: str, *, csv: str | None = None, batch: str = "scored", output: str | None = None
+    spark: SparkSession, data_dir: str, *, csv: str | None = None, output: str | None = None
 ) -> DataFrame:
     """Grow the ``ledger`` by the sheet's figures and by the validation metrics of the logged predictions.
 
-    The sheet is taken over once, and new metrics are appended once per ``batch`` name, so a restart is safe.
+    Only the figures that the ledger lacks are appended, so a later run adds what is new and a restart adds nothing twice.
     """
     ledger = Ledger(spark, f"{output_folder(spark, output, 'append_ledger_results')}/ledger")
     stored = sheet.tidy(_entries(spark, data_dir, csv)).where("target_name IS NOT NULL")
-    ledger.append(stored.selectExpr("'stored' AS origin", "* EXCEPT (cell_no, horizon, inner_edges)"), "sheet")
+    ledger.append(stored.selectExpr("'stored' AS origin", "* EXCEPT (cell_no, horizon, inner_edges)"))
     validated = evaluation.classification_metrics(spark, data_dir).where(IS_VALIDATION)
     models = read_table(spark, data_dir, "saved_models").select("model_id", "model_name", "exp_round")
-    ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"), f"new-{batch}")
+    ledger.record(salted_join(validated, models, ["model_id"], ["symbol"], "left"))
     return ledger.read().select(
         "origin", "entry_id", "model_id", "symbol", "model_name", "exp_round", "target_name", "metric", "metric_value"
     )

@@ -1,6 +1,7 @@
 """The input tables: ``<data folder>/<name>.parquet``, each a Parquet file or a folder of them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,17 @@ SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class Inputs:
+    """Stands for a data folder in any job, and has the job start from the stored table ``bars`` of an earlier one."""
+
+    folder: str
+    bars: str
+
+    def __str__(self) -> str:
+        return str(self.folder)
+
+
 class SchemaError(ValueError):
     """An input table lacks a column, or holds it in a type that cannot stand for the expected one."""
 
@@ -61,15 +73,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_bars(spark: SparkSession, data_dir: str, symbols: Sequence[str] | None = None) -> DataFrame:
     """The usable bars of all symbols, or of the given ones.
 
-    They come from the table ``bars`` if a job has written one into the data folder, which saves reducing
-    the raw feed again, and otherwise from ``daily_bars``.
+    They are reduced from ``daily_bars``, unless ``data_dir`` is an :class:`Inputs` that names a stored table.
     """
-    prepared = KeyedTable(spark, f"{data_dir}/bars", BAR_KEY, BAR_COLUMNS)
-    if prepared.current():
-        return of_symbols(prepared.read(), symbols).where(USABLE)
+    if isinstance(data_dir, Inputs):
+        stored = KeyedTable(spark, data_dir.bars, BAR_KEY).read().select(*BAR_KEY, *BAR_NUMBERS)
+        return of_symbols(stored, symbols).where(USABLE)
     return usable_bars(of_symbols(read_table(spark, data_dir, "daily_bars"), symbols))
 
 
+def version_of(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A name that changes when an input table's files do, so that what is derived from it can be kept."""
+    stored = name == "daily_bars" and isinstance(data_dir, Inputs)
+    path = spark._jvm.org.apache.hadoop.fs.Path(str(data_dir.bars) if stored else f"{data_dir}/{name}.parquet")
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    contents = files.getContentSummary(path)
+    return f"{name}-{contents.getFileCount()}-{contents.getLength()}-{files.getFileStatus(path).getModificationTime()}"
+
+
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(SCHEMAS[name])

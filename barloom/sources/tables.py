@@ -1,23 +1,23 @@
 """Output tables that survive a stop at any moment, on any file system that Spark can write to.
 
-Each write goes into a new numbered folder and counts only once Spark has marked it with ``_SUCCESS``.
-Nothing is ever overwritten or deleted, so a reader sees a write whole or not at all, and the folders that
-a replacement has superseded can be pruned at leisure. A table has one writer at a time.
+Each write goes into a new folder and counts only once a numbered entry in the table's log points to it. The
+newest entry says all that a writer needs, so its work does not grow with the table's history. Nothing is ever
+overwritten or deleted, so a reader sees a write whole or not at all. A table has one writer at a time.
 """
 
+import json
 import re
 import uuid
-from collections.abc import Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Collection, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from barloom.operators.relational import filter_by_keys
 
-_NAME = "[A-Za-z0-9_.-]+"
-_FOLDER = re.compile(rf"([0-9]+)-(full|more)-({_NAME})")
+_NAME = "[A-Za-z0-9][A-Za-z0-9_.-]*"
+_BATCH_NUMBER = "int(regexp_extract(_metadata.file_path, '/([0-9]+)-[0-9a-f]+/(_bucket=[0-9]+/)?[^/]+$', 1))"
 
 
 class Batch(NamedTuple):
@@ -30,45 +30,84 @@ class Batch(NamedTuple):
 
 
 class BatchFolder:
-    """A folder of batches in any format."""
+    """A folder of batches in any format, each under ``<name>/<number>-<attempt>``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._known: dict[str, Any] = {"number": 0}
+
+    def is_new(self) -> bool:
+        """Whether no batch has been completed yet."""
+        return not self._head()["number"]
 
     def find(self, name: str) -> Batch | None:
         """The completed batch of this name, even if it has been superseded since."""
-        return next((batch for batch in self._attempts() if batch.name == name and self._is_complete(batch)), None)
+        numbers = (int(attempt.partition("-")[0]) for attempt in self._list(name))
+        entries = (self._entry(number) for number in numbers if number <= self._head()["number"])
+        return next((self._batch(entry) for entry in entries if entry["name"] == name), None)
 
     def current(self) -> list[Batch]:
         """The completed batches from the last full one on."""
-        batches = []
-        for batch in filter(self._is_complete, reversed(self._attempts())):
-            batches.insert(0, batch)
-            if batch.full:
-                break
-        return batches
+        head = self._head()
+        return [self._batch(self._entry(number)) for number in range(head.get("since", 1), head["number"] + 1)]
 
     def commit(self, writer: DataFrameWriter, name: str | None = None, full: bool = False) -> str:
         """Run a writer as the next batch, and return the batch's folder."""
+        return self._log(self._save(writer, name, full)).path
+
+    def _save(self, writer: DataFrameWriter, name: str | None, full: bool) -> dict[str, Any]:
+        """Write the data of the next batch, and return the log entry that would make it count."""
         name = name or uuid.uuid4().hex
         if not re.fullmatch(_NAME, name):
-            raise ValueError(f"a batch name may hold letters, digits and '_.-' only, got {name!r}")
-        number = max((batch.number for batch in self._attempts()), default=0) + 1
-        path = f"{self.path}/{number:06d}-{'full' if full else 'more'}-{name}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return path
-
-    def _attempts(self) -> list[Batch]:
-        root = self._hadoop_path(self.path)
-        entries = self._files.listStatus(root) if self._files.exists(root) else []
-        found = (_FOLDER.fullmatch(entry.getPath().getName()) for entry in entries)
-        return sorted(Batch(int(m[1]), m[2] == "full", m[3], f"{self.path}/{m[0]}") for m in found if m)
-
-    def _is_complete(self, batch: Batch) -> bool:
-        return self._files.exists(self._hadoop_path(f"{batch.path}/_SUCCESS"))
+            raise ValueError(f"a batch name has letters and digits, and '_.-' after the first, got {name!r}")
+        head = self._head()
+        number = head["number"] + 1
+        folder = f"{name}/{number:06d}-{uuid.uuid4().hex[:8]}"
+        writer.save(f"{self.path}/{folder}")
+        since = number if full else head.get("since", 1)
+        return head | {"number": number, "name": name, "folder": folder, "full": full, "since": since}
+
+    def _log(self, entry: dict[str, Any]) -> Batch:
+        draft, final = self._at(f"_log/draft-{uuid.uuid4().hex}"), self._at(f"_log/{entry['number']}.json")
+        stream = self._files.create(draft)
+        stream.write(bytearray(json.dumps(entry).encode()))
+        stream.close()
+        if self._files.exists(final) or not self._files.rename(draft, final):
+            raise RuntimeError(f"another writer has changed {self.path}")
+        self._known = entry
+        return self._batch(entry)
+
+    def _head(self) -> dict[str, Any]:
+        """The newest log entry, found by doubling steps from the last known one instead of by a listing."""
+        number, step = self._known["number"], 1
+        while step:
+            if self._files.exists(self._at(f"_log/{number + step}.json")):
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        self._known = self._entry(number)
+        return self._known
+
+    def _entry(self, number: int) -> dict[str, Any]:
+        if number == self._known["number"]:
+            return self._known
+        stream = self._files.open(self._at(f"_log/{number}.json"))
+        entry = json.loads(stream.readAllBytes())
+        stream.close()
+        return entry
+
+    def _batch(self, entry: dict[str, Any]) -> Batch:
+        return Batch(entry["number"], entry["full"], entry["name"], f"{self.path}/{entry['folder']}")
+
+    def _list(self, folder: str) -> list[str]:
+        path = self._at(folder)
+        return [entry.getPath().getName() for entry in self._files.listStatus(path)] if self._files.exists(path) else []
+
+    def _at(self, relative: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{relative}")
 
 
 class Table(BatchFolder):
@@ -81,66 +120,130 @@ class Table(BatchFolder):
         self, spark: SparkSession, path: str, schema: str | None = None, max_batches: int | None = None
     ) -> None:
         super().__init__(spark, path)
-        self.schema = StructType.fromDDL(schema) if schema else None
+        self._declared = StructType.fromDDL(schema) if schema else None
         self.max_batches = max_batches
 
+    @property
+    def schema(self) -> StructType | None:
+        return self._declared if self.is_new() else StructType.fromJson(self._known["schema"])
+
     def append(self, rows: DataFrame, name: str | None = None) -> None:
         """Add rows. A batch that has been completed under this ``name`` is not added again."""
         if name is not None and self.find(name) is not None:
             return
-        earlier = self.current()
-        self.schema = self.schema or (self.read_batches(earlier[:1]).schema if earlier else rows.schema)
-        if odd_ones := sorted(set(rows.columns) ^ set(self.schema.names)):
+        schema = self.schema or rows.schema
+        if odd_ones := sorted(set(rows.columns) ^ set(schema.names)):
             raise ValueError(f"the rows and the table {self.path} differ in the columns {', '.join(odd_ones)}")
-        self.commit(rows.write.format("parquet"), name)
-        if self.max_batches is not None and len(earlier) >= self.max_batches:
-            self.replace(self.read())
+        self._write(rows, {"schema": schema.jsonValue()}, name)
+        self._compact()
+
+    @property
+    def edition(self) -> str | None:
+        """What the table was last replaced from, if that was said. It tells whether a derived table is stale."""
+        return self._head().get("edition")
 
-    def replace(self, rows: DataFrame) -> None:
-        self.commit(rows.write.format("parquet"), full=True)
-        self.schema = rows.schema
+    def replace(self, rows: DataFrame, edition: str | None = None) -> None:
+        self._write(rows, {"schema": rows.schema.jsonValue(), "edition": edition}, full=True)
 
     def read(self) -> DataFrame:
         return self.read_batches(self.current())
 
     def read_batches(self, batches: Sequence[Batch]) -> DataFrame:
-        if batches:
-            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*(batch.path for batch in batches))
-        if self.schema is None:
+        return self._scan([batch.path for batch in batches])
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if (schema := self.schema) is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.createDataFrame([], self.schema).limit(0)
+        if not paths:
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _write(self, rows: DataFrame, notes: dict, name: str | None = None, full: bool = False) -> None:
+        self._log(self._save(rows.write.format("parquet"), name, full) | notes)
+
+    def _compact(self) -> None:
+        if self.max_batches is not None and self._known["number"] - self._known["since"] >= self.max_batches:
+            self._write(self.read(), {}, full=True)
 
 
 class KeyedTable(Table):
     """A table in which a batch replaces all earlier rows of the keys that it holds.
 
-    An upsert writes the changed keys only, and reading lays the changes over the base.
+    An upsert writes the changed keys only, and reading lays the changes over the base. With ``bucket_by``, one of
+    the keys, the table is cut into ``n_buckets`` by that column's hash, by default one per core, and sorted by
+    date within them. A change then reads, and in time rewrites, only its own buckets. A table keeps the buckets
+    that it was first written with.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, max_batches: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        max_batches: int = 16,
+        bucket_by: str | None = None,
+        n_buckets: int | None = None,
     ) -> None:
         super().__init__(spark, path, schema, max_batches)
         self.keys = list(keys)
+        n_buckets = n_buckets or max(8, spark.sparkContext.defaultParallelism)
+        self._new_bucket = bucket_by and f"pmod(xxhash64({bucket_by}), {n_buckets}) AS _bucket"
+
+    @property
+    def _bucket(self) -> str | None:
+        return self._new_bucket if self.is_new() else self._known.get("bucket")
 
     def upsert(self, rows: DataFrame, name: str | None = None) -> None:
         """Insert or replace keys. A batch that has been completed under this ``name`` changes nothing."""
         self.append(rows, name)
 
-    def read(self) -> DataFrame:
-        batches = self.current()
-        base = self.read_batches(batches[:1])
-        if len(batches) < 2:
+    def read(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows in force; with ``near``, only those of the buckets in which these rows fall."""
+        layers = self._layers()
+        if near is None or not (layers and self._bucket):
+            return self._overlay(layers.values())
+        buckets = (f"_bucket={row[0]}" for row in near.selectExpr(self._bucket).distinct().collect())
+        return self._overlay([layers[bucket] for bucket in buckets if bucket in layers])
+
+    def _layers(self) -> dict[str, list[str]]:
+        """For each bucket, the folders that make it up, oldest first. A table without buckets has one."""
+        if "layers" in self._head():
+            return self._known["layers"]
+        folders = [batch.path.removeprefix(f"{self.path}/") for batch in self.current()]
+        return {"": folders} if folders else {}
+
+    def _overlay(self, stacks: Collection[list[str]]) -> DataFrame:
+        base = self._scan([f"{self.path}/{stack[0]}" for stack in stacks])
+        if (depth := max(map(len, stacks), default=0)) < 2:
             return base
-        numbered = (self.read_batches([batch]).selectExpr("*", f"{batch.number} AS _batch") for batch in batches[1:])
-        changes = reduce(DataFrame.unionByName, numbered)
+        changes = self._scan([f"{self.path}/{layer}" for stack in stacks for layer in stack[1:]])
         untouched = filter_by_keys(base, changes.select(*self.keys), "anti")
-        if len(batches) > 2:
+        if depth > 2:
             age = f"rank() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY _batch DESC)"
-            changes = changes.selectExpr("*", f"{age} AS _age").where("_age = 1")
+            changes = changes.selectExpr("*", f"{_BATCH_NUMBER} AS _batch").selectExpr("*", f"{age} AS _age")
+            changes = changes.where("_age = 1")
         return untouched.union(changes.select(*base.columns))
 
+    def _write(
+        self, rows: DataFrame, notes: dict, name: str | None = None, full: bool = False, merged: Collection[str] = ()
+    ) -> None:
+        bucket, writer = self._bucket, rows.write
+        layers = {} if full else {own: stack for own, stack in self._layers().items() if own not in merged}
+        if bucket:
+            order = sorted(self.keys, key=lambda key: key != "trade_date")
+            dealt = rows.selectExpr("*", bucket).hint("rebalance", "_bucket")
+            writer = dealt.sortWithinPartitions("_bucket", *order).write.partitionBy("_bucket")
+        entry = self._save(writer.format("parquet"), name, full)
+        written = [own for own in self._list(entry["folder"]) if own.startswith("_bucket=")] if bucket else [""]
+        layers |= {own: [*layers.get(own, []), f"{entry['folder']}/{own}"] for own in written}
+        self._log(entry | notes | {"bucket": bucket, "layers": layers})
+
+    def _compact(self) -> None:
+        layers = self._layers()
+        if crowded := {bucket: stack for bucket, stack in layers.items() if len(stack) > self.max_batches}:
+            self._write(self._overlay(crowded.values()), {}, full=crowded == layers, merged=crowded)
+
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the content of the table at ``path``, and return them as read from there."""

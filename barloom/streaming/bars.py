@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from barloom.functions.series import SYMBOL, is_newest
 from barloom.operators.bars import NUMBERS_WITHOUT_NAN, USABLE, latest_versions
 from barloom.operators.features import with_features
-from barloom.operators.relational import filter_by_keys
 from barloom.session import cached, output_folder
 from barloom.sources.inputs import SCHEMAS
-from barloom.sources.tables import KeyedTable, Table
+from barloom.sources.tables import KeyedTable
 from barloom.spec import BAR_KEY, BAR_NUMBERS, FeatureSpec
-from barloom.streaming.runner import process_stream, stored_matches, symbols_written
+from barloom.streaming.runner import process_stream, rows_of, stored_matches, symbols_written
 
+_COUNTED_BARS = f"{SCHEMAS['daily_bars']}, n_versions bigint"
 _VERSION_KEY = [*BAR_KEY, "fetched_at"]
 _VERSIONS = "symbol string, trade_date date, fetched_at timestamp"
 
@@ -27,16 +27,16 @@ def stream_bar_upserts(spark: SparkSession, data_dir: str, *, output: str | None
     The table ``versions`` remembers which versions have been counted, so repeats change nothing.
     """
     output = output_folder(spark, output, "stream_bar_upserts")
-    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, f"{SCHEMAS['daily_bars']}, n_versions bigint")
-    versions = Table(spark, f"{output}/versions", _VERSIONS, max_batches=64)
+    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, _COUNTED_BARS, bucket_by="symbol")
+    versions = KeyedTable(spark, f"{output}/versions", _VERSION_KEY, _VERSIONS, bucket_by="symbol")
 
     def upsert(batch: DataFrame, name: str) -> None:
         distinct = batch.selectExpr(*_VERSION_KEY, *NUMBERS_WITHOUT_NAN).dropDuplicates(_VERSION_KEY)
         with cached(distinct) as arrived:
             counted = arrived.selectExpr("*", "1L AS n_versions")
-            if (seen := stored_matches(versions, arrived, _VERSION_KEY)) is not None:
+            if (seen := stored_matches(versions, arrived)) is not None:
                 counted = counted.join(seen, _VERSION_KEY, "anti")
-            if (stored := stored_matches(bars, arrived, BAR_KEY)) is not None:
+            if (stored := stored_matches(bars, arrived)) is not None:
                 counted = counted.unionByName(stored)
             # Bars go first: a replay after a stop between the two writes must still find these versions new.
             bars.upsert(latest_versions(counted, "sum(n_versions) AS n_versions"), name)
@@ -55,15 +55,16 @@ def stream_latest_indicators(
     histories, and each batch recomputes just the symbols that it touched.
     """
     output = output_folder(spark, output, "stream_latest_indicators")
-    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, SCHEMAS["daily_bars"])
+    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, SCHEMAS["daily_bars"], bucket_by="symbol")
     values = ", ".join(f"{name} double" for name in ("adj_close", *_WATCHED_NAMES))
     latest = KeyedTable(spark, f"{output}/latest", SYMBOL, f"symbol string, n_bars bigint, trade_date date, {values}")
 
     def publish(batch: DataFrame, name: str) -> None:
-        stored = stored_matches(bars, batch, BAR_KEY)
-        bars.upsert(latest_versions(batch if stored is None else batch.unionByName(stored)), name)
+        with cached(latest_versions(batch)) as arrived:
+            stored = stored_matches(bars, arrived)
+            bars.upsert(arrived if stored is None else latest_versions(arrived.unionByName(stored)), name)
         touched = symbols_written(bars, name)
-        histories = filter_by_keys(bars.read().where(USABLE), touched)
+        histories = rows_of(bars, touched).where(USABLE)
         rows = with_features(histories, _WATCHED, alongside=[f"{is_newest()} AS is_newest"])
         newest = rows.where("is_newest").selectExpr(
             "symbol", "row_no + 1L AS n_bars", "trade_date", "adj_close", *_WATCHED_NAMES

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.operators.bars import of_same_days
 from barloom.operators.predictions import PREDICTION_KEY, latest_predictions, of_targets, outcomes, with_outcomes
-from barloom.operators.relational import aggregate, filter_by_keys
+from barloom.operators.relational import aggregate, filter_by_keys, shuffled
 from barloom.session import cached, output_folder
-from barloom.sources.inputs import read_bars
-from barloom.sources.tables import KeyedTable, Table
-from barloom.spec import TARGETS
+from barloom.sources.inputs import read_bars, version_of
+from barloom.sources.tables import KeyedTable
+from barloom.spec import BAR_KEY, TARGETS
 from barloom.streaming.runner import process_stream, stored_matches
 
 _MONTH_KEY = ["model_id", "target_name", "month_start"]
@@ -21,18 +22,24 @@ def stream_prediction_accuracy(
     """Keep a running monthly hit rate for each model and target, to notice a model going stale.
 
     The table ``verdicts`` holds whether each prediction in force was a hit. A batch takes the verdicts
-    that it replaces out of the table ``figures`` and puts its own in, so months are never recounted.
+    that it replaces out of the table ``figures`` and puts its own in, so months are never recounted. The true
+    classes are worked out into the table ``outcomes`` once, and again only if the bars' files change.
     """
     output = output_folder(spark, output, "stream_prediction_accuracy")
-    verdicts = KeyedTable(spark, f"{output}/verdicts", PREDICTION_KEY, _VERDICTS)
-    figures = KeyedTable(spark, f"{output}/figures", _MONTH_KEY, _FIGURES)
-    bars = read_bars(spark, data_dir)
+    verdicts = KeyedTable(spark, f"{output}/verdicts", PREDICTION_KEY, _VERDICTS, bucket_by="model_id")
+    figures = KeyedTable(spark, f"{output}/figures", _MONTH_KEY, _FIGURES, bucket_by="model_id")
+    known = KeyedTable(spark, f"{output}/outcomes", BAR_KEY, bucket_by="symbol")
+    if known.edition != (feed := version_of(spark, data_dir, "daily_bars")):
+        known.replace(outcomes(read_bars(spark, data_dir)), feed)
 
-    def count(batch: DataFrame, name: str) -> None:
-        logged = of_targets(batch, TARGETS)
-        truth = outcomes(filter_by_keys(bars, logged.select("symbol").distinct()))
-        judged = with_outcomes(latest_predictions(logged), truth, how="left").select(*verdicts.schema.names)
-        earlier = stored_matches(verdicts, logged, PREDICTION_KEY)
+    def receive(batch: DataFrame, name: str) -> None:
+        with cached(latest_predictions(of_targets(batch, TARGETS))) as logged:
+            count(logged, name)
+
+    def count(logged: DataFrame, name: str) -> None:
+        truth = filter_by_keys(of_same_days(known.read(near=logged), logged), logged.select("symbol").distinct())
+        judged = with_outcomes(logged, truth, how="left").select(*verdicts.schema.names)
+        earlier = stored_matches(verdicts, logged)
         in_force = judged if earlier is None else latest_predictions(judged.unionByName(earlier))
         with cached(in_force):
             changes = _signed(in_force, +1)
@@ -42,7 +49,7 @@ def stream_prediction_accuracy(
             figures.upsert(_updated(figures, changes), name)
             verdicts.upsert(in_force, name)
 
-    process_stream(spark, data_dir, "predictions", output, count, **trigger)
+    process_stream(spark, data_dir, "predictions", output, receive, **trigger)
     return figures.read().where("n_rows > 0").selectExpr("*", "n_hits / n_rows AS accuracy")
 
 
@@ -57,9 +64,9 @@ def _signed(verdicts: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _updated(figures: Table, changes: DataFrame) -> DataFrame:
+def _updated(figures: KeyedTable, changes: DataFrame) -> DataFrame:
     """The new figures of the months that the changes touch."""
     net = aggregate(changes, _MONTH_KEY, "sum(n_rows) AS more_rows", "sum(n_hits) AS more_hits")
-    return net.join(figures.read(), _MONTH_KEY, "left").selectExpr(
+    return net.join(shuffled(figures.read(near=changes)), _MONTH_KEY, "left").selectExpr(
         *_MONTH_KEY, "more_rows + nvl(n_rows, 0) AS n_rows", "more_hits + nvl(n_hits, 0) AS n_hits"
     )

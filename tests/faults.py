@@ -2,21 +2,21 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import count
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 
 @contextmanager
-def stop_at_write(table: str) -> Iterator[None]:
-    """Expect the block to die on its first write to this table, leaving the data files but no success marker."""
-    save = DataFrameWriter.save
+def stop_at_write(table: str, after: int = 0) -> Iterator[None]:
+    """Expect the block to die in a write to this table, ``after`` so many good ones, leaving the data files behind."""
+    save, writes = DataFrameWriter.save, count()
 
     def save_unless_stopped(writer: DataFrameWriter, path: str) -> None:
-        if path.split("/")[-2] != table:
-            return save(writer, path)
-        save(writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"), path)
-        raise RuntimeError("stopped by the test")
+        save(writer, path)
+        if path.split("/")[-3] == table and next(writes) >= after:
+            raise RuntimeError("stopped by the test")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(DataFrameWriter, "save", save_unless_stopped)

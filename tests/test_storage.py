@@ -6,14 +6,16 @@ import struct
 from collections import Counter
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from barloom.functions.numbers import from_decimal_comma, to_decimal_comma
 from barloom.plans import bars, bars_sql, evaluation, labels, results
+from barloom.plans.sequences import evaluate_sequence_models
 from barloom.session import output_folder
 from barloom.sources.downloads import HEADER
-from barloom.sources.inputs import SchemaError, read_table
+from barloom.sources.inputs import Inputs, SchemaError, read_table
 from barloom.sources.ledger import Ledger
 from barloom.sources.models import ModelStore, UnknownModelError, read_catalogue
 from barloom.sources.reports import read_report
@@ -64,6 +66,47 @@ def test_upserts_replace_keys_ignore_replays_and_survive_compaction(spark, tmp_p
         KeyedTable(spark, tmp_path / "table", ["id"]).upsert(spark.range(1))
 
 
+def test_a_change_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, tmp_path / "table", ["id"], max_batches=3, bucket_by="id", n_buckets=5)
+
+    opened().replace(spark.range(100).selectExpr("id", "0 AS version"))
+    first_files = set(tmp_path.rglob("*.parquet"))
+    for version in range(1, 6):
+        change = spark.range(7, 8).selectExpr("id", f"{version} AS version")
+        opened().upsert(change)
+    [bucket] = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - first_files}
+    assert len({file.parent.name for file in first_files}) == 5
+    assert [Path(file).parent.name for file in opened().read(near=change).inputFiles()] == [bucket] * 3
+    assert sorted(KeyedTable(spark, tmp_path / "table", ["id"]).read().collect()) == [(n, 5 * (n == 7)) for n in range(100)]
+
+
+def test_the_work_of_an_append_does_not_grow_with_the_history(spark, tmp_path):
+    table, calls = Table(spark, tmp_path / "table"), []
+    table._files = Mock(wraps=table._files)
+    for number in range(8):
+        table._files.reset_mock()
+        table.append(spark.range(0, 1, 1, 1), f"batch-{number}")
+        calls.append([name for name, *_ in table._files.method_calls])
+    assert calls[7] == calls[1] and "listStatus" not in calls[7]
+    assert Table(spark, tmp_path / "table").read().count() == 8
+
+
+@pytest.mark.parametrize(
+    ("job", "table"), [(results.append_ledger_results, "predictions"), (evaluate_sequence_models, "sequence_outputs")]
+)
+def test_a_ledger_takes_new_input_and_ignores_what_it_has(spark, odd_tables, tmp_path, job, table):
+    def ledger_after(data_dir: str, name: str):
+        job(spark, data_dir, output=tmp_path / name)
+        return Ledger(spark, tmp_path / name / "ledger").read().toArrow()
+
+    fresh = ledger_after(odd_tables, "fresh")
+    late = max(fresh["model_id"].drop_null().to_pylist())
+    fewer = made_up.TABLES | {table: [row for row in made_up.TABLES[table] if row[0] != late]}
+    assert ledger_after(made_up.write_tables(tmp_path / "in", **fewer), "grown").num_rows < fresh.num_rows
+    assert_same_rows(ledger_after(odd_tables, "grown"), fresh)
+
+
 def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_path):
     # Made-up downloads, partly corrupted on purpose.
     texts = {
@@ -71,6 +114,9 @@ def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_pa
         "new/A B.C.csv": f"\ufeff{HEADER}\r\n2021-12-02;3;3;3;3;;3;0;1\r\n2021-02-30;1;1;1;1;1;1;0;1\r\ncut\r\n",
         "new/D.csv": '{"Note": "try again later"}',
         "new/E.txt": HEADER,
+        "new/EMPTY.csv": "",
+        **{name: f"{HEADER}\n2021-12-03;4;4;4;4;4;4;0;1" for name in ("new/_B.csv", "new/.C.csv", "_late/F.csv")},
+        "new/.notes": "no download",
     }
     for age, (name, text) in enumerate(texts.items()):
         path = tmp_path / "in" / name
@@ -80,19 +126,25 @@ def test_a_folder_of_downloads_is_loaded_and_bad_input_quarantined(spark, tmp_pa
     for _ in range(2):
         loaded = bars.load_bar_files(spark, tmp_path, folder=tmp_path / "in", output=tmp_path / "out")
         found = sorted((row.symbol, row.trade_date.day, row.open_price, row.adj_close) for row in loaded.collect())
-        assert found == [("A B.C", 1, 2.0, 2.5), ("A B.C", 2, 3.0, None)]
+        hidden = [(symbol, 3, 4.0, 4.0) for symbol in ("_B", ".C", "F")]
+        assert found == sorted([("A B.C", 1, 2.0, 2.5), ("A B.C", 2, 3.0, None), *hidden])
         quarantine = Table(spark, tmp_path / "out/quarantine").read()
         assert sorted(quarantine.select("file_name", "line_no", "reason").collect()) == [
+            (".notes", 1, "bad_file_name"),
             ("A B.C.csv", 3, "bad_date"),
             ("A B.C.csv", 4, "wrong_field_count"),
             ("D.csv", 1, "bad_header"),
             ("E.txt", 1, "bad_file_name"),
+            ("EMPTY.csv", 1, "empty_file"),
         ]
 
 
-def test_later_jobs_start_from_the_bars_that_an_earlier_one_wrote(spark, odd_tables, tmp_path):
-    bars.clean_bars(spark, odd_tables, output=tmp_path)
-    assert_same_rows(bars.series_coverage(spark, tmp_path), run_sql(bars_sql.SERIES_COVERAGE, odd_tables))
+def test_jobs_start_from_stored_bars_only_when_told_to(spark, odd_tables, tmp_path):
+    folder = made_up.write_tables(tmp_path, daily_bars=made_up.bars_at("ONLY", [1, 2]))
+    bars.clean_bars(spark, odd_tables, output=folder)
+    assert [row.symbol for row in bars.series_coverage(spark, folder).collect()] == ["ONLY"]
+    told = Inputs(folder, bars=f"{folder}/bars")
+    assert_same_rows(bars.series_coverage(spark, told), run_sql(bars_sql.SERIES_COVERAGE, odd_tables))
 
 
 def test_a_stopped_refresh_loses_nothing_and_a_restart_completes_it(spark, odd_tables, tmp_path):
@@ -114,13 +166,15 @@ def test_dropped_bars_are_quarantined_with_a_reason(spark, odd_tables, tmp_path)
     assert reasons == {"missing_number": audit.n_missing.sum(), "bad_price": audit.n_bad_price.sum()}
 
 
-def test_an_export_is_one_exact_file_per_symbol_and_a_rerun_replaces_it(spark, odd_tables, tmp_path):
+def test_an_export_is_one_exact_file_per_symbol_and_a_rerun_replaces_just_its_own(spark, odd_tables, tmp_path):
     expected = run_sql(bars_sql.EXPORT_BAR_FILES, odd_tables)
     assert_same_rows(bars.export_bar_files(spark, odd_tables, output=tmp_path), expected, tolerance=0)
+    before = current_files(spark, tmp_path / "files")
     restated = made_up.write_tables(tmp_path / "in", daily_bars=made_up.bars_at("QUARTER.B", [2.5e7, 1.25e-5]))
     bars.export_bar_files(spark, restated, output=tmp_path)
     lines = [HEADER, f"2015-01-06{';0,0000125' * 5};100,0;0,0;1,0", f"2015-01-05{';25000000,0' * 5};100,0;0,0;1,0", ""]
-    assert current_files(spark, tmp_path / "files") == {"symbol=QUARTER.B": "\n".join(lines)}
+    assert len(before) > 1 and "symbol=QUARTER.B" in before
+    assert current_files(spark, tmp_path / "files") == before | {"symbol=QUARTER.B": "\n".join(lines)}
 
 
 def test_any_double_survives_the_decimal_comma(spark):
