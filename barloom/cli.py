@@ -1,4 +1,4 @@
-"""The command line: ``python -m barloom JOB --data DIR [--output DIR] [--set NAME=VALUE ...]``."""
+"""The command line: ``python -m barloom JOB --data DIR [--bars DIR] [--output DIR] [--set NAME=VALUE ...]``."""
 
 import argparse
 import inspect
@@ -8,9 +8,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from barloom.learners.chain import Chain, Search
+from barloom.operators.trades import TradingRules
 from barloom.plans import (
     backtests,
     bars,
+    deployment,
     evaluation,
     experiments,
     features,
@@ -23,15 +26,17 @@ from barloom.plans import (
     training,
 )
 from barloom.session import get_session
+from barloom.sources.inputs import Inputs
 from barloom.sources.reports import write_report
 from barloom.sources.tables import Table
+from barloom.spec import FeatureSpec, FoldScheme, Timeline
 from barloom.streaming import bars as bar_streams
 from barloom.streaming import downloads as download_streams
 from barloom.streaming import predictions as prediction_streams
 
 _MODULES = (
     *(bars, labels, indicators, features, training, experiments, sequences),
-    *(scoring, evaluation, results, trading, backtests),
+    *(scoring, deployment, evaluation, results, trading, backtests),
     *(bar_streams, download_streams, prediction_streams),
 )
 
@@ -43,10 +48,35 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
+def _chain(model: str, stages: Sequence[str] = (), settings: dict[str, Any] | None = None) -> Chain:
+    return Chain.from_saved(model, stages, {}).with_settings(settings or {})
+
+
+def _search(grid: dict[str, list] | None = None, folds: dict[str, int] | None = None, **chain) -> Search:
+    return Search(_chain(**chain), grid or {}, FoldScheme(**folds or {}))
+
+
+# How the JSON of the options that are no plain values is read.
+_READERS: dict[str, Callable[[Any], Any]] = {
+    "features": lambda given: FeatureSpec(**given),
+    "feature_sets": lambda given: {name: FeatureSpec(**fields) for name, fields in given.items()},
+    "timeline": lambda given: Timeline(**given),
+    "rules": lambda given: TradingRules(**given),
+    "chain": lambda given: _chain(**given),
+    "search": lambda given: _search(**given),
+    "searches": lambda given: [_search(**fields) for fields in given],
+}
+
+
 def _option(text: str) -> tuple[str, Any]:
     name, equals, value = text.partition("=")
     if not equals:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+    if name in _READERS:
+        try:
+            return name, _READERS[name](json.loads(value))
+        except (AttributeError, KeyError, TypeError, ValueError) as error:
+            raise argparse.ArgumentTypeError(f"{name}: {error}") from None
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
@@ -60,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     parser.add_argument("job", choices=JOBS, metavar="JOB")
     parser.add_argument("--data", default=".", help="the folder of input tables")
+    parser.add_argument("--bars", help="the table of bars that an earlier job wrote, to use in place of daily_bars")
     parser.add_argument("--output", help="where to write the result and the job's own tables; else rows are shown")
     parser.add_argument("--csv", action="store_true", help="write the result as a CSV report instead of Parquet")
     parser.add_argument(
@@ -83,7 +114,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{given.job}: {error}")
 
     spark = get_session()
-    result = job(spark, given.data, **options)
+    result = job(spark, given.data if given.bars is None else Inputs(given.data, given.bars), **options)
     if given.output is None:
         result.show(truncate=False)
     elif given.csv:

@@ -10,7 +10,7 @@ from barloom.functions.series import years_before
 from barloom.operators.bars import coverage
 from barloom.operators.features import can_be_judged, returns_for, with_packed_features
 from barloom.operators.labels import exits, label
-from barloom.operators.relational import aggregate, fan_out_join, salted_join, shuffled
+from barloom.operators.relational import aggregate, fan_out_join, shuffled
 from barloom.operators.stumps import ballots, model_verdicts, tally
 from barloom.operators.trades import TradingRules
 from barloom.spec import BAR_NUMBERS, MODEL_FEATURES, FeatureSpec
@@ -30,7 +30,7 @@ _IS_VALID = "status = 'ok'"
 def evaluation_periods(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Fill in each request's defaults, and add its ``status`` and, if that is ``ok``, its ``end_date``."""
     known = coverage(bars).select("symbol", "earliest_start", "latest_start")
-    filled = salted_join(requests, known, ["symbol"], REQUEST, "left").selectExpr(
+    filled = fan_out_join(requests, known, ["symbol"], REQUEST, "left").selectExpr(
         "* EXCEPT (start_date, period_days, capital)",
         "coalesce(start_date, earliest_start) AS start_date",
         f"coalesce(period_days, {DEFAULT_DAYS}) AS period_days",
@@ -97,7 +97,7 @@ def with_model_status(periods: DataFrame, judged: DataFrame, rules: TradingRules
     """Also refuse the valid requests whose model is unknown, predicts something else, or cannot vote."""
     verdict = f"if(target_name = '{rules.target.name}', coalesce(reason, 'ok'), 'wrong_target')"
     models = model_verdicts(judged).selectExpr("model_id", f"{verdict} AS model_status")
-    return salted_join(periods, models, ["model_id"], REQUEST, "left").selectExpr(
+    return fan_out_join(periods, models, ["model_id"], REQUEST, "left").selectExpr(
         "* EXCEPT (status, model_status)",
         f"if({_IS_VALID}, coalesce(model_status, 'unknown_model'), status) AS status",
     )

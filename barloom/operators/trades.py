@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import TOLERANCE, array, double, draw
 from barloom.functions.series import in_order, row_no
 from barloom.operators.labels import exits
-from barloom.operators.predictions import judged_predictions
+from barloom.operators.predictions import of_targets, outcomes, with_outcomes
 from barloom.operators.relational import aggregate, first_per_key, shuffled
 from barloom.spec import Target, direction_target
 
@@ -52,11 +52,13 @@ class TradingRules:
         return direction_target(self.horizon)
 
 
-def logged_signals(log: DataFrame, bars: DataFrame, rules: TradingRules, capital: float) -> DataFrame:
-    """The judged direction predictions of every model and symbol, as strategies."""
+def as_signals(predicted: DataFrame, bars: DataFrame, rules: TradingRules, capital: float) -> DataFrame:
+    """Those direction predictions, at most one per strategy and day, whose outcome is known, ready for trading."""
     if not 0 < capital < float("inf"):
         raise ValueError(f"capital must be a positive amount, got {capital}")
-    judged = judged_predictions(log, bars, [rules.target], [f"{row_no()} AS row_no", *exits(rules.horizon)])
+    targets = [rules.target]
+    truth = outcomes(bars, targets, [f"{row_no()} AS row_no", *exits(rules.horizon)])
+    judged = with_outcomes(of_targets(predicted, targets), truth, targets).where("hit IS NOT NULL")
     return judged.selectExpr("*", f"{double(capital)} AS capital")
 
 
@@ -110,6 +112,7 @@ def return_on_capital(profit: str = "profit") -> str:
 
 
 _MARKET_RETURN = "max_by(price, trade_date) / min_by(price, trade_date) - 1 AS market_return"
+BUY_DATES = "sort_array(collect_list(if(lane IS NULL, NULL, trade_date))) AS buy_dates"
 _COUNTS = ("count(*) AS n_signals", "count(trade_no) AS n_trades")
 
 
@@ -149,12 +152,12 @@ def random_returns(signals: DataFrame, keys: Sequence[str], rules: TradingRules)
         with_random_trades(signals, keys, rules),
         keys,
         *_COUNTS,
-        "sort_array(collect_list(if(lane IS NULL, NULL, trade_date))) AS buy_dates",
+        BUY_DATES,
         f"{return_on_capital()} AS random_return",
     )
 
 
-def compare(rivals: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE) -> DataFrame:
+def compare(rivals: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE, more: Sequence[str] = ()) -> DataFrame:
     """Sum up :func:`with_rival_trades`. A success gains, beats chance and at least matches the market."""
     totals = aggregate(
         rivals,
@@ -166,6 +169,7 @@ def compare(rivals: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE
         f"{return_on_capital()} AS strategy_return",
         _MARKET_RETURN,
         f"{return_on_capital('random_profit')} AS random_return",
+        *more,
     )
     beats_market = f"market_return - strategy_return <= {double(tolerance)}"
     stands_out = f"strategy_return - greatest(random_return, 0) > {double(tolerance)}"
@@ -230,3 +234,42 @@ def monthly_results(traded: DataFrame, bars: DataFrame, keys: Sequence[str], goa
     slack = double(TOLERANCE)
     met = f"{double(goal)} - month_return <= {slack} AND month_return - market_return > {slack}"
     return results.selectExpr("*", f"coalesce({met}, false) AS met_goal")
+
+
+def daily_equity(traded: DataFrame, bars: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """Each strategy's ``equity`` on every bar from its first signal until its last one could be sold.
+
+    Equity is the capital, the profit of the trades sold so far, and what the open ones would gain at the day's price.
+    """
+    spans = aggregate(traded, keys, "first(capital) AS capital", "min(row_no) AS first_row", "max(row_no) AS last_row")
+    days = spans.selectExpr(*keys, "capital", f"explode(sequence(first_row, last_row + {horizon})) AS row_no")
+    prices = bars.selectExpr("symbol", f"{row_no()} AS row_no", "trade_date", "adj_close AS price")
+    bought = traded.where("lane IS NOT NULL").select(*keys, "row_no", "entry_price", "quantity", "profit")
+    calendar = days.join(shuffled(prices), ["symbol", "row_no"]).join(shuffled(bought), [*keys, "row_no"], "left")
+    sold = f"sum(profit) {in_order(keys, f'ROWS BETWEEN UNBOUNDED PRECEDING AND {horizon} PRECEDING')}"
+    held = (f"lag(quantity, {age}) {in_order(keys)} * (price - lag(entry_price, {age}) {in_order(keys)})" for age in range(1, horizon))
+    equity = " + ".join(f"nvl({part}, 0D)" for part in (sold, *held))
+    return calendar.selectExpr(*keys, "trade_date", "price", f"capital + ({equity}) AS equity")
+
+
+def risk_figures(equity: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drawdown and volatility of :func:`daily_equity` and of the stock, and the line through their daily returns."""
+    peak = in_order(keys, "ROWS UNBOUNDED PRECEDING")
+    days = equity.selectExpr(
+        "*",
+        *(f"try_divide({value}, lag({value}) {in_order(keys)}) - 1 AS {value}_change" for value in ("equity", "price")),
+        *(f"1 - {value} / max({value}) {peak} AS {value}_fall" for value in ("equity", "price")),
+    )
+    moves = "stddev_samp(price_change) >= 1e-12"
+    return aggregate(
+        days,
+        keys,
+        "count(*) AS n_days",
+        "max_by(equity, trade_date) AS final_equity",
+        "max(equity_fall) AS max_drawdown",
+        "max(price_fall) AS market_drawdown",
+        "stddev_samp(equity_change) AS volatility",
+        "stddev_samp(price_change) AS market_volatility",
+        f"if({moves}, regr_intercept(equity_change, price_change), NULL) AS alpha",
+        f"if({moves}, regr_slope(equity_change, price_change), NULL) AS beta",
+    )

@@ -92,7 +92,7 @@ def export_gated_reports(
     """
     passed = _gated_runs(spark, data_dir, margin, cap).where("passed")
     folder = write_matrix_files(passed, f"{output_folder(spark, output, 'export_gated_reports')}/matrices")
-    return read_matrix_files(spark, folder)
+    return read_matrix_files(spark, folder).drop("cell_no")
 
 
 def select_then_test(spark: SparkSession, data_dir: str) -> DataFrame:

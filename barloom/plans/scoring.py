@@ -1,4 +1,7 @@
-"""Jobs that keep, identify and apply the saved models. Nothing here refits anything."""
+"""Jobs that keep, identify and apply the saved models. Nothing here refits anything.
+
+The models are those of the catalogue, or of the store that a training or deployment job wrote, given as ``models``.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -26,6 +29,7 @@ def batch_predict(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     model_ids: Sequence[int] | None = None,
     start: date | str = TEST_START,
     end: date | str | None = None,
@@ -35,7 +39,7 @@ def batch_predict(
 
     Writes the table ``problems``, which lists the ignored stumps and the unusable models.
     """
-    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids))
+    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
     problems = Table(spark, f"{output_folder(spark, output, 'batch_predict')}/problems")
     problems.replace(stumps.scoring_problems(judged))
     rows = stumps.scoring_rows(_bars_with_models(spark, data_dir, judged), SCORING_HISTORY_START, start, end)
@@ -46,6 +50,7 @@ def evaluate_saved_models(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     model_ids: Sequence[int] | None = None,
     start: date | str = TEST_START,
     end: date | str = date(2021, 12, 14),
@@ -56,7 +61,7 @@ def evaluate_saved_models(
     Writes the tables ``scores`` and ``unscored``, the latter with each left-out model and the reason.
     """
     output = output_folder(spark, output, "evaluate_saved_models")
-    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids))
+    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
     bars = _bars_with_models(spark, data_dir, judged)
     rows = stumps.scoring_rows(bars, SCORING_HISTORY_START, start, end, TARGETS)
     matrices = metrics.matrices(stumps.with_true_class(stumps.predict_own_symbol(rows, judged)), RUN_KEY)
@@ -71,6 +76,7 @@ def evaluate_deployed_model(
     spark: SparkSession,
     data_dir: str,
     *,
+    models: str | None = None,
     model_ids: Sequence[int] | None = None,
     symbols: Sequence[str] | None = None,
     start: date | str = TEST_START,
@@ -80,8 +86,10 @@ def evaluate_deployed_model(
 
     Without ``model_ids``, the deployed models are tested.
     """
-    models = read_deployed(spark, data_dir) if model_ids is None else read_catalogue(spark, data_dir, model_ids)
-    judged = stumps.judged_stumps(models)
+    if model_ids is None:
+        judged = stumps.judged_stumps(read_deployed(spark, data_dir, models))
+    else:
+        judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
     rows = stumps.scoring_rows(read_bars(spark, data_dir, symbols), SCORING_HISTORY_START, start, end, TARGETS)
     matrices = metrics.matrices(stumps.with_true_class(stumps.predict_every_symbol(rows, judged)), RUN_KEY)
     return metrics.class_rows(matrices).select(

@@ -1,25 +1,40 @@
 """Jobs that turn logged ten-day direction predictions into trades and returns.
 
 A strategy is one model on one symbol. Every job takes the options ``capital``, ``lanes``, ``horizon`` and
-``seed``; see :class:`barloom.operators.trades.TradingRules`.
+``seed``; see :class:`barloom.operators.trades.TradingRules`. The option ``signals`` replaces the log by a DataFrame
+with one ``predicted`` direction per ``model_id``, ``symbol`` and ``trade_date``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators import trades
 from barloom.operators.backtests import DEFAULT_CAPITAL
+from barloom.operators.predictions import latest_predictions
 from barloom.operators.trades import STRATEGY, TradingRules
+from barloom.session import output_folder
 from barloom.sources.inputs import read_bars, read_table
+from barloom.sources.tables import publish
 
 
 class _Strategies:
     """The logged signals of all strategies under one set of rules."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, capital: float = DEFAULT_CAPITAL, **rules) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        capital: float = DEFAULT_CAPITAL,
+        signals: DataFrame | None = None,
+        **rules,
+    ) -> None:
         self.rules = TradingRules(**rules)
         self.bars = read_bars(spark, data_dir)
-        log = read_table(spark, data_dir, "predictions")
-        self.signals = trades.logged_signals(log, self.bars, self.rules, capital)
+        if signals is None:
+            predicted = latest_predictions(read_table(spark, data_dir, "predictions"))
+        else:
+            target = f"'{self.rules.target.name}' AS target_name"
+            predicted = signals.selectExpr(*STRATEGY, "trade_date", "predicted", target).distinct()
+        self.signals = trades.as_signals(predicted, self.bars, self.rules, capital)
 
     @property
     def traded(self) -> DataFrame:
@@ -77,3 +92,13 @@ def monthly_return_goal(spark: SparkSession, data_dir: str, *, goal: float = 0.0
     """Book profits by month of sale, and mark the months that reach ``goal`` and outdo the stock."""
     strategies = _Strategies(spark, data_dir, **options)
     return trades.monthly_results(strategies.traded, strategies.bars, STRATEGY, goal)
+
+
+def strategy_risk_report(spark: SparkSession, data_dir: str, *, output: str | None = None, **options) -> DataFrame:
+    """Show how rough each strategy's ride was: drawdown, daily volatility, and alpha and beta against its stock.
+
+    Writes the table ``equity``, which values each strategy's cash and open trades on every day. Nothing is annualised.
+    """
+    strategies = _Strategies(spark, data_dir, **options)
+    equity = trades.daily_equity(strategies.traded, strategies.bars, STRATEGY, strategies.rules.horizon)
+    return trades.risk_figures(publish(equity, f"{output_folder(spark, output, 'strategy_risk_report')}/equity"), STRATEGY)

@@ -1,12 +1,13 @@
 """Saved models: the model store, and the catalogue of boosted models among the input tables."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.relational import shuffled
+from barloom.operators.trained import as_catalogue
 from barloom.sources.inputs import read_table
 from barloom.sources.tables import KeyedTable
 
@@ -26,14 +27,23 @@ def only_models(models: DataFrame, key: str, ids: Sequence[int | str] | None) ->
     return chosen
 
 
-def read_catalogue(spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None) -> DataFrame:
-    """Saved models as one row per stump. A model without stumps has one row, with null stump columns."""
+def read_catalogue(
+    spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None, store: str | None = None
+) -> DataFrame:
+    """Saved models as one row per stump. A model without stumps has one row, with null stump columns.
+
+    They come from the input tables, or from the ``store`` of a job that trains or deploys models.
+    """
+    if store is not None:
+        return only_models(as_catalogue(ModelStore(spark, store).load()), "model_id", model_ids)
     models = only_models(read_table(spark, data_dir, "saved_models"), "model_id", model_ids)
     return models.join(shuffled(read_table(spark, data_dir, "model_stumps")), "model_id", "left")
 
 
-def read_deployed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The models that are also used on other symbols than their own, as one row per stump."""
+def read_deployed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """The models that are also used on other symbols than their own, or those of a ``store``, as one row per stump."""
+    if store is not None:
+        return read_catalogue(spark, data_dir, store=store)
     models = read_table(spark, data_dir, "saved_models").where("deployed")
     return models.join(read_table(spark, data_dir, "model_stumps"), "model_id")
 
@@ -48,6 +58,9 @@ class ModelStore:
         self._key = key
         self._table = KeyedTable(spark, path, [key])
 
+    def is_new(self) -> bool:
+        return self._table.is_new()
+
     def save(self, models: DataFrame, batch: str | None = None) -> None:
         """Save all these models or, if stopped, none. Saving a model again replaces all its rows."""
         required = (self._key, "target_name", "model_name", "stages", "params")
@@ -64,3 +77,12 @@ class ModelStore:
         batch = uuid.uuid4().hex
         self.save(models, batch)
         return self._table.read_batches([self._table.find(batch)])
+
+    def complete(self, planned: DataFrame, fit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``planned`` models as stored. Those whose key is missing are first handed to ``fit`` and saved."""
+        if self.is_new():
+            return self.save_and_reload(fit(planned))
+        missing = planned.join(shuffled(self.load().select(self._key)), self._key, "anti")
+        if not missing.isEmpty():
+            self.save(fit(missing))
+        return self.load().join(shuffled(planned.select(self._key)), self._key, "semi")

@@ -1,8 +1,9 @@
 """What is modelled: the features, the prediction targets and the dates of the splits."""
 
+import json
 import math
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
 BAR_KEY = ("symbol", "trade_date")
@@ -93,6 +94,7 @@ _LOOKBACKS = {
 }
 AVERAGES = ("ema", "dema", "kama", "sma", "t3", "tema", "trima", "wma")
 INDICATORS = ("bb", "ht_trendline", "ma", *AVERAGES, "aroon", "bop", "dx")
+_LISTS = ("raw_columns", "lags", "indicators", "average_periods", "band_periods", "trend_periods")
 
 
 @dataclass(frozen=True)
@@ -129,6 +131,10 @@ class FeatureSpec:
     t3_volume_factor: float = 0.0
 
     def __post_init__(self) -> None:
+        for name in _LISTS:
+            object.__setattr__(self, name, tuple(getattr(self, name)))
+        if unknown := [name for name in (self.price, *self.raw_columns) if name not in BAR_NUMBERS]:
+            raise ValueError(f"unknown columns {unknown}; choose from {', '.join(BAR_NUMBERS)}")
         if unknown := [name for name in self.indicators if name not in INDICATORS]:
             raise ValueError(f"unknown indicators {unknown}; choose from {', '.join(INDICATORS)}")
         if self.ma_kind not in AVERAGES:
@@ -143,6 +149,15 @@ class FeatureSpec:
         """A spec of just these indicators, without raw columns or lags unless they are given."""
         return cls(**{"raw_columns": (), "lags": (), "indicators": indicators, **settings})
 
+    @classmethod
+    def covering(cls, specs: Iterable["FeatureSpec"]) -> "FeatureSpec":
+        """One spec with the features of all, which must agree on the price and on how indicators are computed."""
+        first, *others = specs = list(specs)
+        lists = {name: dict.fromkeys(item for spec in specs for item in getattr(spec, name)) for name in _LISTS}
+        if any(replace(other, **lists) != replace(first, **lists) for other in others):
+            raise ValueError("feature sets may differ in their columns, lags, indicators and periods only")
+        return replace(first, **lists)
+
     @property
     def features(self) -> list[Feature]:
         return [
@@ -196,6 +211,22 @@ class Timeline:
 MODEL_TIMELINE = Timeline()
 
 
+@dataclass(frozen=True)
+class Dataset:
+    """The features and dates that a model was trained on, which are saved with it as JSON."""
+
+    features: FeatureSpec = MODEL_FEATURES
+    timeline: Timeline = MODEL_TIMELINE
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=str)
+
+    @classmethod
+    def from_json(cls, text: str) -> "Dataset":
+        parts = json.loads(text)
+        return cls(FeatureSpec(**parts["features"]), Timeline(**parts["timeline"]))
+
+
 @dataclass(frozen=True)
 class FoldScheme:
     """Time-ordered cross-validation: ``n_folds`` test blocks, each fitted on the rows before it.

@@ -6,11 +6,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from barloom import cli
+from barloom.operators import stumps
 from barloom.operators.backtests import price_summary
 from barloom.operators.relational import fan_out_join, filter_by_keys, salted_join, with_each
+from barloom.operators.stumps import judged_stumps, predict_own_symbol
 from barloom.plans import backtests, evaluation, features, indicators, labels, scoring, trading, training
 from barloom.sources.inputs import read_bars
+from barloom.sources.models import ModelStore
 from barloom.sources.tables import Table
+from barloom.spec import Dataset, FeatureSpec, Timeline
 from tests import made_up
 from tests.compare import assert_same_rows
 
@@ -90,6 +94,24 @@ def test_joins_spread_a_hot_key_and_keep_every_row(spark, set_conf, join):
     assert max(per_task.values()) < per_task.total() / 4
 
 
+def test_a_symbol_with_half_of_the_models_is_spread_over_the_tasks(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    set_conf("spark.sql.shuffle.partitions", "16")
+    models = spark.range(400).selectExpr(
+        *("id AS model_id", "string(if(id < 200, 0, id % 20 + 1)) AS symbol", "'y_1d_dir' AS target_name"),
+        *("1 AS stump_no", "'open_price' AS feature", "id % 3 + 0.5D AS threshold"),
+        *("array(0.9D, 0.1D) AS left_shares", "array(0.1D, 0.9D) AS right_shares"),
+    )
+    rows = spark.range(84).selectExpr(
+        "string(id div 4) AS symbol", "date_from_unix_date(int(id % 4)) AS trade_date", "array(id % 4D) AS features"
+    )
+    result = predict_own_symbol(rows, judged_stumps(models)).selectExpr("model_id", "unix_date(trade_date)", "predicted")
+    assert sorted(result.collect()) == [(n, day, 1 + (day > n % 3)) for n in range(400) for day in range(4)]
+    monkeypatch.setattr(stumps, "tally", lambda pairs, *_: pairs.selectExpr("spark_partition_id()"))
+    per_task = Counter(predict_own_symbol(rows, judged_stumps(models)).collect())
+    assert max(per_task.values()) < per_task.total() / 4
+
+
 def test_a_symbol_with_most_of_the_requests_is_split_further_at_run_time(spark, odd_tables, set_conf, plan_of):
     set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
     set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
@@ -133,6 +155,10 @@ def test_choices_too_large_to_share_are_joined_instead(spark, plan_of):
         "cv_summary",
         "run_backtest_requests",
         "stream_daily_signals",
+        "export_round_reports",
+        "backtest_trained_models",
+        "deploy_best_model",
+        "score_pooled_model",
     ],
 )
 def test_jobs_that_read_back_their_own_output_cope_with_empty_tables(spark, tmp_path, name):
@@ -147,3 +173,21 @@ def test_the_command_line_runs_a_job_with_options(spark, odd_tables, tmp_path, m
     assert_same_rows(Table(spark, tmp_path / "result").read(), expected.withColumnRenamed("wma_4", "ma_4"))
     with pytest.raises(SystemExit):
         cli.main(["series_head", "--set", "n_rows=3"])
+
+
+def test_the_command_line_takes_features_dates_and_a_grid(spark, odd_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "get_session", lambda: spark)
+    options = {
+        "symbols": '["SPARSE"]',
+        "features": '{"lags": [1], "indicators": ["bop"]}',
+        "timeline": '{"train_end": "2018-12-31"}',
+        "search": '{"model": "AdaBoost", "grid": {"model__rounds": [1, 2, 3]}, "folds": {"n_folds": 2}}',
+    }
+    settings = [f"--set={name}={value}" for name, value in options.items()]
+    cli.main(["grid_search", "--data", odd_tables, "--output", str(tmp_path), *settings])
+    result = Table(spark, tmp_path / "result").read().selectExpr("n_rounds", "size(fold_accuracies)")
+    assert sorted(result.collect()) == [(1, 2), (2, 2), (3, 2)]
+    saved = Dataset.from_json(ModelStore(spark, tmp_path / "models").load().first().dataset)
+    assert saved == Dataset(FeatureSpec(lags=(1,), indicators=("bop",)), Timeline(train_end="2018-12-31"))
+    with pytest.raises(SystemExit):
+        cli.main(["grid_search", "--set", 'features={"raw_columns": ["colour"]}'])
