@@ -45,7 +45,8 @@ class BoostedTrees:
         n_trees, width = self.leaves.shape
         trees, nodes = np.arange(n_trees), np.ones((len(rows), n_trees), int)
         for _ in range(width.bit_length() - 1):
-            nodes = 2 * nodes + (np.take_along_axis(rows, self.features[trees, nodes], 1) > self.thresholds[trees, nodes])
+            values = np.take_along_axis(rows, self.features[trees, nodes], axis=1)
+            nodes = 2 * nodes + (values > self.thresholds[trees, nodes])
         return self.leaves[trees, nodes - width].sum(axis=1)
 
 

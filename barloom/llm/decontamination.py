@@ -11,7 +11,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from barloom.llm import arrays
 from barloom.llm.corpus import ID, columns_of, map_texts, stored, text_bytes, unwrapped, wrapped

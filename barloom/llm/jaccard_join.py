@@ -97,7 +97,8 @@ class JaccardJoin:
         rooted = self._postings(roots)
         shares = aggregate(rooted, ["shingle", "root"], "count(*) AS n")
         mixed = aggregate(shares, ["shingle"], "max_by(root, struct(n, root)) AS largest", "count(*) AS n_roots")
-        unsettled = stored(rooted.join(shuffled(stored(mixed.where("n_roots > 1"), "mixed-lists")), "shingle"), "unsettled")
+        mixed = stored(mixed.where("n_roots > 1"), "mixed-lists")
+        unsettled = stored(rooted.join(shuffled(mixed), "shingle"), "unsettled")
         links = self._links(self._remaining_pairs(unsettled.where("root != largest"), unsettled))
         if links.isEmpty():
             return roots
@@ -126,7 +127,8 @@ class JaccardJoin:
         """
         others = postings.selectExpr("shingle", "text.size", "text.rest", "text AS other", "root AS other_root")
         cells = others.select("shingle", "size", "rest").distinct()
-        visits = seekers.join(shuffled(cells), "shingle").where(self._enough("least(text.rest, rest)", "text.size + size"))
+        within_reach = self._enough("least(text.rest, rest)", "text.size + size")
+        visits = seekers.join(shuffled(cells), "shingle").where(within_reach)
         met = visits.join(shuffled(others), ["shingle", "size", "rest"])
         return self._plausible(met.where("root != other_root"))
 

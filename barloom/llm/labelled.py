@@ -42,9 +42,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     chosen = docs.join(F.broadcast(per_class(marks, F.xxhash64("doc_id"), "doc_id")), "doc_id")
     chosen = chosen.selectExpr("xxhash64(text) AS key", "label", "octet_length(text) AS bytes", "text")
     texts = stored(first_per_key(chosen.where(f"bytes <= {max_bytes // 8}"), ["key"], "label DESC"), "sample")
-    spent = per_class(texts.drop("text"), "key").selectExpr(
-        "key", "sum(bytes) OVER (PARTITION BY label ORDER BY key) AS spent"
-    )
-    fitting = F.broadcast(spent.where(f"spent <= {max_bytes // 2}").select("key"))
-    rows = texts.join(fitting, "key").toArrow().sort_by("key")
+    sizes = per_class(texts.drop("text"), "key").toArrow().sort_by("key").to_pandas()
+    last_keys = sizes[sizes.groupby("label")["bytes"].cumsum() <= max_bytes // 2].groupby("label")["key"].max()
+    fitting = " OR ".join(f"label = {value} AND key <= {key}" for value, key in last_keys.items())
+    rows = texts.where(fitting or "false").toArrow().sort_by("key")
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy())

@@ -18,7 +18,10 @@ from barloom.operators.relational import aggregate, fan_out_join, first_per_key
 UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|[0-9.]+(txt)?))?$"
-_CUE = r"(?i)licen[sc]|rights reserved|public domain|permission (?:is|to)|redistribut|(?:released|distributed) under|\bcc(?:0|.by)"
+_CUE = (
+    r"(?i)licen[sc]|rights reserved|public domain|permission (?:is|to)|redistribut"
+    r"|(?:released|distributed) under|\bcc(?:0|.by)"
+)
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
@@ -84,7 +87,7 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     """One row per term: its ``idf`` among the templates, and its ``weights`` in the unit vectors that have it."""
     named = {"licenses": F.lit([name for name, _ in templates]), "texts": F.lit([text for _, text in templates])}
     listed = spark.range(1, numPartitions=1).withColumns(named).selectExpr("*", "posexplode(texts) AS (template, text)")
-    terms = listed.select("template", F.expr("licenses[template] AS license"), F.explode(_terms(F.col("text"))).alias("term"))
+    terms = listed.withColumn("term", F.explode(_terms(F.col("text")))).selectExpr("*", "licenses[template] AS license")
     counts = aggregate(terms, ["template", "license", "term"], "1 + ln(count(*)) AS tf")
     idf = 1 + F.ln((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
     weighted = counts.withColumn("idf", idf).selectExpr(

@@ -12,7 +12,11 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from barloom.llm import arrays
 
-_NORMALIZERS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
 # Below this, Unicode has long been fixed and has no combining marks, so every library treats a word alike.
 _END_OF_LATIN = "\u0250"
 _LONGEST_IN_STEP = 48
@@ -97,7 +101,9 @@ class MergeRules:
         symbols[lasts] = self.last_bytes[data[lasts]]
         lengths = np.diff(offsets)
         singly = {at: self._merge_long(symbols[offsets[at] : offsets[at + 1]]) for at in _too_long(lengths)}
-        singly |= {at: [number] for token, number in self.special_ids.items() if (at := pieces.index(token).as_py()) >= 0}
+        for token, number in self.special_ids.items():
+            if (at := pieces.index(token).as_py()) >= 0:
+                singly[at] = [number]
         for at, ids in singly.items():
             symbols[offsets[at] : offsets[at + 1]] = -1
             symbols[offsets[at] : offsets[at] + len(ids)] = ids

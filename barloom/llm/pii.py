@@ -61,7 +61,7 @@ def _without_rivals(scores: dict[Span, float]) -> list[Span]:
     """All strict spans, then the loose ones that overlap nothing chosen: likeliest first, then longest, then first."""
     chosen = [span for span in scores if span.strict]
     edges = [edge for span in _merged(chosen) for edge in (span.start, span.end)]
-    for span in sorted(scores.keys() - chosen, key=lambda span: (-scores[span], span.start - span.end, span.start, span)):
+    for span in sorted(scores.keys() - chosen, key=lambda s: (-scores[s], s.start - s.end, s.start, s.kind)):
         place = bisect_right(edges, span.start)
         if place % 2 == 0 and (place == len(edges) or span.end <= edges[place]):
             edges[place:place] = span.start, span.end

@@ -75,7 +75,11 @@ def candidates(text: str) -> Iterator[Span]:
     for kind, (pattern, is_valid) in _STRICT.items():
         if "@" in text if kind == "email" else runs:
             yield from (Span(kind, *found.span(), True) for found in pattern.finditer(text) if is_valid(found[0]))
-    loose = ("email", _MASKED_EMAIL, _MASKED.search(text)), ("ip", _ADDRESS, runs or "::" in text), ("iban", _IBAN, runs)
+    loose = [
+        ("email", _MASKED_EMAIL, _MASKED.search(text)),
+        ("ip", _ADDRESS, runs or "::" in text),
+        ("iban", _IBAN, runs),
+    ]
     for kind, pattern, is_possible in loose:
         if is_possible:
             yield from (Span(kind, *found.span()) for found in pattern.finditer(text))

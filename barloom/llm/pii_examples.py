@@ -12,22 +12,26 @@ Annotated = tuple[str, set[tuple[str, int, int]]]
 _MARKS = {"#": string.digits, "%": "23456789", "&": "0123456789abcdef", "^": string.ascii_uppercase}
 _PERSONAL = {
     "email": ("~@~.example", "~ [at] ~ [dot] example", "~(at)~(dot)test", "~.~ at ~ dot example", "~## @ ~.example"),
-    "ip": ("1##.%#.#.1##", "%#[.]1##[.]%#[.]#", "1##.#.%#[.]%#", "2001:db8:&&&&::&&&", "2001:db8:&&:&&&&:&:&&&&:&&&:&&&&"),
+    "ip": (
+        *("1##.%#.#.1##", "%#[.]1##[.]%#[.]#", "1##.#.%#[.]%#"),
+        *("2001:db8:&&&&::&&&", "2001:db8:&&:&&&&:&:&&&&:&&&:&&&&"),
+    ),
     "card": ("4###############", "5### #### #### ####", "4###.####.####.####", "37## ###### #####", "34#############"),
     "phone": (
         *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "+%# ### ### ####", "+1 (%##) %##-####"),
         *("0%# #### ####", "0% ## ## ## ##", "0%## #######", "0%#/#######", "00%# %# ### ####"),
     ),
     "ssn": ("###-##-####",),
-    "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "NL## ^^^^ #### #### ##", "ES######################"),
+    "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "NL## ^^^^ #### #### ##", "ES" + "#" * 22),
 }
 # These layouts are personal only after a word that says so.
 _AMBIGUOUS = {"phone": ("%#########", "%##-####", "%## ### ####", "%## ### ###"), "ssn": ("#########", "### ## ####")}
 _IMPERSONAL = (
-    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:0#", "19##-20##", "1#:4#", "%#.######", "978-#-###-#####-#"),
-    *("$%#######", "%,###,###", "% ### ###", "%#.###.###", "## ## ### # ## ###", "%### %### %### %###", "#.### #.### #.###"),
-    *("1#########", "1############", "%###############", "%######", "^^#########", "^^##^^^^########", "%#.#.%###.%##"),
-    *("&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "a#########c&&&&", "&&:&&:&&", "~ at ~.example dot", "%##.%##.9##.%##", "#####-####"),
+    *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:0#", "19##-20##", "1#:4#", "%#.######"),
+    *("978-#-###-#####-#", "$%#######", "%,###,###", "% ### ###", "%#.###.###", "## ## ### # ## ###"),
+    *("%### %### %### %###", "#.### #.### #.###", "1#########", "1############", "%###############", "%######"),
+    *("^^#########", "^^##^^^^########", "%#.#.%###.%##", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "a#########c&&&&"),
+    *("&&:&&:&&", "~ at ~.example dot", "%##.%##.9##.%##", "#####-####"),
     *(layout for layouts in _AMBIGUOUS.values() for layout in layouts),
 )
 _FILLERS = "the a of and to in is was for with on by from we it this our my see or not new last".split()

@@ -98,7 +98,8 @@ def ordered_sets(docs: DataFrame, similarity: Similarity, total_bytes: int, bloc
     n_blocks = max(2 * tasks, math.ceil(total_bytes / block_bytes))
     n_counters = max(tasks, n_blocks // _BLOCKS_PER_COUNTER)
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    blocks = texts.groupBy(F.pmod(F.xxhash64("text"), n_blocks).alias("block")).agg(F.collect_set("text").alias("texts"))
+    by_block = texts.groupBy(F.pmod(F.xxhash64("text"), n_blocks).alias("block"))
+    blocks = by_block.agg(F.collect_set("text").alias("texts"))
     schema = arrow_schema(_SET_COLUMNS)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -209,7 +209,8 @@ def train(sample: Sample, settings: Settings = Settings()) -> ToxicityModel:
         batch = np.where(random.random(batch.shape) < settings.word_dropout, np.minimum(batch, 1), batch)
         used, renumbered = np.unique(np.append(0, batch), return_inverse=True)
         d_vectors = np.zeros_like(vectors)
-        found, d_vectors[used] = recurrent.gradients(weights, vectors[used], renumbered[1:].reshape(batch.shape), labels)
+        batch = renumbered[1:].reshape(batch.shape)
+        found, d_vectors[used] = recurrent.gradients(weights, vectors[used], batch, labels)
         found["embeddings"] = inputs.gradient(table, d_vectors)
         optimiser.step(found, settings.rate * min(1, 2 * (1 - step / settings.steps)))
     return ToxicityModel(settings, known, weights)

@@ -76,7 +76,7 @@ def test_search_finds_every_occurrence(seed):
     cuts = [(chance.randrange(3000), chance.randrange(1, 90)) for _ in range(60)]
     patterns = [text[start : start + size] or b"a" * size for start, size in cuts] + [text[-30:] + b"\x00"]
     found = PatternSet(*arrays.from_blobs(pa.array(patterns))).search(np.frombuffer(text, np.uint8))
-    expected = [(at, n) for at in range(len(text)) for n, pattern in enumerate(patterns) if text.startswith(pattern, at)]
+    expected = [(at, n) for at in range(len(text)) for n, wanted in enumerate(patterns) if text.startswith(wanted, at)]
     assert sorted(zip(*found)) == expected
 
 

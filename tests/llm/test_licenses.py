@@ -61,7 +61,8 @@ def test_files_declare_or_inherit_their_license(scanned):
 
 def test_the_cosine_equals_dense_tf_idf(scanned):
     def terms(text):
-        words = re.findall(r"[^\W_]+(?:\.\d+)*", re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licence", "license")))
+        plain = re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licence", "license"))
+        words = re.findall(r"[^\W_]+(?:\.\d+)*", plain)
         return Counter([*words, *zip(words, words[1:])])
 
     def unit(text):

@@ -24,7 +24,7 @@ EXAMPLES = {
     "pem": "-----BEGIN MADE UP PRIVATE KEY-----\nTWFkZSB1cA==\n-----END MADE UP PRIVATE KEY-----",
     "url": "db://user:madeup@host",
 }
-PIECES = [*EXAMPLES.values(), "token", "TOKEN:", "passwd = ", "secret='", "ſecret=", "AKIA", "0f" * 8, "😀", " ", "\n", "x"]
+PIECES = [*EXAMPLES.values(), "token", "TOKEN:", "passwd = ", "secret='", "ſecret=", "AKIA", "0f" * 8, *"😀 \nx"]
 BASE_PATTERNS = [
     ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),

@@ -19,7 +19,13 @@ def planted(seed, insults):
     return " ".join(words)
 
 
-DOCS = [(n, planted(n, ["Blorf,", f"zxqv{prose(n, 1)}"][n % 3 % 2 :][: 1 + n % 2] if n % 5 == 0 else [])) for n in range(600)]
+def insults_of(n):
+    """Every fifth text has a fixed insult, one with a varying ending, or both."""
+    both = ["Blorf,", f"zxqv{prose(n, 1)}"]
+    return [] if n % 5 else both[1:] if n % 3 == 1 else both[: 1 + n % 2]
+
+
+DOCS = [(n, planted(n, insults_of(n))) for n in range(600)]
 
 
 @pytest.fixture(scope="module")
