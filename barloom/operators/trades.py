@@ -157,7 +157,9 @@ def random_returns(signals: DataFrame, keys: Sequence[str], rules: TradingRules)
     )
 
 
-def compare(rivals: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE, more: Sequence[str] = ()) -> DataFrame:
+def compare(
+    rivals: DataFrame, keys: Sequence[str], tolerance: float = TOLERANCE, more: Sequence[str] = ()
+) -> DataFrame:
     """Sum up :func:`with_rival_trades`. A success gains, beats chance and at least matches the market."""
     totals = aggregate(
         rivals,
@@ -247,7 +249,8 @@ def daily_equity(traded: DataFrame, bars: DataFrame, keys: Sequence[str], horizo
     bought = traded.where("lane IS NOT NULL").select(*keys, "row_no", "entry_price", "quantity", "profit")
     calendar = days.join(shuffled(prices), ["symbol", "row_no"]).join(shuffled(bought), [*keys, "row_no"], "left")
     sold = f"sum(profit) {in_order(keys, f'ROWS BETWEEN UNBOUNDED PRECEDING AND {horizon} PRECEDING')}"
-    held = (f"lag(quantity, {age}) {in_order(keys)} * (price - lag(entry_price, {age}) {in_order(keys)})" for age in range(1, horizon))
+    by_day = in_order(keys)
+    held = (f"lag(quantity, {age}) {by_day} * (price - lag(entry_price, {age}) {by_day})" for age in range(1, horizon))
     equity = " + ".join(f"nvl({part}, 0D)" for part in (sold, *held))
     return calendar.selectExpr(*keys, "trade_date", "price", f"capital + ({equity}) AS equity")
 

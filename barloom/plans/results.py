@@ -67,7 +67,7 @@ def append_ledger_results(
 ) -> DataFrame:
     """Grow the ``ledger`` by the sheet's figures and by the validation metrics of the logged predictions.
 
-    Only the figures that the ledger lacks are appended, so a later run adds what is new and a restart adds nothing twice.
+    Only what the ledger lacks is appended, so a later run adds what is new and a restart adds nothing twice.
     """
     ledger = Ledger(spark, f"{output_folder(spark, output, 'append_ledger_results')}/ledger")
     stored = sheet.tidy(_entries(spark, data_dir, csv)).where("target_name IS NOT NULL")

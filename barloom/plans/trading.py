@@ -101,4 +101,5 @@ def strategy_risk_report(spark: SparkSession, data_dir: str, *, output: str | No
     """
     strategies = _Strategies(spark, data_dir, **options)
     equity = trades.daily_equity(strategies.traded, strategies.bars, STRATEGY, strategies.rules.horizon)
-    return trades.risk_figures(publish(equity, f"{output_folder(spark, output, 'strategy_risk_report')}/equity"), STRATEGY)
+    output = output_folder(spark, output, "strategy_risk_report")
+    return trades.risk_figures(publish(equity, f"{output}/equity"), STRATEGY)

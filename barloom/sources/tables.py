@@ -55,8 +55,8 @@ class BatchFolder:
         return [self._batch(self._entry(number)) for number in range(head.get("since", 1), head["number"] + 1)]
 
     def commit(self, writer: DataFrameWriter, name: str | None = None, full: bool = False) -> str:
-        """Run a writer as the next batch, and return the batch's folder."""
-        return self._log(self._save(writer, name, full)).path
+        """Run a writer as the next batch, unless one of this ``name`` is complete, and return the batch's folder."""
+        return ((name and self.find(name)) or self._log(self._save(writer, name, full))).path
 
     def _save(self, writer: DataFrameWriter, name: str | None, full: bool) -> dict[str, Any]:
         """Write the data of the next batch, and return the log entry that would make it count."""

@@ -105,7 +105,8 @@ def test_a_symbol_with_half_of_the_models_is_spread_over_the_tasks(spark, set_co
     rows = spark.range(84).selectExpr(
         "string(id div 4) AS symbol", "date_from_unix_date(int(id % 4)) AS trade_date", "array(id % 4D) AS features"
     )
-    result = predict_own_symbol(rows, judged_stumps(models)).selectExpr("model_id", "unix_date(trade_date)", "predicted")
+    predicted = predict_own_symbol(rows, judged_stumps(models))
+    result = predicted.selectExpr("model_id", "unix_date(trade_date)", "predicted")
     assert sorted(result.collect()) == [(n, day, 1 + (day > n % 3)) for n in range(400) for day in range(4)]
     monkeypatch.setattr(stumps, "tally", lambda pairs, *_: pairs.selectExpr("spark_partition_id()"))
     per_task = Counter(predict_own_symbol(rows, judged_stumps(models)).collect())

@@ -78,7 +78,8 @@ def test_a_change_reads_and_rewrites_only_its_own_bucket(spark, tmp_path):
     [bucket] = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - first_files}
     assert len({file.parent.name for file in first_files}) == 5
     assert [Path(file).parent.name for file in opened().read(near=change).inputFiles()] == [bucket] * 3
-    assert sorted(KeyedTable(spark, tmp_path / "table", ["id"]).read().collect()) == [(n, 5 * (n == 7)) for n in range(100)]
+    rows = KeyedTable(spark, tmp_path / "table", ["id"]).read().collect()
+    assert sorted(rows) == [(n, 5 * (n == 7)) for n in range(100)]
 
 
 def test_the_work_of_an_append_does_not_grow_with_the_history(spark, tmp_path):
