@@ -159,7 +159,7 @@ class Table(BatchFolder):
         return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, notes: dict, name: str | None = None, full: bool = False) -> None:
-        self._log(self._save(rows.write.format("parquet"), name, full) | notes)
+        self._log(self._save(rows.write.format("parquet"), name, full) | notes | {"bucket": None, "layers": None})
 
     def _compact(self) -> None:
         if self.max_batches is not None and self._known["number"] - self._known["since"] >= self.max_batches:
@@ -208,7 +208,7 @@ class KeyedTable(Table):
 
     def _layers(self) -> dict[str, list[str]]:
         """For each bucket, the folders that make it up, oldest first. A table without buckets has one."""
-        if "layers" in self._head():
+        if self._head().get("layers") is not None:
             return self._known["layers"]
         folders = [batch.path.removeprefix(f"{self.path}/") for batch in self.current()]
         return {"": folders} if folders else {}
