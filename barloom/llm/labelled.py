@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import columns_of, stored
-from barloom.operators.relational import aggregate, first_per_key
+from barloom.operators.relational import aggregate, first_per_key, shuffled
 
 
 def held_out(folds: int, fold: int = 2) -> Column:
@@ -33,17 +33,27 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     docs = columns_of(docs, "doc_id", "text")
     marks = columns_of(labels, "doc_id", label).toDF("doc_id", "label").where("label IN (0, 1)")
     marks = aggregate(marks, ["doc_id"], "CAST(max(label) AS int) AS label")
-    marks = marks.join(docs.select("doc_id").distinct().hint("merge"), "doc_id")
-
-    def per_class(rows: DataFrame, *order: Column | str) -> DataFrame:
-        zeros, ones = (rows.where(f"label = {value}").orderBy(*order).limit(max_rows // 2) for value in (0, 1))
-        return zeros.union(ones)
-
-    chosen = docs.join(F.broadcast(per_class(marks, F.xxhash64("doc_id"), "doc_id")), "doc_id")
+    marks = stored(marks.join(shuffled(docs.select("doc_id").distinct()), "doc_id"), "labels")
+    drawn = _lowest_keys(marks.withColumn("key", F.xxhash64("doc_id")), max_rows // 2)
+    chosen = docs.join(F.broadcast(drawn), "doc_id")
     chosen = chosen.selectExpr("xxhash64(text) AS key", "label", "octet_length(text) AS bytes", "text")
     texts = stored(first_per_key(chosen.where(f"bytes <= {max_bytes // 8}"), ["key"], "label DESC"), "sample")
-    sizes = per_class(texts.drop("text"), "key").toArrow().sort_by("key").to_pandas()
+    sizes = _lowest_keys(texts.drop("text"), max_rows // 2).toArrow().sort_by("key").to_pandas()
     last_keys = sizes[sizes.groupby("label")["bytes"].cumsum() <= max_bytes // 2].groupby("label")["key"].max()
     fitting = " OR ".join(f"label = {value} AND key <= {key}" for value, key in last_keys.items())
     rows = texts.where(fitting or "false").toArrow().sort_by("key")
     return Sample(rows["text"].combine_chunks(), rows["label"].to_numpy())
+
+
+def _lowest_keys(rows: DataFrame, wanted: int) -> DataFrame:
+    """Of either ``label``, the ``wanted`` rows with the lowest ``key``, which is a hash.
+
+    Each partition would send its own lowest to one task, so all but a few times as many are ruled out first.
+    """
+    sizes = dict(rows.groupBy("label").count().collect())
+
+    def lowest(label: int) -> DataFrame:
+        share = min(1, (2 * wanted + 100) / sizes.get(label, 1))
+        return rows.where(f"label = {label} AND key <= {(2 * share - 1) * 2.0**63}D").orderBy("key").limit(wanted)
+
+    return lowest(0).union(lowest(1))
