@@ -10,6 +10,7 @@ Copies of a text are one node. A text without words has an empty set and links w
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,8 +47,7 @@ class JaccardJoin:
         A text stands under its smallest id, the ``representative_id`` of :meth:`components`. A group of near copies
         has quadratically many links, which :meth:`components` avoids listing.
         """
-        postings = self._postings().withColumn("root", F.col("text.node"))
-        links = self._links(self._remaining_pairs(postings, postings))
+        links = self._all_links
         for side in "ab":
             names = self._texts().selectExpr(f"node AS {side}", f"representative_id AS {side}_id")
             links = fan_out_join(links, names, [side], ["a", "b"])
@@ -58,6 +58,16 @@ class JaccardJoin:
             "overlap / (sizes - overlap) AS jaccard",
         )
 
+    def link_counts(self) -> DataFrame:
+        """One row per document: ``doc_id`` and ``n_links``, the number of other documents that it links with."""
+        copies = self._texts().selectExpr("node AS other", "n_copies")
+        ends = self._all_links.selectExpr("stack(2, a, b, b, a) AS (node, other)")
+        reached = aggregate(fan_out_join(ends, copies, ["other"], ["node"]), ["node"], "sum(n_copies) AS n_near")
+        counts = self._texts().join(shuffled(reached), "node", "left")
+        return fan_out_join(self.members, counts, ["digest"], ["doc_id"]).selectExpr(
+            "doc_id", "IF(size = 0, 0, n_copies - 1 + coalesce(n_near, 0)) AS n_links"
+        )
+
     def components(self) -> DataFrame:
         """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``representative_id``.
 
@@ -82,9 +92,14 @@ class JaccardJoin:
         )
 
     def _texts(self) -> DataFrame:
-        names = aggregate(self.members, ["digest"], "min(doc_id) AS representative_id")
+        names = aggregate(self.members, ["digest"], "min(doc_id) AS representative_id", "count(*) AS n_copies")
         return self.sets.select("digest", "node", "size").join(shuffled(names), "digest")
 
+    @cached_property
+    def _all_links(self) -> DataFrame:
+        postings = self._postings().withColumn("root", F.col("text.node"))
+        return self._links(self._remaining_pairs(postings, postings))
+
     def _roots(self) -> DataFrame:
         """The components of all links, found without counting the pairs that are connected already.
 
