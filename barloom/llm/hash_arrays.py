@@ -1,16 +1,23 @@
 """Counting by hash range in Spark, and the sorted hash arrays that each range is stored as."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import groupby, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from barloom.functions.arrow import arrow_schema
 from barloom.llm import arrays
-from barloom.llm.mapped import map_arrays, save_arrays
+from barloom.llm.corpus import stored
+from barloom.llm.mapped import map_file, writing
 
-_ENTRIES_PER_BUCKET = 6
+_ENTRIES_PER_BUCKET = 4
 
 
 def hash_rows(columns: Sequence[np.ndarray]) -> np.ndarray:
@@ -30,7 +37,7 @@ class Tally:
     sums: list[np.ndarray]
 
     @classmethod
-    def of(cls, keys: Sequence[np.ndarray], values: Sequence[np.ndarray]) -> "Tally":
+    def of(cls, keys: Sequence[np.ndarray], values: Iterable[np.ndarray]) -> "Tally":
         """Add up the values of equal keys."""
         hashes = hash_rows(keys)
         order = np.argsort(hashes)
@@ -69,62 +76,133 @@ def parcel_columns(n_keys: int, n_sums: int) -> str:
     return f"shard int, keys struct<{keys}>, sums struct<{sums}>"
 
 
+class _Section(NamedTuple):
+    """Where in its file one shard's arrays lie, and how a hash leads to its bucket in the ``index``."""
+
+    size: int
+    lowest: int
+    shift: int
+    last_bucket: int
+    fullest: int
+    code_bytes: int
+    index: int
+    hashes: int
+    codes: int
+    rows: int
+
+
+def _write_section(sink: pa.NativeFile, hashes: np.ndarray, columns: Sequence[np.ndarray], key_type: type) -> _Section:
+    encoded = pa.array(hash_rows(columns)).dictionary_encode()
+    codes = encoded.indices.to_numpy().astype(np.min_scalar_type(len(encoded.dictionary)))
+    examples = np.zeros(len(encoded.dictionary), np.int64)
+    examples[codes] = np.arange(len(hashes))
+    rows = np.stack([column[examples] for column in columns], axis=1).astype(float)
+
+    leading = (hashes >> np.uint64(1)).view(np.int64)
+    lowest, highest = leading[[0, -1]].tolist() if len(hashes) else (0, 0)
+    shift = ((highest - lowest) // (len(hashes) // _ENTRIES_PER_BUCKET + 1)).bit_length()
+    sizes = np.bincount(leading - lowest >> shift, minlength=1)
+    places = []
+    for values in (arrays.offsets_of(sizes).astype(np.uint32), hashes.astype(key_type), codes, rows):
+        places.append(sink.tell())
+        sink.write(values.tobytes() + bytes(-values.nbytes % 8))
+    return _Section(len(hashes), lowest, shift, len(sizes) - 1, max(sizes.max(), 1), codes.itemsize, *places)
+
+
+class _MappedFile:
+    """The sections of one file, searched all at once through views of the whole file."""
+
+    def __init__(self, data: pa.Buffer, n_sections: int, width: int, key_type: type) -> None:
+        directory = np.frombuffer(data, np.int64)[-n_sections * len(_Section._fields) :]
+        self.directory = directory.reshape(n_sections, -1).T.copy()
+        self.index, self.hashes = np.frombuffer(data, np.uint32), np.frombuffer(data, key_type)
+        self.neighbours = sliding_window_view(self.hashes, _Section(*self.directory).fullest.max())
+        self.codes = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+        self.rows = sliding_window_view(np.frombuffer(data, float), width)
+
+    def find(self, sections: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the hashes that are stored, and their rows."""
+        own, keys = _Section(*self.directory.take(sections, axis=1)), hashes.astype(self.hashes.dtype)
+        buckets = ((hashes >> np.uint64(1)).view(np.int64) - own.lowest >> own.shift).clip(0, own.last_bucket)
+        first, entries = own.hashes // keys.itemsize, self.index[own.index // 4 + buckets]
+        entries = entries + (self.neighbours[first + entries] == keys[:, None]).argmax(axis=1)
+        hits = np.flatnonzero((self.hashes[first + entries] == keys) & (entries < own.size))
+        codes = arrays.leading_bytes(self.codes[(own.codes + entries * own.code_bytes)[hits]], own.code_bytes[hits])
+        return hits, self.rows[own.rows[hits] // 8 + codes.view(np.int64) * self.rows.shape[1]]
+
+
 @dataclass(frozen=True)
 class HashArrays:
-    """Rows of ``width`` counts by hash, in one memory-mapped file for each of ``n_shards`` ranges of hashes.
+    """Rows of ``width`` counts by hash, in memory-mapped files that each hold several shards, or ranges of hashes.
 
-    A file lists its hashes in order. An index over their leading bits leads to the few neighbours among which a
+    A shard lists its hashes in order. An index over their leading bits leads to the few neighbours among which a
     hash must be, so ``key_type`` can hold just the trailing bits: with 32, about one search in 200 million goes
-    astray, at any size. Equal rows of counts are stored once.
+    astray. Equal rows of counts are stored once per shard.
     """
 
     folder: str
-    n_shards: int
+    n_files: int
+    shards_per_file: int
     width: int
-    key_type: type = np.uint32
-    _mapped: dict = field(default_factory=dict, repr=False, compare=False)
-
-    def write(self, shard: int, hashes: np.ndarray, columns: Sequence[np.ndarray]) -> None:
-        """Store one shard's sorted hashes with their rows."""
-        codes = pa.array(hash_rows(columns)).dictionary_encode()
-        examples = np.zeros(len(codes.dictionary), np.int64)
-        examples[codes.indices.to_numpy()] = np.arange(len(hashes))
-        n_buckets = self.n_shards * (len(hashes) // _ENTRIES_PER_BUCKET + 1)
-        buckets = arrays.share_of(hashes, n_buckets)
-        lowest = buckets[0] if len(buckets) else 0
-        sizes = np.bincount(buckets - lowest, minlength=1)
-        reach = max(sizes.max(), 1)
-        named = {
-            "layout": np.array([n_buckets, lowest, reach]),
-            "index": _narrow(arrays.offsets_of(sizes)[:-1]),
-            "hashes": np.pad(hashes.astype(self.key_type), (0, reach)),
-            "codes": _narrow(codes.indices.to_numpy()),
-            "rows": _narrow(np.stack([column[examples] for column in columns], axis=1).ravel()),
-        }
-        save_arrays(f"{self.folder}/{shard}.arrow", named)
+    key_type: type
+
+    @property
+    def n_shards(self) -> int:
+        return self.n_files * self.shards_per_file
+
+    def fill(
+        self, parcels: DataFrame, settle: Callable[[int, Tally], tuple[list[np.ndarray], pa.Table]], columns: str
+    ) -> DataFrame:
+        """Shuffle the parcels and write the files, each by a task that holds one shard at a time.
+
+        From a shard's number and sum, ``settle`` makes the counts to store and rows of ``columns`` to return.
+        """
+        schema = arrow_schema(columns)
+
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for file, shards in groupby(_summed_shards(batches), lambda entry: entry[0] // self.shards_per_file):
+                with writing(f"{self.folder}/{file}.bin") as sink:
+                    sections = []
+                    for shard, tally in shards:
+                        counts, rows = settle(shard, tally)
+                        sections.append(_write_section(sink, tally.hashes, counts, self.key_type))
+                        yield from rows.select(schema.names).cast(schema).to_batches()
+                    sink.write(bytes(8 * max(section.fullest for section in sections)))
+                    sink.write(np.array(sections, np.int64).tobytes())
+
+        every_shard = parcels.sparkSession.range(self.n_shards).selectExpr("CAST(id AS int) AS shard")
+        file = F.expr(f"CAST(shard DIV {self.shards_per_file} AS int)")
+        dealt = parcels.unionByName(every_shard, allowMissingColumns=True).repartitionById(self.n_files, file)
+        return stored(dealt.sortWithinPartitions("shard").mapInArrow(write, columns), "counts")
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of each hash as ``width`` rows of doubles; zeros for a hash that is not stored."""
-        shards = arrays.share_of(hashes, self.n_shards).astype(np.min_scalar_type(self.n_shards))
-        order = np.argsort(shards, kind="stable")
-        found = np.zeros((len(hashes), self.width))
-        for places in np.split(order, arrays.run_starts(shards[order]))[1:]:
-            stored, wanted = self._shard(int(shards[places[0]])), hashes[places]
-            n_buckets, lowest, _ = stored["layout"].tolist()
-            starts = stored["index"].take(arrays.share_of(wanted, n_buckets) - lowest, mode="clip")
-            keys = wanted.astype(self.key_type)
-            at = starts + (stored["neighbours"][starts] == keys[:, None]).argmax(axis=1)
-            hits = np.flatnonzero((stored["hashes"][at] == keys) & (at < len(stored["codes"])))
-            found[places[hits]] = stored["rows"].take(stored["codes"][at[hits]], axis=0)
+        shards = arrays.share_of(hashes, self.n_shards)
+        files = (shards // self.shards_per_file).astype(np.min_scalar_type(self.n_files))
+        order, found = np.argsort(files, kind="stable"), np.zeros((len(hashes), self.width))
+        for places in np.split(order, arrays.run_starts(files[order]))[1:]:
+            file = int(files[places[0]])
+            if file not in self._mapped:
+                data = map_file(f"{self.folder}/{file}.bin")
+                self._mapped[file] = _MappedFile(data, self.shards_per_file, self.width, self.key_type)
+            hits, rows = self._mapped[file].find(shards[places] - file * self.shards_per_file, hashes[places])
+            found[places[hits]] = rows
         return found.T
 
-    def _shard(self, shard: int) -> dict[str, np.ndarray]:
-        if shard not in self._mapped:
-            stored = map_arrays(f"{self.folder}/{shard}.arrow")
-            neighbours = sliding_window_view(stored["hashes"], stored["layout"][2])
-            self._mapped[shard] = stored | {"neighbours": neighbours, "rows": stored["rows"].reshape(-1, self.width)}
-        return self._mapped[shard]
+    @cached_property
+    def _mapped(self) -> dict[int, _MappedFile]:
+        return {}
+
+    def __getstate__(self) -> dict:
+        """What has been mapped stays behind when the arrays are sent to a task."""
+        return asdict(self)
 
 
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(int(values.max(initial=0))))
+def _summed_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Tally]]:
+    runs = (
+        batch.slice(start, end - start)
+        for batch in batches
+        for start, end in pairwise([*arrays.run_starts(batch["shard"].to_numpy()), len(batch)])
+    )
+    for shard, parcels in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield shard, Tally.merged(pa.Table.from_batches(parcels))

@@ -11,23 +11,24 @@ fill the context of the first words.
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barloom.functions.arrow import arrow_schema
 from barloom.llm import arrays
-from barloom.llm.corpus import ID, columns_of, map_texts, stored, text_bytes
+from barloom.llm.corpus import ID, columns_of, map_texts, text_bytes
 from barloom.llm.hash_arrays import HashArrays, Tally, hash_rows, parcel_columns
 from barloom.llm.words import Words, text_slices
 from barloom.session import output_folder, task_count
 
-_UNKNOWN, _START, _FIRST_WORD = 0, 1, 2
+_START, _FIRST_WORD = 1, 2
 _END_HASH = np.uint64(0)
 _SLICE_BYTES = 3 << 20
+# A search visits every file, so beyond this many files they grow instead, up to this many shards each.
+_FAN_OUT = 256
 # Used for an order whose counts of counts are too sparse to estimate discounts from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 # What an n-gram below the highest order sums: its occurrences, its distinct left neighbours, and of its repeated
@@ -65,8 +66,7 @@ class LanguageModel:
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """The result columns of :func:`score_texts`."""
-        hashes, lengths = _tokens(texts)
-        ids, counts = self.vocabulary.get(hash_rows([hashes]))
+        ids, counts, lengths = _look_up(texts, self.vocabulary)
         padded, places = _with_starts(ids, lengths, len(self.orders))
         add_one = np.log10((counts + 1) / (self.n_tokens + self.n_types + 1))
         per_token = (counts > 0).astype(np.int64), add_one, np.log10(self._probabilities(padded)[places])
@@ -92,6 +92,14 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes(), np.cumsum(words.counts), _END_HASH), words.counts + 1
 
 
+def _look_up(texts: pa.Array, vocabulary: HashArrays) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's id and count in training, both 0 if it is unknown, and each text's number of tokens."""
+    hashes, lengths = _tokens(texts)
+    distinct = pa.array(hashes).dictionary_encode()
+    ids, counts = vocabulary.get(hash_rows([distinct.dictionary.to_numpy()])).take(distinct.indices, axis=1)
+    return ids, counts, lengths
+
+
 def _with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with start marks before each text, and the places of the real tokens."""
     rooms = arrays.offsets_of(lengths + order - 1)
@@ -113,18 +121,19 @@ def fit_language_model(
         raise ValueError("the order must be 1 or more")
     spark, texts = docs.sparkSession, columns_of(docs, "text")
     folder = output_folder(spark, output, "language-model")
-    n_shards = max(task_count(spark), math.ceil(text_bytes(texts) / shard_bytes))
-    vocabulary = HashArrays(f"{folder}/words", n_shards, 2, np.uint64)
+    n_shards = text_bytes(texts) // shard_bytes + 1
+    n_files = max(min(task_count(spark), _FAN_OUT), math.ceil(n_shards / _FAN_OUT))
+    vocabulary = HashArrays(f"{folder}/words", n_files, math.ceil(n_shards / n_files), 2, np.uint64)
     n_tokens, n_types = _count_words(texts, vocabulary)
 
     def longest_grams(batch: pa.Array) -> list[np.ndarray]:
-        hashes, lengths = _tokens(batch)
-        padded, places = _with_starts(vocabulary.get(hash_rows([hashes]))[0], lengths, order)
+        ids, _, lengths = _look_up(batch, vocabulary)
+        padded, places = _with_starts(ids, lengths, order)
         return [padded[places - back] for back in reversed(range(order))]
 
-    parcels, orders = _tally_texts(texts, longest_grams, order, n_shards), []
+    parcels, orders = _tally_texts(texts, longest_grams, order, vocabulary.n_shards), []
     for length in range(order, 0, -1):
-        table = HashArrays(f"{folder}/{length}-grams", n_shards, 1 if length == order else 5)
+        table = replace(vocabulary, folder=f"{folder}/{length}-grams", width=5 if orders else 1, key_type=np.uint32)
         parcels, profile = _settle_order(parcels, table, length)
         orders.insert(0, Order(table, profile))
     return LanguageModel(vocabulary, n_tokens, n_types, tuple(orders))
@@ -141,47 +150,33 @@ def _tally_texts(
     return texts.mapInArrow(count, parcel_columns(n_keys, 1))
 
 
-def _per_shard(parcels: DataFrame, n_shards: int, settle: Callable[[int, Tally], pa.Table], columns: str) -> DataFrame:
-    """Run ``settle`` on the sum of each shard, empty ones included, and store what it returns."""
-    spark, schema = parcels.sparkSession, arrow_schema(columns)
-
-    def merge(key: tuple[pa.Scalar], arrived: pa.Table) -> pa.Table:
-        return settle(key[0].as_py(), Tally.merged(arrived)).select(schema.names).cast(schema)
-
-    every_shard = spark.range(n_shards).select(F.col("id").cast("int").alias("shard"))
-    dealt = parcels.unionByName(every_shard, allowMissingColumns=True).repartitionById(task_count(spark), "shard")
-    return stored(dealt.groupBy("shard").applyInArrow(merge, columns), "language-model-counts")
-
-
 def _count_words(texts: DataFrame, vocabulary: HashArrays) -> tuple[int, int]:
     """Store each word's id and count, and return the numbers of tokens and types. Frequent words get short ids."""
 
-    def number(shard: int, words: Tally) -> pa.Table:
+    def number(shard: int, words: Tally) -> tuple[list[np.ndarray], pa.Table]:
         (counts,) = words.sums
         ranks = np.argsort(np.argsort(~counts, kind="stable"))
         ids = (_FIRST_WORD + ranks * vocabulary.n_shards + shard).astype(np.uint64)
-        vocabulary.write(shard, words.hashes, [ids, counts])
-        return pa.table({"tokens": [int(counts.sum())], "types": [len(counts)]})
+        return [ids, counts], pa.table({"tokens": [int(counts.sum())], "types": [len(counts)]})
 
     parcels = _tally_texts(texts, lambda batch: [_tokens(batch)[0]], 1, vocabulary.n_shards)
-    totals = _per_shard(parcels, vocabulary.n_shards, number, "tokens long, types long")
+    totals = vocabulary.fill(parcels, number, "tokens long, types long")
     return tuple(totals.agg(F.sum("tokens"), F.sum("types")).first())
 
 
 def _settle_order(parcels: DataFrame, table: HashArrays, length: int) -> tuple[DataFrame, tuple[int, ...]]:
     """Store the n-grams of one length. Returns the parcels of the next lower order, and this order's profile."""
 
-    def settle(shard: int, grams: Tally) -> pa.Table:
+    def settle(shard: int, grams: Tally) -> tuple[list[np.ndarray], pa.Table]:
         adjusted, *as_context = _statistics(grams)
-        table.write(shard, grams.hashes, [adjusted, *as_context])
         frequencies = np.bincount(np.minimum(adjusted, 5).view(np.int64), minlength=6)
         rows = [pa.table({"profile": [[*frequencies[1:].tolist(), int(adjusted.sum())]]})]
         if length > 1:
             rows += [pa.table(tally.parcels(table.n_shards)) for tally in _shortened(grams, adjusted)]
-        return pa.concat_tables(rows, promote_options="default")
+        return [adjusted, *as_context], pa.concat_tables(rows, promote_options="default")
 
     columns = "profile array<long>" + (f", {parcel_columns(length - 1, _LOWER_SUMS)}" if length > 1 else "")
-    rows = _per_shard(parcels, table.n_shards, settle, columns)
+    rows = table.fill(parcels, settle, columns)
     profile = rows.agg(*(F.sum(F.col("profile")[place]) for place in range(6))).first()
     return rows.where("profile IS NULL").drop("profile"), tuple(profile)
 

@@ -1,9 +1,10 @@
-"""NumPy arrays in Arrow files on shared storage, which workers map into memory instead of loading."""
+"""Files on shared storage that workers map into memory instead of loading."""
 
 import hashlib
 import os
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import numpy as np
@@ -19,19 +20,19 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
-def save_arrays(uri: str, named: Mapping[str, np.ndarray]) -> None:
-    """Write flat arrays to one file. It appears only when complete, so a task that is run twice does no harm."""
+@contextmanager
+def writing(uri: str) -> Iterator[pa.NativeFile]:
+    """A file to write. It appears only when complete, so a task that dies or is run twice does no harm."""
     system, path = _locate(uri)
-    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(flat)], flat) for name, flat in named.items()})
     system.create_dir(path.rpartition("/")[0])
     draft = f"{path}.{uuid.uuid4().hex}"
-    with system.open_output_stream(draft, compression=None) as sink, pa.ipc.new_file(sink, row.schema) as writer:
-        writer.write_batch(row)
+    with system.open_output_stream(draft, compression=None) as sink:
+        yield sink
     system.move(draft, path)
 
 
-def map_arrays(uri: str) -> dict[str, np.ndarray]:
-    """The arrays of such a file, read-only. Their pages are shared by all workers of a machine.
+def map_file(uri: str) -> pa.Buffer:
+    """A file's bytes, read-only. Pages are loaded on first use and shared by all workers of a machine.
 
     A mounted folder is mapped in place. A file in a remote store is first fetched, once per executor, to where Spark
     keeps the files of an application; a new executor simply fetches it again.
@@ -45,5 +46,17 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
             os.replace(draft, fetched)
         path = fetched
     with pa.memory_map(path) as source:
-        row = pa.ipc.open_file(source).get_batch(0)
+        return source.read_buffer()
+
+
+def save_arrays(uri: str, named: Mapping[str, np.ndarray]) -> None:
+    """Write flat arrays to one Arrow file."""
+    row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(flat)], flat) for name, flat in named.items()})
+    with writing(uri) as sink, pa.ipc.new_file(sink, row.schema) as writer:
+        writer.write_batch(row)
+
+
+def map_arrays(uri: str) -> dict[str, np.ndarray]:
+    """The arrays of such a file, mapped and not copied."""
+    row = pa.ipc.open_file(map_file(uri)).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
