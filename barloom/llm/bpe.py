@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barloom.llm import arrays
-from barloom.llm.corpus import ID, columns_of, map_texts, releasing_shuffles
+from barloom.llm.corpus import ID, columns_of, map_texts, stored
 from barloom.llm.mapped import map_arrays, save_arrays
 from barloom.llm.merges import MergeRules
 from barloom.llm.transducer import compile_transducer, transduce
@@ -42,6 +42,17 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(docs: DataFrame, most: int) -> list[str]:
+    """The words of up to 64 bytes above the lowest count that leaves at most ``most`` of them.
+
+    That count is read off the counts of counts. A top-k would gather the best words of every partition in one task.
+    """
+    counted = stored(word_counts(docs).where(F.octet_length("word") <= _LONGEST_ENTRY), "word-counts")
+    levels = counted.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
+    fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= most]
+    return counted.where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()["word"].to_pylist()
+
+
 class Codec:
     """A tokenizer with the ``lexicon`` file that was compiled for it. It fits any corpus, and its own best."""
 
@@ -72,18 +83,15 @@ class Codec:
 def compile_codec(
     docs: DataFrame, tokenizer: str | None = None, lexicon_words: int = 150_000, output: str | None = None
 ) -> Codec:
-    """Compile the ``lexicon_words`` most frequent words of up to 64 bytes, ties by spelling, into a lexicon.
+    """Compile up to ``lexicon_words`` of the most frequent words into a lexicon. A tie at the limit stays out.
 
     ``tokenizer`` is the path of a ``tokenizers`` JSON file. The lexicon is written to ``output`` or to a new shared
     folder. An empty table gives an empty lexicon, with which every word is merged.
     """
     spark, rules = docs.sparkSession, MergeRules(tokenizer or default_tokenizer())
-    counted = word_counts(docs).where(F.octet_length("word") <= _LONGEST_ENTRY)
-    with releasing_shuffles(spark):
-        words = counted.orderBy(F.desc("n"), "word").limit(lexicon_words).toArrow()["word"].to_pylist()
+    words = frequent_words(docs, lexicon_words)
     ids, counts = rules.encode(words)
-    bounds = arrays.offsets_of(counts)
-    entries = ((word.encode(), ids[bounds[at] : bounds[at + 1]].tolist()) for at, word in enumerate(words))
+    entries = zip(map(str.encode, words), arrays.to_lists(ids, arrays.offsets_of(counts)).to_pylist())
     lexicon = f"{output_folder(spark, output, 'lexicon')}/lexicon.arrow"
     save_arrays(lexicon, compile_transducer(entries))
     return Codec(rules, lexicon)
@@ -111,7 +119,7 @@ def decode(token_ids: Column | str, codec: Codec) -> Column:
 def round_trip(docs: DataFrame, codec: Codec, keep: Sequence[str] = ID) -> DataFrame:
     """:func:`encode` and :func:`decode` in one pass: ``packed_ids`` as training files hold them, and ``decoded``.
 
-    The ids are packed as little-endian unsigned 32-bit integers.
+    The ids are packed as little-endian unsigned 32-bit integers. Both are empty for a null or empty text.
     """
 
     def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
