@@ -42,7 +42,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_words(docs: DataFrame, most: int) -> list[str]:
+def frequent_words(docs: DataFrame, most: int) -> pa.Array:
     """The words of up to 64 bytes above the lowest count that leaves at most ``most`` of them.
 
     That count is read off the counts of counts. A top-k would gather the best words of every partition in one task.
@@ -50,7 +50,7 @@ def frequent_words(docs: DataFrame, most: int) -> list[str]:
     counted = stored(word_counts(docs).where(F.octet_length("word") <= _LONGEST_ENTRY), "word-counts")
     levels = counted.groupBy("n").count().orderBy(F.desc("n")).limit(most).toArrow()
     fitting = levels["n"].to_numpy()[np.cumsum(levels["count"].to_numpy()) <= most]
-    return counted.where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()["word"].to_pylist()
+    return counted.where(f"n >= {fitting[-1]}" if len(fitting) else "false").toArrow()["word"].combine_chunks()
 
 
 class Codec:
@@ -65,7 +65,7 @@ class Codec:
         distinct = words.strings().dictionary_encode()
         known, ids, counts = transduce(map_arrays(self.lexicon), *arrays.from_blobs(distinct.dictionary))
         firsts = arrays.offsets_of(counts)[:-1]
-        merged, counts[~known] = self.rules.encode(distinct.dictionary.filter(~known).to_numpy(zero_copy_only=False))
+        merged, counts[~known] = self.rules.encode(distinct.dictionary.filter(~known))
         firsts[~known] = len(ids) + arrays.offsets_of(counts[~known])[:-1]
 
         uses = distinct.indices.to_numpy()
@@ -91,7 +91,7 @@ def compile_codec(
     spark, rules = docs.sparkSession, MergeRules(tokenizer or default_tokenizer())
     words = frequent_words(docs, lexicon_words)
     ids, counts = rules.encode(words)
-    entries = zip(map(str.encode, words), arrays.to_lists(ids, arrays.offsets_of(counts)).to_pylist())
+    entries = zip(words.cast(pa.binary()).to_pylist(), arrays.to_lists(ids, arrays.offsets_of(counts)).to_pylist())
     lexicon = f"{output_folder(spark, output, 'lexicon')}/lexicon.arrow"
     save_arrays(lexicon, compile_transducer(entries))
     return Codec(rules, lexicon)

@@ -2,11 +2,13 @@
 
 import heapq
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
@@ -17,8 +19,8 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Below this, Unicode has long been fixed and has no combining marks, so every library treats a word alike.
-_END_OF_LATIN = "\u0250"
+# The Latin blocks have long been fixed and have no combining marks, so every library treats their words alike.
+_BEYOND_LATIN = r"[^\x00-\x{24F}]"
 _LONGEST_IN_STEP = 48
 _NO_MERGE = 1 << 30
 
@@ -55,12 +57,13 @@ class MergeRules:
         config = json.loads(source)
         pattern = _split_pattern(config)
         vocab, suffix = config["model"]["vocab"], config["model"]["end_of_word_suffix"]
-        self.latin_pieces = regex.compile(pattern)
+        self.latin_pieces = regex.compile(f" |{pattern}")
         self.normalizer = Tokenizer.from_str(source).normalizer
         self.splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
         self.special_ids = {token["content"]: token["id"] for token in config["added_tokens"]}
-        longest_first = sorted(self.special_ids, key=len, reverse=True)
-        self.specials = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        specials = [regex.escape(token) for token in sorted(self.special_ids, key=len, reverse=True)]
+        self.specials = regex.compile(f"({'|'.join(specials) or '(?!)'})")
+        self.unusual = "|".join([_BEYOND_LATIN, *specials])
 
         by_id = {number: token for token, number in (vocab | self.special_ids).items()}
         self.tokens = pa.array([by_id.get(number) for number in range(max(by_id) + 1)], pa.string())
@@ -71,26 +74,33 @@ class MergeRules:
         self.pairs, self.ranks = np.sort(pairs), np.append(np.argsort(pairs), _NO_MERGE)
         self.merged = np.array([vocab[left + right] for left, right in merges])
 
-    def encode(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of words without ASCII white space, end to end, and how many each word has."""
-        cut = pa.array([self._pieces(word) for word in words], pa.list_(pa.string()))
-        distinct = cut.flatten().dictionary_encode()
+        cut = pa.array(self._pieces(words), pa.string())
+        is_gap = pc.equal(cut, " ").to_numpy(zero_copy_only=False)
+        distinct = cut.filter(~is_gap).dictionary_encode()
         ids, counts = self._merge(distinct.dictionary)
-        pieces = distinct.indices.to_numpy()
-        per_word = np.diff(arrays.offsets_of(counts[pieces])[cut.offsets.to_numpy()])
+        pieces, word_ends = distinct.indices.to_numpy(), np.cumsum(~is_gap)[is_gap]
+        per_word = np.diff(arrays.offsets_of(counts[pieces])[word_ends], prepend=0)
         return ids[arrays.ranges(arrays.offsets_of(counts)[pieces], counts[pieces])].astype(np.int32), per_word
 
-    def _pieces(self, word: str) -> list[str]:
-        """The special tokens of a word and the normalised pieces between them. Merges never cross pieces."""
-        pieces = []
+    def _pieces(self, words: pa.Array) -> list[str]:
+        """Each word's special tokens and normalised pieces, which merges never cross, followed by a space."""
+        strings, pieces = words.to_numpy(zero_copy_only=False), []
+        unusual = pc.match_substring_regex(words, self.unusual).to_numpy(zero_copy_only=False)
+        for start, end in pairwise([*arrays.run_starts(unusual), len(words)]):
+            if unusual[start]:
+                pieces += [piece for word in strings[start:end] for piece in (*self._unusual_pieces(word), " ")]
+            else:
+                pieces += self.latin_pieces.findall(" ".join(strings[start:end]).lower() + " ")
+        return pieces
+
+    def _unusual_pieces(self, word: str) -> Iterator[str]:
         for place, part in enumerate(self.specials.split(word)):
             if place % 2:
-                pieces.append(part)
-            elif part.isascii() or max(part) < _END_OF_LATIN:
-                pieces += self.latin_pieces.findall(part.lower())
+                yield part
             else:
-                pieces += [piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
-        return pieces
+                yield from (piece for piece, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)))
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.ranks[arrays.find(self.pairs, left << 32 | right)]
@@ -100,7 +110,8 @@ class MergeRules:
         symbols, lasts = self.inner_bytes[data], offsets[1:] - 1
         symbols[lasts] = self.last_bytes[data[lasts]]
         lengths = np.diff(offsets)
-        singly = {at: self._merge_long(symbols[offsets[at] : offsets[at + 1]]) for at in _too_long(lengths)}
+        long = np.flatnonzero(lengths > _LONGEST_IN_STEP).tolist()
+        singly = {at: self._merge_long(symbols[offsets[at] : offsets[at + 1]]) for at in long}
         for token, number in self.special_ids.items():
             if (at := pieces.index(token).as_py()) >= 0:
                 singly[at] = [number]
@@ -151,7 +162,3 @@ class MergeRules:
                     if known[pair] != _NO_MERGE:
                         heapq.heappush(heap, known[pair] << 32 | left)
         return [symbol for symbol in symbols if symbol >= 0]
-
-
-def _too_long(lengths: np.ndarray) -> list[int]:
-    return np.flatnonzero(lengths > _LONGEST_IN_STEP).tolist()
