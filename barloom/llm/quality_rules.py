@@ -4,8 +4,9 @@
 ablations then work on the bits alone, so a changed policy costs a pass over the ledger and none over the corpus.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,18 +14,13 @@ from pyspark.sql import functions as F
 from barloom.llm.corpus import ID, let, unwrapped, wrapped
 from barloom.operators.relational import aggregate
 
-_SPACE = r"\x20\x09-\x0D"
+_SPACE = " \t\n\x0b\x0c\r"
 _REPEAT_WINDOW = 8
-_COUNTED_PATTERNS = {
-    "n_symbols": r"[#*$%&|<>]",
-    "n_exclamations": "!",
-    "n_letterless_words": rf"(?<![^{_SPACE}])[^\p{{L}}{_SPACE}]++(?![^{_SPACE}])",
-    "n_shouted_words": rf"\p{{Lu}}{{2}}[^{_SPACE}]*+",
-}
+_START_BITS = 31
 MEASUREMENTS = (
     *("n_words", "word_chars", "n_repeat_words", "n_stutters"),
     *("n_lines", "n_dup_lines", "n_bullet_lines", "n_ellipsis_lines"),
-    *_COUNTED_PATTERNS,
+    *("n_symbols", "n_exclamations", "n_letterless_words", "n_shouted_words"),
 )
 
 # When a document fails each rule. A rule's place is its bit in stored ledgers, so new rules go at the end.
@@ -73,59 +69,93 @@ def rule_ledger(docs: DataFrame, keep: Sequence[str] = ID) -> DataFrame:
     A null or empty text measures zero throughout and fails the length rules. Texts of any length are measured
     whole, repeated rows give repeated rows, and an empty table gives an empty ledger. Nothing is shuffled.
     """
-    text = F.coalesce("text", F.lit(""))
-    parts = F.struct(
-        F.regexp_extract_all(text, F.lit(f"[^{_SPACE}]+"), 0).alias("words"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
-    )
+    measured = _measure_parts(_cut_texts(wrapped(docs, keep, "text")))
     # A generator, so that a filter on the bits is not rewritten into a second measuring of the text.
-    measured = F.inline(F.transform(F.array(parts), lambda part: _measure(text, part["words"], part["lines"])))
+    ledger = measured.select("kept", F.inline(F.array(F.struct(*MEASUREMENTS))))
     bits = " + ".join(f"IF({failure}, {BITS[rule]}L, 0L)" for rule, failure in RULES.items())
-    ledger = wrapped(docs, keep, "text").select("kept", measured).withColumn("failed_rules", F.expr(bits))
-    return unwrapped(ledger, *MEASUREMENTS, "failed_rules")
+    return unwrapped(ledger.withColumn("failed_rules", F.expr(bits)), *MEASUREMENTS, "failed_rules")
+
+
+def _cut_texts(rows: DataFrame) -> DataFrame:
+    """Each text's ``words`` and ``lines``, and what can be counted without a lambda, so in generated code."""
+    text = spaced = F.coalesce("text", F.lit(""))
+    for space in _SPACE[1:]:
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    rows = rows.withColumns({"text": text, "spaced": F.concat(F.lit(" "), spaced, F.lit(" "))})
+    rows = rows.selectExpr("*", "split(spaced, ' ') AS pieces", "regexp_extract_all(text, '[#*$%&|<>!]', 0) AS marks")
+    return rows.select(
+        "kept",
+        F.array_remove("pieces", "").alias("words"),
+        F.split("text", "\n").alias("lines"),
+        (F.length("spaced") - F.size("pieces") + 1).alias("word_chars"),
+        F.size(F.array_remove("marks", "!")).alias("n_symbols"),
+        F.size("marks").alias("n_marks"),
+        F.regexp_count("spaced", F.lit(r" [^\p{L} ]++(?= )")).alias("n_letterless_words"),
+        F.regexp_count("spaced", F.lit(r"\p{Lu}\p{Lu}[^ ]*+")).alias("n_shouted_words"),
+    )
+
 
+def _measure_parts(parts: DataFrame) -> DataFrame:
+    words, lines, space = F.col("words"), F.col("lines"), F.lit(_SPACE)
+
+    def is_bullet(line: Column) -> Column:
+        return F.ltrim(line, space).substr(1, 2).rlike(r"^[-*•‣◦]\s")
 
-def _measure(text: Column, words: Column, lines: Column) -> Column:
     values = {
         "n_words": F.size(words),
-        "word_chars": F.length(F.array_join(words, "")),
-        "n_repeat_words": F.when(F.size(words) > _REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+        "n_repeat_words": _repeated_words(words, F.col("hashes")),
         "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦]\s"))),
+        "n_bullet_lines": F.size(F.filter(lines, is_bullet)),
         "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))),
-        **{name: F.regexp_count(text, F.lit(pattern)) for name, pattern in _COUNTED_PATTERNS.items()},
+        "n_exclamations": F.col("n_marks") - F.col("n_symbols"),
     }
-    return F.struct(*(values[name].cast("long").alias(name) for name in MEASUREMENTS))
+    worded = F.filter(lines, lambda line: F.ltrim(line, space) != "")
+    return parts.withColumns({"lines": worded, "hashes": _window_hashes(words)}).select(
+        "kept", *(values.get(name, F.col(name)).cast("long").alias(name) for name in MEASUREMENTS)
+    )
+
 
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. Words are hashed once, and runs of 1, 2 and 4 are then joined with the next such run."""
 
-def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice. Most texts have none, which hashes prove without a sort."""
-    starts = F.sequence(F.lit(1), F.size(words) - (_REPEAT_WINDOW - 1))
+    def doubled(runs: Column, width: int) -> Column:
+        return F.transform(runs, lambda run, place: run.bitwiseXOR(F.shiftleft(F.get(runs, place + width), width)))
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, _REPEAT_WINDOW)
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for step in range(_REPEAT_WINDOW.bit_length() - 1):
+        hashes = let(hashes, partial(doubled, width=1 << step))
+    return F.slice(hashes, 1, F.greatest(F.size(words) - (_REPEAT_WINDOW - 1), F.lit(0)))
 
-    def repeated_starts(windows: Column) -> Column:
+
+def _repeated_words(words: Column, hashes: Column) -> Column:
+    """How many words lie in a window that occurs twice.
+
+    Most texts have none, which distinct hashes prove. In the others, the windows that share 33 bits of their
+    hash are compared word by word, so a collision costs time and never changes the count.
+    """
+
+    def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (entry["words"] == before["words"]) | (entry["words"] == after["words"])
+            return key(entry).isin(key(F.get(entries, place - 1)), key(F.get(entries, place + 1)))
+
+        return F.filter(entries, has_twin)
 
-        return F.sort_array(F.transform(F.filter(windows, has_twin), lambda entry: entry["start"]))
+    def spelled_out(entry: Column) -> Column:
+        start = entry.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
+        return F.struct(F.shiftright(entry, _START_BITS), window.alias("window"), start.alias("start"))
 
     def covered(found: Column) -> Column:
         added = F.transform(found, lambda start, place: F.least(start - F.get(found, place - 1), F.lit(_REPEAT_WINDOW)))
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 
-    def count(hashes: Column) -> Column:
-        entries = F.zip_with(
-            hashes, starts, lambda key, start: F.struct(key, window(start).alias("words"), start.alias("start"))
-        )
-        exact = let(let(F.sort_array(entries), repeated_starts), covered)
-        return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
-
-    return let(F.transform(starts, lambda start: F.xxhash64(window(start))), count)
+    placed = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS).bitwiseOR(start))
+    suspects = let(F.sort_array(placed), partial(twins, key=lambda entry: F.shiftright(entry, _START_BITS)))
+    repeated = let(F.sort_array(F.transform(suspects, spelled_out)), partial(twins, key=lambda entry: entry["window"]))
+    exact = let(F.sort_array(repeated["start"]), covered)
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), exact).otherwise(0)
 
 
 def ablations(ledger: DataFrame, policies: Sequence[Policy] = POLICIES) -> DataFrame:

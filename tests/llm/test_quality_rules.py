@@ -1,6 +1,10 @@
 import random
 import re
 from collections import Counter
+from itertools import pairwise
+
+import regex
+from pyspark.sql import functions as F
 
 from barloom.llm import jobs
 from barloom.llm.quality_rules import BASE, BITS, POLICIES, RULES, STANDARD, STRICT, ablations, rule_ledger
@@ -45,6 +49,35 @@ def test_measurements_equal_a_count_by_hand(spark, tmp_path):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def style_by_hand(text):
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    return {
+        "n_stutters": sum(word == following for word, following in pairwise(words)),
+        "n_lines": len(lines),
+        "n_bullet_lines": sum(bool(re.match(r"\s*[-*•‣◦]\s", line, re.ASCII)) for line in lines),
+        "n_ellipsis_lines": sum(line.endswith(("...", "…")) for line in lines),
+        "n_exclamations": text.count("!"),
+        "n_letterless_words": sum(not any(map(str.isalpha, word)) for word in words),
+        "n_shouted_words": sum(bool(regex.search(r"\p{Lu}{2}", word)) for word in words),
+    }
+
+
+def test_measurements_of_style_equal_a_count_by_hand(spark):
+    chance = random.Random(1)
+    letters = [*"  \t\n\n\x0b\x0c\r\xa0aaÉB7!#-•…😀", "..."]
+    docs = [*enumerate("".join(chance.choices(letters, k=size)) for size in range(200)), *ODD_DOCS]
+    found = rule_ledger(frame(spark, docs)).select("doc_id", *style_by_hand(""))
+    assert bag(found) == bag((doc_id, *style_by_hand(text or "").values()) for doc_id, text in docs)
+
+
+def test_colliding_hashes_do_not_change_the_repeated_words(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda word: F.length(word).cast("long") % 2)
+    docs = [*enumerate([*JUNK.values(), prose(12, 2000), f"{prose(13, 9)} {prose(14, 500)} {prose(13, 9)}"])]
+    found = rule_ledger(frame(spark, docs)).select("doc_id", "n_repeat_words")
+    assert bag(found) == bag((doc_id, base_by_hand(text)[4]) for doc_id, text in docs)
+
+
 def test_each_rule_has_its_bit_and_clean_prose_passes_every_policy(spark):
     ledger = rule_ledger(frame(spark, [*enumerate(JUNK[rule] for rule in RULES), (99, prose(11, 300))]))
     masks = {row.doc_id: row.failed_rules for row in ledger.collect()}
