@@ -5,15 +5,20 @@ Each stage takes a session, what the stage before it kept, and the data folder.
 null or repeated id as a document of its own, passes nulls in other columns through, and maps no rows to no rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.llm import bpe
-from barloom.llm.corpus import DOCUMENT_COLUMNS, read_documents, stored
+from barloom.llm.corpus import DOCUMENT_COLUMNS, read_documents, releasing_shuffles
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.jaccard_join import drop_near_duplicates
 from barloom.llm.quality_rules import STANDARD, rule_ledger
 from barloom.llm.secret_scan import find_secrets
+from barloom.session import get_session, output_folder
+from barloom.sources.tables import BatchFolder
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,9 +59,44 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir``."""
-    docs = read_documents(spark, sf_dir)
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, each written as Parquet under ``output`` or ``spark.checkpoint.dir``.
+
+    Given the ``output`` of a stopped run, it goes on after the last finished stage. If the files of ``documents`` or
+    ``benchmark`` or the tokenizer's path have changed since, it starts afresh beside the old results.
+    """
+    results = BatchFolder(spark, output_folder(spark, output, "corpus-pipeline"))
+    docs, edition = read_documents(spark, sf_dir), _edition_of_inputs(spark, sf_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+        batch = f"{name}-{edition}"
+        if results.find(batch) is None:
+            writer = stage(spark, docs, sf_dir).write.format("parquet").option("compression", "zstd")
+            with releasing_shuffles(spark):
+                results.commit(writer, batch)
+        docs = spark.read.parquet(results.find(batch).path)
     return docs
+
+
+def _edition_of_inputs(spark: SparkSession, sf_dir: str) -> str:
+    """A hash of the paths, sizes and times of the input files. None of their columns is read."""
+    facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
+    docs, items = (spark.read.parquet(f"{sf_dir}/{name}.parquet").select(facts) for name in ("documents", "benchmark"))
+    files = docs.union(items).distinct().withColumn("tokenizer", F.lit(bpe.default_tokenizer()))
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """The command line: run the pipeline, and print how many documents each stage kept and where they are."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="where the stages write; give it again to resume a run")
+    given, spark = parser.parse_args(arguments), get_session()
+    run(spark, given.data, given.output)
+    results, edition = BatchFolder(spark, given.output), _edition_of_inputs(spark, given.data)
+    for name, _ in STAGES:
+        path = results.find(f"{name}-{edition}").path
+        print(name, spark.read.parquet(path).count(), path, sep="\t")
+
+
+if __name__ == "__main__":
+    main()
