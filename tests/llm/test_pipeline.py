@@ -56,3 +56,31 @@ def test_the_last_stage_encodes_odd_rows(spark):
 
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder(tmp_path, [])).count() == 0
+
+
+def test_a_stopped_run_resumes_and_changed_inputs_start_afresh(spark, tmp_path, monkeypatch, capsys):
+    started, output = [], str(tmp_path / "output")
+
+    def without(doc_id, condition="true"):
+        def stage(spark, docs, sf_dir):
+            started.append(doc_id)
+            return docs.where(f"doc_id != {doc_id} AND assert_true({condition}, 'stopped') IS NULL")
+
+        return f"without_{doc_id}", stage
+
+    data_dir = folder(tmp_path, [(n, prose(n, 5)) for n in range(4)], ITEMS)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1, "doc_id < 3")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, data_dir, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1)])
+    assert bag(corpus_pipeline.run(spark, data_dir, output).select("doc_id")) == [(2,), (3,)]
+    assert started == [0, 1, 1]
+
+    monkeypatch.setattr(corpus_pipeline, "get_session", lambda: spark)
+    corpus_pipeline.main(["--data", data_dir, "--output", output])
+    printed = [line.split("\t")[:2] for line in capsys.readouterr().out.splitlines()]
+    assert printed == [["without_0", "3"], ["without_1", "2"]] and started == [0, 1, 1]
+
+    folder(tmp_path, [(n, prose(n, 5)) for n in range(5)], ITEMS)
+    assert bag(corpus_pipeline.run(spark, data_dir, output).select("doc_id")) == [(2,), (3,), (4,)]
