@@ -8,6 +8,9 @@ _ROUNDING = 1e-11
 # Keeps a side whose weight is lost in rounding from dividing by zero.
 _LEAST_SPREAD = 1e-15
 
+# Features are summed a few at a time, so that about this many running sums stay in the processor's cache.
+_SUMS_AT_ONCE = 16_000
+
 
 class ExactCuts:
     """Every cut that can be the best, by ``feature`` and ``threshold``. Running sums in feature order weigh them.
@@ -24,36 +27,39 @@ class ExactCuts:
         apart = high - low > _ROUNDING * np.maximum(np.abs(high), 1)
         rankings = {order[no].tobytes() + apart[no].tobytes(): no for no in np.flatnonzero(apart.any(axis=1))[::-1]}
         features = np.array(sorted(rankings.values()), int)
-        self._order, tied = order[features], np.pad(~apart[features], ((0, 0), (1, 1)))
-        ends_a_run = (np.diff(y[self._order]) != 0) | tied[:, :-2] | tied[:, 2:]
-        ranking, place = np.nonzero(ends_a_run & apart[features])
-        self._last_left = ranking * len(x) + place
+        order, tied = order[features], np.pad(~apart[features], ((0, 0), (1, 1)))
+        ends_a_run = (np.diff(y[order]) != 0) | tied[:, :-2] | tied[:, 2:]
+        is_cut = np.pad(ends_a_run & apart[features], ((0, 0), (0, 1)))
+        ranking, place = np.nonzero(is_cut)
         self.feature = features[ranking]
         self.threshold = (low[self.feature, place] + high[self.feature, place]) / 2
-        self._running = np.empty(self._order.shape, complex)
-        self._left = np.empty((y.max() // 2 + 1, len(place)), complex)
-        self._work = np.empty((3, len(place)))
+        step = _SUMS_AT_ONCE // len(x) + 1
+        groups = (slice(first, first + step) for first in range(0, len(features), step))
+        self._groups = [(order[group], np.flatnonzero(is_cut[group])) for group in groups]
 
     def best(self, weights: np.ndarray) -> int:
-        """The cut that lowers the Gini impurity most, for weights that add up to 1.
-
-        The fall is the sum over classes of the squared surplus of the class on the left, over the product of the
-        sides' weights. The surpluses add up to 0, so that of the first class need not be summed.
-        """
+        """The first cut that lowers the Gini impurity most, for weights that add up to 1."""
         shares = np.bincount(self._y, weights)
-        lanes = [weights, *(weights * ((self._y == no) - shares[no]) for no in range(1, len(shares))), 0]
-        for left, real, imaginary in zip(self._left, lanes[0::2], lanes[1::2]):
-            # As complex numbers, two running sums cost little more than one.
-            (real + 1j * imaginary).take(self._order, out=self._running, mode="clip")
-            self._running.cumsum(axis=1, out=self._running).take(self._last_left, out=left, mode="clip")
-        weight, *surpluses = [part for left in self._left for part in (left.real, left.imag)][: len(shares)]
-        fall, spread, summed = self._work
-        np.multiply(surpluses[0], surpluses[0], out=fall)
-        for no, surplus in enumerate(surpluses[1:]):
-            np.add(summed if no else surpluses[0], surplus, out=summed)
-            fall += np.multiply(summed, surplus, out=spread)
-        np.multiply(np.subtract(1, weight, out=spread), weight, out=spread)
-        return int(np.divide(fall, np.maximum(spread, _LEAST_SPREAD, out=spread), out=fall).argmax())
+        lanes = [weights, *(weights * ((self._y == no) - shares[no]) for no in range(1, len(shares)))]
+        # As complex numbers, two running sums cost little more than one.
+        lanes[:2] = [lanes[0] + 1j * lanes[1]]
+        return int(np.concatenate([_falls(lanes, *group) for group in self._groups]).argmax())
 
     def goes_right(self, cut: int) -> np.ndarray:
         return self._columns[self.feature[cut]] > self.threshold[cut]
+
+
+def _falls(lanes: list[np.ndarray], order: np.ndarray, last_left: np.ndarray) -> np.ndarray:
+    """By how much each cut of some features lowers the impurity, up to a constant factor.
+
+    The fall is the sum over classes of the squared surplus of the class on the left, over the product of the
+    sides' weights. The surpluses add up to 0, so that of the first class need not be summed.
+    """
+    paired, *surpluses = (lane.take(order, mode="wrap").cumsum(axis=1).take(last_left, mode="wrap") for lane in lanes)
+    weight, summed = paired.real.copy(), paired.imag.copy()
+    fall = summed * summed
+    for surplus in surpluses:
+        summed += surplus
+        fall += summed * surplus
+    weight *= 1 - weight
+    return np.divide(fall, np.maximum(weight, _LEAST_SPREAD, out=weight), out=fall)

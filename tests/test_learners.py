@@ -8,6 +8,7 @@ import pytest
 from barloom.learners.base import Problem
 from barloom.learners.boosting import BoostedStumps
 from barloom.learners.chain import Chain, Search, fit_chains, searches_over
+from barloom.learners.cuts import ExactCuts
 from barloom.learners.forest import RandomForest
 from barloom.learners.networks import Lstm, Transformer
 from barloom.learners.perceptron import Perceptron
@@ -103,6 +104,16 @@ def test_every_stump_is_the_best_split_under_the_published_weight_update(n_class
         weights *= np.exp(-rate * (n_classes - 1) / n_classes * (coding * logs).sum(axis=1))
 
 
+@pytest.mark.parametrize("n_classes", [2, 3, 4])
+def test_the_best_cut_is_found_when_a_long_series_is_searched_a_few_features_at_a_time(n_classes):
+    random = np.random.default_rng(n_classes)
+    x, y = random.integers(12, size=(6000, 11)).astype(float), random.integers(n_classes, size=6000)
+    cuts = ExactCuts(x, y)
+    for weights in random.dirichlet(np.ones(len(y)), 5):
+        found = impurity(y, weights, ~cuts.goes_right(cuts.best(weights)))
+        assert found == pytest.approx(least_impurity(x, y, weights), abs=1e-12)
+
+
 def test_boosting_stops_after_a_perfect_stump_while_its_batch_goes_on():
     x, y = planted(200, 3)
     problems = [Problem(x, (x[:, 1] > 0).astype(int)), Problem(x[:, 2:], y)]
