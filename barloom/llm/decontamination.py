@@ -5,16 +5,20 @@ a byte string that can match only at word boundaries. The benchmark travels to t
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barloom.llm import arrays
-from barloom.llm.corpus import ID, columns_of, map_texts, stored, text_bytes, unwrapped, wrapped
+from barloom.llm.corpus import ID, columns_of, map_texts, text_bytes, unwrapped, wrapped
+from barloom.llm.mapped import map_object, save_object
 from barloom.llm.wu_manber import PatternSet
+from barloom.operators.relational import in_tasks
+from barloom.session import output_folder
 
 _SPACE = ord(" ")
 # Words are runs of ASCII letters and digits and of anything beyond ASCII.
@@ -57,57 +61,74 @@ class WindowMatcher:
         self.widths = widths[order][self.first_source]
         self.item_ids = items["item_id"].combine_chunks()
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
-        """Per text: the number of words, the places of those inside an occurrence, and the ids of the items found."""
-        data, spaces, bounds = _spaced(texts)
+    def find(self, data: np.ndarray, spaces: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """In spaced texts: the words inside an occurrence, and the pairs of a text and an item id found in it."""
         starts, windows = self.patterns.search(data)
         first_words = np.searchsorted(spaces, starts)
-        hit = np.zeros(len(spaces), bool)
-        hit[arrays.ranges(first_words, self.widths[windows])] = True
-        hit_words = np.flatnonzero(hit)
-        hit_bounds = np.searchsorted(hit_words, bounds)
-        places = hit_words - np.repeat(bounds[:-1], np.diff(hit_bounds))
-
+        words = arrays.ranges(first_words, self.widths[windows])
         rows, windows = _distinct_pairs(np.searchsorted(bounds, first_words, "right") - 1, windows)
         sources = self.sources[arrays.ranges(self.first_source[windows], self.n_sources[windows])]
         rows, items = _distinct_pairs(np.repeat(rows, self.n_sources[windows]), sources)
-        item_ids = arrays.to_lists(self.item_ids.take(items), np.searchsorted(rows, np.arange(len(texts) + 1)))
-        return np.diff(bounds) - 1, arrays.to_lists(places, hit_bounds), item_ids
+        return words, rows, self.item_ids.take(items)
 
 
 def _distinct_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.unique(firsts << 32 | seconds), 1 << 32)
 
 
+def _search(texts: pa.Array, matchers: Iterable[WindowMatcher]) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """Per text: the number of words, the places of those inside an occurrence, and the ids of the items found."""
+    data, spaces, bounds = _spaced(texts)
+    hit, found = np.zeros(len(spaces), bool), []
+    for matcher in matchers:
+        words, rows, item_ids = matcher.find(data, spaces, bounds)
+        hit[words] = True
+        found.append(pa.table({"row": rows, "item_id": item_ids}))
+
+    hit_words = np.flatnonzero(hit)
+    hit_bounds = np.searchsorted(hit_words, bounds)
+    places = arrays.to_lists(hit_words - np.repeat(bounds[:-1], np.diff(hit_bounds)), hit_bounds)
+    items = pa.concat_tables(found).sort_by("row")
+    item_bounds = np.searchsorted(items["row"].to_numpy(), np.arange(len(texts) + 1))
+    return np.diff(bounds) - 1, places, arrays.to_lists(items["item_id"].combine_chunks(), item_bounds)
+
+
+def _compile_parts(items: DataFrame, n_parts: int, window: int) -> list[str]:
+    """Have tasks build a matcher for each part of the items, and return their files in a new shared folder."""
+    folder = output_folder(items.sparkSession, None, "benchmark-windows")
+
+    def compile_part(part: pa.Table) -> pa.Table:
+        file = f"{folder}/{part['part'][0].as_py()}.arrow"
+        save_object(file, WindowMatcher(part, window))
+        return pa.table({"file": [file]})
+
+    dealt = items.selectExpr("*", f"pmod(xxhash64(item_id, text), {n_parts}) AS part")
+    return [row.file for row in in_tasks(dealt, ["part"]).applyInArrow(compile_part, "file string").collect()]
+
+
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, keep: Sequence[str] = ID, part_bytes: int = 2 << 20
 ) -> DataFrame:
     """One row per document: ``keep``, ``n_words``, ``hit_words`` (places from 0) and the sorted ``item_ids`` found.
 
     A window is ``window`` consecutive words of a ``benchmark`` row (``item_id``, ``text``), or all its words if it
-    has fewer. A word is hit if it lies in any occurrence of a window. The benchmark is measured first, and only
-    about ``part_bytes`` of it are sent out at a time; a larger one takes one pass over the corpus per part.
+    has fewer. A word is hit if it lies in any occurrence of a window. The benchmark is measured first. Up to
+    ``part_bytes`` of it travel with the tasks; a larger one is compiled by the executors, in parts of about that
+    size, into shared files that workers map. Either way the corpus is read once and neither shuffled nor written.
 
     A null or empty text has no words, on either side. An item without id still hits words but is not listed, and an
     id counts once however many rows it has. Texts of any length are searched whole. Repeated documents give repeated
     rows, no documents give no rows, and an empty benchmark hits nothing.
     """
     items = columns_of(benchmark, "item_id", "text").where("text != ''").distinct()
-    id_list = f"array<{items.schema['item_id'].dataType.simpleString()}>"
-    n_parts = max(1, math.ceil(text_bytes(items) / part_bytes))
-    rows = wrapped(docs, keep, "text").selectExpr(
-        "*", "CAST(array() AS array<int>) AS hit_words", f"CAST(array() AS {id_list}) AS item_ids"
-    )
-    for part in range(n_parts):
-        is_last = part == n_parts - 1
-        matcher = WindowMatcher(items.where(f"pmod(xxhash64(item_id, text), {n_parts}) = {part}").toArrow(), window)
-        carried = ["kept"] if is_last else ["kept", "text"]
-        columns = f"n_words long, new_words array<int>, new_ids {id_list}"
-        rows = map_texts(rows, matcher, columns, [*carried, "hit_words", "item_ids"]).selectExpr(
-            *carried,
-            "n_words",
-            "sort_array(array_union(hit_words, new_words)) AS hit_words",
-            "sort_array(array_compact(array_union(item_ids, new_ids))) AS item_ids",
-        )
-        rows = rows if is_last else stored(rows, "contamination")
-    return unwrapped(rows, "n_words", "hit_words", "item_ids")
+    n_parts = math.ceil(text_bytes(items) / part_bytes)
+    files = _compile_parts(items, n_parts, window) if n_parts > 1 else []
+    carried = [] if files else [WindowMatcher(items.toArrow(), window)]
+
+    def search(texts: pa.Array) -> tuple[np.ndarray, pa.Array, pa.Array]:
+        return _search(texts, carried or map(map_object, files))
+
+    columns = f"n_words long, hit_words array<int>, item_ids array<{items.schema['item_id'].dataType.simpleString()}>"
+    found = map_texts(wrapped(docs, keep, "text"), search, columns, ["kept"])
+    listed = found.withColumn("item_ids", F.sort_array(F.array_compact(F.array_distinct("item_ids"))))
+    return unwrapped(listed, "n_words", "hit_words", "item_ids")

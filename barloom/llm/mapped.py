@@ -2,15 +2,17 @@
 
 import hashlib
 import os
+import pickle
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import SparkFiles
+from pyspark import SparkFiles, cloudpickle
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
@@ -60,3 +62,17 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """The arrays of such a file, mapped and not copied."""
     row = pa.ipc.open_file(map_file(uri)).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}
+
+
+def save_object(uri: str, value: object) -> None:
+    """Pickle an object with its NumPy and Arrow arrays set apart, so that they can be mapped."""
+    buffers: list[pickle.PickleBuffer] = []
+    outline = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
+    parts = [outline, *(buffer.raw() for buffer in buffers)]
+    save_arrays(uri, {str(place): np.frombuffer(part, np.uint8) for place, part in enumerate(parts)})
+
+
+def map_object(uri: str) -> Any:
+    """Such an object, its arrays mapped and read-only. As with any pickle, read only what the job itself wrote."""
+    outline, *buffers = map_arrays(uri).values()
+    return pickle.loads(outline, buffers=buffers)

@@ -75,7 +75,7 @@ class PatternSet:
     """Non-empty byte strings, given end to end in ``data``, prepared for searching."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
-        self.data, self.starts, self.lengths = data, offsets[:-1], np.diff(offsets)
+        self.padded, self.starts, self.lengths = np.pad(data, (0, 8)), offsets[:-1], np.diff(offsets)
         eights, classes = arrays.eight_bytes(data), np.digitize(self.lengths, _LENGTH_CLASSES)
         self.tables = []
         for length_class in np.unique(classes):
@@ -85,7 +85,8 @@ class PatternSet:
 
     def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern number of every occurrence, overlapping ones included, in no order."""
-        eights, own = arrays.eight_bytes(text), arrays.eight_bytes(self.data)
+        eights = arrays.eight_bytes(text)
+        own = np.ndarray(len(self.padded) - 7, "<u8", self.padded, strides=(1,))
         found = [np.zeros((2, 0), np.int64)]
         for table in self.tables:
             for starts, patterns in table.suspects(eights):

@@ -69,6 +69,21 @@ def test_a_benchmark_in_parts_gives_the_same(spark):
     assert bag(find_contamination(docs, items, part_bytes=900)) == bag(find_contamination(docs, items))
 
 
+def test_many_parts_with_text_ids_take_one_pass_over_the_corpus(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    docs, items = frame(spark, DOCS), frame(spark, ITEMS).selectExpr("string(doc_id) AS item_id", "text")
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), items, part_bytes=20)
+    assert rows_read.value == 0
+    assert bag(found) == bag(find_contamination(docs, items))
+    assert rows_read.value == len(DOCS)
+
+
 @pytest.mark.parametrize("seed", range(6))
 def test_search_finds_every_occurrence(seed):
     chance = random.Random(seed)

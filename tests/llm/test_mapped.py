@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import fs
 from pyspark import SparkFiles
@@ -23,3 +24,10 @@ def test_a_file_in_a_remote_store_is_fetched_once_and_mapped(tmp_path, monkeypat
         numbers = mapped.map_arrays("store://shared/numbers.arrow")["numbers"]
         assert numbers.tolist() == [0, 1, 2, 3, 4] and not numbers.flags.writeable
     assert len(list(executor.iterdir())) == 1
+
+
+def test_an_object_comes_back_with_its_arrays_mapped(tmp_path):
+    mapped.save_object(f"{tmp_path}/object.arrow", (7, np.zeros(0), np.arange(5), pa.array(["a", None])))
+    number, nothing, numbers, names = mapped.map_object(f"{tmp_path}/object.arrow")
+    assert (number, nothing.tolist(), numbers.tolist(), names.to_pylist()) == (7, [], [0, 1, 2, 3, 4], ["a", None])
+    assert numbers.flags.aligned and not numbers.flags.writeable
