@@ -2,10 +2,11 @@
 
 Headers, notices and license files are compared with templates by the cosine of sparse TF-IDF vectors over words and
 word pairs, as a join on the term. A file that declares nothing inherits from the license files of its nearest
-ancestor directory, found by joining the prefixes of its path. Equal notices are scored once however many files
-carry them, and every join on a notice or a directory is salted.
+ancestor directory, found by joining the prefixes of its path. A notice, which is a text that speaks of licensing, is
+scored once however many files hold it, and every join on a notice or a directory is salted.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,14 +18,23 @@ from barloom.operators.relational import aggregate, fan_out_join, first_per_key
 
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser|[0-9.]+(txt)?))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*|\.(apache|bsd|cc0|[al]?gpl|isc|mit|mpl)[-v0-9.]*(clause)?)?"
+    r"(\.(txt|md|rst|lesser|[0-9.]+(txt)?))?$"
+)
+# What may stand between two words of wrapped text.
+_GAP = r"[\s#/*;%-]++"
 _CUE = (
-    r"(?i)licen[sc]|rights reserved|public domain|permission (?:is|to)|redistribut"
-    r"|(?:released|distributed) under|\bcc(?:0|.by)"
+    rf"(?i)licen[sc]|rights{_GAP}reserved|public{_GAP}domain|permission{_GAP}(?:is|to)|redistribut"
+    rf"|(?:released|distributed){_GAP}under|\bcc(?:0|.by|{_GAP}by)"
 )
 _COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
 _SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
+# In wrapped text, a new line can start a sentence only if its first word is capitalised.
+_WRAPPED_SENTENCE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?])\s|\n(?=[^\p{{L}}\n]*+\p{{Lu}}\p{{Ll}})"
+_COMMENT_EDGE = r"[\"']{3}|/\*|\*/|<!--|-->"
+_TASKS_PER_CORE = 2
 
 
 def scan_licenses(
@@ -37,16 +47,20 @@ def scan_licenses(
 
     ``templates`` are pairs of a license and a wording. A file's own license is that of its longest passage within
     ``min_cosine`` of a template; any grant beats a mere reservation of rights, and ties go to the first license by
-    name. ``inherited_from`` is the directory whose license files decided instead, with "" for the root. A license
-    file that matches nothing, like an empty one, gives ``NOASSERTION`` and hides the directories above it.
+    name. ``cosine`` is that of the license's closest passage. ``inherited_from`` is the directory whose license files
+    decided instead, with "" for the root. A license file that matches nothing, like an empty one, gives
+    ``NOASSERTION`` and hides the directories above it.
 
     Without any of these, all three are null. A null or empty text can only inherit, and a null path cannot.
-    Notices are found anywhere in texts of any length. Repeated rows give repeated rows, and no rows give none.
+    Wordings are found anywhere in texts of any length, however they are wrapped or commented. Repeated rows give
+    repeated rows, and no rows give none.
     """
     notices = stored(_notices(wrapped(files, keep, "path", "text")), "license-notices")
-    distinct = first_per_key(notices.where("notice IS NOT NULL").select("notice", "passages"), ["notice"], "notice")
-    matches = _best_matches(distinct, _template_vectors(files.sparkSession, templates), len(templates), min_cosine)
-    own = fan_out_join(notices.drop("passages"), matches, ["notice"], ["spread"], "left")
+    texts = notices.where("notice IS NOT NULL").select("notice", "is_license_file", "text")
+    longest = max((len(re.findall(r"[^\W_]+", text)) for _, text in templates), default=0)
+    passages = _passages(first_per_key(texts, ["notice"], "notice"), longest)
+    matches = _best_matches(passages, _template_vectors(files.sparkSession, templates), len(templates), min_cosine)
+    own = fan_out_join(notices.drop("text"), matches, ["notice"], ["spread"], "left")
     unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
     own = stored(own.withColumn("license", F.coalesce("license", unmatched)), "own-licenses")
     resolved = fan_out_join(own, _inheritance(own), ["directory"], ["spread"], "left").selectExpr(
@@ -59,20 +73,58 @@ def scan_licenses(
 
 
 def _notices(files: DataFrame) -> DataFrame:
-    """Each file's directory, and its passages that speak of licensing: comment blocks, their paragraphs, sentences."""
+    """Each file's directory and, if it speaks of licensing, its ``text`` and that text's key, ``notice``."""
     text, is_license_file = F.col("text"), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    blocks = F.when(is_license_file, F.array(text)).otherwise(F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0))
-    headers = F.flatten(F.transform(blocks, lambda block: F.array_append(F.split(block, _PARAGRAPH_BREAK), block)))
-    pieces = F.filter(F.concat(headers, F.split(text, _SENTENCE_BREAK)), lambda piece: piece.rlike(_CUE))
     steps = F.array_remove(F.array_remove(F.split(F.regexp_extract("path", "(?s)^(.*)/", 1), "/"), ""), ".")
     found = files.select(
         "kept",
         F.xxhash64("path", "text").alias("spread"),
         F.array_join(steps, "/").alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.when(text.rlike(_CUE), F.array_distinct(pieces)).alias("passages"),
+        F.when(text.rlike(_CUE), text).alias("text"),
     )
-    return found.withColumn("notice", F.when(F.size("passages") > 0, F.unhex(F.sha2(F.to_json("passages"), 256))))
+    return found.selectExpr("*", "unhex(sha2(string(is_license_file) || text, 256)) AS notice")
+
+
+def _parts(notices: DataFrame) -> DataFrame:
+    """Each notice in several ways, one per ``cut``: by paragraph, by sentence, and each header or line on its own."""
+    text = F.col("text")
+    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
+    blocks = F.when(F.col("is_license_file"), F.array(text)).otherwise(comments)
+    headers = F.flatten(F.transform(blocks, lambda block: F.array_append(F.split(block, _PARAGRAPH_BREAK), block)))
+    pieces = F.filter(F.concat(headers, F.split(text, _SENTENCE_BREAK)), lambda piece: piece.rlike(_CUE))
+    alone = F.transform(F.array_distinct(pieces), lambda piece: F.array(piece))
+    sentences = F.split(text, f"{_WRAPPED_SENTENCE_BREAK}|{_COMMENT_EDGE}")
+    cuts = F.concat(F.array(F.split(text, _PARAGRAPH_BREAK), sentences), alone)
+    # Notices are small for the work that they make, so Spark would gather them in too few tasks.
+    dealt = notices.repartition(_TASKS_PER_CORE * notices.sparkSession.sparkContext.defaultParallelism, "notice")
+    listed = dealt.select("notice", F.posexplode(cuts).alias("cut", "parts"))
+    parts = listed.selectExpr("notice", "cut", "posexplode(parts) AS (place, part)")
+    return parts.withColumn("n_words", F.regexp_count("part", F.lit(r"[\p{L}\d]++"))).where("n_words > 0")
+
+
+def _passages(notices: DataFrame, longest: int) -> DataFrame:
+    """One row per part, and per run of neighbouring parts, that speaks of licensing.
+
+    A wording that reaches from a run's first part to its last covers all between them. So the runs with up to
+    ``longest`` words in between, the length of the longest template, hold every wording whole wherever it lies.
+    """
+    in_order = Window.partitionBy("notice", "cut").orderBy("place")
+    in_reach = Window.partitionBy("notice", "cut").orderBy("start").rangeBetween(0, longest)
+    placed = _parts(notices).withColumns(
+        {"start": F.sum("n_words").over(in_order) - F.col("n_words"), "before": F.lag("part").over(in_order)}
+    )
+    cued = placed.withColumn("has_cue", F.concat_ws(" ", "before", "part").rlike(_CUE))
+    near = cued.withColumns(
+        {"ahead": F.collect_list("part").over(in_reach), "has_cue": F.max("has_cue").over(in_reach)}
+    )
+    runs = near.where("has_cue").selectExpr("*", "explode(sequence(0, IF(before IS NULL, 0, size(ahead)))) AS extent")
+    passages = runs.selectExpr(
+        "notice",
+        "concat_ws(':', cut, place, extent) AS passage",
+        "IF(extent = 0, part, concat_ws(' ', before, slice(ahead, 1, extent))) AS text",
+    )
+    return passages.where(F.col("text").rlike(_CUE))
 
 
 def _terms(passage: Column) -> Column:
@@ -96,16 +148,22 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     return aggregate(weighted, ["term", "idf"], "collect_list(struct(template, license, weight)) AS weights")
 
 
-def _best_matches(notices: DataFrame, vectors: DataFrame, n_templates: int, min_cosine: float) -> DataFrame:
+def _best_matches(passages: DataFrame, vectors: DataFrame, n_templates: int, min_cosine: float) -> DataFrame:
     """For each notice that matches: the ``license``, the ``cosine``, and the ``rank`` of that evidence, least first."""
-    passages = notices.select("notice", F.posexplode("passages").alias("passage", "text"))
     terms = passages.select("notice", "passage", F.explode(_terms(F.col("text"))).alias("term"))
     counts = aggregate(terms, ["notice", "passage", "term"], "1 + ln(count(*)) AS tf")
     # The templates are a parameter, so their size is fixed. A term that none has still lengthens the passage.
-    weighted = counts.join(F.broadcast(vectors), "term", "left").selectExpr(
-        "notice", "passage", "weights", f"tf * coalesce(idf, 1 + ln(1 + {n_templates}) / 2) AS value"
+    weighted = counts.join(F.broadcast(vectors.drop("weights")), "term", "left").selectExpr(
+        "notice", "passage", "term", "idf", f"tf * coalesce(idf, 1 + ln(1 + {n_templates}) / 2) AS value"
+    )
+    measured = weighted.selectExpr(
+        "*",
+        "sqrt(sum(value * value) OVER (PARTITION BY notice, passage)) AS length",
+        "sqrt(sum(IF(idf IS NULL, 0, value * value)) OVER (PARTITION BY notice, passage)) AS known",
     )
-    products = weighted.selectExpr("*", "sqrt(sum(value * value) OVER (PARTITION BY notice, passage)) AS length")
+    # No cosine exceeds the share of a passage's length that lies in the templates' terms (Cauchy-Schwarz).
+    possible = measured.where(F.expr("known / length") >= min_cosine - 1e-9)
+    products = possible.join(F.broadcast(vectors.drop("idf")), "term")
     cosines = aggregate(
         products.selectExpr("notice", "passage", "value", "length", "inline(weights)"),
         ["notice", "passage", "template", "license"],
@@ -113,8 +171,9 @@ def _best_matches(notices: DataFrame, vectors: DataFrame, n_templates: int, min_
         "round(sum(value * weight), 9) AS evidence",
     )
     nearest = first_per_key(cosines.where(F.col("cosine") >= min_cosine), ["notice", "passage"], "cosine DESC, license")
+    found = aggregate(nearest, ["notice", "license"], "max(cosine) AS cosine", "max(evidence) AS evidence")
     rank = f"struct(license = '{PROPRIETARY}' AS reserves, -evidence AS weakness, license, cosine)"
-    return aggregate(nearest, ["notice"], f"min({rank}) AS rank").select("*", "rank.license", "rank.cosine")
+    return aggregate(found, ["notice"], f"min({rank}) AS rank").select("*", "rank.license", "rank.cosine")
 
 
 def _inheritance(own: DataFrame) -> DataFrame:

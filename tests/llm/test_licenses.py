@@ -1,5 +1,6 @@
 import math
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -78,6 +79,46 @@ def test_the_cosine_equals_dense_tf_idf(scanned):
     assert next(row.cosine for row in scanned if row.path == "notice") == pytest.approx(best)
 
 
+def wrap(wording, width=76, between="\n\n"):
+    return between.join(textwrap.fill(sentence, width) for sentence in re.split(r"(?<=[.:]) (?=[A-Z])", wording))
+
+
+def test_wrapped_headers_are_scored_whole_in_any_layout(spark):
+    # Files and holders made up for the test.
+    holder, code = "Copyright Nobody. All rights reserved.", "\n".join(f"x{no} = f(y{no}, 3)" for no in range(150))
+    layouts = {
+        "docstring.py": lambda grant: f'"""A tool.\n\n{holder}\n\n{wrap(grant)}\n"""\n{code}',
+        "plain.txt": lambda grant: f"{prose(4, 300)}\n\n{holder}\n\n{wrap(grant)}\n\n{prose(5, 300)}",
+        "dense.txt": lambda grant: "\n".join([prose(6, 300), wrap(grant, 40, "\n"), prose(7, 300)]),
+        "bare.c": lambda grant: f"/*\n{holder}\n{wrap(grant)}\n*/\n{code}",
+        "page.html": lambda grant: f"<!--\n{wrap(grant)}\n-->\n<p>Hello</p>".replace("\n", "\r\n"),
+    }
+    names = ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0")
+    files = [(f"{name}/{file}", layout(GRANTS[name]), name) for name in names for file, layout in layouts.items()]
+    rows = scan_licenses(file_rows(spark, files)).collect()
+    assert {row.path: row.license for row in rows} == {path: name for path, _, name in files}
+    assert min(row.cosine for row in rows) == pytest.approx(1)
+
+
+def test_a_wrapped_cue_and_a_license_file_named_after_its_license(spark):
+    # Files made up for the test.
+    files = [
+        ("p/LICENSE.BSD", f"All rights reserved.\n\n{wrap(GRANTS['BSD-2-Clause'])}", "BSD-2-Clause", None),
+        ("p/x.py", "", "BSD-2-Clause", "p"),
+        ("q/license.mit.py", "", None, None),
+        ("q/free.sh", "# " + GRANTS["Unlicense"].replace("public ", "public\n# "), "Unlicense", None),
+    ]
+    assert bag(scan_licenses(file_rows(spark, files)).drop("cosine")) == bag((f[0], *f[2:]) for f in files)
+
+
+def test_a_long_wording_of_many_paragraphs_with_one_cue_is_scored_whole(spark):
+    clauses = [" ".join(f"word{clause}x{no}" for no in range(10)) for clause in range(30)]
+    wording = "\n\n".join([*clauses[:20], "The garden license applies.", *clauses[20:]])
+    files = file_rows(spark, [("x", f"{prose(8, 500)}\n\n{wording}\n\n{prose(9, 500)}")])
+    [row] = scan_licenses(files, [("Garden", wording)]).collect()
+    assert (row.license, row.cosine) == ("Garden", pytest.approx(1))
+
+
 def test_own_templates_and_a_license_at_the_root(spark):
     files = file_rows(spark, [("LICENSE", "The garden licence applies"), ("x/y", ""), ("z", ""), (None, "")])
     result = scan_licenses(files, [("Garden", "the garden license applies")]).drop("cosine")
