@@ -6,8 +6,10 @@ from typing import NamedTuple
 import regex
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+# What every email address holds, masked or not, and what every IP address without a digit holds.
+_AT_MARK, _COLON_MARK = r"@|(?i:[\[(]at[\])]| at )", r":[A-Fa-f]"
 # Every candidate holds one of these, so a text without any need not be searched.
-TRIGGER = r"[0-9@]|::|(?i)[ \[(]dot[ \])]"
+TRIGGER = rf"[0-9]|{_AT_MARK}|{_COLON_MARK}"
 
 _CONTEXT = 32
 _MOST_GROUPS = 7
@@ -57,7 +59,7 @@ _STRICT = {
 STRICT_KINDS = tuple(_STRICT)
 
 _AT, _DOT = r"(?: ?[\[(]at[\])] ?| at | ?@ ?)", r"(?: ?[\[(]dot[\])] ?| dot )"
-_MASKED = regex.compile(r"(?i)[ \[(]dot[ \])]| @|@ ")
+_MASKED, _COLON = regex.compile(_AT_MARK), regex.compile(_COLON_MARK)
 _MASKED_EMAIL = regex.compile(
     rf"(?i)(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:(?:{_DOT}|\.)[\w-]{{1,63}}+){{1,4}}"
 )
@@ -77,7 +79,7 @@ def candidates(text: str) -> Iterator[Span]:
             yield from (Span(kind, *found.span(), True) for found in pattern.finditer(text) if is_valid(found[0]))
     loose = [
         ("email", _MASKED_EMAIL, _MASKED.search(text)),
-        ("ip", _ADDRESS, runs or "::" in text),
+        ("ip", _ADDRESS, runs or _COLON.search(text)),
         ("iban", _IBAN, runs),
     ]
     for kind, pattern, is_possible in loose:
@@ -109,6 +111,7 @@ IMPERSONAL_CUES = (
     *("order", "invoice", "serial", "version", "build", "isbn", "doi", "tracking"),
     *("sku", "part", "total", "price", "pages", "date", "timestamp", "population"),
 )
+_BRACKETED_AT = regex.compile(r"(?i)[\[(]at[\])]")
 _WORD = regex.compile(r"\p{L}+")
 _DATE = regex.compile(r"(?:19|20)\d\d[ ./-](?:\d\d?[./-]\d\d?|(?:19|20)\d\d)\b|\d\d?[./-]\d\d?[./-](?:19|20)\d\d\b")
 _PHONE_LAYOUT = regex.compile(r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}")
@@ -126,6 +129,7 @@ def features(text: str, span: Span) -> list[float]:
         *(len(value), len(digits), len(sizes), sizes[0], sizes[-1], min(sizes), max(sizes), int(digits[:1] or -1)),
         *(value.count(mark) for mark in (" ", "-", ".", "/", ":", "::", "+", "[", "@", "dot")),
         value.count("(") != value.count(")"),
+        bool(_BRACKETED_AT.search(value)),
         span.kind == "card" and passes_luhn(digits),
         span.kind == "iban" and iban_remainder(value) == 1,
         _are_octets(value),

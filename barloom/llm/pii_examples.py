@@ -11,7 +11,10 @@ Annotated = tuple[str, set[tuple[str, int, int]]]
 # In a layout, these marks stand for a random character each, and ~ for a random name.
 _MARKS = {"#": string.digits, "%": "23456789", "&": "0123456789abcdef", "^": string.ascii_uppercase}
 _PERSONAL = {
-    "email": ("~@~.example", "~ [at] ~ [dot] example", "~(at)~(dot)test", "~.~ at ~ dot example", "~## @ ~.example"),
+    "email": (
+        *("~@~.example", "~ [at] ~ [dot] example", "~(at)~(dot)test", "~.~ at ~ dot example", "~## @ ~.example"),
+        *("~ [at] ~.example", "~(at)~.test", "~.~[at]~.example", "~ (at) ~.~.test"),
+    ),
     "ip": (
         *("1##.%#.#.1##", "%#[.]1##[.]%#[.]#", "1##.#.%#[.]%#"),
         *("2001:db8:&&&&::&&&", "2001:db8:&&:&&&&:&:&&&&:&&&:&&&&"),
@@ -34,11 +37,13 @@ _IMPERSONAL = (
     *("&&:&&:&&", "~ at ~.example dot", "%##.%##.9##.%##", "#####-####"),
     *(layout for layouts in _AMBIGUOUS.values() for layout in layouts),
 )
+# Without values side by side, the trees would learn that a number next to another is never personal.
+_LISTED_SHARE = 0.25
 _FILLERS = "the a of and to in is was for with on by from we it this our my see or not new last".split()
 
 
 def made_up_examples(count: int, seed: int = 0) -> Iterator[Annotated]:
-    """Sentences with one value each, half of them personal, with the spans that are."""
+    """Sentences with a value each, half of them personal, with the spans that are. Some list a second personal one."""
     chance = random.Random(seed)
     for _ in range(count):
         kind = chance.choice(KINDS) if chance.random() < 0.5 else None
@@ -48,7 +53,14 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Annotated]:
         cue = [chance.choice(CUES[kind] if kind else IMPERSONAL_CUES) + chance.choice(["", ":", " is", " no."])]
         before = "".join(f"{word} " for word in _words(chance) + cue * announced)
         after = " ".join([chance.choice(["", "", ".", ","]), *_words(chance)])
-        yield before + value + after, {(kind, len(before), len(before) + len(value))} if kind else set()
+        text = before + value
+        spans = {(kind, len(before), len(text))} if kind else set()
+        if kind and chance.random() < _LISTED_SHARE:
+            kind = chance.choice(KINDS)
+            value = _filled(chance.choice(_PERSONAL[kind]), kind, chance)
+            text += f" {value}"
+            spans.add((kind, len(text) - len(value), len(text)))
+        yield text + after, spans
 
 
 def _name(chance: random.Random) -> str:

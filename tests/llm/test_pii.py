@@ -4,12 +4,13 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from barloom.llm import jobs
+from barloom.llm import jobs, pii_candidates
 from barloom.llm.boosted_trees import BoostedTrees, platt_scaling, threshold_for
 from barloom.llm.pii import find_personal_data, fit_span_model
-from barloom.llm.pii_candidates import candidates
+from barloom.llm.pii_candidates import TRIGGER, candidates
 from barloom.llm.pii_examples import made_up_examples
 from tests.llm.texts import ODD_DOCS, bag, folder, frame, prose, with_clashes
 
@@ -53,6 +54,18 @@ def test_strict_spans_equal_the_plain_patterns():
         assert [span[:3] for span in candidates(text) if span.strict] == strict_by_hand(text), text
 
 
+def test_the_gates_skip_no_candidate(monkeypatch):
+    # Addresses made up for the test.
+    ats = (" [at] ", "(at)", "[AT]", " (At) ", " at ", " AT ", "@", " @ ")
+    texts = [f"kim{at}mail{dot}example" for at in ats for dot in (".", " dot ", "[dot]", " (DOT) ")]
+    texts += ["fdab:beef:cafe:face:feed:fade:bead:deaf", "FDAB::CAFE", *jumbles(1000)]
+    searched = pc.match_substring_regex(texts, TRIGGER).to_pylist()
+    gated = [list(candidates(text)) if is_searched else [] for text, is_searched in zip(texts, searched)]
+    for gate in ("_MASKED", "_COLON"):
+        monkeypatch.setattr(pii_candidates, gate, re.compile(""))
+        assert gated == [list(candidates(text)) for text in texts]
+
+
 def test_report_keeps_every_strict_span(spark, tmp_path):
     def expected(doc_id, text):
         spans = strict_by_hand(text or "")
@@ -73,10 +86,15 @@ def test_held_out_examples_are_found_precisely(model):
     assert right > 0.97 * sum(map(len, truths)) and right > 0.97 * sum(map(len, found))
 
 
+# Personal data made up for the test.
 @pytest.mark.parametrize(
     ("text", "redacted"),
     [
         ("Ring (202) 555-0143 or write to kim [at] mail [dot] example.", "Ring <PHONE> or write to <EMAIL>."),
+        ("kim [at] mail.example", "<EMAIL>"),
+        ("Ask kim(at)mail.example or kim.lee [AT] mail.example.", "Ask <EMAIL> or <EMAIL>."),
+        ("Have a look at docs.example for more", None),
+        ("From +1 (202) 555-0143 198.51.100.204 today", "From <PHONE> <IP> today"),
         ("Please call 2025550143 today", "Please call <PHONE> today"),
         ("😀 paid with 3782 822463 10005, from 2001:db8:1f::a7", "😀 paid with <CARD>, from <IP>"),
         ("SSN: 000-12-3456 and +12025550100@sms.example", "SSN: <SSN> and <EMAIL>"),
