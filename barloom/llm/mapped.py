@@ -33,6 +33,13 @@ def writing(uri: str) -> Iterator[pa.NativeFile]:
     system.move(draft, path)
 
 
+def read_file(uri: str) -> pa.Buffer:
+    """A file's bytes, for one use: mapped from a mounted folder, else read without leaving a copy on the executor."""
+    system, path = _locate(uri)
+    with pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path) as source:
+        return source.read_buffer()
+
+
 def map_file(uri: str) -> pa.Buffer:
     """A file's bytes, read-only. Pages are loaded on first use and shared by all workers of a machine.
 
