@@ -9,13 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe, kneser_ney, neighbour_voting, pii, quality_rules, secret_scan, toxicity
+from barloom.llm import bpe, kneser_ney, merkle, neighbour_voting, pii, quality_rules, secret_scan, toxicity
+from barloom.llm.conversations import repair_conversations, repair_report
 from barloom.llm.corpus import columns_of, read_documents
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.jaccard_join import JaccardJoin
 from barloom.llm.labelled import held_out
 from barloom.llm.pii_candidates import STRICT_KINDS
 from barloom.llm.shingles import Similarity
+from barloom.llm.token_store import TokenStore
 
 
 def jaccard_components(spark: SparkSession, data_dir: str, words: int = 3, percent: int = 90) -> DataFrame:
@@ -103,6 +105,29 @@ def quality_scores(spark: SparkSession, data_dir: str, threshold: float = 0.7) -
     return _predictions(neighbour_voting.score_by_neighbours(docs, voters), threshold)
 
 
+def token_file_report(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all ids as compressed shards, and read back each document's ``start``, ``n_tokens`` and ``ids_crc32``."""
+    store = TokenStore.write(read_documents(spark, data_dir), output, tokenizer)
+    return store.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(packed_ids) AS ids_crc32")
+
+
+def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per conversation of ``conversations``: its faults, and the cost, audit and digest of its repair."""
+    return repair_report(repair_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
+def manifest_report(
+    spark: SparkSession, data_dir: str, copy: DataFrame | None = None, output: str | None = None
+) -> DataFrame:
+    """Build the manifest of the documents, and fold each row of a ``copy``, by default themselves, to its root."""
+    docs = read_documents(spark, data_dir)
+    siblings = f"sha2(replace(array_join(proof, ''), '{merkle.OWN}'), 256) AS proof_sha256"
+    checked = merkle.Manifest.build(docs, output).verify(docs if copy is None else copy)
+    return checked.selectExpr("doc_id", "leaf", "subroot", "root", siblings, "folded_root", "verified")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, label: str) -> DataFrame:
     return columns_of(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id", label).where(~held_out(4))
 
