@@ -54,6 +54,17 @@ PER_CLASS_METRICS = _per_class(ATTACH_PREDICTIONS)
 CLASSIFICATION_METRICS = _metrics(ATTACH_PREDICTIONS)
 TRAIN_VALIDATION_ACCURACY = accuracy_log(ATTACH_PREDICTIONS)
 
+_DAY = "make_timestamp(epoch_us(scored_at))::DATE"
+SCORING_DAYS = f"SELECT DISTINCT {RUN}, {_DAY} AS scored_day FROM predictions WHERE split_name = 'validation'"
+
+# Each day's figures are worked out from scratch, as if the day were a split of its own.
+METRICS_AS_OF_EACH_DAY = _metrics(f"""
+SELECT {RUN}, scored_day AS split_name, true_class, predicted
+FROM (FROM predictions JOIN ({SCORING_DAYS}) USING ({RUN}) WHERE {_DAY} <= scored_day
+      QUALIFY row_number() OVER (PARTITION BY {RUN}, trade_date, scored_day ORDER BY scored_at DESC) = 1) logged
+JOIN ({TRUE_CLASSES}) USING (symbol, target_name, trade_date)
+WHERE logged.split_name = 'validation' AND predicted BETWEEN 1 AND if(ends_with(target_name, 'dir'), 2, 3)""")
+
 CONFUSION_MATRICES = f"""
 SELECT {_GROUP}, truth.class_no AS true_class, guess.class_no AS predicted, truth.caption AS true_caption,
        guess.caption AS predicted_caption,

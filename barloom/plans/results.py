@@ -3,11 +3,16 @@
 The sheet is the table ``results_ledger``, or the CSV file given as ``csv``.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from barloom.functions.series import day, utc_day
 from barloom.operators import searches, sheet
 from barloom.operators.baselines import baseline_scores
 from barloom.operators.features import IS_VALIDATION, label_table
+from barloom.operators.history import run_versions
+from barloom.operators.predictions import RUN_KEY
 from barloom.operators.relational import salted_join
 from barloom.plans import evaluation
 from barloom.session import output_folder, spread
@@ -67,7 +72,7 @@ def append_ledger_results(
 ) -> DataFrame:
     """Grow the ``ledger`` by the sheet's figures and by the validation metrics of the logged predictions.
 
-    Only what the ledger lacks is appended, so a later run adds what is new and a restart adds nothing twice.
+    A run whose figures have changed is appended again with all ten rows, and a restart adds nothing twice.
     """
     ledger = Ledger(spark, f"{output_folder(spark, output, 'append_ledger_results')}/ledger")
     stored = sheet.tidy(_entries(spark, data_dir, csv)).where("target_name IS NOT NULL")
@@ -83,14 +88,43 @@ def append_ledger_results(
 def ledger_report(
     spark: SparkSession, data_dir: str, *, ledger: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """Pivot a ledger into the analyst's wide report, one row per run. Of repeated figures, the highest shows.
+    """Pivot a ledger into the analyst's wide report, one row per run, as its newest entry has it.
 
     ``ledger`` is the folder of any job's ledger. Without one, :func:`append_ledger_results` builds it first.
     """
     if ledger is None:
         output = output_folder(spark, output, "ledger_report")
         append_ledger_results(spark, data_dir, output=output)
-    return sheet.ledger_report(Ledger(spark, ledger or f"{output}/ledger").read())
+    return sheet.ledger_report(Ledger(spark, ledger or f"{output}/ledger").latest())
+
+
+def ledger_run_history(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ledger: str | None = None,
+    last_day: date | str | None = None,
+    output: str | None = None,
+) -> DataFrame:
+    """Record every scoring and rescoring of a run in the ``ledger``, with its validation figures as of that day.
+
+    Only the UTC days up to ``last_day`` that the ledger lacks are appended, so give it a day that is over. Returns
+    all dated entries, numbered per run; :func:`ledger_report` shows the last of each.
+    """
+    log = read_table(spark, data_dir, "predictions")
+    due = log if last_day is None else log.where(f"{utc_day('scored_at')} <= {day(last_day)}")
+    book = Ledger(spark, ledger or f"{output_folder(spark, output, 'ledger_run_history')}/ledger")
+    book.record_days(run_versions(due, read_bars(spark, data_dir)))
+    run = f"PARTITION BY {', '.join(RUN_KEY)}"
+    return book.read().where("scored_day IS NOT NULL").selectExpr(
+        *RUN_KEY,
+        f"dense_rank() OVER ({run} ORDER BY scored_day) AS version_no",
+        "scored_day",
+        f"scored_day = max(scored_day) OVER ({run}) AS is_latest",
+        "n_rows",
+        "metric",
+        "metric_value",
+    )
 
 
 def best_vs_baseline(spark: SparkSession, data_dir: str, *, csv: str | None = None) -> DataFrame:

@@ -1,7 +1,7 @@
 """The jobs on the results sheet, the ledger and past searches in DuckDB SQL."""
 
 from barloom.functions.confusion import METRICS
-from barloom.plans.evaluation_sql import CLASSIFICATION_METRICS
+from barloom.plans.evaluation_sql import CLASSIFICATION_METRICS, METRICS_AS_OF_EACH_DAY, RUN, SCORING_DAYS
 
 _RECORDS = r"""
 SELECT * REPLACE (try_cast(regexp_extract(exp_round, '^(\d{1,9})(,0)?$', 1) AS INT) AS exp_round),
@@ -77,6 +77,14 @@ SELECT origin, entry_id, model_id, NULL::VARCHAR AS run_key, symbol, model_name,
        {_figures("max(metric_value)")}, NULL::DOUBLE AS training_seconds, NULL::DOUBLE AS prediction_seconds
 FROM ({APPEND_LEDGER_RESULTS}) GROUP BY origin, entry_id, model_id, symbol, model_name, exp_round"""
 
+LEDGER_RUN_HISTORY = f"""
+FROM (SELECT {RUN}, (row_number() OVER by_day)::INT AS version_no, scored_day,
+             lead(scored_day) OVER by_day IS NULL AS is_latest, coalesce(n_rows, 0) AS n_rows, {", ".join(METRICS)}
+      FROM ({SCORING_DAYS})
+      LEFT JOIN (SELECT *, split_name AS scored_day FROM ({METRICS_AS_OF_EACH_DAY})) USING ({RUN}, scored_day)
+      WINDOW by_day AS (PARTITION BY {RUN} ORDER BY scored_day))
+UNPIVOT INCLUDE NULLS (metric_value FOR metric IN ({", ".join(METRICS)}))"""
+
 _ACCURACIES = f"""
 FROM ({TIDY_RESULTS}) WHERE metric = 'accuracy' AND target_name IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY entry_id, target_name ORDER BY cell_no) = 1"""
