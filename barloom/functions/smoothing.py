@@ -1,12 +1,16 @@
 """Indicators that feed on their own previous value, which no window function can express.
 
-Each takes one series, oldest bar first, and returns its values from the end of the warm-up on.
+Each takes one series, oldest bar first, and returns its values from the end of the warm-up on. All that a
+recursion remembers goes through a :class:`~barloom.functions.carry.Carry`, so it can be saved and resumed.
 """
 
 import math
+from functools import partial
 
 import numpy as np
 
+from barloom.functions.carry import FROM_SCRATCH, Carry
+
 # Kaufman's smoothing constants for a perfect trend and for pure noise.
 _KAMA_FAST, _KAMA_SLOW = 2 / 3, 2 / 31
 
@@ -14,6 +18,7 @@ _KAMA_FAST, _KAMA_SLOW = 2 / 3, 2 / 31
 _OUTER_TAP, _INNER_TAP = 0.0962, 0.5769
 _SHORTEST_CYCLE, _LONGEST_CYCLE = 6, 50
 _FIRST_CYCLE_BAR = 37
+_FILTER_DEPTH = 6
 
 Values = float | np.ndarray
 
@@ -31,7 +36,7 @@ def decayed_sum(keep: Values, terms: np.ndarray) -> np.ndarray:
     return sums
 
 
-def exponential_average(values: np.ndarray, period: int) -> np.ndarray:
+def exponential_average(values: np.ndarray, period: int, carry: Carry = FROM_SCRATCH) -> np.ndarray:
     """The exponential average, seeded with the mean of the first ``period`` values.
 
     The recursion runs on the average's distance from the value, so a constant series stays exact.
@@ -41,10 +46,10 @@ def exponential_average(values: np.ndarray, period: int) -> np.ndarray:
     keep = 1 - 2 / (period + 1)
     terms = keep * (values[period - 2 : -1] - values[period - 1 :])
     terms[0] = (values[:period] - values[period - 1]).sum() / period
-    return values[period - 1 :] + decayed_sum(keep, terms)
+    return values[period - 1 :] + carry.run(partial(decayed_sum, keep), terms)
 
 
-def adaptive_average(prices: np.ndarray, period: int) -> np.ndarray:
+def adaptive_average(prices: np.ndarray, period: int, carry: Carry = FROM_SCRATCH) -> np.ndarray:
     """Kaufman's average: the straighter the last ``period`` moves, the faster it follows the price."""
     if len(prices) <= period:
         return prices[:0]
@@ -53,33 +58,40 @@ def adaptive_average(prices: np.ndarray, period: int) -> np.ndarray:
     distance = np.abs(prices[period:] - prices[:-period])
     efficiency = np.divide(distance, path, out=np.ones_like(path), where=path > 0)
     keep = 1 - (efficiency * (_KAMA_FAST - _KAMA_SLOW) + _KAMA_SLOW) ** 2
-    return prices[period:] + decayed_sum(keep, -keep * moves[period - 1 :])
+    return prices[period:] + carry.run(partial(decayed_sum, keep), -keep * moves[period - 1 :])
 
 
-def directional_index(high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int) -> np.ndarray:
+def directional_index(
+    high: np.ndarray, low: np.ndarray, close: np.ndarray, period: int, carry: Carry = FROM_SCRATCH
+) -> np.ndarray:
     """Wilder's DX. Where it is undefined, the previous value stands, and 0 at first."""
     if len(close) <= period:
         return close[:0]
 
     def wilder_total(daily: np.ndarray) -> np.ndarray:
-        return decayed_sum(1 - 1 / period, np.append(daily[: period - 1].sum(), daily[period - 1 :]))[1:]
+        terms = np.append(daily[: period - 1].sum(), daily[period - 1 :])
+        return carry.run(partial(decayed_sum, 1 - 1 / period), terms)[1:]
+
+    def last_defined(values: np.ndarray) -> np.ndarray:
+        return np.append(0.0, values[values != -1])[np.cumsum(values != -1)]
 
     up, down = high[1:] - high[:-1], low[:-1] - low[1:]
     plus = wilder_total(np.where((up > 0) & (up > down), up, 0.0))
     minus = wilder_total(np.where((down > 0) & (down > up), down, 0.0))
     # The true range cancels out of the ratio; all that matters is whether there has been any.
-    has_range = np.logical_or.accumulate((high[1:] != close[:-1]) | (low[1:] != close[:-1]))
+    has_range = carry.run(np.logical_or.accumulate, (high[1:] != close[:-1]) | (low[1:] != close[:-1]))
     defined = has_range[period - 1 :] & (plus + minus > 0)
-    values = 100 * (np.abs(plus - minus)[defined] / (plus + minus)[defined])
-    return np.append(0.0, values)[np.cumsum(defined)]
+    values = np.full(len(plus), -1.0)
+    values[defined] = 100 * (np.abs(plus - minus)[defined] / (plus + minus)[defined])
+    return carry.run(last_defined, values)
 
 
-def trendline(prices: np.ndarray) -> np.ndarray:
+def trendline(prices: np.ndarray, carry: Carry = FROM_SCRATCH) -> np.ndarray:
     """Ehlers' instantaneous trendline: the mean price over the dominant cycle, lightly smoothed."""
     if len(prices) <= _FIRST_CYCLE_BAR:
         return prices[:0]
     smooth = np.append(np.zeros(_FIRST_CYCLE_BAR), _four_bar_average(prices[_FIRST_CYCLE_BAR - 3 :]))
-    lengths = np.floor(_dominant_cycle(smooth) + 0.5)
+    lengths = np.floor(_dominant_cycle(smooth, carry) + 0.5)
     distances = np.zeros(len(prices))
     for age in range(1, int(lengths.max())):
         distances[age:] += (prices[:-age] - prices[age:]) * (lengths[age:] > age)
@@ -96,12 +108,17 @@ def _hilbert(now: Values, two_back: Values, four_back: Values, six_back: Values)
     return _OUTER_TAP * now + _INNER_TAP * two_back - _INNER_TAP * four_back - _OUTER_TAP * six_back
 
 
-def _dominant_cycle(smooth: np.ndarray) -> np.ndarray:
+def _dominant_cycle(smooth: np.ndarray, carry: Carry) -> np.ndarray:
     """The homodyne discriminator. Each bar's filter gain depends on the last period, hence the loop."""
     filtered_prices = _hilbert(*(np.roll(smooth, age) for age in (0, 2, 4, 6))).tolist()
-    detrended, filtered, quadrature, cycle = ([0.0] * len(smooth) for _ in range(4))
-    period = real = imaginary = last_i = last_q = 0.0
-    for t in range(_FIRST_CYCLE_BAR, len(smooth)):
+    detrended, filtered, quadrature, cycle = delay_lines = [[0.0] * len(smooth) for _ in range(4)]
+    first, running = _FIRST_CYCLE_BAR, [(0.0,) * 5]
+    if carry.resumes:
+        first, running = len(smooth) - carry.n_new, [carry.recall(5)]
+        for line in delay_lines:
+            line[first - _FILTER_DEPTH : first] = carry.recall(_FILTER_DEPTH)
+    period, real, imaginary, last_i, last_q = running[0]
+    for t in range(first, len(smooth)):
         gain = 0.075 * period + 0.54
         detrended[t] = filtered_prices[t] * gain
         filtered[t] = _hilbert(detrended[t], detrended[t - 2], detrended[t - 4], detrended[t - 6])
@@ -117,6 +134,10 @@ def _dominant_cycle(smooth: np.ndarray) -> np.ndarray:
         measured = _clamp(math.tau / turn if turn else period, 0.67 * period, 1.5 * period)
         period = 0.2 * _clamp(measured, _SHORTEST_CYCLE, _LONGEST_CYCLE) + 0.8 * period
         cycle[t] = 0.33 * period + 0.67 * cycle[t - 1]
+        running.append((period, real, imaginary, i, q))
+    carry.follow(running)
+    for line in delay_lines:
+        carry.follow(line, _FILTER_DEPTH)
     return np.array(cycle)
 
 

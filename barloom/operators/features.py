@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from barloom.functions.numbers import array
 from barloom.functions.series import SYMBOL, day, row_no, years_before
 from barloom.operators.labels import forward_returns, label, return_column
-from barloom.operators.recursive import RECURSIVE_KINDS, recursive_values
+from barloom.operators.recursive import RECURSIVE_KINDS, recursive_values, resumed_values
 from barloom.operators.relational import aggregate
 from barloom.operators.rolling import rolling_value, with_recent_bars
 from barloom.session import keep_wide_stages_compiled
@@ -42,15 +42,26 @@ def with_packed_features(
     return rows.where(f"row_no >= {spec.warmup}").selectExpr(*kept, f"{packed} AS features")
 
 
+def with_resumed_features(bars: DataFrame, spec: FeatureSpec, alongside: Sequence[str]) -> DataFrame:
+    """Like :func:`with_features` for tails of series, adding the ``state`` of ``recursive.resumed_values``.
+
+    Values within the warm-up, or up to a saved state, mean nothing and are left for the caller to drop.
+    """
+    rows, kept = _with_helpers(bars, spec, SYMBOL, alongside, resumed=True)
+    derived = (f"{_value(feature, spec)} AS {feature.name}" for feature in spec.features if feature.kind != "raw")
+    return rows.selectExpr(*kept, *derived, "_recursive.state")
+
+
 def _with_helpers(
-    bars: DataFrame, spec: FeatureSpec, keys: Sequence[str], alongside: Sequence[str]
+    bars: DataFrame, spec: FeatureSpec, keys: Sequence[str], alongside: Sequence[str], resumed: bool = False
 ) -> tuple[DataFrame, list[str]]:
     """The bars with everything that :func:`_value` reads, and the names of the columns that are no helpers."""
     keep_wide_stages_compiled(bars.sparkSession)
     rows = with_recent_bars(bars.drop("row_no"), spec, keys, alongside)
     kept = [f"`{name}`" for name in rows.columns if name in bars.columns or not name.startswith("_")]
-    if recursive := [feature for feature in spec.features if feature.kind in RECURSIVE_KINDS]:
-        rows = rows.select("*", recursive_values(recursive, spec).alias("_recursive"))
+    recursive = [feature for feature in spec.features if feature.kind in RECURSIVE_KINDS]
+    if recursive or resumed:
+        rows = rows.select("*", (resumed_values if resumed else recursive_values)(recursive, spec).alias("_recursive"))
     return rows, kept
 
 

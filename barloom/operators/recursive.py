@@ -5,12 +5,14 @@ Only four columns cross into Python, and a task holds one series at a time.
 
 from collections.abc import Iterator, Sequence
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from barloom.functions.carry import FROM_SCRATCH, Carry
 from barloom.functions.smoothing import adaptive_average, directional_index, exponential_average, trendline
 from barloom.spec import Feature, FeatureSpec
 
@@ -29,15 +31,40 @@ def recursive_values(features: Sequence[Feature], spec: FeatureSpec) -> Column:
     def recursive_indicators(
         batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]],
     ) -> Iterator[pa.Array]:
-        for positions, price, high, low in _whole_series(batches):
-            if not np.array_equal(positions, np.arange(len(positions))):
-                raise ValueError("recursive indicators need each series whole and in date order")
-            yield pa.StructArray.from_arrays(list(_evaluate(features, blends, price, high, low)), names)
+        for series in _whole_series(batches):
+            yield pa.StructArray.from_arrays(list(_evaluate(features, blends, *_numbers(series), FROM_SCRATCH)), names)
 
     # A value depends on the rows before it, so no filter may be moved below this call.
     return recursive_indicators.asNondeterministic()("row_no", spec.price, "high_price", "low_price")
 
 
+def resumed_values(features: Sequence[Feature], spec: FeatureSpec) -> Column:
+    """Like :func:`recursive_values`, going on after the row that has a ``saved_state``, if the series has one.
+
+    The struct also has the ``state`` of every row that ``keeps_state``, which must lie past the warm-up.
+    """
+    names = [feature.name for feature in features]
+    blends = _exponential_blends(spec.t3_volume_factor)
+
+    @F.arrow_udf(f"struct<{''.join(f'{name}: double, ' for name in names)}state: array<double>>")
+    def resumed_indicators(
+        batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array, pa.Array, pa.Array]],
+    ) -> Iterator[pa.Array]:
+        for *series, saved, keeps_state in _whole_series(batches):
+            carry, padding = Carry(), 0
+            if (anchor := saved.is_valid().index(True).as_py()) >= 0:
+                # Stand-ins for the bars that are not read let every recursion start before the saved state.
+                carry, padding = Carry(saved[anchor].as_py(), len(saved) - 1 - anchor), spec.warmup
+            padded = np.pad(_numbers(series), ((0, 0), (padding, 0)), "edge")
+            values, states = _evaluate(features, blends, *padded, carry)[:, padding:], [None] * len(saved)
+            for place in np.flatnonzero(keeps_state):
+                states[place] = carry.state(len(saved) - 1 - place)
+            yield pa.StructArray.from_arrays([*values, pa.array(states, pa.list_(pa.float64()))], [*names, "state"])
+
+    inputs = "row_no", spec.price, "high_price", "low_price", "saved_state", "keeps_state"
+    return resumed_indicators.asNondeterministic()(*inputs)
+
+
 def _exponential_blends(v: float) -> dict[str, dict[int, float]]:
     """Each exponential kind as weights on the average smoothed once, twice and so on."""
     t3 = {3: (1 + v) ** 3, 4: -3 * v * (1 + v) ** 2, 5: 3 * v**2 * (1 + v), 6: -(v**3)}
@@ -49,20 +76,29 @@ def _exponential_blends(v: float) -> dict[str, dict[int, float]]:
     }
 
 
-def _whole_series(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[np.ndarray]:
-    """Re-cut Arrow batches at the rows whose first column, the position in the series, is 0."""
-    pending: list[np.ndarray] = []
+def _whole_series(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[list[pa.Array]]:
+    """The other columns of Arrow batches, re-cut where the first, the position in the series, is 0."""
+
+    def joined(pieces: list[list[pa.Array]]) -> list[pa.Array]:
+        positions, *others = map(pa.concat_arrays, zip(*pieces))
+        if not np.array_equal(positions, np.arange(len(positions))):
+            raise ValueError("recursive indicators need each series whole and in date order")
+        return others
+
+    pending: list[list[pa.Array]] = []
     for columns in batches:
-        block = np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
-        continuation, *beginnings = np.split(block, np.flatnonzero(block[0] == 0), axis=1)
-        if continuation.size:
-            pending.append(continuation)
-        for beginning in beginnings:
-            if pending:
-                yield np.hstack(pending)
-            pending = [beginning]
+        begins = columns[0].to_numpy() == 0
+        for start, end in pairwise(sorted({0, *np.flatnonzero(begins).tolist(), len(begins)})):
+            if pending and begins[start]:
+                yield joined(pending)
+                pending = []
+            pending.append([column[start:end] for column in columns])
     if pending:
-        yield np.hstack(pending)
+        yield joined(pending)
+
+
+def _numbers(columns: Sequence[pa.Array]) -> np.ndarray:
+    return np.array([column.to_numpy(zero_copy_only=False) for column in columns], dtype=float)
 
 
 def _evaluate(
@@ -71,10 +107,11 @@ def _evaluate(
     price: np.ndarray,
     high: np.ndarray,
     low: np.ndarray,
+    carry: Carry,
 ) -> np.ndarray:
     @cache
     def smoothed(period: int, times: int) -> np.ndarray:
-        return exponential_average(smoothed(period, times - 1), period) if times else price
+        return exponential_average(smoothed(period, times - 1), period, carry) if times else price
 
     columns = np.zeros((len(features), len(price)))
     for column, feature in zip(columns, features):
@@ -85,10 +122,10 @@ def _evaluate(
             parts = blends[feature.kind].items()
             values = sum(weight * smoothed(feature.period, times)[-defined:] for times, weight in parts)
         elif feature.kind == "kama":
-            values = adaptive_average(price, feature.period)
+            values = adaptive_average(price, feature.period, carry)
         elif feature.kind == "dx":
-            values = directional_index(high, low, price, feature.period)
+            values = directional_index(high, low, price, feature.period, carry)
         else:
-            values = trendline(price)
+            values = trendline(price, carry)
         column[-defined:] = values[-defined:]
     return columns
