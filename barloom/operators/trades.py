@@ -52,10 +52,14 @@ class TradingRules:
         return direction_target(self.horizon)
 
 
-def as_signals(predicted: DataFrame, bars: DataFrame, rules: TradingRules, capital: float) -> DataFrame:
-    """Those direction predictions, at most one per strategy and day, whose outcome is known, ready for trading."""
+def check_capital(capital: float) -> None:
     if not 0 < capital < float("inf"):
         raise ValueError(f"capital must be a positive amount, got {capital}")
+
+
+def as_signals(predicted: DataFrame, bars: DataFrame, rules: TradingRules, capital: float) -> DataFrame:
+    """Those direction predictions, at most one per strategy and day, whose outcome is known, ready for trading."""
+    check_capital(capital)
     targets = [rules.target]
     truth = outcomes(bars, targets, [f"{row_no()} AS row_no", *exits(rules.horizon)])
     judged = with_outcomes(of_targets(predicted, targets), truth, targets).where("hit IS NOT NULL")
@@ -63,19 +67,26 @@ def as_signals(predicted: DataFrame, bars: DataFrame, rules: TradingRules, capit
 
 
 def with_trades(
-    signals: DataFrame, keys: Sequence[str], rules: TradingRules, buy: str = "predicted = 2"
+    signals: DataFrame,
+    keys: Sequence[str],
+    rules: TradingRules,
+    buy: str = "predicted = 2",
+    earlier_trades: str = "0",
+    opening: str | None = None,
 ) -> DataFrame:
     """Add each buy's trade; the new columns are null on other signals.
 
     A lane reinvests all it has, so a stake is the lane's first times the product of its earlier price
-    ratios, and no trade has to wait for the one before it.
+    ratios, and no trade has to wait for the one before it. A strategy that has made ``earlier_trades`` goes on
+    from the ``opening`` balance of each ``lane``, instead of an equal share of its capital.
     """
     buys = f"count_if({buy}) {in_order(keys, 'ROWS UNBOUNDED PRECEDING')}"
-    numbered = signals.selectExpr("*", f"if({buy}, int({buys}) - 1, NULL) AS trade_no")
+    numbered = signals.selectExpr("*", f"if({buy}, {earlier_trades} + int({buys}) - 1, NULL) AS trade_no")
     laned = numbered.selectExpr("*", f"trade_no % {rules.lanes} AS lane", "price AS entry_price")
     earlier = Window.partitionBy(*keys, "lane").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, -1)
     grown = laned.withColumn("_growth", F.product(F.expr("exit_price / price")).over(earlier))
-    stake = f"if(lane IS NULL, NULL, capital / {rules.lanes} * coalesce(_growth, 1D))"
+    opening = opening or f"capital / {rules.lanes}"
+    stake = f"if(lane IS NULL, NULL, {opening} * coalesce(_growth, 1D))"
     return grown.selectExpr("* EXCEPT (_growth)", f"{stake} AS invested").selectExpr(
         "*",
         "invested / price AS quantity",

@@ -2,7 +2,7 @@
 
 from barloom.plans import indicators_sql
 from barloom.plans.bars_sql import BY_DATE, CLEAN_BARS, IS_COMPLETE, JUDGED_FILES, JUDGED_LINES, NUMBERS_WITHOUT_NAN
-from barloom.plans.evaluation_sql import ATTACH_PREDICTIONS
+from barloom.plans.evaluation_sql import ATTACH_PREDICTIONS, RUN
 
 CURRENT_BARS = f"""
 SELECT symbol, trade_date, {NUMBERS_WITHOUT_NAN}, {IS_COMPLETE} AND adj_close > 0 AS usable,
@@ -32,3 +32,28 @@ MONTHLY_ACCURACY = f"""
 SELECT model_id, target_name, date_trunc('month', trade_date)::DATE AS month_start, count(*) AS n_rows,
        count(*) FILTER (hit) AS n_hits, n_hits / n_rows AS accuracy
 FROM ({ATTACH_PREDICTIONS}) GROUP BY model_id, target_name, month_start"""
+
+PAPER_ACCOUNTS = f"""
+WITH prices AS MATERIALIZED (
+    SELECT symbol, trade_date, adj_close AS price, lead(adj_close, 10) OVER ({BY_DATE}) AS exit_price
+    FROM ({CLEAN_BARS})),
+signals AS MATERIALIZED (
+    FROM (FROM predictions WHERE target_name = 'y_10d_dir'
+          QUALIFY row_number() OVER (PARTITION BY {RUN}, trade_date ORDER BY scored_at DESC) = 1)
+    JOIN prices USING (symbol, trade_date) WHERE predicted IN (1, 2)),
+lanes AS (
+    SELECT model_id, symbol, 1000 * coalesce(product(exit_price / price), 1) AS balance,
+           max(price) FILTER (exit_price IS NULL) AS open_at
+    FROM (SELECT *, row_number() OVER (PARTITION BY model_id, symbol ORDER BY trade_date) % 10 AS lane
+          FROM signals WHERE predicted = 2) GROUP BY model_id, symbol, lane)
+SELECT model_id, symbol, n_judged, n_pending, n_hits, n_closed, n_open, valued_on,
+       coalesce(held * quote, 0) AS open_value, 10000 + coalesce(change, 0) AS cash, cash + open_value AS equity
+FROM (SELECT model_id, symbol, count(exit_price) AS n_judged, count(*) - n_judged AS n_pending,
+             count(*) FILTER ((exit_price > price) = (predicted = 2)) AS n_hits,
+             count(exit_price) FILTER (predicted = 2) AS n_closed, count(*) FILTER (predicted = 2) - n_closed AS n_open
+      FROM signals GROUP BY model_id, symbol)
+JOIN (SELECT symbol, max(trade_date) AS valued_on, arg_max(price, trade_date) AS quote FROM prices GROUP BY ALL)
+    USING (symbol)
+LEFT JOIN (SELECT model_id, symbol, sum(balance / open_at) AS held,
+                  sum(if(open_at IS NULL, balance, 0) - 1000) AS change FROM lanes GROUP BY ALL)
+    USING (model_id, symbol)"""

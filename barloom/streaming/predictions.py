@@ -1,5 +1,7 @@
 """The stream of logged predictions: every model's accuracy, month by month."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barloom.operators.bars import of_same_days
@@ -12,7 +14,8 @@ from barloom.spec import BAR_KEY, TARGETS
 from barloom.streaming.runner import process_stream, stored_matches
 
 _MONTH_KEY = ["model_id", "target_name", "month_start"]
-_VERDICTS = "model_id bigint, symbol string, target_name string, trade_date date, scored_at timestamp, hit boolean"
+_VERDICTS = """model_id bigint, symbol string, target_name string, trade_date date, scored_at timestamp, predicted int,
+    hit boolean"""
 _FIGURES = "model_id bigint, target_name string, month_start date, n_rows bigint, n_hits bigint"
 
 
@@ -23,7 +26,8 @@ def stream_prediction_accuracy(
 
     The table ``verdicts`` holds whether each prediction in force was a hit. A batch takes the verdicts
     that it replaces out of the table ``figures`` and puts its own in, so months are never recounted. The true
-    classes are worked out into the table ``outcomes`` once, and again only if the bars' files change.
+    classes are worked out into the table ``outcomes`` once, and again only if the bars' files change. Then all
+    stored predictions are judged anew, so one that was logged before its outcome counts as soon as that is known.
     """
     output = output_folder(spark, output, "stream_prediction_accuracy")
     verdicts = KeyedTable(spark, f"{output}/verdicts", PREDICTION_KEY, _VERDICTS, bucket_by="model_id")
@@ -31,10 +35,18 @@ def stream_prediction_accuracy(
     known = KeyedTable(spark, f"{output}/outcomes", BAR_KEY, bucket_by="symbol")
     if known.edition != (feed := version_of(spark, data_dir, "daily_bars")):
         known.replace(outcomes(read_bars(spark, data_dir)), feed)
+    if verdicts.edition != feed:
+        judged_anew = with_outcomes(verdicts.read().drop("hit"), known.read(), how="left")
+        verdicts.replace(judged_anew.select(*verdicts.schema.names), feed)
+    if figures.edition != feed:
+        sums = "sum(n_rows) AS n_rows", "sum(n_hits) AS n_hits"
+        figures.replace(aggregate(_signed(verdicts.read(), +1), _MONTH_KEY, *sums), feed)
+    # A batch that was stopped halfway before such a recount must count again after it.
+    recount = hashlib.sha256(feed.encode()).hexdigest()[:16]
 
     def receive(batch: DataFrame, name: str) -> None:
         with cached(latest_predictions(of_targets(batch, TARGETS))) as logged:
-            count(logged, name)
+            count(logged, f"{name}-{recount}")
 
     def count(logged: DataFrame, name: str) -> None:
         truth = filter_by_keys(of_same_days(known.read(near=logged), logged), logged.select("symbol").distinct())
