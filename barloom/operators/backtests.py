@@ -11,9 +11,9 @@ from barloom.operators.bars import coverage
 from barloom.operators.features import can_be_judged, returns_for, with_packed_features
 from barloom.operators.labels import exits, label
 from barloom.operators.relational import aggregate, fan_out_join, shuffled
-from barloom.operators.stumps import ballots, model_verdicts, tally
+from barloom.operators.scorers import Scorer
 from barloom.operators.trades import TradingRules
-from barloom.spec import BAR_NUMBERS, MODEL_FEATURES, FeatureSpec
+from barloom.spec import BAR_NUMBERS, FeatureSpec
 
 REQUEST = ("request_id",)
 DEFAULT_DAYS, LONGEST_DAYS, DEFAULT_CAPITAL = 365, 7300, 10_000.0
@@ -93,10 +93,10 @@ def price_summary(periods: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def with_model_status(periods: DataFrame, judged: DataFrame, rules: TradingRules) -> DataFrame:
+def with_model_status(periods: DataFrame, scorer: Scorer, rules: TradingRules) -> DataFrame:
     """Also refuse the valid requests whose model is unknown, predicts something else, or cannot vote."""
     verdict = f"if(target_name = '{rules.target.name}', coalesce(reason, 'ok'), 'wrong_target')"
-    models = model_verdicts(judged).selectExpr("model_id", f"{verdict} AS model_status")
+    models = scorer.verdicts().selectExpr("model_id", f"{verdict} AS model_status")
     return fan_out_join(periods, models, ["model_id"], REQUEST, "left").selectExpr(
         "* EXCEPT (status, model_status)",
         f"if({_IS_VALID}, coalesce(model_status, 'unknown_model'), status) AS status",
@@ -104,38 +104,26 @@ def with_model_status(periods: DataFrame, judged: DataFrame, rules: TradingRules
 
 
 def request_signals(
-    periods: DataFrame,
-    bars: DataFrame,
-    judged: DataFrame,
-    rules: TradingRules,
-    spec: FeatureSpec = MODEL_FEATURES,
-    warmup_years: int = 2,
+    periods: DataFrame, bars: DataFrame, scorer: Scorer, rules: TradingRules, warmup_years: int = 2
 ) -> DataFrame:
     """Each valid request as a strategy: its model's prediction on every bar of its period.
 
     A request is a series of its own, since its start decides where the indicators are seeded. From there
     on everything is partitioned by request, so neither a popular symbol nor a popular model is a hot key.
     """
-    target = rules.target
-    series = request_bars(periods, bars, warmup_years)
-    ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
-    rows = with_packed_features(series, spec, REQUEST, ahead)
-    packed = rows.where(f"{can_be_judged([target])} AND trade_date >= start_date").selectExpr(
-        "request_id",
-        "trade_date",
-        "capital",
-        "exit_date",
-        "exit_price",
-        "features",
-        f"{spec.price} AS price",
-        f"{label(target)} AS true_class",
-    )
+    target, series = rules.target, request_bars(periods, bars, warmup_years)
+    described = [*REQUEST, "trade_date", "capital", "price", "exit_date", "exit_price", "true_class"]
+
+    def rows_of(spec: FeatureSpec) -> DataFrame:
+        ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
+        rows = with_packed_features(series, spec, REQUEST, ahead)
+        signals = rows.where(f"{can_be_judged([target])} AND trade_date >= start_date")
+        priced = signals.selectExpr("*", f"{spec.price} AS price", f"{label(target)} AS true_class")
+        return priced.select(*described, "features")
+
     asked = periods.where(_IS_VALID).select("request_id", "model_id")
-    voters = fan_out_join(asked, ballots(judged, "model_id", targets=[target]), ["model_id"], REQUEST)
-    pairs = packed.join(shuffled(voters), "request_id")
-    carried = ["capital", "price", "exit_date", "exit_price", "true_class"]
-    signals = tally(pairs, [*REQUEST, "trade_date"], carried, [target])
-    return signals.selectExpr("* EXCEPT (scores)", "predicted = true_class AS hit")
+    scored = scorer.on_series(rows_of, asked, "request_id", target)
+    return scored.selectExpr(*described, "predicted", "predicted = true_class AS hit")
 
 
 def unanswered(periods: DataFrame, answers: DataFrame) -> DataFrame:

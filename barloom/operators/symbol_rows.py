@@ -42,15 +42,20 @@ class SymbolRows:
         return to_scored(self.epoch_day[rows], self.is_train[rows], self.labels[target_name][rows], chances)
 
 
+def likeliest_class(chances: np.ndarray) -> np.ndarray:
+    """The class, from 1, of each row of probabilities. Of two classes, the second needs more than a half."""
+    best = chances[:, 1] > 0.5 if chances.shape[1] == 2 else chances.argmax(axis=1)
+    return best.astype(np.int32) + 1
+
+
 def to_scored(epoch_day: np.ndarray, is_train: np.ndarray, y: np.ndarray, chances: np.ndarray) -> Scored:
     """A value of ``SCORED_TYPE`` from the rows' class probabilities."""
-    best = chances[:, 1] > 0.5 if chances.shape[1] == 2 else chances.argmax(axis=1)
     return {
         "epoch_day": epoch_day,
         "is_train": is_train,
         "true_class": y + 1,
         "prob_up": chances[:, -1].copy(),
-        "predicted": best.astype(np.int32) + 1,
+        "predicted": likeliest_class(chances),
     }
 
 

@@ -1,6 +1,7 @@
 """Jobs that keep, identify and apply the saved models. Nothing here refits anything.
 
-The models are those of the catalogue, or of the store that a training or deployment job wrote, given as ``models``.
+The models are the boosted ones of the catalogue, or any in the store of a training or deployment job, given as
+``models``: stumps, forests and perceptrons, with any stages and features.
 """
 
 from collections.abc import Sequence
@@ -12,17 +13,16 @@ from barloom.functions.text import run_key
 from barloom.operators import metrics, stumps
 from barloom.operators.predictions import PREDICTION_KEY, RUN_KEY
 from barloom.operators.relational import aggregate, salted_join
+from barloom.operators.scorers import RowsOf
 from barloom.session import output_folder
 from barloom.sources.inputs import read_bars, read_table
-from barloom.sources.models import ModelStore, read_catalogue, read_deployed
+from barloom.sources.models import ModelStore, open_deployed, open_models, read_catalogue
 from barloom.sources.tables import Table, publish
-from barloom.spec import SCORING_HISTORY_START, TARGETS, TEST_START
+from barloom.spec import SCORING_HISTORY_START, TARGETS, TEST_START, Target
 
 
-def _bars_with_models(spark: SparkSession, data_dir: str, judged: DataFrame) -> DataFrame:
-    """Only symbols with a boosted model need features."""
-    wanted = judged.where("stump_no IS NOT NULL").select("symbol").distinct()
-    return read_bars(spark, data_dir).join(wanted, "symbol", "semi")
+def _period(bars: DataFrame, start: date | str, end: date | str | None, judged_by: Sequence[Target] = ()) -> RowsOf:
+    return lambda spec: stumps.scoring_rows(bars, SCORING_HISTORY_START, start, end, judged_by, spec)
 
 
 def batch_predict(
@@ -35,15 +35,14 @@ def batch_predict(
     end: date | str | None = None,
     output: str | None = None,
 ) -> DataFrame:
-    """Let every saved boosted model predict its own symbol from ``start`` on, up to the very last bar.
+    """Let every saved model predict its own symbol from ``start`` on, up to the very last bar.
 
     Writes the table ``problems``, which lists the ignored stumps and the unusable models.
     """
-    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
-    problems = Table(spark, f"{output_folder(spark, output, 'batch_predict')}/problems")
-    problems.replace(stumps.scoring_problems(judged))
-    rows = stumps.scoring_rows(_bars_with_models(spark, data_dir, judged), SCORING_HISTORY_START, start, end)
-    return stumps.predict_own_symbol(rows, judged).select(*PREDICTION_KEY, "predicted")
+    scorer = open_models(spark, data_dir, models, model_ids)
+    Table(spark, f"{output_folder(spark, output, 'batch_predict')}/problems").replace(scorer.problems())
+    bars = read_bars(spark, data_dir).join(scorer.symbols(), "symbol", "semi")
+    return scorer.on_own_symbol(_period(bars, start, end)).select(*PREDICTION_KEY, "predicted")
 
 
 def evaluate_saved_models(
@@ -56,18 +55,18 @@ def evaluate_saved_models(
     end: date | str = date(2021, 12, 14),
     output: str | None = None,
 ) -> DataFrame:
-    """Measure the saved boosted models on the year that neither training nor selection has seen.
+    """Measure the saved models on the year that neither training nor selection has seen.
 
     Writes the tables ``scores`` and ``unscored``, the latter with each left-out model and the reason.
     """
     output = output_folder(spark, output, "evaluate_saved_models")
-    judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
-    bars = _bars_with_models(spark, data_dir, judged)
-    rows = stumps.scoring_rows(bars, SCORING_HISTORY_START, start, end, TARGETS)
-    matrices = metrics.matrices(stumps.with_true_class(stumps.predict_own_symbol(rows, judged)), RUN_KEY)
+    scorer = open_models(spark, data_dir, models, model_ids)
+    bars = read_bars(spark, data_dir).join(scorer.symbols(), "symbol", "semi")
+    predicted = scorer.on_own_symbol(_period(bars, start, end, TARGETS))
+    matrices = metrics.matrices(stumps.with_true_class(predicted), RUN_KEY)
     figures = metrics.with_metrics(matrices, ["accuracy", "precision_macro"])
     scores = publish(figures.selectExpr("* EXCEPT (matrix)", "flatten(matrix) AS confusion"), f"{output}/scores")
-    unscored = stumps.model_verdicts(judged).join(scores, "model_id", "anti")
+    unscored = scorer.verdicts().join(scores, "model_id", "anti")
     Table(spark, f"{output}/unscored").replace(unscored.selectExpr("model_id", "nvl(reason, 'no_bars') AS reason"))
     return scores
 
@@ -86,12 +85,9 @@ def evaluate_deployed_model(
 
     Without ``model_ids``, the deployed models are tested.
     """
-    if model_ids is None:
-        judged = stumps.judged_stumps(read_deployed(spark, data_dir, models))
-    else:
-        judged = stumps.judged_stumps(read_catalogue(spark, data_dir, model_ids, models))
-    rows = stumps.scoring_rows(read_bars(spark, data_dir, symbols), SCORING_HISTORY_START, start, end, TARGETS)
-    matrices = metrics.matrices(stumps.with_true_class(stumps.predict_every_symbol(rows, judged)), RUN_KEY)
+    scorer = open_deployed(spark, data_dir, models, model_ids)
+    predicted = scorer.on_every_symbol(_period(read_bars(spark, data_dir, symbols), start, end, TARGETS))
+    matrices = metrics.matrices(stumps.with_true_class(predicted), RUN_KEY)
     return metrics.class_rows(matrices).select(
         "model_id",
         "symbol",

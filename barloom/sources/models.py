@@ -2,14 +2,17 @@
 
 import uuid
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barloom.operators.relational import shuffled
-from barloom.operators.trained import as_catalogue
+from barloom.operators.scorers import ID_OF_RUN, ChainScorer, Scorer, StumpScorer
 from barloom.sources.inputs import read_table
 from barloom.sources.tables import KeyedTable
+from barloom.spec import Dataset, Target, as_target
 
 
 class UnknownModelError(LookupError):
@@ -27,35 +30,50 @@ def only_models(models: DataFrame, key: str, ids: Sequence[int | str] | None) ->
     return chosen
 
 
-def read_catalogue(
-    spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None, store: str | None = None
-) -> DataFrame:
-    """Saved models as one row per stump. A model without stumps has one row, with null stump columns.
-
-    They come from the input tables, or from the ``store`` of a job that trains or deploys models.
-    """
-    if store is not None:
-        return only_models(as_catalogue(ModelStore(spark, store).load()), "model_id", model_ids)
+def read_catalogue(spark: SparkSession, data_dir: str, model_ids: Sequence[int] | None = None) -> DataFrame:
+    """The models of the input tables as one row per stump. One without stumps has a row with null stump columns."""
     models = only_models(read_table(spark, data_dir, "saved_models"), "model_id", model_ids)
     return models.join(shuffled(read_table(spark, data_dir, "model_stumps")), "model_id", "left")
 
 
-def read_deployed(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The models that are also used on other symbols than their own, or those of a ``store``, as one row per stump."""
-    if store is not None:
-        return read_catalogue(spark, data_dir, store=store)
+def open_models(
+    spark: SparkSession, data_dir: str, store: str | None = None, model_ids: Sequence[int] | None = None
+) -> Scorer:
+    """The given models, or all, of the ``store`` of any job that trains or deploys models, or else of the catalogue."""
+    if store is None:
+        return StumpScorer(read_catalogue(spark, data_dir, model_ids))
+    saved = ModelStore(spark, store).load()
+    named = saved if "model_id" in saved.columns else saved.selectExpr("*", f"{ID_OF_RUN} AS model_id")
+    return (ChainScorer if "dataset" in saved.columns else StumpScorer)(only_models(named, "model_id", model_ids))
+
+
+def open_deployed(
+    spark: SparkSession, data_dir: str, store: str | None = None, model_ids: Sequence[int] | None = None
+) -> Scorer:
+    """Like :func:`open_models`, but by default only the catalogue's models that are used on other symbols too."""
+    if store is not None or model_ids is not None:
+        return open_models(spark, data_dir, store, model_ids)
     models = read_table(spark, data_dir, "saved_models").where("deployed")
-    return models.join(read_table(spark, data_dir, "model_stumps"), "model_id")
+    return StumpScorer(models.join(read_table(spark, data_dir, "model_stumps"), "model_id"))
+
+
+class SavedPipeline(NamedTuple):
+    """A fitted Spark ML pipeline, with what it predicts and what it was trained on."""
+
+    model: PipelineModel
+    target: Target
+    dataset: Dataset
 
 
 class ModelStore:
     """Models as Parquet rows, one or more each, that carry their target, stages, params and weights.
 
-    Models trained here are keyed by ``run_key``, those of the catalogue by ``model_id``.
+    Models trained here are keyed by ``run_key``, those of the catalogue by ``model_id``. A Spark ML pipeline lies in
+    a folder of its own, in the format of MLlib, and its row names that folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: str = "run_key") -> None:
-        self._key = key
+        self.spark, self._key = spark, key
         self._table = KeyedTable(spark, path, [key])
 
     def is_new(self) -> bool:
@@ -86,3 +104,19 @@ class ModelStore:
         if not missing.isEmpty():
             self.save(fit(missing))
         return self.load().join(shuffled(planned.select(self._key)), self._key, "semi")
+
+    def save_pipeline(self, model: PipelineModel, description: DataFrame) -> str:
+        """Save a pipeline with the one row that describes it, and return its key. It counts once that row is in."""
+        folder = f"_pipelines/{uuid.uuid4().hex}"
+        model.save(f"{self._table.path}/{folder}")
+        self.save(description.withColumns({"pipeline": F.lit(folder), "saved_at": F.current_timestamp()}))
+        return description.first()[self._key]
+
+    def load_pipeline(self, key: str | None = None) -> SavedPipeline:
+        """The pipeline with this key, or the one saved last. Its stages' classes must be importable."""
+        saved = self.load(None if key is None else [key])
+        if "pipeline" not in saved.columns:
+            raise UnknownModelError(f"{self._table.path} holds no Spark ML pipeline")
+        row = saved.orderBy(F.desc("saved_at")).first()
+        model = PipelineModel.load(f"{self._table.path}/{row.pipeline}")
+        return SavedPipeline(model, as_target(row.target_name), Dataset.from_json(row.dataset))
