@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barloom.session import task_count
 
 SALTS = 16
+GROUP = "_group"
 
 
 def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
@@ -15,6 +16,12 @@ def aggregate(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFra
     return rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
 
+def with_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``GROUP``, one text for any keys or none, by which rows group and join even where a key is null."""
+    exact = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSX"}
+    return rows.withColumn(GROUP, F.to_json(F.struct(*keys), exact) if keys else F.lit(""))
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Each key's first row in ``order``.
 
