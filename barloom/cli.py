@@ -16,9 +16,11 @@ from barloom.plans import (
     deployment,
     evaluation,
     experiments,
+    families,
     features,
     indicators,
     labels,
+    pooled,
     results,
     scoring,
     sequences,
@@ -30,14 +32,16 @@ from barloom.sources.inputs import Inputs
 from barloom.sources.reports import write_report
 from barloom.sources.tables import Table
 from barloom.spec import FeatureSpec, FoldScheme, Timeline
+from barloom.streaming import accounts as account_streams
 from barloom.streaming import bars as bar_streams
 from barloom.streaming import downloads as download_streams
+from barloom.streaming import features as feature_streams
 from barloom.streaming import predictions as prediction_streams
 
 _MODULES = (
-    *(bars, labels, indicators, features, training, experiments, sequences),
+    *(bars, labels, indicators, features, training, pooled, experiments, families, sequences),
     *(scoring, deployment, evaluation, results, trading, backtests),
-    *(bar_streams, download_streams, prediction_streams),
+    *(bar_streams, download_streams, feature_streams, prediction_streams, account_streams),
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
@@ -63,6 +67,8 @@ _READERS: dict[str, Callable[[Any], Any]] = {
     "timeline": lambda given: Timeline(**given),
     "rules": lambda given: TradingRules(**given),
     "chain": lambda given: _chain(**given),
+    "families": lambda given: {name: _chain(**fields) for name, fields in given.items()},
+    "folds": lambda given: FoldScheme(**given),
     "search": lambda given: _search(**given),
     "searches": lambda given: [_search(**fields) for fields in given],
 }

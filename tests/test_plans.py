@@ -160,6 +160,12 @@ def test_choices_too_large_to_share_are_joined_instead(spark, plan_of):
         "backtest_trained_models",
         "deploy_best_model",
         "score_pooled_model",
+        "tune_pooled_models",
+        "score_pooled_pipeline",
+        "compare_model_families",
+        "ledger_run_history",
+        "stream_feature_store",
+        "stream_paper_accounts",
     ],
 )
 def test_jobs_that_read_back_their_own_output_cope_with_empty_tables(spark, tmp_path, name):
