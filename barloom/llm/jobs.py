@@ -15,6 +15,7 @@ from barloom.llm.corpus import columns_of, read_documents
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.jaccard_join import JaccardJoin
 from barloom.llm.labelled import held_out
+from barloom.llm.licenses import scan_licenses
 from barloom.llm.pii_candidates import STRICT_KINDS
 from barloom.llm.shingles import Similarity
 from barloom.llm.token_store import TokenStore
@@ -50,6 +51,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return _predictions(toxicity.score_toxicity(docs, model), threshold)
 
 
+def license_report(spark: SparkSession, data_dir: str, files: DataFrame | None = None) -> DataFrame:
+    """The licenses of each of the ``files`` (``path``, ``text``), by default that table, beside any ``doc_id``."""
+    files = spark.read.parquet(f"{data_dir}/files.parquet") if files is None else files
+    return scan_licenses(files, keep=[name for name in ("doc_id", "path") if name in files.columns])
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's row of the rule ledger, whether it fails the base policy, and whether the standard keeps it."""
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -1,40 +1,29 @@
 """License scans of a file tree, in built-in functions only.
 
-Headers, notices and license files are compared with templates by the cosine of sparse TF-IDF vectors over words and
-word pairs, as a join on the term. A file that declares nothing inherits from the license files of its nearest
-ancestor directory, found by joining the prefixes of its path. A notice, which is a text that speaks of licensing, is
-scored once however many files hold it, and every join on a notice or a directory is salted.
+The passages of headers, notices and license files are compared with templates by the cosine of sparse TF-IDF vectors
+over words and word pairs, as a join on the term. A file that declares nothing inherits from the license files of its
+nearest ancestor directory, found by joining the prefixes of its path. Texts are read once and never shuffled, a
+passage is scored once however many files hold it, and every join on a passage or a directory is salted.
 """
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barloom.llm.corpus import stored, unwrapped, wrapped
-from barloom.llm.license_templates import PROPRIETARY, TEMPLATES
-from barloom.operators.relational import aggregate, fan_out_join, first_per_key
-
-UNRECOGNISED = "NOASSERTION"
+from barloom.llm.license_passages import DENIES, MENTIONS, Template, constant, with_passages
+from barloom.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
+from barloom.operators.relational import aggregate, fan_out_join, first_per_key, shuffled
 
 _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[sc]e|copying)([-_][^/.]*|\.(apache|bsd|cc0|[al]?gpl|isc|mit|mpl)[-v0-9.]*(clause)?)?"
     r"(\.(txt|md|rst|lesser|[0-9.]+(txt)?))?$"
 )
-# What may stand between two words of wrapped text.
-_GAP = r"[\s#/*;%-]++"
-_CUE = (
-    rf"(?i)licen[sc]|rights{_GAP}reserved|public{_GAP}domain|permission{_GAP}(?:is|to)|redistribut"
-    rf"|(?:released|distributed){_GAP}under|\bcc(?:0|.by|{_GAP}by)"
-)
-_COMMENT_BLOCK = r"(?md)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%).*+\n?)++"
-_PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
-_SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
-# In wrapped text, a new line can start a sentence only if its first word is capitalised.
-_WRAPPED_SENTENCE_BREAK = rf"{_PARAGRAPH_BREAK}|(?<=[.!?])\s|\n(?=[^\p{{L}}\n]*+\p{{Lu}}\p{{Ll}})"
-_COMMENT_EDGE = r"[\"']{3}|/\*|\*/|<!--|-->"
-_TASKS_PER_CORE = 2
+# From this cosine on, a passage is taken to be its template, and so explains whatever else matches inside it.
+CLOSE = 0.9
+# What a finding is worth, best first. Only those of the best tier present are reported.
+_DECLARED, _DENIED, _RESERVED, _SILENT = range(4)
 
 
 def scan_licenses(
@@ -45,146 +34,123 @@ def scan_licenses(
 ) -> DataFrame:
     """One row per file (``path``, ``text``): ``keep``, ``license``, ``cosine`` and ``inherited_from``.
 
-    ``templates`` are pairs of a license and a wording. A file's own license is that of its longest passage within
-    ``min_cosine`` of a template; any grant beats a mere reservation of rights, and ties go to the first license by
-    name. ``cosine`` is that of the license's closest passage. ``inherited_from`` is the directory whose license files
-    decided instead, with "" for the root. A license file that matches nothing, like an empty one, gives
-    ``NOASSERTION`` and hides the directories above it.
+    ``templates`` are pairs of a license and a wording, as in ``license_templates``. A passage matches if it is within
+    ``min_cosine`` and holds the marked terms; of rivals for the same words the one that explains most wins, and on
+    a tie the first template. ``license`` lists all that a file grants, in order and joined by `` AND ``, also where
+    it offers a choice. ``cosine`` is that of the least certain of them, by its closest passage.
 
-    Without any of these, all three are null. A null or empty text can only inherit, and a null path cannot.
-    Wordings are found anywhere in texts of any length, however they are wrapped or commented. Repeated rows give
-    repeated rows, and no rows give none.
+    A declaration that matches nothing adds ``NOASSERTION``. So does denying a license, or being a license file, if
+    there is nothing else; a mere reservation of rights counts between those two. Only a file without any of this
+    inherits, all the licenses of the nearest directory with license files, ``inherited_from``, with "" for the root.
+
+    Otherwise all three are null. A null or empty text can only inherit, and a null path cannot. Wordings are found
+    anywhere in texts of any length, however they are wrapped or commented, and a list of thousands of notices costs
+    no more per byte than one. Repeated rows give repeated rows, and no rows give none.
     """
-    notices = stored(_notices(wrapped(files, keep, "path", "text")), "license-notices")
-    texts = notices.where("notice IS NOT NULL").select("notice", "is_license_file", "text")
-    longest = max((len(re.findall(r"[^\W_]+", text)) for _, text in templates), default=0)
-    passages = _passages(first_per_key(texts, ["notice"], "notice"), longest)
-    matches = _best_matches(passages, _template_vectors(files.sparkSession, templates), len(templates), min_cosine)
-    own = fan_out_join(notices.drop("text"), matches, ["notice"], ["spread"], "left")
-    unmatched = F.when(F.col("is_license_file"), UNRECOGNISED)
-    own = stored(own.withColumn("license", F.coalesce("license", unmatched)), "own-licenses")
-    resolved = fan_out_join(own, _inheritance(own), ["directory"], ["spread"], "left").selectExpr(
+    parsed = [Template.of(*template) for template in templates]
+    located = with_passages(_placed(wrapped(files, keep, "path", "text")), parsed)
+    listed = stored(located.withColumn("file", F.monotonically_increasing_id()), "license-passages")
+    passages = listed.selectExpr("file", "inline(passages)").selectExpr(
+        "* EXCEPT (judged)", "judged.*", "xxhash64(template, words) AS passage"
+    )
+    distinct = first_per_key(passages.select("passage", "template", "words"), ["passage"], "passage")
+    scores = _cosines(distinct, parsed).where(f"is_complete AND cosine >= {min_cosine}")
+    matches = fan_out_join(passages.drop("words"), scores, ["passage"], ["file"])
+    declared = _best_tier(_findings(matches, max((len(template.words) for template in parsed), default=0)), "file")
+
+    silence = f"array(struct({_SILENT} AS tier, '{UNRECOGNISED}' AS license, double(NULL) AS cosine))"
+    own = listed.drop("passages").join(shuffled(declared), "file", "left")
+    own = stored(own.withColumn("found", F.expr(f"nvl(found, IF(is_license_file, {silence}, NULL))")), "own-licenses")
+    resolved = fan_out_join(own, _inheritance(own), ["directory"], ["file"], "left").selectExpr(
         "kept",
-        "coalesce(license, inherited.license) AS license",
-        "IF(license IS NULL, inherited.cosine, cosine) AS cosine",
-        "IF(license IS NULL, inherited.ancestor, NULL) AS inherited_from",
+        "array_join(nvl(found, inherited.found).license, ' AND ') AS license",
+        "array_min(nvl(found, inherited.found).cosine) AS cosine",
+        "IF(found IS NULL, inherited.ancestor, NULL) AS inherited_from",
     )
     return unwrapped(resolved, "license", "cosine", "inherited_from")
 
 
-def _notices(files: DataFrame) -> DataFrame:
-    """Each file's directory and, if it speaks of licensing, its ``text`` and that text's key, ``notice``."""
-    text, is_license_file = F.col("text"), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+def _placed(files: DataFrame) -> DataFrame:
     steps = F.array_remove(F.array_remove(F.split(F.regexp_extract("path", "(?s)^(.*)/", 1), "/"), ""), ".")
-    found = files.select(
-        "kept",
-        F.xxhash64("path", "text").alias("spread"),
-        F.array_join(steps, "/").alias("directory"),
-        is_license_file.alias("is_license_file"),
-        F.when(text.rlike(_CUE), text).alias("text"),
-    )
-    return found.selectExpr("*", "unhex(sha2(string(is_license_file) || text, 256)) AS notice")
-
-
-def _parts(notices: DataFrame) -> DataFrame:
-    """Each notice in several ways, one per ``cut``: by paragraph, by sentence, and each header or line on its own."""
-    text = F.col("text")
-    comments = F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0)
-    blocks = F.when(F.col("is_license_file"), F.array(text)).otherwise(comments)
-    headers = F.flatten(F.transform(blocks, lambda block: F.array_append(F.split(block, _PARAGRAPH_BREAK), block)))
-    pieces = F.filter(F.concat(headers, F.split(text, _SENTENCE_BREAK)), lambda piece: piece.rlike(_CUE))
-    alone = F.transform(F.array_distinct(pieces), lambda piece: F.array(piece))
-    sentences = F.split(text, f"{_WRAPPED_SENTENCE_BREAK}|{_COMMENT_EDGE}")
-    cuts = F.concat(F.array(F.split(text, _PARAGRAPH_BREAK), sentences), alone)
-    # Notices are small for the work that they make, so Spark would gather them in too few tasks.
-    dealt = notices.repartition(_TASKS_PER_CORE * notices.sparkSession.sparkContext.defaultParallelism, "notice")
-    listed = dealt.select("notice", F.posexplode(cuts).alias("cut", "parts"))
-    parts = listed.selectExpr("notice", "cut", "posexplode(parts) AS (place, part)")
-    return parts.withColumn("n_words", F.regexp_count("part", F.lit(r"[\p{L}\d]++"))).where("n_words > 0")
-
-
-def _passages(notices: DataFrame, longest: int) -> DataFrame:
-    """One row per part, and per run of neighbouring parts, that speaks of licensing.
-
-    A wording that reaches from a run's first part to its last covers all between them. So the runs with up to
-    ``longest`` words in between, the length of the longest template, hold every wording whole wherever it lies.
-    """
-    in_order = Window.partitionBy("notice", "cut").orderBy("place")
-    in_reach = Window.partitionBy("notice", "cut").orderBy("start").rangeBetween(0, longest)
-    placed = _parts(notices).withColumns(
-        {"start": F.sum("n_words").over(in_order) - F.col("n_words"), "before": F.lag("part").over(in_order)}
-    )
-    cued = placed.withColumn("has_cue", F.concat_ws(" ", "before", "part").rlike(_CUE))
-    near = cued.withColumns(
-        {"ahead": F.collect_list("part").over(in_reach), "has_cue": F.max("has_cue").over(in_reach)}
-    )
-    runs = near.where("has_cue").selectExpr("*", "explode(sequence(0, IF(before IS NULL, 0, size(ahead)))) AS extent")
-    passages = runs.selectExpr(
-        "notice",
-        "concat_ws(':', cut, place, extent) AS passage",
-        "IF(extent = 0, part, concat_ws(' ', before, slice(ahead, 1, extent))) AS text",
-    )
-    return passages.where(F.col("text").rlike(_CUE))
+    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    return files.withColumns({"directory": F.array_join(steps, "/"), "is_license_file": is_license_file}).drop("path")
 
 
 def _terms(passage: Column) -> Column:
-    """The words and the pairs of neighbouring words. A version such as 2.0 is one word, and the same as 2."""
-    plain = F.regexp_replace(F.replace(F.lower(passage), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = F.regexp_extract_all(plain, F.lit(r"[\p{L}\d]++(?:\.\d++)*+"), 0)
+    """The words and the pairs of neighbouring words."""
+    words = F.split(passage, " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, then: F.concat(word, F.lit(" "), then))
     return F.concat(words, F.array_compact(pairs))
 
 
-def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """One row per term: its ``idf`` among the templates, and its ``weights`` in the unit vectors that have it."""
-    named = {"licenses": F.lit([name for name, _ in templates]), "texts": F.lit([text for _, text in templates])}
-    listed = spark.range(1, numPartitions=1).withColumns(named).selectExpr("*", "posexplode(texts) AS (template, text)")
-    terms = listed.withColumn("term", F.explode(_terms(F.col("text")))).selectExpr("*", "licenses[template] AS license")
-    counts = aggregate(terms, ["template", "license", "term"], "1 + ln(count(*)) AS tf")
+def _template_vectors(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
+    """One row per template and term: its ``idf`` among the templates and its ``weight`` in the unit vector."""
+    described = [{"license": own.license, "words": " ".join(own.words), "requires": own.requires} for own in templates]
+    listed = constant(described, "array<struct<license: string, words: string, requires: array<string>>>")
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "own"))
+    required = F.array_distinct(F.flatten(F.transform("own.requires", _terms))).alias("required")
+    terms = rows.select("template", "own.license", required, F.explode(_terms(F.col("own.words"))).alias("term"))
+    counts = aggregate(terms, ["template", "license", "required", "term"], "1 + ln(count(*)) AS tf")
     idf = 1 + F.ln((1 + len(templates)) / (1 + F.count("*").over(Window.partitionBy("term"))))
-    weighted = counts.withColumn("idf", idf).selectExpr(
-        "*", "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS weight"
+    return counts.withColumn("idf", idf).selectExpr(
+        "* EXCEPT (tf, required)",
+        "tf * idf / sqrt(sum(pow(tf * idf, 2)) OVER (PARTITION BY template)) AS weight",
+        "array_contains(required, term) AS is_required",
+        "size(required) AS n_required",
     )
-    return aggregate(weighted, ["term", "idf"], "collect_list(struct(template, license, weight)) AS weights")
 
 
-def _best_matches(passages: DataFrame, vectors: DataFrame, n_templates: int, min_cosine: float) -> DataFrame:
-    """For each notice that matches: the ``license``, the ``cosine``, and the ``rank`` of that evidence, least first."""
-    terms = passages.select("notice", "passage", F.explode(_terms(F.col("text"))).alias("term"))
-    counts = aggregate(terms, ["notice", "passage", "term"], "1 + ln(count(*)) AS tf")
+def _cosines(passages: DataFrame, templates: Sequence[Template]) -> DataFrame:
+    """Each passage's ``license`` and ``cosine``, and as ``evidence`` the length of its share along the template."""
+    vectors = stored(_template_vectors(passages.sparkSession, templates), "license-templates")
+    terms = passages.select("passage", "template", F.explode(_terms(F.col("words"))).alias("term"))
+    counts = aggregate(terms, ["passage", "template", "term"], "1 + ln(count(*)) AS tf")
     # The templates are a parameter, so their size is fixed. A term that none has still lengthens the passage.
-    weighted = counts.join(F.broadcast(vectors.drop("weights")), "term", "left").selectExpr(
-        "notice", "passage", "term", "idf", f"tf * coalesce(idf, 1 + ln(1 + {n_templates}) / 2) AS value"
+    weighted = counts.join(F.broadcast(vectors.select("term", "idf").distinct()), "term", "left").selectExpr(
+        "passage", "template", "term", f"tf * nvl(idf, 1 + ln(1 + {len(templates)}) / 2) AS value"
     )
-    measured = weighted.selectExpr(
-        "*",
-        "sqrt(sum(value * value) OVER (PARTITION BY notice, passage)) AS length",
-        "sqrt(sum(IF(idf IS NULL, 0, value * value)) OVER (PARTITION BY notice, passage)) AS known",
-    )
-    # No cosine exceeds the share of a passage's length that lies in the templates' terms (Cauchy-Schwarz).
-    possible = measured.where(F.expr("known / length") >= min_cosine - 1e-9)
-    products = possible.join(F.broadcast(vectors.drop("idf")), "term")
-    cosines = aggregate(
-        products.selectExpr("notice", "passage", "value", "length", "inline(weights)"),
-        ["notice", "passage", "template", "license"],
-        "round(sum(value * weight / length), 9) AS cosine",
+    return aggregate(
+        weighted.join(F.broadcast(vectors), ["template", "term"], "left"),
+        ["passage"],
+        "max(license) AS license",
+        "round(sum(value * weight) / sqrt(sum(value * value)), 9) AS cosine",
         "round(sum(value * weight), 9) AS evidence",
+        "count_if(is_required) = max(n_required) AS is_complete",
     )
-    nearest = first_per_key(cosines.where(F.col("cosine") >= min_cosine), ["notice", "passage"], "cosine DESC, license")
-    found = aggregate(nearest, ["notice", "license"], "max(cosine) AS cosine", "max(evidence) AS evidence")
-    rank = f"struct(license = '{PROPRIETARY}' AS reserves, -evidence AS weakness, license, cosine)"
-    return aggregate(found, ["notice"], f"min({rank}) AS rank").select("*", "rank.license", "rank.cosine")
+
+
+def _findings(matches: DataFrame, longest: int) -> DataFrame:
+    """What the matches of each file amount to, once rivals are settled: ``tier``, ``license`` and ``cosine``."""
+    is_known = f"license != '{UNRECOGNISED}'"
+    ranked = matches.where(f"{is_known} OR stance != '{MENTIONS}'").selectExpr(
+        "*", f"struct({is_known} AS is_known, evidence, -template AS earlier, -at AS sooner) AS rank"
+    )
+    nearby = f"OVER (PARTITION BY file ORDER BY at RANGE BETWEEN {longest} PRECEDING AND {longest} FOLLOWING)"
+    rivals = f"collect_list(struct(rank, first, last, at, stop, cosine)) {nearby} AS rivals"
+    overruled = f"""exists(rivals, rival -> rival.rank > rank AND (rival.at < stop AND at < rival.stop
+        OR rival.first < stop AND at < rival.last AND (rival.cosine >= {CLOSE} OR NOT rank.is_known)))"""
+    standing = ranked.selectExpr("*", rivals).where(f"NOT {overruled} AND stance != '{MENTIONS}'")
+    next_known = f"lead(IF({is_known}, at, NULL)) OVER (PARTITION BY file ORDER BY at)"
+    both = f"""stack(2, IF(stance = '{DENIES}', '{UNRECOGNISED}', IF({is_known}, license, NULL)),
+        IF(is_unanswered, '{UNRECOGNISED}', NULL)) AS license"""
+    unanswered = f"reach IS NOT NULL AND ({next_known} <= stop + reach) IS NOT TRUE AS is_unanswered"
+    found = standing.selectExpr("*", unanswered).selectExpr("file", "stance", "cosine", both).dropna(subset="license")
+    tier = f"IF(stance = '{DENIES}', {_DENIED}, IF(license = '{PROPRIETARY}', {_RESERVED}, {_DECLARED}))"
+    return found.selectExpr("file", f"{tier} AS tier", "license", f"IF({is_known}, cosine, NULL) AS cosine")
+
+
+def _best_tier(findings: DataFrame, key: str) -> DataFrame:
+    """Per key, as ``found``: each license of the best tier once, so no more entries than there are templates."""
+    closest = aggregate(findings, [key, "tier", "license"], "max(cosine) AS cosine")
+    listed = aggregate(closest, [key], "sort_array(collect_list(struct(tier, license, cosine))) AS found")
+    return listed.selectExpr(key, "filter(found, finding -> finding.tier = found[0].tier) AS found")
 
 
 def _inheritance(own: DataFrame) -> DataFrame:
     """For each directory at or below a license file: what is ``inherited`` from the nearest."""
-    declared = aggregate(
-        own.where("is_license_file").withColumnRenamed("directory", "ancestor"),
-        ["ancestor"],
-        "min_by(struct(ancestor, license, cosine), struct(rank IS NULL, rank)) AS inherited",
-    )
+    declared = _best_tier(own.where("is_license_file").selectExpr("directory AS ancestor", "inline(found)"), "ancestor")
     directories = own.where("directory IS NOT NULL").select("directory").distinct()
     ancestors = directories.selectExpr("directory", "explode(sequence(0, size(split(directory, '/')))) AS depth")
     ancestors = ancestors.selectExpr("*", "substring_index(directory, '/', depth) AS ancestor")
     reached = fan_out_join(ancestors, declared, ["ancestor"], ["directory"])
-    return aggregate(reached, ["directory"], "max_by(inherited, depth) AS inherited")
+    return aggregate(reached, ["directory"], "max_by(struct(ancestor, found), depth) AS inherited")

@@ -1,15 +1,17 @@
-import math
+import random
 import re
 import textwrap
-from collections import Counter
 
 import pytest
 
-from barloom.llm.license_templates import PROPRIETARY, TEMPLATES
-from barloom.llm.licenses import UNRECOGNISED, scan_licenses
+from barloom.llm import jobs
+from barloom.llm.license_passages import Template, with_passages
+from barloom.llm.license_templates import PROPRIETARY, TEMPLATES, UNRECOGNISED
+from barloom.llm.licenses import scan_licenses
+from tests.llm import licenses_by_hand
 from tests.llm.texts import bag, prose, runs_python, with_clashes
 
-GRANTS = {name: " ".join(text.split()) for name, text in reversed(TEMPLATES)}
+GRANTS = {name: " ".join(re.sub(r"[][]", "", text).split()) for name, text in reversed(TEMPLATES)}
 # Files, holders and notices made up for the test: path, text, license, and the directory that it comes from.
 GPL_HEADER = """#!/bin/sh
 # Copyright (C) Nobody. All rights reserved.
@@ -38,7 +40,7 @@ FILES = [
     ("b/long.txt", f"{prose(2, 60_000)}\nLicensed under CC BY-NC 4.0.\n{prose(3, 50)}", "CC-BY-NC-4.0", None),
     ("b/comments.sh", "# note\n" * 20_000 + "# Licensed under the Apache License, Version 2.0.", "Apache-2.0", None),
     ("b/closed.txt", "(c) Nobody. All rights reserved.", PROPRIETARY, None),
-    ("b/tie.txt", "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: ISC", "ISC", None),
+    ("b/tie.txt", "SPDX-License-Identifier: MIT\nSPDX-License-Identifier: ISC", "ISC AND MIT", None),
     ("notice", NOTICE, "MIT", None),
     (None, "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", None),
     (None, None, None, None),
@@ -60,23 +62,71 @@ def test_files_declare_or_inherit_their_license(scanned):
     assert bag((row.path, row.license, row.inherited_from) for row in scanned) == bag((f[0], *f[2:]) for f in FILES)
 
 
-def test_the_cosine_equals_dense_tf_idf(scanned):
-    def terms(text):
-        plain = re.sub(r"(?<=\d)\.0\b", "", text.lower().replace("licence", "license"))
-        words = re.findall(r"[^\W_]+(?:\.\d+)*", plain)
-        return Counter([*words, *zip(words, words[1:])])
-
-    def unit(text):
-        def idf(term):
-            return 1 + (math.log((1 + len(TEMPLATES)) / (1 + spread[term])) / (1 if spread[term] else 2))
-
-        weights = {term: (1 + math.log(count)) * idf(term) for term, count in terms(text).items()}
-        return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
-
-    spread = Counter(term for _, text in TEMPLATES for term in terms(text))
-    notice = unit(NOTICE)
-    best = max(sum(weight * notice.get(term, 0) for term, weight in unit(text).items()) for _, text in TEMPLATES)
-    assert next(row.cosine for row in scanned if row.path == "notice") == pytest.approx(best)
+# Notices made up for the test.
+NOTICES = {
+    "// GPLv3\nint x;": "GPL-3.0",
+    "SPDX-License-Identifier: MIT AND GPL-3.0": "GPL-3.0 AND MIT",
+    "SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": "BSD-3-Clause AND GPL-2.0",
+    "SPDX-License-Identifier: BUSL-1.1": "BUSL-1.1",
+    "SPDX-License-Identifier: Garden-1.0": UNRECOGNISED,
+    "SPDX-License-Identifier: MIT-CMU": UNRECOGNISED,
+    "SPDX-License-Identifier: MIT-0": "MIT-0",
+    "SPDX-License-Identifier: MIT AND Garden AND ISC": f"ISC AND MIT AND {UNRECOGNISED}",
+    "SPDX-License-Identifier: Garden AND MIT": f"MIT AND {UNRECOGNISED}",
+    "Licensed under CC BY-NC-ND 4.0.": "CC-BY-NC-ND-4.0",
+    "Photo: Nobody (CC BY-NC-SA 4.0)": "CC-BY-NC-SA-4.0",
+    "It is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": "CC-BY-SA-3.0",
+    "Licensed under the Eclipse Public License, Version 2.0.": "EPL-2.0",
+    "Licensed under the Garden Public License, Version 2.0.": UNRECOGNISED,
+    "Licensed under the Apache License, Version 9.0.": UNRECOGNISED,
+    "Released under the GNU Lesser General Public License v3.": "LGPL-3.0",
+    "Dual licensed under MIT or the Apache License 2.0.": "Apache-2.0 AND MIT",
+    "This project is not licensed under the MIT License.": UNRECOGNISED,
+    "Licensed under the GPLv2, not under the MIT License.": "GPL-2.0",
+    '{"name": "x",\n "license": "ISC"}': "ISC",
+    "Name: x\nLicense: MIT\n\n" * 300: "MIT",
+    "License: Garden\nName: y\nLicense: MIT": f"MIT AND {UNRECOGNISED}",
+    "left 1.2 - MIT License\nright 3 (Apache-2.0)": "Apache-2.0 AND MIT",
+    "We studied at MIT and learnt why the MIT License is shorter than the GPLv3 is.": None,
+    "Kommst du mit? Mit, ja. They were released under supervision.": None,
+}
+
+
+def test_a_notice_gives_all_its_true_licenses_or_blocks_inheritance(spark, tmp_path):
+    files = [("LICENSE", GRANTS["Zlib"]), *((f"src/{no}", text) for no, text in enumerate(NOTICES))]
+    file_rows(spark, files).write.parquet(str(tmp_path / "files.parquet"))
+    found = {row.path: row.license for row in jobs.license_report(spark, str(tmp_path)).collect()}
+    assert {text: found[path] for path, text in files[1:]} == {text: own or "Zlib" for text, own in NOTICES.items()}
+
+
+def test_every_template_passes_the_gate_and_gives_its_own_license(spark):
+    known = [(name, re.sub(r"^\[([^]]*)]$", r"License: \1", text)) for name, text in TEMPLATES if name != UNRECOGNISED]
+    files = [(str(no), re.sub(r"[][]", "", text), name) for no, (name, text) in enumerate(known)]
+    assert bag(scan_licenses(file_rows(spark, files))) == bag((path, name, 1.0, None) for path, _, name in files)
+
+
+def test_a_random_tree_equals_a_plain_scan_with_dense_vectors(spark):
+    def blurred(wording):
+        return " ".join(word if chance.random() < 0.93 else prose(chance.random(), 1) for word in wording.split())
+
+    chance, files = random.Random(0), []
+    wordings = [text for text in GRANTS.values() if len(text) > 60] + [text[:200] for text in NOTICES]
+    for number in range(150):
+        steps = chance.choices("abc", k=chance.randrange(1, 5))
+        parts = [prose(number, 20), *map(blurred, chance.choices(wordings, k=chance.choice([0, 0, 1, 1, 3])))]
+        name = chance.choice(["LICENSE-{}", "x{}.c", "x{}.py", "x{}.txt"]).format(number)
+        files.append(("/".join([*steps, name]), "\n\n".join(chance.sample(parts, len(parts)))))
+    rows, expected = bag(scan_licenses(file_rows(spark, files))), bag(licenses_by_hand.scan(files))
+    assert rows == [pytest.approx(row) for row in expected]
+    assert sum(0 < (row[2] or 0) < 1 for row in rows) > 20 and sum(row[3] is not None for row in rows) > 20
+
+
+@pytest.mark.parametrize("n_lines", [300, 6000])
+def test_the_passages_of_a_notice_list_are_a_small_multiple_of_its_size(spark, n_lines):
+    names = ("MIT License", "Apache License, Version 2.0", "BSD 3-Clause License", "Mozilla Public License 2.0")
+    text = "\n".join(f"package{no} is licensed under the {names[no % 4]}." for no in range(n_lines))
+    passages = with_passages(file_rows(spark, [("NOTICE", text)]), [Template.of(*own) for own in TEMPLATES]).first()[1]
+    assert n_lines < len(passages) < 5 * n_lines and sum(len(passage.words) for passage in passages) < 3 * len(text)
 
 
 def wrap(wording, width=76, between="\n\n"):
