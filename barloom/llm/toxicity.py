@@ -1,12 +1,14 @@
 """Toxicity scores from a bidirectional gated recurrent network with attention, over all windows of a text.
 
-A word's input is the embedding of the word beside the summed embeddings of its character n-grams, so unseen
-spellings still count. A text is as toxic as its worst window. Labels mark whole documents, so training learns from
-each document's currently worst window. The network is fitted on a bounded sample and applied where the texts lie.
+A word's input is its own embedding beside the summed embeddings of its character n-grams. Both come from hashed
+tables, so there is no vocabulary, and every spelling has an input of its own. All start at random and are learnt by
+backpropagation alone. A text is as toxic as its worst window. Labels mark whole documents, so training learns first
+from any of a document's windows, and then from its currently worst one. The network is fitted on a bounded sample
+and applied where the texts lie.
 """
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +22,9 @@ from barloom.llm.labelled import Sample, labelled_sample
 from barloom.llm.words import Words, hash_spans
 
 _GRAM_BYTES = (4, 5, 6, 7, 8)
-_SLOT_BITS = 21
 _SLICE_BYTES = 2 << 20
+_INITIAL_SPREAD = 0.01
+_STEPS_PER_PULL = 10
 
 
 @dataclass(frozen=True)
@@ -32,15 +35,15 @@ class Settings:
     stride: int = 40
     embedding: int = 8
     hidden: int = 16
-    min_features: int = 8
-    max_features: int = 1024
-    frequent_words: int = 256
-    steps: int = 300
-    batch: int = 48
-    steps_per_search: int = 100
+    table_bits: int = 18
+    steps: int = 400
+    warmup_steps: int = 200
+    steps_per_search: int = 50
+    batch: int = 96
     rate: float = 0.01
     decay: float = 0.1
-    word_dropout: float = 0.05
+    embedding_rate: float = 2.0
+    embedding_pull: float = 0.0005
     max_rows: int = 6000
     max_bytes: int = 10 << 20
 
@@ -70,71 +73,68 @@ class _Reading:
         filled = np.arange(width) < self.counts[texts, None]
         return self.tokens.take(firsts[:, None] + np.arange(width), mode="clip") * filled, per_text
 
-    def features(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The numbers of the spellings and the hashes of their features: first the words, then each n-gram size."""
-        data, offsets = arrays.from_blobs(self.spellings)
-        lengths, eights = np.diff(offsets), arrays.eight_bytes(data)[:-1].copy()
-        owners = arrays.owners_of(lengths) + 1
-        room = offsets[owners] - np.arange(len(data))
-        yield np.arange(1, len(offsets)), hash_spans(data, offsets[:-1], lengths)
-        for size in _GRAM_BYTES:
-            fits = room >= size
-            owners, eights, room = owners[fits], eights[fits], room[fits]
-            yield owners, arrays.leading_bytes(eights, size) * arrays.GOLDEN
-
-
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
-
 
 @dataclass(frozen=True)
 class _Inputs:
-    """The embeddings that add up to each word vector. Vector 0 is padding, and 1 stands for any unknown word."""
+    """For each spelling, the rows of the embedding table that it reads: one as a word, and one per character n-gram.
 
-    vector_of: np.ndarray
-    halves: np.ndarray
-    embeddings: np.ndarray
+    The first half of the table is for words and the second for n-grams, and a row is chosen by hash.
+    """
+
+    words: np.ndarray
+    grams: np.ndarray
+    bounds: np.ndarray
 
     @classmethod
-    def of(cls, reading: _Reading, known: np.ndarray) -> "_Inputs":
-        plausible = np.zeros(1 << _SLOT_BITS, bool)
-        plausible[_slots(known)] = True
-        matches = []
-        for kind, (owners, hashes) in enumerate(reading.features()):
-            tried = np.flatnonzero(plausible[_slots(hashes)])
-            numbers = arrays.find(known, hashes[tried])
-            matches.append(np.stack([owners[tried], numbers, np.full(len(tried), kind > 0)])[:, numbers >= 0])
-        owners, numbers, is_gram = np.concatenate(matches, axis=1)
-        vector_of = np.minimum(np.arange(len(reading.spellings) + 1, dtype=np.int32), 1)
-        recognised = np.unique(owners)
-        vector_of[recognised] = np.arange(len(recognised)) + 2
-        return cls(vector_of, 2 * vector_of[owners] + is_gram, numbers)
+    def of(cls, spellings: pa.Array, bits: int) -> "_Inputs":
+        def rows(hashes: np.ndarray) -> np.ndarray:
+            return (hashes >> np.uint64(64 - bits)).astype(np.int32)
+
+        data, offsets = arrays.from_blobs(spellings)
+        lengths, eights = np.diff(offsets), arrays.eight_bytes(data)[:-1]
+        room = np.repeat(offsets[1:], lengths) - np.arange(len(data))
+        within = arrays.leading_bytes(eights, room)
+        grams = np.stack([rows(arrays.leading_bytes(within, size) * arrays.GOLDEN) for size in _GRAM_BYTES], axis=1)
+        fits = room[:, None] >= _GRAM_BYTES
+        # A spelling too short for any n-gram is its own.
+        fits[offsets[:-1], 0] = True
+        bounds = arrays.offsets_of(np.maximum(np.maximum(lengths[:, None] - _GRAM_BYTES + 1, 0).sum(axis=1), 1))
+        return cls(rows(hash_spans(data, offsets[:-1], lengths)), grams[fits] + np.intp(1 << bits), bounds)
+
+    def some(self, spellings: np.ndarray) -> "_Inputs":
+        counts = self.bounds[spellings + 1] - self.bounds[spellings]
+        grams = self.grams[arrays.ranges(self.bounds[spellings], counts)]
+        return _Inputs(self.words[spellings], grams, arrays.offsets_of(counts))
 
     def vectors(self, table: np.ndarray) -> np.ndarray:
-        """The word's own embedding in the first half of each vector, and those of its n-grams in the second."""
-        n_vectors = self.vector_of.max() + 1
-        return recurrent.sum_rows(table[self.embeddings], self.halves, 2 * n_vectors).reshape(n_vectors, -1)
+        """After a zero vector for padding: each word's own embedding, and beside it the sum of its n-grams'."""
+        vectors = np.zeros((len(self.words) + 1, 2, len(table)), table.dtype)
+        for dimension, values in enumerate(table):
+            vectors[1:, 0, dimension] = values.take(self.words)
+            vectors[1:, 1, dimension] = np.add.reduceat(values.take(self.grams), self.bounds[:-1])
+        return vectors.reshape(len(vectors), -1)
 
-    def gradient(self, table: np.ndarray, d_vectors: np.ndarray) -> np.ndarray:
-        """From the gradient of the vectors to that of the embeddings."""
-        return recurrent.sum_rows(d_vectors.reshape(-1, table.shape[1])[self.halves], self.embeddings, len(table))
+    def move(self, table: np.ndarray, steps: np.ndarray) -> None:
+        """Add each step of :meth:`vectors` to the embeddings that the vector was made of."""
+        for values, (own, shared) in zip(table, steps[1:].reshape(-1, 2, len(table)).T):
+            np.add.at(values, self.words, own)
+            np.add.at(values, self.grams, np.repeat(shared, np.diff(self.bounds)))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``known`` words and n-grams, and the ``weights``, with an embedding for each."""
+    """The table of ``embeddings``, by dimension and row, and the ``weights`` of the network."""
 
     settings: Settings
-    known: np.ndarray
+    embeddings: np.ndarray
     weights: recurrent.Weights
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's highest probability over its windows, and their number."""
         reading = _Reading.of(texts)
-        inputs = _Inputs.of(reading, self.known)
         windows, per_text = reading.windows(self.settings.window, self.settings.stride)
-        vectors = inputs.vectors(self.weights["embeddings"])
-        logits = recurrent.window_logits(self.weights, vectors, inputs.vector_of[windows])
+        vectors = _Inputs.of(reading.spellings, self.settings.table_bits).vectors(self.embeddings)
+        logits = recurrent.window_logits(self.weights, vectors, windows)
         scores = np.zeros(len(texts))
         np.maximum.at(scores, arrays.owners_of(per_text), recurrent.sigmoid(logits.astype(float)))
         return scores, per_text
@@ -153,67 +153,40 @@ def _near_copy_weights(reading: _Reading) -> np.ndarray:
     return 1 / copies
 
 
-def _choose_features(
-    reading: _Reading, labels: np.ndarray, weights: np.ndarray, settings: Settings
-) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes that get an embedding, and how strongly each leans to label 1, from 0 to 1.
-
-    These are the most frequent words, and the words and n-grams that a likelihood-ratio test ties to the label by
-    more than chance among so many would. Embeddings for the rest would only let the network memorise its sample.
-    """
-    texts, spellings = np.divmod(arrays.distinct(arrays.owners_of(reading.counts) << 32 | reading.tokens), 1 << 32)
-    size = len(reading.spellings) + 1
-    uses, toxic_uses = (np.bincount(spellings, counted[texts], size) for counted in (weights, weights * labels))
-    rate = (toxic_uses.sum() + 1) / (uses.sum() + 2)
-    frequent = np.argsort(-uses[1:], kind="stable")[: settings.frequent_words]
-    chosen, evidence = [], []
-    for kind, (owners, hashes) in enumerate(reading.features()):
-        distinct, groups = np.unique(hashes, return_inverse=True)
-        total, toxic = (np.bincount(groups, counts[owners]) for counts in (uses, toxic_uses))
-        share = np.clip(toxic / total, rate, 1 - 1e-9)
-        ratio = toxic * np.log(share / rate) + (total - toxic) * np.log((1 - share) / (1 - rate))
-        best = np.argsort(-ratio, kind="stable")[: settings.max_features]
-        best = best[: max(np.count_nonzero(ratio[best] > np.log1p(len(distinct))), settings.min_features)]
-        best = np.union1d(best, groups[frequent]) if kind == 0 else best
-        chosen.append(distinct[best])
-        evidence.append(ratio[best] * share[best])
-    known, firsts = np.unique(np.concatenate(chosen), return_index=True)
-    leaning = np.concatenate(evidence)[firsts]
-    return known, leaning / leaning.max(initial=1e-9)
-
-
 def train(sample: Sample, settings: Settings = Settings()) -> ToxicityModel:
     """Fit the network by backpropagation from a fixed seed. Without any labelled word, every score is 0."""
     random, reading = np.random.default_rng(0), _Reading.of(sample.texts)
     importance = _near_copy_weights(reading) * (reading.counts > 0)
-    known, leaning = _choose_features(reading, sample.labels, importance, settings)
-    table = 0.05 * random.standard_normal((len(known), settings.embedding), np.float32)
-    table[:, 0] += leaning
-    weights = recurrent.initial_weights(2 * settings.embedding, settings.hidden, random) | {"embeddings": table}
+    table = _INITIAL_SPREAD * random.standard_normal((settings.embedding, 2 << settings.table_bits), np.float32)
+    weights = recurrent.initial_weights(2 * settings.embedding, settings.hidden, random)
     if not importance.any():
-        return ToxicityModel(settings, known, weights | {"bias": np.float32([-np.inf])})
+        return ToxicityModel(settings, table, weights | {"bias": np.float32([-np.inf])})
 
-    inputs, (windows, per_text) = _Inputs.of(reading, known), reading.windows(settings.window, settings.stride)
-    windows, ends = inputs.vector_of[windows], np.cumsum(per_text)
-    suspicion = inputs.vectors(leaning[:, None]).sum(axis=1)[windows].max(axis=1)
+    inputs = _Inputs.of(reading.spellings, settings.table_bits)
+    windows, per_text = reading.windows(settings.window, settings.stride)
+    start = table.copy()
+    ends, ranked = np.cumsum(per_text), np.arange(len(windows))
     batches = random.choice(len(importance), (settings.steps, settings.batch), p=importance / importance.sum())
     optimiser = recurrent.Adam(weights, settings.decay)
     for step, texts in enumerate(batches):
-        vectors, labels = inputs.vectors(table), sample.labels[texts]
-        if step % settings.steps_per_search == 0:
-            suspicion = recurrent.window_logits(weights, vectors, windows) if step else suspicion
+        labels, pace = sample.labels[texts], min(1, 2 * (1 - step / settings.steps))
+        if step in range(settings.warmup_steps, settings.steps, settings.steps_per_search):
+            suspicion = recurrent.window_logits(weights, inputs.vectors(table), windows)
             ranked = np.lexsort([suspicion, arrays.owners_of(per_text)])
         # Every window of a clean text is clean, so half the time any of them stands in for the worst.
-        milder = random.integers(per_text[texts]) * random.integers(2 - labels)
+        milder = random.integers(per_text[texts]) * (step < settings.warmup_steps or random.integers(2 - labels))
         batch = windows[ranked[ends[texts] - 1 - milder]]
-        batch = np.where(random.random(batch.shape) < settings.word_dropout, np.minimum(batch, 1), batch)
         used, renumbered = np.unique(np.append(0, batch), return_inverse=True)
-        d_vectors = np.zeros_like(vectors)
-        batch = renumbered[1:].reshape(batch.shape)
-        found, d_vectors[used] = recurrent.gradients(weights, vectors[used], batch, labels)
-        found["embeddings"] = inputs.gradient(table, d_vectors)
-        optimiser.step(found, settings.rate * min(1, 2 * (1 - step / settings.steps)))
-    return ToxicityModel(settings, known, weights)
+        read, batch = inputs.some(used[1:] - 1), renumbered[1:].reshape(batch.shape)
+        found, d_vectors = recurrent.gradients(weights, read.vectors(table), batch, labels)
+        optimiser.step(found, settings.rate * pace)
+        # Plain steps move a row by how often it is used. Adam's would let rare rows memorise their texts.
+        read.move(table, -settings.embedding_rate * pace * d_vectors)
+        if step % _STEPS_PER_PULL == 0:
+            # An L1 penalty on the distance from the start: only what many texts agree on keeps moving.
+            pull = _STEPS_PER_PULL * settings.embedding_pull * pace
+            table -= np.clip(table - start, -pull, pull)
+    return ToxicityModel(settings, table, weights)
 
 
 def fit_toxicity(

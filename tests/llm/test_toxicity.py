@@ -1,13 +1,16 @@
 import random
+import re
+import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from barloom.llm import jobs, recurrent
+from barloom.llm import jobs, recurrent, toxicity
 from barloom.llm.labelled import Sample
 from barloom.llm.toxicity import fit_toxicity, score_toxicity, train
+from barloom.llm.words import hash_spans
 from tests.llm.texts import ODD_DOCS, bag, folder, frame, prose, with_clashes
 
 
@@ -43,6 +46,51 @@ def test_held_out_documents_are_classified_without_their_labels(spark, tmp_path)
     assert {row.score for row in rows if row.doc_id in (9001, 9002, 9003)} == {0}
 
 
+def input_of(word, model):
+    framed, bits = f" {word.lower().strip(string.punctuation)} ".encode(), model.settings.table_bits
+    grams = [framed[at : at + size] for size in range(4, 9) for at in range(len(framed) - size + 1)] or [framed]
+    rows = [int.from_bytes(gram, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 64 - bits for gram in grams]
+    own = int(hash_spans(np.frombuffer(framed, np.uint8), np.array([0]), np.array([len(framed)]))[0]) >> 64 - bits
+    return np.append(model.embeddings[:, own], sum(model.embeddings[:, 2**bits + row] for row in rows))
+
+
+def score_by_plain_loops(text, model):
+    def logistic(value):
+        return 1 / (1 + np.exp(-value))
+
+    def states(inputs, way):
+        state = np.zeros(model.settings.hidden)
+        for x in inputs:
+            given = [x @ weights["input"][gate, way] + weights["gate_bias"][gate, way, 0] for gate in range(3)]
+            recalled = [state @ weights["recurrent"][gate, way] for gate in range(3)]
+            update, reset = logistic(given[0] + recalled[0]), logistic(given[1] + recalled[1])
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield state
+
+    weights, width, scores = model.weights, model.settings.window, [0.0]
+    words = [input_of(word, model) for word in re.findall(r"[^\x20\x09-\x0D]+", text or "")]
+    last = max(len(words) - width, 0)
+    for start in {*range(0, last, model.settings.stride), last} if words else ():
+        window = words[start : start + width]
+        padded = window + [0 * window[0]] * (width - len(window))
+        both = np.hstack([list(states(padded, 0)), list(states(padded[::-1], 1))[::-1]])[: len(window)]
+        attention = np.exp(np.tanh(both @ np.vstack(weights["attention"])) @ weights["query"][:, 0])
+        scores.append(logistic(attention / attention.sum() @ both @ weights["output"].ravel() + weights["bias"][0]))
+    return max(scores)
+
+
+def test_the_report_equals_a_network_in_plain_loops(spark, tmp_path, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda *_: model)
+    docs = [*DOCS[::23], (700, None), (701, "a ... É")]
+    scores = dict(jobs.toxicity_scores(spark, folder(tmp_path, docs)).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: score_by_plain_loops(text, model) for doc_id, text in docs}, abs=1e-4)
+
+
+def test_every_word_has_a_word_input_and_a_character_input_of_its_own(model):
+    inputs = np.array([input_of(f"unseen{number}", model) for number in range(300)])
+    assert all(len(np.unique(half, axis=0)) > 295 for half in np.hsplit(inputs, 2))
+
+
 def test_one_word_counts_wherever_it_stands(model):
     words = prose(1000, 130).split()
     texts = [" ".join([*words[:at], "blorf", *words[at:]]) for at in range(131)]
