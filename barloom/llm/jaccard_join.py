@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barloom.llm import tiles
 from barloom.llm.corpus import columns_of, stored, unwrapped, wrapped
 from barloom.llm.graphs import connected_components
 from barloom.llm.shingles import SKETCH_WORDS, Similarity, ordered_sets, text_digest
@@ -30,6 +31,7 @@ class JaccardJoin:
     similarity: Similarity
     members: DataFrame
     sets: DataFrame
+    tile_texts: int = tiles.TILE_TEXTS
 
     @classmethod
     def of(cls, docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> "JaccardJoin":
@@ -97,8 +99,7 @@ class JaccardJoin:
 
     @cached_property
     def _all_links(self) -> DataFrame:
-        postings = self._postings().withColumn("root", F.col("text.node"))
-        return self._links(self._remaining_pairs(postings, postings))
+        return self._links(self._remaining_pairs(self._postings().selectExpr("*", "text.node root", "-1L largest")))
 
     def _roots(self) -> DataFrame:
         """The components of all links, found without counting the pairs that are connected already.
@@ -107,14 +108,8 @@ class JaccardJoin:
         in linear work. Then the texts outside a list's largest component meet all their possible partners in other
         components. Any link that would join two components has such a text at one end, so none is lost.
         """
-        postings = self._postings()
-        roots = connected_components(self._links(self._central_pairs(postings)))
-        rooted = self._postings(roots)
-        shares = aggregate(rooted, ["shingle", "root"], "count(*) AS n")
-        mixed = aggregate(shares, ["shingle"], "max_by(root, struct(n, root)) AS largest", "count(*) AS n_roots")
-        mixed = stored(mixed.where("n_roots > 1"), "mixed-lists")
-        unsettled = stored(rooted.join(shuffled(mixed), "shingle"), "unsettled")
-        links = self._links(self._remaining_pairs(unsettled.where("root != largest"), unsettled))
+        roots = connected_components(self._links(self._central_pairs(self._postings())))
+        links = self._links(self._remaining_pairs(_unsettled(self._postings(roots))))
         if links.isEmpty():
             return roots
         return connected_components(links.select("a", "b").union(roots))
@@ -134,32 +129,46 @@ class JaccardJoin:
         centre = "min_by(text, struct(text.size - text.rest, -text.size, text.node)) AS other"
         return self._plausible(with_aggregates(postings, ["shingle"], ["text.node"], centre))
 
-    def _remaining_pairs(self, seekers: DataFrame, postings: DataFrame) -> DataFrame:
-        """Each seeker with the texts of other components in its lists.
-
-        A list is split into cells of equal size and rest, whose number does not grow with the list. A seeker is
-        sent only to the cells within reach, so the many texts of a hot list that cannot link are never paired.
+    def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
+        """The plausible pairs of different components: by rows in short lists, and by tiles in the others."""
+        percent = self.similarity.percent
+        kinds = tiles.with_kind(postings, percent)
+        long = stored(tiles.work_of(kinds).where(f"work > {self.tile_texts**2 // 8}"), "long-shingles")
+        if long.isEmpty():
+            return self._plausible(self._meetings(postings))
+        hot = stored(kinds.join(shuffled(long), "shingle", "semi"), "hot-postings")
+        lists, families = tiles.merged_lists(hot, percent)
+        short = postings.join(shuffled(long), "shingle", "anti").withColumn("node", F.col("text.node"))
+        # The texts of a merged list all meet there, so from here on they count as one component.
+        regrouped = short.join(shuffled(families), "node", "left").withColumn("root", F.coalesce("family", "root"))
+        by_rows = self._plausible(self._meetings(_unsettled(regrouped.select("shingle", "text", "root"))))
+        return by_rows.union(tiles.plausible_pairs(tiles.tile_pairs(lists, self.tile_texts), percent))
+
+    def _meetings(self, postings: DataFrame) -> DataFrame:
+        """Each text outside the largest component of a list with the list's texts of other components, once.
+
+        A list is split into cells of equal size and rest, whose number does not grow with the list. A text is sent
+        only to the cells within reach, so the many texts of a long list that cannot link are never paired.
         """
         others = postings.selectExpr("shingle", "text.size", "text.rest", "text AS other", "root AS other_root")
         cells = others.select("shingle", "size", "rest").distinct()
         within_reach = self._enough("least(text.rest, rest)", "text.size + size")
-        visits = seekers.join(shuffled(cells), "shingle").where(within_reach)
+        visits = postings.where("root != largest").join(shuffled(cells), "shingle").where(within_reach)
         met = visits.join(shuffled(others), ["shingle", "size", "rest"])
-        return self._plausible(met.where("root != other_root"))
+        return met.where("other_root = largest OR root < other_root")
 
     def _plausible(self, met: DataFrame) -> DataFrame:
-        """The distinct pairs of a ``text`` and an ``other`` that neither position nor sketch rules out."""
+        """The pairs of a ``text`` and an ``other`` that neither position nor sketch rules out."""
         sizes = "text.size + other.size"
         flips = " + ".join(f"bit_count(text.sketch[{word}] ^ other.sketch[{word}])" for word in range(SKETCH_WORDS))
         most = f"least(text.rest, other.rest, ({sizes} - text.private - other.private - ({flips})) DIV 2)"
-        pairs = met.where(f"text.node != other.node AND {self._enough(most, sizes)}").selectExpr(
+        return met.where(f"text.node != other.node AND {self._enough(most, sizes)}").selectExpr(
             "least(text.node, other.node) AS a", "greatest(text.node, other.node) AS b", f"{sizes} AS sizes"
         )
-        return stored(pairs.distinct(), "candidate-pairs")
 
     def _links(self, pairs: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum the parts, and keep the pairs that link."""
-        ends = pairs.selectExpr("*", "explode(array(a, b)) AS node")
+        ends = stored(pairs.distinct(), "candidate-pairs").selectExpr("*", "explode(array(a, b)) AS node")
         listed = self.sets.where("size(segments) > 0").select("node", "segments")
         segments = fan_out_join(ends, listed, ["node"], ["a", "b"]).selectExpr("a", "b", "sizes", "inline(segments)")
         sides = aggregate(segments, ["a", "b", "sizes", "fragment"], "collect_list(shingles) AS sides")
@@ -171,6 +180,14 @@ class JaccardJoin:
         return f"100 * ({overlap}) >= {self.similarity.percent} * ({sizes} - ({overlap}))"
 
 
+def _unsettled(postings: DataFrame) -> DataFrame:
+    """The postings of the lists that hold more than one component, each with the ``largest`` of these."""
+    shares = aggregate(postings, ["shingle", "root"], "count(*) AS n")
+    mixed = aggregate(shares, ["shingle"], "max_by(root, struct(n, root)) AS largest", "count(*) AS n_roots")
+    mixed = stored(mixed.where("n_roots > 1").drop("n_roots"), "mixed-lists")
+    return stored(postings.join(shuffled(mixed), "shingle"), "unsettled")
+
+
 def drop_near_duplicates(docs: DataFrame, keep: Sequence[str], similarity: Similarity = Similarity()) -> DataFrame:
     """The ``keep`` columns of one document per component: the smallest id, null last, ties by content.
 
