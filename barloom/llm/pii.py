@@ -115,7 +115,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, keep: Sequence[str] =
     """One row per document: ``keep``, its ``spans`` by kind and start, and the ``redacted`` text.
 
     A span has a kind, a start and an end in code points, says if it is ``strict``, and has a probability, 1 if so.
-    Only strict spans of different kinds can overlap. A null or empty text has no spans and stays as it is. Texts of
-    any length are searched whole, repeated rows give repeated rows, and an empty table gives none.
+    Only strict spans of different kinds can overlap. Of loose ones that would, the likeliest stays; on a tie the
+    longest, then the first, then the first kind by name. A null or empty text has no spans and stays as it is. Texts
+    of any length are searched whole, repeated rows give repeated rows, and an empty table gives none.
     """
     return map_texts(docs, model.find, f"spans {_SPANS}, redacted string", keep)

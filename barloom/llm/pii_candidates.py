@@ -12,7 +12,6 @@ _AT_MARK, _COLON_MARK = r"@|(?i:[\[(]at[\])]| at )", r":[A-Fa-f]"
 TRIGGER = rf"[0-9]|{_AT_MARK}|{_COLON_MARK}"
 
 _CONTEXT = 32
-_MOST_GROUPS = 7
 
 
 class Span(NamedTuple):
@@ -69,10 +68,11 @@ _ADDRESS = regex.compile(
 _IBAN = regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b")
 _NUMBER_RUN = regex.compile(r"[0-9]++(?:[ ()./-]{1,2}[0-9]++)*+")
 _DIGIT_COUNTS = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
+_MOST_DIGITS = max(map(max, _DIGIT_COUNTS.values()))
 
 
 def candidates(text: str) -> Iterator[Span]:
-    """The strict spans, then loose ones that overlap them and each other: any few neighbouring groups of digits."""
+    """The strict spans, then loose ones that overlap them and each other: any neighbouring groups of digits."""
     runs = list(_NUMBER_RUN.finditer(text))
     for kind, (pattern, is_valid) in _STRICT.items():
         if "@" in text if kind == "email" else runs:
@@ -93,8 +93,10 @@ def _number_spans(text: str, groups: list[tuple[int, int]]) -> Iterator[Span]:
     for first, (start, _) in enumerate(groups):
         start -= text.endswith(("+", "("), 0, start)
         n_digits = 0
-        for begin, end in groups[first : first + _MOST_GROUPS]:
-            n_digits += end - begin
+        for place in range(first, len(groups)):
+            begin, end = groups[place]
+            if (n_digits := n_digits + end - begin) > _MOST_DIGITS:
+                break
             yield from (Span(kind, start, end) for kind, counts in _DIGIT_COUNTS.items() if n_digits in counts)
 
 
@@ -128,6 +130,7 @@ def features(text: str, span: Span) -> list[float]:
         *(span.kind == kind for kind in KINDS),
         *(len(value), len(digits), len(sizes), sizes[0], sizes[-1], min(sizes), max(sizes), int(digits[:1] or -1)),
         *(value.count(mark) for mark in (" ", "-", ".", "/", ":", "::", "+", "[", "@", "dot")),
+        len(set(filter(str.isalnum, value))),
         value.count("(") != value.count(")"),
         bool(_BRACKETED_AT.search(value)),
         span.kind == "card" and passes_luhn(digits),

@@ -22,19 +22,24 @@ _PERSONAL = {
     "card": ("4###############", "5### #### #### ####", "4###.####.####.####", "37## ###### #####", "34#############"),
     "phone": (
         *("(%##) %##-####", "%##-%##-####", "%##.%##.####", "1-%##-%##-####", "+%# ### ### ####", "+1 (%##) %##-####"),
-        *("0%# #### ####", "0% ## ## ## ##", "0%## #######", "0%#/#######", "00%# %# ### ####"),
+        *("0%# #### ####", "0% ## ## ## ##", "0%## #######", "0%#/#######", "00%# %# ### ####", "07### ######"),
     ),
     "ssn": ("###-##-####",),
     "iban": ("DE## #### #### #### #### ##", "GB##^^^^##############", "NL## ^^^^ #### #### ##", "ES" + "#" * 22),
 }
 # These layouts are personal only after a word that says so.
-_AMBIGUOUS = {"phone": ("%#########", "%##-####", "%## ### ####", "%## ### ###"), "ssn": ("#########", "### ## ####")}
+_AMBIGUOUS = {
+    "phone": ("%#########", "%##-####", "%## ### ####", "%## ### ###", " ".join("%#########")),
+    "ssn": ("#########", "### ## ####"),
+    "card": (" ".join("4###############"), "5# ## ## ## ## ## ## ##"),
+}
 _IMPERSONAL = (
     *("20##-0%-1#", "1#.0%.19##", "0%/2#/20##", "20##-0%-2# 1#:3#:0#", "19##-20##", "1#:4#", "%#.######"),
     *("978-#-###-#####-#", "$%#######", "%,###,###", "% ### ###", "%#.###.###", "## ## ### # ## ###"),
     *("%### %### %### %###", "#.### #.### #.###", "1#########", "1############", "%###############", "%######"),
     *("^^#########", "^^##^^^^########", "%#.#.%###.%##", "&&&&&&&&-&&&&-&&&&-&&&&-&&&&&&&&&&&&", "a#########c&&&&"),
     *("&&:&&:&&", "~ at ~.example dot", "%##.%##.9##.%##", "#####-####"),
+    *("&&:&&:&&:&&:&&:&&", "00:&&:&&:&&:&&:&&", "%##.%##-%###", "%#.%##-1#", "ffff:ffff::", ":".join(["ffff"] * 8)),
     *(layout for layouts in _AMBIGUOUS.values() for layout in layouts),
 )
 # Without values side by side, the trees would learn that a number next to another is never personal.

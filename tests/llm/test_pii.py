@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -106,6 +107,59 @@ def test_the_model_reads_format_and_context(model, text, redacted):
     assert model.find(pa.array([text]))[1].to_pylist() == [redacted or text]
 
 
+# Written by hand, in other words than the training sentences. All values are made up; braces mark the personal ones.
+HAND_WRITTEN = """My number is {07911 123456}, but evenings are best.
+If the line is busy, call {2 0 2 5 5 5 0 1 4 3} and ask for the night desk.
+Reach the landlord on {(415) 555-0188} before Friday.
+Front office: {312-555-0147}; back office: {312.555.0199}
+Appelez le {06 39 98 12 34} avant midi.
+Unser Telefon: {030 2312 5000} (nur vormittags)
+She read it out, mobile {612 345 678}, and hung up.
+They charged my Amex {3714 496353 98431} twice last month.
+The old card, {4 0 1 2 8 8 8 8 8 8 8 8 1 8 8 1}, expired in May.
+Please wire the deposit to {GB82 WEST 1234 5698 7654 32} by the third.
+Kontonummer {DE89370400440532013000} bei der Hausbank.
+The form wants a social security number, so I put {219-09-9999}.
+Drop me a line: {robin.hale [at] post [dot] example} works fine.
+Questions go to {help(at)desk.example} from now on.
+Blocked {203[.]0[.]113[.]77} after nine failed logins.
+The laptop was last seen as {2001:db8:85a3::8a2e:370:7334} on the guest network.
+The switch reports the adapter 3c:22:fb:9a:01:7e on port 4.
+Interface eth0 has link/ether 00:1b:44:11:3a:b7 and is up.
+Use the mask ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff to match one host.
+Rights are restricted by clause 252.227-7014 of the regulation.
+Released on 2019-11-05 as build 10.0.18362 for all platforms.
+The census counted 8 336 817 people in 2019.
+Invoice 4471902 came to 12,480.50 including tax.
+See pages 1123-1145 of volume 38, printed 1998-2001.
+Pi begins 3.14159265358979 and never repeats.
+The sequence runs 1 1 2 3 5 8 13 21 34 55 and so on.
+Kick-off is at 19:45, and we meet at home.
+The job ran for 86400000 ms and wrote 1073741824 bytes.
+Commit 9fceb02d0ae598e95dc970b74767f19372d61af8 fixed it.
+The parcel's tracking code is 9400 1000 0000 0000 0000 01."""
+
+
+def test_hand_written_sentences_are_redacted_precisely(model):
+    lines = HAND_WRITTEN.splitlines()
+    texts = [re.sub("[{}]", "", line) for line in lines]
+    truth = {value for line in lines for value in re.findall("{(.*?)}", line)}
+    found = {text[span[1] : span[2]] for text, spans in zip(texts, model.find(pa.array(texts))[0]) for span in spans}
+    assert len(found & truth) >= 0.8 * len(truth) and len(found & truth) >= 0.85 * len(found), found ^ truth
+
+
+def test_a_number_is_proposed_whole_in_any_number_of_groups():
+    text = " ".join("1234567890123456789012")
+    assert {("card", 0, 37), ("phone", 0, 29)} <= {span[:3] for span in candidates(text)}
+    assert max(span.end - span.start for span in candidates(text)) == 37
+
+
+def test_of_equally_likely_rivals_the_longest_then_the_first_then_the_first_kind_stays(model):
+    undecided = replace(model, slope=0.0, offset=0.0, thresholds=dict.fromkeys(model.thresholds, 0.5))
+    found, _ = undecided.find(pa.array(["123 456 789", "1234567890 12345 1234567890"]))
+    assert [span[:3] for spans in found for span in spans] == [("phone", 0, 11), ("card", 0, 16), ("phone", 17, 27)]
+
+
 def test_long_runs_take_linear_time(model):
     assert model.find(pa.array(["a" * 300_000 + "@", "1" * 300_000, "+1" + "(" * 300_000]))[0] == [[], [], []]
 
