@@ -27,6 +27,7 @@ from barloom.session import output_folder, task_count
 _START, _FIRST_WORD = 1, 2
 _END_HASH = np.uint64(0)
 _SLICE_BYTES = 3 << 20
+_KEY_TYPES = {32: np.uint32, 64: np.uint64}
 # A search visits every file, so beyond this many files they grow instead, up to this many shards each.
 _FAN_OUT = 256
 # Used for an order whose counts of counts are too sparse to estimate discounts from.
@@ -109,16 +110,18 @@ def _with_starts(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.n
 
 
 def fit_language_model(
-    docs: DataFrame, order: int = 3, output: str | None = None, shard_bytes: int = 4 << 20
+    docs: DataFrame, order: int = 3, output: str | None = None, shard_bytes: int = 4 << 20, key_bits: int = 32
 ) -> LanguageModel:
     """Count all texts into a model of the given ``order``, stored in ``output`` or in a new shared folder.
 
     There is a shard for every ``shard_bytes`` of text, which bounds the memory of a task. A null text counts as
     empty and adds an end mark; repeated rows count repeatedly. Without rows, every token is unknown and has
-    probability 1.
+    probability 1. With 32 ``key_bits`` stored per n-gram, about one search in 200 million finds another n-gram's
+    counts; 64 all but rule that out, and make the model nearly twice as large.
     """
-    if order < 1:
-        raise ValueError("the order must be 1 or more")
+    if order < 1 or key_bits not in _KEY_TYPES:
+        raise ValueError("the order must be 1 or more, and a key has 32 or 64 bits")
+    key_type = _KEY_TYPES[key_bits]
     spark, texts = docs.sparkSession, columns_of(docs, "text")
     folder = output_folder(spark, output, "language-model")
     n_shards = text_bytes(texts) // shard_bytes + 1
@@ -133,7 +136,7 @@ def fit_language_model(
 
     parcels, orders = _tally_texts(texts, longest_grams, order, vocabulary.n_shards), []
     for length in range(order, 0, -1):
-        table = replace(vocabulary, folder=f"{folder}/{length}-grams", width=5 if orders else 1, key_type=np.uint32)
+        table = replace(vocabulary, folder=f"{folder}/{length}-grams", width=5 if orders else 1, key_type=key_type)
         parcels, profile = _settle_order(parcels, table, length)
         orders.insert(0, Order(table, profile))
     return LanguageModel(vocabulary, n_tokens, n_types, tuple(orders))

@@ -16,8 +16,10 @@ from barloom.llm.corpus import ID, columns_of, let, stored, unwrapped, wrapped
 from barloom.llm.trigram_queries import ANYTHING, Query, trigram_query
 from barloom.operators.relational import shuffled
 
-_BLOCK = "shiftright(coalesce(CAST(doc_id AS bigint), 0L), 6)"
-_MEMBER = "shiftleft(1L, CAST(coalesce(doc_id, 0L) & 63 AS int))"
+# An id that is no number is hashed. Documents that share a number only make each other candidates.
+_NUMBER = "coalesce(try_cast(string(doc_id) AS bigint), xxhash64(doc_id))"
+_BLOCK = f"shiftright({_NUMBER}, 6)"
+_MEMBER = f"shiftleft(1L, CAST({_NUMBER} & 63 AS int))"
 _SUM_RUN = 256
 
 

@@ -108,3 +108,10 @@ def test_empty_table_clashing_columns_and_rules_without_index(spark):
     rows = with_clashes(frame(spark, [(1, "pin 1234")]), "block", "bitmaps", "secrets")
     assert find_secrets(rows).first().secrets == []
     assert bag(find_secrets(rows, [SecretRule("pin", "[0-9]{4}")]).first().secrets) == [("pin", 4, 8)]
+
+
+def test_ids_may_be_text(spark):
+    # A credential made up for the test.
+    rows = [("a/b", "password=madeup123"), ("7", "nothing"), ("", "token: madeup456"), (None, "secret=madeup789")]
+    found = find_secrets(spark.createDataFrame(rows, "doc_id string, text string"))
+    assert bag(found.selectExpr("doc_id", "size(secrets)")) == bag([("a/b", 1), ("7", 0), ("", 1), (None, 1)])
