@@ -6,41 +6,48 @@ null or repeated id as a document of its own, passes nulls in other columns thro
 """
 
 import argparse
+import hashlib
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barloom.llm import bpe
+from barloom.llm import bpe, quality_rules, secret_scan
 from barloom.llm.corpus import DOCUMENT_COLUMNS, read_documents, releasing_shuffles
 from barloom.llm.decontamination import find_contamination
 from barloom.llm.jaccard_join import drop_near_duplicates
-from barloom.llm.quality_rules import STANDARD, rule_ledger
-from barloom.llm.secret_scan import find_secrets
+from barloom.llm.shingles import Similarity
 from barloom.session import get_session, output_folder
 from barloom.sources.tables import BatchFolder
 
+POLICY = quality_rules.STANDARD
+SIMILARITY = Similarity(words=5, percent=80)
+BENCHMARK_WINDOW = 10
+SECRET_RULES = secret_scan.RULES
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the standard policy keeps. Null and empty texts go; repeated rows are judged alike."""
-    return rule_ledger(docs, DOCUMENT_COLUMNS).where(STANDARD.keeps()).select(*DOCUMENT_COLUMNS)
+    return quality_rules.rule_ledger(docs, DOCUMENT_COLUMNS).where(POLICY.keeps()).select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the smallest id. Texts without words all stay."""
-    return drop_near_duplicates(docs, DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs, DOCUMENT_COLUMNS, SIMILARITY)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten consecutive words of a benchmark item. Null and empty texts stay."""
-    found = find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=DOCUMENT_COLUMNS)
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    found = find_contamination(docs, benchmark, BENCHMARK_WINDOW, keep=DOCUMENT_COLUMNS)
     return found.where("size(hit_words) = 0").select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark and correct ``n_chars``. All rows stay, and those without a secret are unchanged."""
     length = F.when(F.size("secrets") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
-    found = find_secrets(docs, keep=DOCUMENT_COLUMNS)
+    found = secret_scan.find_secrets(docs, SECRET_RULES, keep=DOCUMENT_COLUMNS)
     return found.withColumns({"text": F.col("redacted"), "n_chars": length}).select(*DOCUMENT_COLUMNS)
 
 
@@ -63,7 +70,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to ``documents``, each written as Parquet under ``output`` or ``spark.checkpoint.dir``.
 
     Given the ``output`` of a stopped run, it goes on after the last finished stage. If the files of ``documents`` or
-    ``benchmark`` or the tokenizer's path have changed since, it starts afresh beside the old results.
+    ``benchmark``, a stage's settings or the tokenizer have changed since, it starts afresh beside the old results.
     """
     results = BatchFolder(spark, output_folder(spark, output, "corpus-pipeline"))
     docs, edition = read_documents(spark, sf_dir), _edition_of_inputs(spark, sf_dir)
@@ -78,10 +85,12 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def _edition_of_inputs(spark: SparkSession, sf_dir: str) -> str:
-    """A hash of the paths, sizes and times of the input files. None of their columns is read."""
+    """A hash of the settings, the tokenizer's content, and the paths, sizes and times of the input files."""
+    settings = repr((POLICY, quality_rules.RULES, SIMILARITY, BENCHMARK_WINDOW, SECRET_RULES))
+    recipe = hashlib.sha256(settings.encode() + Path(bpe.default_tokenizer()).read_bytes()).hexdigest()
     facts = [f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time")]
     docs, items = (spark.read.parquet(f"{sf_dir}/{name}.parquet").select(facts) for name in ("documents", "benchmark"))
-    files = docs.union(items).distinct().withColumn("tokenizer", F.lit(bpe.default_tokenizer()))
+    files = docs.union(items).distinct().withColumn("recipe", F.lit(recipe))
     return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).first()[0] or "empty"
 
 
