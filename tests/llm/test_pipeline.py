@@ -1,9 +1,13 @@
+from pathlib import Path
+
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from barloom.llm import quality_rules, secret_scan
 from barloom.llm.bpe import default_tokenizer
 from barloom.llm.corpus import DOCUMENT_COLUMNS
+from barloom.llm.shingles import Similarity
 from tests.llm.texts import ODD_DOCS, bag, folder, frame, prose, runs_python, table, with_clashes
 
 # A credential made up for the test.
@@ -84,3 +88,26 @@ def test_a_stopped_run_resumes_and_changed_inputs_start_afresh(spark, tmp_path,
 
     folder(tmp_path, [(n, prose(n, 5)) for n in range(5)], ITEMS)
     assert bag(corpus_pipeline.run(spark, data_dir, output).select("doc_id")) == [(2,), (3,), (4,)]
+
+
+def test_a_changed_setting_or_tokenizer_makes_the_stages_run_again(spark, tmp_path, monkeypatch):
+    runs, data_dir, tokenizer = [], folder(tmp_path, [(1, "text")], ITEMS), tmp_path / Path(default_tokenizer()).name
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda spark, docs, sf_dir: runs.append(1) or docs)])
+    monkeypatch.setenv("TOKENIZER_DIR", str(tmp_path))
+    for content in ("one", "one", "two"):
+        tokenizer.write_text(content)
+        corpus_pipeline.run(spark, data_dir, tmp_path / "output")
+    assert len(runs) == 2
+    changes = {"POLICY": quality_rules.STRICT, "SIMILARITY": Similarity(4), "SECRET_RULES": secret_scan.BASE_RULES}
+    for name, value in changes.items():
+        monkeypatch.setattr(corpus_pipeline, name, value)
+        corpus_pipeline.run(spark, data_dir, tmp_path / "output")
+    assert len(runs) == 5
+
+
+def test_of_rows_with_equal_id_and_text_the_same_one_stays_in_any_order(spark):
+    rows = [(1, prose(1, 30), lang, source, 5) for lang in ("en", "de", None) for source in ("web", None)]
+    columns = "doc_id long, text string, lang string, source string, n_chars long"
+    orders = (spark.createDataFrame(own, columns) for own in (rows, rows[::-1]))
+    kept = [bag(STAGES["near_duplicates"](spark, docs, "")) for docs in orders]
+    assert kept[0] == kept[1] and len(kept[0]) == 1 and kept[0][0] in rows
