@@ -13,10 +13,9 @@ from barloom.llm import arrays
 # A rule takes the room of four symbols, so it pays from its fifth use on.
 MIN_USES = 5
 _MARK_EVERY = 256
-# A round takes the pairs within this factor of the most frequent one, and each further round reaches further down.
-_FIRST_REACH, _REACH_GROWTH = 256, 8
-_LEAST_GAIN = 0.01
+_LEAST_GAIN = 0.03
 _SLOT_BITS = 18
+_PAIRS_AT_ONCE = 1 << 14
 
 
 class Grammar(NamedTuple):
@@ -55,7 +54,7 @@ class Grammar(NamedTuple):
 
 
 def compress(ids: np.ndarray) -> Grammar:
-    """The grammar of some ids. Rounds end when they shorten the sequence by less than 1%, or symbols run out.
+    """The grammar of some ids. Rounds end when they shorten the sequence by less than 3%, or symbols run out.
 
     Symbols have 16 bits, unless the ids alone take more than three quarters of those.
     """
@@ -63,18 +62,15 @@ def compress(ids: np.ndarray) -> Grammar:
     kind = np.uint16 if len(terminals) <= 3 << 14 else np.uint32
     symbol_of = np.zeros(terminals.max(initial=0) + 1, kind)
     symbol_of[terminals] = np.arange(len(terminals))
-    sequence, lengths, rules = symbol_of[ids], np.ones(len(terminals), np.uint32), [np.zeros((0, 2), kind)]
-    reach = _FIRST_REACH
+    sequence, lengths, rules = symbol_of.take(ids), np.ones(len(terminals), np.uint32), [np.zeros((0, 2), kind)]
     while len(sequence) > MIN_USES and (room := np.iinfo(kind).max + 1 - len(lengths)):
         pairs, before = _pair_codes(sequence), len(sequence)
-        chosen, is_all = _frequent(pairs, reach, room)
-        sequence, made = _replace(sequence, _priorities(pairs, chosen), len(lengths))
+        sequence, made = _replace(sequence, _priorities(pairs, _frequent(pairs)[-room:]), len(lengths))
         rules.append(made)
         lengths = np.append(lengths, lengths[made].sum(axis=1, dtype=np.uint32))
-        if is_all and before - len(sequence) < _LEAST_GAIN * before:
+        if before - len(sequence) < _LEAST_GAIN * before:
             break
-        reach *= _REACH_GROWTH
-    marks = arrays.offsets_of(lengths[sequence])[:-1:_MARK_EVERY].copy()
+    marks = arrays.offsets_of(np.add.reduceat(lengths.take(sequence), np.arange(0, len(sequence), _MARK_EVERY)))[:-1]
     return Grammar(terminals.astype(np.uint32), np.vstack(rules).ravel(), lengths[len(terminals) :], sequence, marks)
 
 
@@ -83,16 +79,13 @@ def _pair_codes(sequence: np.ndarray) -> np.ndarray:
     return np.ndarray(len(sequence) - 1, f"u{2 * sequence.itemsize}", sequence, strides=sequence.strides).copy()
 
 
-def _frequent(pairs: np.ndarray, reach: int, room: int) -> tuple[np.ndarray, bool]:
-    """This round's pairs, the most frequent last, and whether the round reaches down to the rarest that pay."""
+def _frequent(pairs: np.ndarray) -> np.ndarray:
+    """The pairs that occur often enough to pay for a rule, the most frequent last."""
     ordered = np.sort(pairs)
     # Of each run of equal pairs, this leaves one entry for every use from the least that pays on.
     repeated = ordered[MIN_USES - 1 :][ordered[MIN_USES - 1 :] == ordered[: 1 - MIN_USES]]
     starts = arrays.run_starts(repeated)
-    counts = np.diff(starts, append=len(repeated)) + MIN_USES - 1
-    least = int(counts.max(initial=0)) // reach
-    within = np.flatnonzero(counts >= least)
-    return repeated[starts[within[np.argsort(counts[within], kind="stable")]]][-room:], least <= MIN_USES
+    return repeated[starts[np.argsort(np.diff(starts, append=len(repeated)), kind="stable")]]
 
 
 def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -104,8 +97,11 @@ def _priorities(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
 
     table = np.zeros(1 << _SLOT_BITS, np.int32)
     np.maximum.at(table, slots(chosen), np.arange(1, len(chosen) + 1, dtype=np.int32))
-    found = table.take(slots(pairs))
-    found *= np.append(pairs[:1], chosen).take(found) == pairs
+    found, codes = np.empty(len(pairs), np.int32), np.append(pairs[:1], chosen)
+    for at in range(0, len(pairs), _PAIRS_AT_ONCE):
+        some = pairs[at : at + _PAIRS_AT_ONCE]
+        places = table.take(slots(some))
+        np.multiply(places, codes.take(places) == some, out=found[at : at + _PAIRS_AT_ONCE])
     return found
 
 

@@ -8,7 +8,6 @@ The table ``index`` lists the files with their place in the stream. It is commit
 tasks that succeeded, so a stopped write, or a task that ran twice, never shows.
 """
 
-import math
 import uuid
 from collections.abc import Iterator
 from itertools import pairwise
@@ -21,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barloom.llm import arrays
 from barloom.llm.bpe import default_tokenizer
-from barloom.llm.corpus import columns_of, stored, text_bytes
+from barloom.llm.corpus import columns_of, stored
 from barloom.llm.mapped import read_file, writing
 from barloom.llm.ordering import in_ranges
 from barloom.llm.pair_grammar import Grammar, compress
-from barloom.llm.word_encoder import WordEncoder
+from barloom.llm.word_encoder import worker_encoder
 from barloom.llm.words import text_slices
 from barloom.operators.relational import aggregate, fan_out_join, shuffled
 from barloom.session import output_folder, task_count
@@ -33,7 +32,6 @@ from barloom.sources.tables import Table
 
 END_ID = 2
 SHARD_BYTES = 2 << 20
-_RANGE_BYTES = 48 << 20
 _SHARDS_PER_TASK = 32
 # The width of the buckets that turn "shards that overlap a window" into an equi-join.
 _BUCKET_IDS = 1 << 18
@@ -70,9 +68,9 @@ class TokenStore:
         rows = columns_of(docs, "doc_id", "text").selectExpr("bigint(doc_id)", "text", "xxhash64(text) AS tie")
 
         def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder, part, attempt, before = WordEncoder(source), TaskContext.get().partitionId(), uuid.uuid4().hex, 0
+            part, attempt, before = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
             for number, batch in enumerate(text_slices(batches, shard_bytes)):
-                ids, offsets = encoder.encode(batch["text"])
+                ids, offsets = worker_encoder(source).encode(batch["text"])
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
                 file = f"shards/{part:06d}-{attempt}/{number:04d}.arrow"
                 size = _write_shard(f"{folder}/{file}", compress(ids), batch["doc_id"], offsets)
@@ -80,7 +78,7 @@ class TokenStore:
                 yield pa.RecordBatch.from_pylist([about])
                 before += len(ids)
 
-        n_ranges = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes(rows) / _RANGE_BYTES))
+        n_ranges = max(spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
         columns = "file string, part long, before long, n_docs long, n_tokens long, n_bytes long"
         shards = stored(in_ranges(rows, ["doc_id", "tie"], n_ranges).mapInArrow(write_shards, columns), "shards")
         # This window sees one row per task.

@@ -1,49 +1,63 @@
-"""Encoding texts with the ``tokenizers`` library, which need see each distinct word of a task only once."""
+"""Encoding texts with the ``tokenizers`` library, which need see a distinct word only once per worker."""
 
 import json
 import os
-from itertools import batched, chain, compress
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, pre_tokenizers
 
 from barloom.llm import arrays
 from barloom.llm.words import Words
 
-# A word that is put between the others, so that one call encodes many. It is one byte, and so one token.
-_DIVIDER = "\x01"
+Ragged = tuple[np.ndarray, np.ndarray]
+
 _WORDS_PER_CALL = 256
-_KNOWN_BYTES, _BYTES_PER_ENTRY = 160 << 20, 140
-# The steps of a tokenizer that never looks beyond a word: it changes case and form, and drops all white space.
-_WORDWISE_NORMALIZERS = (
+_RUNS_AT_ONCE = 1 << 13
+_KNOWN_BYTES = 64 << 20
+# A tokenizer with these steps never looks beyond a word: it changes case and form, and drops all white space.
+_NORMALIZERS = [
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-)
-_WORDWISE_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    {"type": "Lowercase"},
+]
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Those steps leave a run of these small letters as it is, as one piece, and always cut between it and these marks.
+_LETTERS, _CAPITALS, _MARKS = "a-zß-öø-ÿ", "A-ZÀ-ÖØ-Þ", '!"#$%&()*+,./:;=>?@_{|}~-'
 
 
-def _is_wordwise(config: dict) -> bool:
-    match config:
-        case {
-            "normalizer": {"normalizers": steps},
-            "pre_tokenizer": {
+def _is_wordwise(tokenizer: Tokenizer) -> bool:
+    steps = [step and json.loads(step.__getstate__()) for step in (tokenizer.normalizer, tokenizer.pre_tokenizer)]
+    match steps:
+        case [
+            {"normalizers": normalizers},
+            {
                 "pretokenizers": [
                     {"type": "Split", "pattern": {"Regex": pieces}, "behavior": "Removed", "invert": True},
-                    {"type": "ByteLevel", "add_prefix_space": False},
+                    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
                 ]
             },
-            "model": {"type": "BPE", "dropout": None},
-        }:
-            return (
-                pieces == _WORDWISE_PIECES
-                and all(step in _WORDWISE_NORMALIZERS for step in steps)
-                and all(token["content"].split() == [token["content"]] for token in config["added_tokens"])
-            )
+        ] if (normalizers, pieces) == (_NORMALIZERS, _PIECES) and getattr(tokenizer.model, "end_of_word_suffix", None):
+            added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+            return not tokenizer.model.dropout and all(token.split() == [token] and "<" in token for token in added)
     return False
 
 
+def _gathered(ids: np.ndarray, bounds: np.ndarray, uses: np.ndarray, groups: np.ndarray | slice) -> Ragged:
+    """The runs of ids that ``uses`` names, one after another, and their offsets at the uses that begin ``groups``."""
+    firsts = bounds.take(uses)
+    counts = bounds[1:].take(uses) - firsts
+    offsets = arrays.offsets_of(counts)
+    gathered = np.empty(offsets[-1], ids.dtype)
+    for at in range(0, len(uses), _RUNS_AT_ONCE):
+        places = arrays.ranges(firsts[at : at + _RUNS_AT_ONCE], counts[at : at + _RUNS_AT_ONCE])
+        gathered[offsets[at] : offsets[at] + len(places)] = ids.take(places)
+    return gathered, offsets[groups]
+
+
 class WordEncoder:
     """A tokenizer, from the text of its JSON file. One that may look beyond a word is given whole texts instead."""
 
@@ -53,45 +67,68 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.is_wordwise = _is_wordwise(json.loads(source))
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self.is_wordwise = _is_wordwise(self._tokenizer)
+        if self.is_wordwise:
+            self._for_pieces = Tokenizer(self._tokenizer.model)
+            as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+            self._for_pieces.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), as_bytes])
+            vocabulary, suffix = self._tokenizer.get_vocab(), self._tokenizer.model.end_of_word_suffix
+            self._ends_piece = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._ends_piece[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of all texts, without added special tokens, end to end, and their offsets. Null counts as empty."""
         if not self.is_wordwise:
-            return self._call(texts.fill_null("").to_pylist())
+            return _encoded(self._tokenizer, texts.fill_null(""))
         words = Words.of(texts)
         distinct = words.strings().dictionary_encode()
-        ids, bounds = arrays.from_blobs(self._look_up(distinct.dictionary), np.uint32)
-        uses = distinct.indices.to_numpy()
-        counts = np.diff(bounds)[uses]
-        return ids[arrays.ranges(bounds[uses], counts)], arrays.offsets_of(counts)[arrays.offsets_of(words.counts)]
-
-    def _look_up(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each word. What is remembered is bounded, and forgotten all at once."""
-        if self._known_bytes > _KNOWN_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        if new := [word for word in words if word not in self._known]:
-            self._learn(new)
-        return pa.array(list(map(self._known.__getitem__, words)), pa.binary())
-
-    def _learn(self, words: list[str]) -> None:
-        clashes = [_DIVIDER in word for word in words]
-        alone, together = list(compress(words, clashes)), [word for word, odd in zip(words, clashes) if not odd]
-        calls = [f" {_DIVIDER} ".join([*some, ""]) for some in batched(together, _WORDS_PER_CALL)]
-        ids, _ = self._call([_DIVIDER, *calls])
-        dividers = np.flatnonzero(ids == ids[0])
-        self._remember(together, np.delete(ids, dividers), dividers - np.arange(len(dividers)))
-        self._remember(alone, *self._call(alone))
-
-    def _remember(self, words: list[str], ids: np.ndarray, offsets: np.ndarray) -> None:
-        self._known.update(zip(words, arrays.to_blobs(ids, offsets).to_numpy(zero_copy_only=False)))
-        self._known_bytes += _BYTES_PER_ENTRY * len(words) + sum(map(len, words)) + ids.nbytes
-
-    def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One text at a time, as the library's results take a hundred bytes per id."""
-        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        offsets = arrays.offsets_of(np.array([len(ids) for ids in lists], np.int64))
-        return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
+        uses = distinct.indices.to_numpy().astype(np.intp)
+        return _gathered(*self._word_ids(distinct.dictionary), uses, arrays.offsets_of(words.counts))
+
+    def _word_ids(self, words: pa.Array) -> Ragged:
+        """An ordinary word is looked up as two parts, its letters in lower case and the marks after them."""
+        is_ordinary = pc.match_substring_regex(words, f"^[{_CAPITALS}{_LETTERS}]+[{_MARKS}]*$")
+        data, bounds = arrays.from_blobs(pc.if_else(is_ordinary, pc.utf8_lower(words), words))
+        stems = pc.binary_length(pc.if_else(is_ordinary, pc.ascii_rtrim(words, _MARKS), words)).to_numpy()
+        cuts = np.append(np.stack([bounds[:-1], bounds[:-1] + stems], axis=1), bounds[-1])
+        parts = arrays.to_blobs(data, cuts).view(pa.string()).dictionary_encode()
+        uses = self._places(parts.dictionary)[parts.indices.to_numpy()]
+        return _gathered(self._ids, self._bounds, uses, slice(None, None, 2))
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._bounds = pa.array([], pa.string()), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _places(self, parts: pa.Array) -> np.ndarray:
+        """Where each of some distinct parts is remembered. That memory is bounded, and forgotten all at once."""
+        if self._known.nbytes + self._ids.nbytes + self._bounds.nbytes > _KNOWN_BYTES:
+            self._forget()
+        wanted = pc.index_in(self._known, value_set=parts).fill_null(-1).to_numpy()
+        places, found = np.full(len(parts), -1), np.flatnonzero(wanted >= 0)
+        places[wanted[found]] = found
+        new = np.flatnonzero(places < 0)
+        is_piece = pc.match_substring_regex(parts.take(new), f"^[{_LETTERS}]+$").to_numpy(zero_copy_only=False)
+        pieces, others = parts.take(new[is_piece]), parts.take(new[~is_piece])
+        places[np.append(new[is_piece], new[~is_piece])] = len(self._known) + np.arange(len(new))
+
+        calls = arrays.to_lists(pieces, np.append(np.arange(0, len(pieces), _WORDS_PER_CALL), len(pieces)))
+        piece_ids, _ = _encoded(self._for_pieces, pc.binary_join(calls, " "))
+        other_ids, other_bounds = _encoded(self._tokenizer, others)
+        ends = np.append(np.flatnonzero(self._ends_piece[piece_ids]) + 1, len(piece_ids) + other_bounds[1:])
+        self._known = pa.concat_arrays([self._known, pieces, others])
+        self._bounds = np.append(self._bounds, len(self._ids) + ends)
+        self._ids = np.concatenate([self._ids, piece_ids, other_ids])
+        return places
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(source: str) -> WordEncoder:
+    """The encoder that all tasks of a Python worker share. The library never frees a tokenizer's cache."""
+    return WordEncoder(source)
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> Ragged:
+    """One text at a time, as the library's results take a hundred bytes per id."""
+    lists = [tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts.to_pylist()]
+    offsets = arrays.offsets_of(np.array([len(ids) for ids in lists], np.int64))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, offsets[-1]), offsets
