@@ -55,7 +55,9 @@ CLASSIFICATION_METRICS = _metrics(ATTACH_PREDICTIONS)
 TRAIN_VALIDATION_ACCURACY = accuracy_log(ATTACH_PREDICTIONS)
 
 _DAY = "make_timestamp(epoch_us(scored_at))::DATE"
-SCORING_DAYS = f"SELECT DISTINCT {RUN}, {_DAY} AS scored_day FROM predictions WHERE split_name = 'validation'"
+SCORING_DAYS = f"""
+SELECT DISTINCT {RUN}, {_DAY} AS scored_day FROM predictions
+WHERE split_name = 'validation' AND regexp_full_match(target_name, 'y_(1|5|10)d_(dir|move)')"""
 
 # Each day's figures are worked out from scratch, as if the day were a split of its own.
 METRICS_AS_OF_EACH_DAY = _metrics(f"""
