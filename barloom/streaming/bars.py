@@ -2,21 +2,26 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barloom.functions.series import SYMBOL, is_newest
+from barloom.functions.series import SYMBOL
 from barloom.operators.bars import NUMBERS_WITHOUT_NAN, USABLE, latest_versions
-from barloom.operators.features import with_features
 from barloom.session import cached, output_folder
 from barloom.sources.inputs import SCHEMAS
 from barloom.sources.tables import KeyedTable
 from barloom.spec import BAR_KEY, BAR_NUMBERS, FeatureSpec
-from barloom.streaming.runner import process_stream, rows_of, stored_matches, symbols_written
+from barloom.streaming.carried import CarriedFeatures, substance
+from barloom.streaming.runner import process_stream, revise, stored_matches
 
 _COUNTED_BARS = f"{SCHEMAS['daily_bars']}, n_versions bigint"
+_REVISED_BARS = f"{SCHEMAS['daily_bars']}, revised boolean"
 _VERSION_KEY = [*BAR_KEY, "fetched_at"]
 _VERSIONS = "symbol string, trade_date date, fetched_at timestamp"
 
 _WATCHED = FeatureSpec.only(
-    "sma", "bb", "ema", "tema", "kama", "dx", average_periods=(50,), band_periods=(10,), trend_periods=(14,)
+    *("sma", "bb", "ema", "tema", "kama", "dx"),
+    raw_columns=("adj_close",),
+    average_periods=(50,),
+    band_periods=(10,),
+    trend_periods=(14,),
 )
 _WATCHED_NAMES = [feature.name for feature in _WATCHED.features if feature.kind != "bb_middle"]
 
@@ -51,26 +56,21 @@ def stream_latest_indicators(
 ) -> DataFrame:
     """Publish the indicators of each symbol's last bar in the table ``latest``, for a live view.
 
-    A late or restated bar changes every recursive value after it, so the table ``bars`` keeps the
-    histories, and each batch recomputes just the symbols that it touched.
+    A new day goes on from saved indicator states and reads only a short tail. A late or restated bar changes
+    every recursive value after it, so the table ``bars`` keeps the histories.
     """
     output = output_folder(spark, output, "stream_latest_indicators")
-    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, SCHEMAS["daily_bars"], bucket_by="symbol")
-    values = ", ".join(f"{name} double" for name in ("adj_close", *_WATCHED_NAMES))
+    bars = KeyedTable(spark, f"{output}/bars", BAR_KEY, _REVISED_BARS, bucket_by="symbol")
+    values = ", ".join(f"{name} double" for name in _WATCHED_NAMES)
     latest = KeyedTable(spark, f"{output}/latest", SYMBOL, f"symbol string, n_bars bigint, trade_date date, {values}")
+    carried = CarriedFeatures(bars, output, _WATCHED, "is_newest", counts=USABLE)
 
     def publish(batch: DataFrame, name: str) -> None:
-        with cached(latest_versions(batch)) as arrived:
-            stored = stored_matches(bars, arrived)
-            bars.upsert(arrived if stored is None else latest_versions(arrived.unionByName(stored)), name)
-        touched = symbols_written(bars, name)
-        histories = rows_of(bars, touched).where(USABLE)
-        rows = with_features(histories, _WATCHED, alongside=[f"{is_newest()} AS is_newest"])
-        newest = rows.where("is_newest").selectExpr(
-            "symbol", "row_no + 1L AS n_bars", "trade_date", "adj_close", *_WATCHED_NAMES
-        )
-        # A symbol that has lost its last usable bar is published with nulls, which withdraws its values.
-        latest.upsert(touched.join(newest, "symbol", "left"), name)
+        revised = revise(bars, batch, latest_versions, substance(USABLE), name)
+        with carried.onwards(revised, name) as rows:
+            newest = rows.selectExpr("symbol", "bar_no + 1L AS n_bars", "trade_date", *_WATCHED_NAMES)
+            # A symbol that has lost its last usable bar is published with nulls, which withdraws its values.
+            latest.upsert(revised.select("symbol").distinct().join(newest, "symbol", "left"), name)
 
     process_stream(spark, data_dir, "daily_bars", output, publish, **trigger)
     return latest.read().where("n_bars IS NOT NULL")
