@@ -121,7 +121,7 @@ def request_signals(
         priced = signals.selectExpr("*", f"{spec.price} AS price", f"{label(target)} AS true_class")
         return priced.select(*described, "features")
 
-    asked = periods.where(_IS_VALID).select("request_id", "model_id")
+    asked = periods.where(_IS_VALID).select("request_id", "model_id", "symbol")
     scored = scorer.on_series(rows_of, asked, "request_id", target)
     return scored.selectExpr(*described, "predicted", "predicted = true_class AS hit")
 

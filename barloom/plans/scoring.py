@@ -1,7 +1,7 @@
 """Jobs that keep, identify and apply the saved models. Nothing here refits anything.
 
 The models are the boosted ones of the catalogue, or any in the store of a training or deployment job, given as
-``models``: stumps, forests and perceptrons, with any stages and features.
+``models``: stumps, forests and perceptrons with any stages and features, or Spark ML pipelines for all symbols.
 """
 
 from collections.abc import Sequence
@@ -41,7 +41,7 @@ def batch_predict(
     """
     scorer = open_models(spark, data_dir, models, model_ids)
     Table(spark, f"{output_folder(spark, output, 'batch_predict')}/problems").replace(scorer.problems())
-    bars = read_bars(spark, data_dir).join(scorer.symbols(), "symbol", "semi")
+    bars = scorer.own_bars(read_bars(spark, data_dir))
     return scorer.on_own_symbol(_period(bars, start, end)).select(*PREDICTION_KEY, "predicted")
 
 
@@ -61,7 +61,7 @@ def evaluate_saved_models(
     """
     output = output_folder(spark, output, "evaluate_saved_models")
     scorer = open_models(spark, data_dir, models, model_ids)
-    bars = read_bars(spark, data_dir).join(scorer.symbols(), "symbol", "semi")
+    bars = scorer.own_bars(read_bars(spark, data_dir))
     predicted = scorer.on_own_symbol(_period(bars, start, end, TARGETS))
     matrices = metrics.matrices(stumps.with_true_class(predicted), RUN_KEY)
     figures = metrics.with_metrics(matrices, ["accuracy", "precision_macro"])

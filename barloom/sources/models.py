@@ -2,17 +2,17 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from barloom.ml.scorer import PipelineScorer, SavedPipeline
 from barloom.operators.relational import shuffled
 from barloom.operators.scorers import ID_OF_RUN, ChainScorer, Scorer, StumpScorer
 from barloom.sources.inputs import read_table
 from barloom.sources.tables import KeyedTable
-from barloom.spec import Dataset, Target, as_target
+from barloom.spec import Dataset, as_target
 
 
 class UnknownModelError(LookupError):
@@ -42,9 +42,13 @@ def open_models(
     """The given models, or all, of the ``store`` of any job that trains or deploys models, or else of the catalogue."""
     if store is None:
         return StumpScorer(read_catalogue(spark, data_dir, model_ids))
-    saved = ModelStore(spark, store).load()
+    opened = ModelStore(spark, store)
+    saved = opened.load()
     named = saved if "model_id" in saved.columns else saved.selectExpr("*", f"{ID_OF_RUN} AS model_id")
-    return (ChainScorer if "dataset" in saved.columns else StumpScorer)(only_models(named, "model_id", model_ids))
+    chosen = only_models(named, "model_id", model_ids)
+    if "pipeline" in saved.columns:
+        return PipelineScorer(chosen, opened.open_pipeline)
+    return (ChainScorer if "dataset" in saved.columns else StumpScorer)(chosen)
 
 
 def open_deployed(
@@ -57,14 +61,6 @@ def open_deployed(
     return StumpScorer(models.join(read_table(spark, data_dir, "model_stumps"), "model_id"))
 
 
-class SavedPipeline(NamedTuple):
-    """A fitted Spark ML pipeline, with what it predicts and what it was trained on."""
-
-    model: PipelineModel
-    target: Target
-    dataset: Dataset
-
-
 class ModelStore:
     """Models as Parquet rows, one or more each, that carry their target, stages, params and weights.
 
@@ -117,6 +113,9 @@ class ModelStore:
         saved = self.load(None if key is None else [key])
         if "pipeline" not in saved.columns:
             raise UnknownModelError(f"{self._table.path} holds no Spark ML pipeline")
-        row = saved.orderBy(F.desc("saved_at")).first()
+        return self.open_pipeline(saved.orderBy(F.desc("saved_at")).first())
+
+    def open_pipeline(self, row: Row) -> SavedPipeline:
+        """The pipeline that a row of this store describes."""
         model = PipelineModel.load(f"{self._table.path}/{row.pipeline}")
         return SavedPipeline(model, as_target(row.target_name), Dataset.from_json(row.dataset))
