@@ -20,6 +20,7 @@ from barloom.llm.corpus import columns_of, stored, unwrapped, wrapped
 from barloom.llm.graphs import connected_components
 from barloom.llm.shingles import SKETCH_WORDS, Similarity, ordered_sets, text_digest
 from barloom.operators.relational import aggregate, fan_out_join, first_per_key, shuffled, with_aggregates
+from barloom.session import task_count
 
 BLOCK_BYTES = 2 << 20
 
@@ -130,18 +131,27 @@ class JaccardJoin:
         return self._plausible(with_aggregates(postings, ["shingle"], ["text.node"], centre))
 
     def _remaining_pairs(self, postings: DataFrame) -> DataFrame:
-        """The plausible pairs of different components: by rows in short lists, and by tiles in the others."""
-        percent = self.similarity.percent
+        """The plausible pairs of different components: by rows in short lists, and by tiles in the others.
+
+        Tiling and merging take many shuffles, so the long lists are measured first; every plan finds every link.
+        They are merged once they hold more than a pair of tiles for each task. Below that, they are tiled only if one
+        of them has more pairs than two overfull tiles.
+        """
+        percent, tile_work = self.similarity.percent, self.tile_texts**2
         kinds = tiles.with_kind(postings, percent)
-        long = stored(tiles.work_of(kinds).where(f"work > {self.tile_texts**2 // 8}"), "long-shingles")
-        if long.isEmpty():
+        long = stored(tiles.work_of(kinds).where(f"work > {tile_work // 8}"), "long-shingles")
+        all_work, most_work = long.selectExpr("nvl(sum(work), 0)", "nvl(max(work), 0)").first()
+        merging_pays = all_work > tile_work * task_count(postings.sparkSession)
+        if not merging_pays and most_work <= (2 * self.tile_texts) ** 2:
             return self._plausible(self._meetings(postings))
-        hot = stored(kinds.join(shuffled(long), "shingle", "semi"), "hot-postings")
-        lists, families = tiles.merged_lists(hot, percent)
-        short = postings.join(shuffled(long), "shingle", "anti").withColumn("node", F.col("text.node"))
-        # The texts of a merged list all meet there, so from here on they count as one component.
-        regrouped = short.join(shuffled(families), "node", "left").withColumn("root", F.coalesce("family", "root"))
-        by_rows = self._plausible(self._meetings(_unsettled(regrouped.select("shingle", "text", "root"))))
+        lists = stored(kinds.join(shuffled(long), "shingle", "semi"), "hot-postings")
+        short = postings.join(shuffled(long), "shingle", "anti")
+        if merging_pays:
+            lists, families = tiles.merged_lists(lists, percent)
+            # The texts of a merged list all meet there, so from here on they count as one component.
+            regrouped = short.withColumn("node", F.col("text.node")).join(shuffled(families), "node", "left")
+            short = _unsettled(regrouped.selectExpr("shingle", "text", "nvl(family, root) AS root"))
+        by_rows = self._plausible(self._meetings(short))
         return by_rows.union(tiles.plausible_pairs(tiles.tile_pairs(lists, self.tile_texts), percent))
 
     def _meetings(self, postings: DataFrame) -> DataFrame:
