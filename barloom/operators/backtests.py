@@ -10,7 +10,7 @@ from barloom.functions.series import years_before
 from barloom.operators.bars import coverage
 from barloom.operators.features import can_be_judged, returns_for, with_packed_features
 from barloom.operators.labels import exits, label
-from barloom.operators.relational import aggregate, fan_out_join, shuffled
+from barloom.operators.relational import aggregate, fan_out_join, shuffled, with_aggregates
 from barloom.operators.scorers import Scorer
 from barloom.operators.trades import TradingRules
 from barloom.spec import BAR_NUMBERS, FeatureSpec
@@ -26,6 +26,10 @@ _BUCKET_DAYS = 32
 
 _IS_VALID = "status = 'ok'"
 
+# What requests must have in common to get the same prediction on a day.
+_REPLAY = ("symbol", "start_date", "model_id")
+_OUTCOME = ("price", "exit_date", "exit_price", "true_class")
+
 
 def evaluation_periods(requests: DataFrame, bars: DataFrame) -> DataFrame:
     """Fill in each request's defaults, and add its ``status`` and, if that is ``ok``, its ``end_date``."""
@@ -108,11 +112,24 @@ def request_signals(
 ) -> DataFrame:
     """Each valid request as a strategy: its model's prediction on every bar of its period.
 
-    A request is a series of its own, since its start decides where the indicators are seeded. From there
-    on everything is partitioned by request, so neither a popular symbol nor a popular model is a hot key.
+    The start decides where the indicators are seeded, while the end changes no feature. So requests that differ only
+    in length or capital share one replay, as long as the longest of them, and each takes the signals that can be sold
+    by its own end. Only these narrow rows are copied, over all tasks if a replay is popular.
     """
+    valid = periods.where(_IS_VALID)
+    replays = aggregate(valid, [*_REPLAY, "status"], "min(request_id) AS request_id", "max(end_date) AS end_date")
+    signals = _replayed(replays, bars, scorer, rules, warmup_years).withColumnRenamed("request_id", "_replay")
+    asked = with_aggregates(valid, _REPLAY, REQUEST, "min(request_id) AS _replay")
+    shared = fan_out_join(asked.select(*REQUEST, "_replay", "end_date", "capital"), signals, ["_replay"], REQUEST)
+    return shared.where("exit_date <= end_date").selectExpr(
+        *REQUEST, "trade_date", "capital", *_OUTCOME, "predicted", "predicted = true_class AS hit"
+    )
+
+
+def _replayed(periods: DataFrame, bars: DataFrame, scorer: Scorer, rules: TradingRules, warmup_years: int) -> DataFrame:
+    """Score each period as a series of its own, so that neither a popular symbol nor a popular model is a hot key."""
     target, series = rules.target, request_bars(periods, bars, warmup_years)
-    described = [*REQUEST, "trade_date", "capital", "price", "exit_date", "exit_price", "true_class"]
+    described = [*REQUEST, "trade_date", *_OUTCOME]
 
     def rows_of(spec: FeatureSpec) -> DataFrame:
         ahead = [*returns_for([target], spec, REQUEST), *exits(target.horizon, spec.price, REQUEST)]
@@ -121,9 +138,8 @@ def request_signals(
         priced = signals.selectExpr("*", f"{spec.price} AS price", f"{label(target)} AS true_class")
         return priced.select(*described, "features")
 
-    asked = periods.where(_IS_VALID).select("request_id", "model_id", "symbol")
-    scored = scorer.on_series(rows_of, asked, "request_id", target)
-    return scored.selectExpr(*described, "predicted", "predicted = true_class AS hit")
+    asked = periods.select("request_id", "model_id", "symbol")
+    return scorer.on_series(rows_of, asked, "request_id", target).select(*described, "predicted")
 
 
 def unanswered(periods: DataFrame, answers: DataFrame) -> DataFrame:
