@@ -29,6 +29,7 @@ from barloom.sources.tables import BatchFolder, Table
 _ROWS_PER_RANGE = 1 << 19
 # A proof has one entry per level: the run of nodes on the way up, with this mark in place of the leaf's own.
 OWN = "*"
+_RUN = rf"\A(?:[0-9a-f]{{64}})*+[{OWN}](?:[0-9a-f]{{64}})*+\z"
 _NODES = "tree string, place long, size long, node string"
 _OUTER = "tree string, block long, proof string, subroot string, root string"
 _PROVEN = "doc_id string, leaf string, subroot string, root string, proof string, folded_root string"
@@ -89,9 +90,15 @@ def _digest(text: str) -> str:
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
-    """The root to which a proof leads from a leaf. With it, whoever holds a row and its proof needs no manifest."""
-    start = F.col(leaf) if isinstance(leaf, str) else leaf
-    return F.aggregate(proof, start, lambda node, run: F.sha2(F.replace(run, F.lit(OWN), node), 256))
+    """The root to which a proof leads from a leaf. With it, whoever holds a row and its proof needs no manifest.
+
+    It is null unless every level is whole digests around one mark, as a level without it would vouch for any leaf.
+    """
+
+    def above(node: Column, run: Column) -> Column:
+        return F.when(run.rlike(_RUN), F.sha2(F.replace(run, F.lit(OWN), node), 256))
+
+    return F.aggregate(proof, F.col(leaf) if isinstance(leaf, str) else leaf, above)
 
 
 class Manifest:

@@ -54,6 +54,16 @@ def test_a_stored_manifest_tells_changed_missing_and_added_rows(spark, tmp_path)
     assert bag(manifest.unlisted(copy)) == bag((row["doc_id"], leaf_of(row)) for row in strangers)
 
 
+def test_a_proof_that_leaves_out_the_leaf_proves_nothing(spark):
+    left, own, right, stranger = map(digest, "abcd")
+    root = digest(left + own + right)
+    # All but the first proof are forgeries made up for the test.
+    shown = [(own, [f"{left}*{right}"]), (stranger, [left + own + right]), (own[1:], [f"{left}{own[0]}*{right}"])]
+    shown += [(own, [f"{left}**"]), (own, [f"{left}*{right}\n"]), (own, [None]), (own, None), (None, ["*"])]
+    folded = spark.createDataFrame(shown, "leaf string, proof array<string>").select(fold("leaf", "proof"))
+    assert [found for (found,) in folded.collect()] == [root, *[None] * 7]
+
+
 def test_a_lone_leaf_is_the_root_and_an_empty_table_has_none(spark):
     [row] = rows_of({None: 1})
     assert bag(Manifest.build(frame(spark, [row])).proofs()) == [(row["doc_id"], *[leaf_of(row)] * 3, [])]
