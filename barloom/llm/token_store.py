@@ -10,6 +10,7 @@ tasks that succeeded, so a stopped write, or a task that ran twice, never shows.
 
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barloom.llm import arrays
 from barloom.llm.bpe import default_tokenizer
@@ -26,12 +28,13 @@ from barloom.llm.ordering import in_ranges
 from barloom.llm.pair_grammar import Grammar, compress
 from barloom.llm.word_encoder import worker_encoder
 from barloom.llm.words import text_slices
-from barloom.operators.relational import aggregate, fan_out_join, shuffled
+from barloom.operators.relational import aggregate, fan_out_join, shuffled, with_aggregates
 from barloom.session import output_folder, task_count
 from barloom.sources.tables import Table
 
 END_ID = 2
 SHARD_BYTES = 2 << 20
+WINDOWS_PER_READ = 4096
 _SHARDS_PER_TASK = 32
 # The width of the buckets that turn "shards that overlap a window" into an equi-join.
 _BUCKET_IDS = 1 << 18
@@ -109,39 +112,53 @@ class TokenStore:
         dealt = index.repartition(max(task_count(self.spark), index.count() // _SHARDS_PER_TASK))
         return dealt.mapInArrow(decode, "doc_id long, start long, n_tokens long, packed_ids binary")
 
-    def windows(self, wanted: DataFrame) -> DataFrame:
+    def windows(self, wanted: DataFrame, windows_per_read: int = WINDOWS_PER_READ) -> DataFrame:
         """Random access: for each distinct ``start`` and ``length`` in ``wanted``, these and the ``packed_ids``.
 
         A window may span documents and shards, and nothing outside it is decoded. It is cut at the ends of the
-        stream; one that holds no id at all, or has a null, gives no row.
+        stream; one that holds no id at all, or has a null, gives no row. A shard is read once for all its windows,
+        and by a further task for about every ``windows_per_read`` of them.
         """
         folder = self.folder
 
-        def buckets(first: str, stop: str) -> str:
-            return f"explode(sequence({first} DIV {_BUCKET_IDS}, ({stop} - 1) DIV {_BUCKET_IDS})) AS bucket"
-
         def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            read = lru_cache(1)(_read_shard)
             for batch in batches:
                 files = batch["file"].to_numpy(zero_copy_only=False)
                 for first, end in pairwise([*arrays.run_starts(files), len(batch)]):
-                    grammar, *_ = _read_shard(f"{folder}/{files[first]}")
+                    grammar, *_ = read(f"{folder}/{files[first]}")
                     for at in range(first, end):
                         ids = grammar.decode(batch["since"][at].as_py(), batch["until"][at].as_py())
                         piece = batch.slice(at, 1).select(["start", "length", "base"])
                         yield piece.append_column("ids", pa.array([ids.tobytes()]))
 
-        total = self.index().selectExpr("nvl(sum(n_tokens), 0)").first()[0]
-        asked = columns_of(wanted, "start", "length").selectExpr("bigint(start)", "bigint(length)").dropna().distinct()
+        pieces = self.pieces(wanted, windows_per_read)
+        decoded = pieces.mapInArrow(decode, "start long, length long, base long, ids binary")
+        joined = "aggregate(sort_array(collect_list(struct(base, ids))), binary(''), (all, one) -> all || one.ids)"
+        return aggregate(decoded, ["start", "length"], f"{joined} AS packed_ids")
+
+    def pieces(self, wanted: DataFrame, windows_per_read: int = WINDOWS_PER_READ) -> DataFrame:
+        """Where :meth:`windows` finds its ids, with the pieces of one read together in one partition.
+
+        A window has a piece in each ``file`` that it overlaps: from ``since`` up to ``until``, counted from the
+        shard's ``base`` in the stream.
+        """
+
+        def buckets(first: str, stop: str) -> str:
+            return f"explode(sequence({first} DIV {_BUCKET_IDS}, ({stop} - 1) DIV {_BUCKET_IDS})) AS bucket"
+
+        total, window = self.index().selectExpr("nvl(sum(n_tokens), 0)").first()[0], ["start", "length"]
+        asked = columns_of(wanted, *window).selectExpr("bigint(start)", "bigint(length)").dropna().distinct()
         cut = asked.selectExpr("*", "greatest(start, 0) AS low", f"least(try_add(start, length), {total}) AS high")
         shards = self.index().selectExpr("file", "start AS base", "n_tokens", buckets("start", "start + n_tokens"))
         sought = cut.where("length > 0 AND low < high").selectExpr("*", buckets("low", "high"))
-        met = fan_out_join(sought, shards, ["bucket"], ["start"]).selectExpr(
+        met = fan_out_join(sought, shards, ["bucket"], window).selectExpr(
             "*", "greatest(low - base, 0) AS since", "least(high - base, n_tokens) AS until"
         )
-        pieces = met.where(f"since < until AND bucket = (base + since) DIV {_BUCKET_IDS}").sortWithinPartitions("file")
-        decoded = pieces.mapInArrow(decode, "start long, length long, base long, ids binary")
-        joined = "aggregate(sort_array(collect_list(struct(base, ids))), binary(''), (all, one) -> all || one.ids)"
-        return aggregate(decoded, ["start", "length"], f"{joined} AS packed_ids")
+        found = met.where(f"since < until AND bucket = (base + since) DIV {_BUCKET_IDS}")
+        counted = with_aggregates(found, ["file"], window, f"ceil(count(*) / {windows_per_read}) AS n_reads")
+        dealt = counted.repartition(task_count(self.spark), "file", F.expr("pmod(xxhash64(start, length), n_reads)"))
+        return dealt.sortWithinPartitions("file").select(*window, "file", "base", "since", "until")
 
 
 def _write_shard(uri: str, grammar: Grammar, doc_ids: pa.Array, offsets: np.ndarray) -> int:
