@@ -5,6 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from barloom.learners import cuts as cuts_module
 from barloom.learners.base import Problem
 from barloom.learners.boosting import BoostedStumps
 from barloom.learners.chain import Chain, Search, fit_chains, searches_over
@@ -206,3 +207,20 @@ def test_networks_recall_an_earlier_bar_and_stop_early_on_noise(network):
     assert len(losses) == np.argmin(losses) + 1 + network.patience < network.epochs
     chances = network.probabilities(state, x, 8, holdout)[np.arange(len(holdout)), noise[holdout]]
     assert -np.log(chances).mean() == pytest.approx(min(losses))
+
+
+@pytest.mark.parametrize("n_classes", [2, 3, 5])
+@pytest.mark.parametrize("rate", [1.0, 8.0])
+def test_ruling_out_blocks_weighs_few_cuts_and_gives_the_very_same_stumps(n_classes, rate, monkeypatch):
+    random = np.random.default_rng(n_classes)
+    walks = random.normal(size=(1001, 12)).cumsum(axis=0)
+    # Mirrored and rounded columns make cuts that tie.
+    x = np.hstack([walks, -walks[:, :3], walks.round(), random.normal(size=(1001, 6))])
+    problem, weighed, falls = Problem(x, random.integers(n_classes, size=len(x))), [], cuts_module._falls
+    monkeypatch.setattr(cuts_module, "_falls", lambda *given: weighed.append(len(given[2])) or falls(*given))
+    [pruned] = BoostedStumps(120, rate).fit([problem])
+    n_weighed = sum(weighed)
+    monkeypatch.setattr(cuts_module, "_FEW_VALUES", x.size, raising=False)
+    [plain] = BoostedStumps(120, rate).fit([problem])
+    np.testing.assert_equal(pruned, plain)
+    assert rate > 1 or n_weighed < (sum(weighed) - n_weighed) / 4
