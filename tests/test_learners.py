@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from barloom.learners import cuts as cuts_module
-from barloom.learners.base import Problem
+from barloom.learners.base import Adam, Problem
 from barloom.learners.boosting import BoostedStumps
 from barloom.learners.chain import Chain, Search, fit_chains, searches_over
 from barloom.learners.cuts import ExactCuts
@@ -224,3 +224,20 @@ def test_ruling_out_blocks_weighs_few_cuts_and_gives_the_very_same_stumps(n_clas
     [plain] = BoostedStumps(120, rate).fit([problem])
     np.testing.assert_equal(pruned, plain)
     assert rate > 1 or n_weighed < (sum(weighed) - n_weighed) / 4
+
+
+def test_adam_steps_all_layers_as_one_array_exactly_as_it_would_each_alone():
+    random, shapes = np.random.default_rng(0), {"wide": (4, 3), "bias": (4, 1), "deep": (2, 2, 5)}
+
+    def drawn() -> dict:
+        return {name: random.normal(size=shape).astype(np.float32) for name, shape in shapes.items()}
+
+    together = drawn()
+    alone = {name: {name: value.copy()} for name, value in together.items()}
+    joint, separate = Adam(together, 0.1), {name: Adam(own, 0.1) for name, own in alone.items()}
+    for gradients in (drawn() for _ in range(20)):
+        joint.step(dict(reversed(gradients.items())))
+        for name, optimiser in separate.items():
+            optimiser.step({name: gradients[name]})
+    np.testing.assert_equal(together, {name: own[name] for name, own in alone.items()})
+    assert together["wide"].base is together["bias"].base is together["deep"].base is not None
